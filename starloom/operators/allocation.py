@@ -1,16 +1,17 @@
 """Spread amounts of a parent row over its lines without losing a fraction to rounding."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import MONEY, quotient
+from starloom.functions.amounts import MONEY
 
 _MONEY_UNIT = Decimal("0.0001")
 _WEIGHT_UNITS = 1_000_000
 _MAX_PIECES = 4096
+_RUN_BITS = 10
 
 
 def allocate(
@@ -20,37 +21,36 @@ def allocate(
     line_id: str,
     weight: str,
     shares: Mapping[str, str],
-    ids_per_run: int = 1024,
 ) -> DataFrame:
     """Join lines to their parents and divide each parent's amounts among them by `weight`.
 
     `shares` maps each new column to the parent's money column that it divides. Negative weights
     count as 0, and if all of a parent's weights are 0 its lines weigh the same. A share is the
-    difference between two truncated running totals, so it is less than 0.0001 from its exact
+    difference between two floored running totals, so it is less than 0.0001 from its exact
     proportion and the shares add up to the amount exactly.
 
-    A parent's lines are cut into at most 4096 pieces by runs of their unique integer ids. An
-    ordinary parent stays in one piece, while a huge one is spread over many tasks.
+    A parent's lines are cut into at most 4096 pieces by runs of 1024 of their unique integer ids.
+    An ordinary parent stays in one piece, while a huge one is spread over many tasks.
     """
     piece = [parent_id, "_piece"]
+    run = F.shiftright(line_id, _RUN_BITS)
     weighted = lines.withColumns(
         {
-            "_piece": F.pmod(F.xxhash64(quotient(F.col(line_id), ids_per_run)), F.lit(_MAX_PIECES)),
+            "_piece": F.xxhash64(run).bitwiseAND(_MAX_PIECES - 1),
             "_weight": (F.greatest(weight, F.lit(0)) * _WEIGHT_UNITS).cast("decimal(38,0)"),
         }
     )
-    pieces = _place_pieces(weighted, parent_id).join(parents, parent_id)
-
-    own = F.when(F.col("_even"), 1).otherwise(F.col("_weight"))
     in_piece = Window.partitionBy(*piece).orderBy(line_id).rowsBetween(Window.unboundedPreceding, 0)
-    placed = weighted.join(pieces, piece).withColumn(
-        "_through", F.col("_before") + F.sum(own).over(in_piece)
-    )
+    placed = weighted.withColumns(
+        {"_position": F.row_number().over(in_piece), "_running": F.sum("_weight").over(in_piece)}
+    ).join(_place_pieces(weighted, parent_id).join(parents, parent_id), piece)
+
+    end = F.col("_before") + F.when(F.col("_even"), F.col("_position")).otherwise(F.col("_running"))
+    start = end - F.when(F.col("_even"), 1).otherwise(F.col("_weight"))
 
     def share(amount: str) -> Column:
         units = (F.col(amount) * int(1 / _MONEY_UNIT)).cast("decimal(19,0)")
-        through = quotient(units * F.col("_through"), F.col("_total"))
-        before = quotient(units * (F.col("_through") - own), F.col("_total"))
+        through, before = (F.floor(units * edge / F.col("_total")) for edge in (end, start))
         return ((through - before) * F.lit(_MONEY_UNIT)).cast(MONEY)
 
     return placed.select(
@@ -61,17 +61,21 @@ def allocate(
 
 def _place_pieces(weighted: DataFrame, parent_id: str) -> DataFrame:
     """Per piece: whether its parent is split evenly, the weight before it and the total weight."""
-    parent = Window.partitionBy(parent_id)
-    weight = F.when(F.col("_even"), F.col("_lines")).otherwise(F.col("_weight"))
+    so_far = Window.partitionBy(parent_id).orderBy("_piece")
+    parent = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    even = F.sum("_weight").over(parent) == 0
+
+    def measured(total: Callable[[Column], Column]) -> Column:
+        return F.when(even, total(F.col("_lines"))).otherwise(total(F.col("_weight")))
+
     return (
         weighted.groupBy(parent_id, "_piece")
         .agg(F.sum("_weight").alias("_weight"), F.count("*").alias("_lines"))
-        .withColumn("_even", F.max("_weight").over(parent) == 0)
         .select(
             parent_id,
             "_piece",
-            "_even",
-            (F.sum(weight).over(parent.orderBy("_piece")) - weight).alias("_before"),
-            F.sum(weight).over(parent).alias("_total"),
+            even.alias("_even"),
+            measured(lambda own: F.sum(own).over(so_far) - own).alias("_before"),
+            measured(lambda own: F.sum(own).over(parent)).alias("_total"),
         )
     )

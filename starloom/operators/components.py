@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, checkpoint_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(graph: DataFrame) -> DataFrame:
     """The graph without loops, half edges and repeated edges."""
     proper = graph.where(F.col("a") != F.col("b"))
-    return checkpoint(
+    return checkpoint_as_table(
         proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
 

@@ -6,8 +6,9 @@ handled alone and then corrected with one row per earlier slice. Spark samples t
 boundaries anew in every job, so the sliced rows are checkpointed before they are read twice.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,10 +32,12 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], first: int
     """
     order = _sort_keys(list(dict.fromkeys([*order_by, *rows.columns])))
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    sliced = checkpoint(_in_slices(rows, order).sortWithinPartitions(*order).withColumn(name, position))
+    in_order = _in_slices(rows, order).sortWithinPartitions(*order)
+    sliced = checkpoint(in_order.withColumn(name, position))
 
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    slices = _slice_count(sliced)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slices > 1 else {}
+    earlier_sizes = (sizes.get(index, 0) for index in range(slices - 1))
     starts = F.lit(list(accumulate(earlier_sizes, initial=first)))
     return sliced.select((starts[F.col(_SLICE)] + F.col(name)).alias(name), *rows.columns)
 
@@ -44,8 +47,8 @@ def totals_before(
 ) -> DataFrame:
     """Add, for each named value, its sum over the earlier rows of the group (0 for the first)."""
 
-    def add(local: Column, carried: Column) -> Column:
-        return F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
+    def add(*parts: Column) -> Column:
+        return reduce(operator.add, (F.coalesce(part, F.lit(0)) for part in parts))
 
     return _fold_earlier_rows(rows, group_by, order_by, values, F.sum, add)
 
@@ -62,6 +65,10 @@ def _sort_keys(order_by: Ordering) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order_by]
 
 
+def _slice_count(sliced: DataFrame) -> int:
+    return sliced.rdd.getNumPartitions()
+
+
 def _in_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     # Ties are cut by the partition they come from, which spreads even a mass of equal rows and,
     # unlike a random salt, is the same when a lost task is run again.
@@ -78,7 +85,7 @@ def _fold_earlier_rows(
     order_by: Ordering,
     values: Mapping[str, Column],
     fold: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    combine: Callable[..., Column],
 ) -> DataFrame:
     """Fold each row's predecessors within its slice, and combine that with earlier slices."""
     order = _sort_keys(order_by)
@@ -93,12 +100,14 @@ def _fold_earlier_rows(
         _in_slices(rows.withColumn(_GROUP, F.struct(*group_by)), [F.col(_GROUP), *order])
         .withColumns({"_local": folded(-1), "_whole": F.when(ends_group, folded(0))})
     )
-    # At most one carried row per slice, whatever the size of the data.
-    carried = F.broadcast(_carried_into_slices(sliced, list(values), fold))
-    return sliced.join(carried, [_SLICE, _GROUP], "left").select(
-        *rows.columns,
-        *(combine(F.col("_local")[name], F.col("_carried")[name]).alias(name) for name in values),
-    )
+    parts = ["_local"]
+    if _slice_count(sliced) > 1:
+        # At most one carried row per slice, whatever the size of the data.
+        carried = F.broadcast(_carried_into_slices(sliced, list(values), fold))
+        sliced = sliced.join(carried, [_SLICE, _GROUP], "left")
+        parts.append("_carried")
+    results = (combine(*(F.col(part)[name] for part in parts)).alias(name) for name in values)
+    return sliced.select(*rows.columns, *results)
 
 
 def _carried_into_slices(

@@ -36,7 +36,7 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
     def with_outcome(rows: DataFrame) -> DataFrame:
         return rows.join(outcomes, "salesorderid", "left").fillna({"outcome": "no_order"})
 
-    excluded = with_outcome(lines).where(~F.col("outcome").isin(*CHANNELS)).distinct()
+    excluded = with_outcome(lines).where(~F.col("outcome").isin(*CHANNELS)).dropDuplicates([LINE_ID])
     open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
 
     per_order = (

@@ -16,14 +16,7 @@ from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import EMPLOYEE
 from starloom.sales.facts import LINE_ID, credited_orders
-from starloom.sales.orders import (
-    CHANNELS,
-    channel_orders,
-    distinct_lines,
-    line_revenue,
-    line_totals,
-    sold_orders,
-)
+from starloom.sales.orders import CHANNELS, channel_orders, line_revenue, line_totals, sold_orders
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
@@ -102,7 +95,9 @@ def territory_charges_cube(spark: SparkSession, source: Source) -> DataFrame:
 def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Spread each order's freight and tax over its sold lines by revenue, so they can be summed."""
     sales = sales_sources(spark, source)
-    lines = distinct_lines(sales).select(LINE_ID, "salesorderid", "productid", line_revenue().alias("revenue"))
+    priced = sales["salesorderdetail"].withColumn("revenue", line_revenue())
+    # Whole-row distinct can't be pruned, so both passes of the allocation share its shuffle.
+    lines = priced.select(LINE_ID, "salesorderid", "productid", "revenue").distinct()
     orders = channel_orders(sales).select("salesorderid", "channel", "freight", "taxamt")
     shares = {"freight_share": "freight", "tax_share": "taxamt"}
     allocated = allocate(lines, orders, "salesorderid", LINE_ID, "revenue", shares)

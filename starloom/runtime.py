@@ -58,6 +58,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, so that Spark knows the true size of the rows.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In
+    a loop their digits grow exponentially, until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at once, so that small ones don't leave the cluster idle.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.operators.joins import lookup
+from starloom.operators.keys import key_map
 from starloom.sales.dimensions import (
     CUSTOMER,
     DATE_ROLES,
@@ -36,6 +37,27 @@ def date_keys() -> dict[str, Column]:
     return {f"{column}key": date_key(column) for column in DATE_ROLES.values()}
 
 
+def _add_item_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
+    """Add the product and promotion keys with one join, so that lines are shuffled once for both.
+
+    Each product carries a map of its promotions, which has at most one entry per special offer.
+    """
+    promotions = key_map(dimensions[PROMOTION.table], PROMOTION.key, PROMOTION.natural_key).dropna()
+    entry = F.when(F.isnotnull(PROMOTION.key), F.struct("specialofferid", PROMOTION.key))
+    items = (
+        dimensions[PRODUCT.table]
+        .select("productid", PRODUCT.key)
+        .unionByName(promotions, allowMissingColumns=True)
+        .groupBy("productid")
+        .agg(
+            F.min(PRODUCT.key).alias(PRODUCT.key),
+            F.map_from_entries(F.collect_list(entry)).alias("promotions"),
+        )
+    )
+    keyed = lookup(lines, items, ["productid"])
+    return keyed.withColumn(PROMOTION.key, F.try_element_at("promotions", "specialofferid"))
+
+
 @dataclass(frozen=True)
 class SalesFact:
     """A line-level fact: the orders that it takes and the dimensions that describe them."""
@@ -55,9 +77,7 @@ class SalesFact:
         orders = self.orders(sales).drop("modifieddate").withColumns(date_keys())
         for dimension in self.order_dimensions:
             orders = dimension.add_key(orders, dimensions)
-        lines = distinct_lines(sales).join(orders, "salesorderid")
-        for dimension in (PRODUCT, PROMOTION):
-            lines = dimension.add_key(lines, dimensions)
+        lines = _add_item_keys(distinct_lines(sales).join(orders, "salesorderid"), dimensions)
         keys = (dimension.key for dimension in self.dimensions)
         return lines.select("salesorderid", LINE_ID, *keys, *MEASURES, *date_keys())
 

@@ -5,6 +5,7 @@ matching dimension row. That shows where joins fan out; it also means that their
 not be summed. Report from `starloom.sales.facts`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.calendars import with_calendar_fields
 from starloom.operators.grain import repeat_rows
-from starloom.operators.joins import join_suffixed, lookup
+from starloom.operators.joins import join_suffixed, lookup, union_all
 from starloom.operators.profiling import key_counts
 from starloom.sales.dimensions import (
     CUSTOMER,
@@ -89,14 +90,14 @@ def fact_reseller_natural(spark: SparkSession, source: Source) -> DataFrame:
     sellers = (
         sales["salesperson"]
         .join(employees, F.col("businessentityid") == F.col("employeekey"), "left")
-        .select(F.col("territoryid").alias("seller_territory"), F.col("employeekey").alias("businessentityid"))
+        .select("territoryid", "employeekey")
+        .toDF("seller_territory", "businessentityid")
     )
     same_territory = F.col("territoryid").eqNullSafe(F.col("seller_territory"))
-    return (
-        _fanned_out_lines(reseller_orders(sales), [RESELLER, TERRITORY], sales)
-        .join(sellers, same_territory, "left")
-        .select("salesorderid", "productid", "storeid", "businessentityid", "territoryid", *MEASURES, *date_keys())
-    )
+    orders = reseller_orders(sales).join(sellers, same_territory, "left")
+    keys = ("salesorderid", "productid", "storeid", "businessentityid", "territoryid")
+    lines = _fanned_out_lines(orders, [RESELLER, TERRITORY], sales)
+    return lines.select(*keys, *MEASURES, *date_keys())
 
 
 def _natural_rows(dimension: Dimension, sales: Tables) -> DataFrame:
@@ -105,21 +106,29 @@ def _natural_rows(dimension: Dimension, sales: Tables) -> DataFrame:
     return dimension.rows(sales).distinct()
 
 
-def _fanned_out_lines(orders: DataFrame, order_dimensions: Sequence[Dimension], sales: Tables) -> DataFrame:
+def _fanned_out_lines(
+    orders: DataFrame, order_dimensions: Sequence[Dimension], sales: Tables
+) -> DataFrame:
     """The orders' lines, repeated as left joins to their dimensions would repeat them.
 
     Matches are only counted along the way, so no shuffle carries the repeats.
     """
     orders = orders.drop("modifieddate").withColumns({**date_keys(), "copies": F.lit(1)})
-    orders = _multiply_by_matches(orders, order_dimensions, sales)
+    for dimension in order_dimensions:
+        orders = _multiply_by_matches(orders, sales, dimension)
     lines = sales["salesorderdetail"].join(orders, "salesorderid")
-    return repeat_rows(_multiply_by_matches(lines, [PRODUCT, PROMOTION], sales), F.col("copies"), "copy")
+    lines = _multiply_by_matches(lines, sales, PRODUCT, PROMOTION)
+    return repeat_rows(lines, F.col("copies"), "copy")
 
 
-def _multiply_by_matches(rows: DataFrame, dimensions: Sequence[Dimension], sales: Tables) -> DataFrame:
-    """Multiply `copies` by the number of matching rows in each dimension that has any."""
-    for dimension in dimensions:
-        key = _MATCHED_ON[dimension.table]
-        matched = lookup(rows, _natural_rows(dimension, sales).groupBy(*key).count(), key)
-        rows = matched.withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(1))).drop("count")
-    return rows
+def _multiply_by_matches(rows: DataFrame, sales: Tables, *dimensions: Dimension) -> DataFrame:
+    """Multiply `copies` by the matching rows of dimensions that share a key. None counts as one."""
+    key = _MATCHED_ON[dimensions[0].table]
+    listed = union_all(
+        _natural_rows(each, sales).select(*key, F.lit(each.table).alias("table"))
+        for each in dimensions
+    )
+    counts = (F.greatest(F.count_if(F.col("table") == each.table), F.lit(1)) for each in dimensions)
+    matched = lookup(rows, listed.groupBy(*key).agg(math.prod(counts).alias("matches")), key)
+    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
+    return matched.withColumn("copies", copies).drop("matches")

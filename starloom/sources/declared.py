@@ -1,8 +1,10 @@
 """Source tables under logical names, checked against their declared columns on first use."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +111,11 @@ def _finder(spark: SparkSession, source: Source) -> Callable[[SourceTable], Data
     def read_extract(name: str) -> DataFrame:
         return spark.read.parquet(f"{source}/{name}.parquet")
 
+    opening = defaultdict(Lock)
+
     def from_extracts(table: SourceTable) -> DataFrame:
-        rows = read_extract(table.extract_name)
+        with opening[table.extract_name]:
+            rows = read_extract(table.extract_name)
         if table.stacked:
             require_columns(rows, table.extract_name, ["source_table"])
             rows = rows.where(F.col("source_table") == table.name)

@@ -10,10 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
+from starloom.runtime import checkpoint
 from starloom.sources.stores import TableStore
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
+_REWRITES = 2
+
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL, Db2 and two of Derby.
 _UNKNOWN_TABLE_STATES = {"42P01", "42S02", "42704", "42X05", "42Y07"}
 
@@ -66,9 +69,24 @@ class JdbcStore(TableStore):
         return self._load_in_ranges(f"({sql}) answer", split_on)
 
     def _save(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
-        # The numPartitions option would squeeze the whole last stage into that few tasks.
-        writer = rows.repartition(self.connections).write
-        writer.jdbc(self.url, self._qualified(table), mode, self._options())
+        """Write the rows, and make sure that each arrived once.
+
+        Every task commits on its own, so one whose executor is lost just after the commit is run
+        again and doubles its rows. A whole table is then written anew; an append can only fail.
+        """
+        # Computing the rows first also keeps the old table until the new one is sure to come.
+        rows = checkpoint(rows.repartition(self.connections))
+        kept = self._count(table) if mode == "append" and self.exists(table) else 0
+        expected = kept + rows.count()
+        for attempt_mode in [mode] if kept else [mode, *["overwrite"] * _REWRITES]:
+            rows.write.jdbc(self.url, self._qualified(table), attempt_mode, self._options())
+            if self._count(table) == expected:
+                return
+        raise RuntimeError(f"{self._qualified(table)} doesn't hold the {expected} rows it should")
+
+    def _count(self, table: str) -> int:
+        counted = self._load(f"(SELECT COUNT(*) AS table_rows FROM {self._qualified(table)}) counted")
+        return int(counted.collect()[0][0])
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table.lower()}"
