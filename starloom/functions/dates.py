@@ -48,3 +48,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 def completed_years(birth: Column, on: Column) -> Column:
     """Age in whole years on a day, a birthday on that day included; null before the birth."""
     return F.when(birth <= on, F.floor((date_key(on) - date_key(birth)) / 10_000).cast("int"))
+
+
+def day_count_percentile(days: str, percent: int) -> Column:
+    """Aggregate a column of whole days to the least that `percent` of its values don't exceed.
+
+    It keeps one counter per distinct value, and the calendar bounds how many there can be.
+    """
+    return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY `{days}`)").cast("int")

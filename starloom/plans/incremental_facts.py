@@ -1,21 +1,53 @@
-"""Load a sales fact in increments, by the time at which source rows last changed."""
+"""Grow the sales warehouse between refreshes, by appending and without moving any stored key."""
 
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
+from starloom.runtime import run_together
+from starloom.sales.dimensions import DATE_TABLE, KEYED_DIMENSIONS, Dimension, dim_date
 from starloom.sales.facts import INTERNET_SALES, LINE_ID, SalesFact
 from starloom.sources.declared import Source, Tables
-from starloom.sources.merging import append_new, key_range
+from starloom.sources.merging import append_new, append_serial, key_range
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
 
 _CHANGED = "modifieddate"
 
 
+def extend_dimensions(
+    spark: SparkSession,
+    source: Source,
+    target: Target,
+    dimensions: Sequence[Dimension] = KEYED_DIMENSIONS,
+) -> None:
+    """Append the dates and dimension rows that aren't stored yet, keyed above the stored ones.
+
+    Stored rows never change, so stored facts stay right. A changed customer or product gets a
+    further row, and facts keep pointing at its first until the next refresh.
+    """
+    sales, store = sales_sources(spark, source), open_target(spark, target)
+
+    def unstored(table: str, rows: DataFrame) -> DataFrame:
+        distinct = rows.distinct()
+        return distinct.subtract(store.read(table).select(*rows.columns)) if store.exists(table) else distinct
+
+    def extend(dimension: Dimension) -> None:
+        rows = unstored(dimension.table, dimension.rows(sales))
+        append_serial(store, dimension.table, rows, dimension.key, dimension.order_by)
+
+    def extend_dates() -> None:
+        store.write(DATE_TABLE, unstored(DATE_TABLE, dim_date(spark, sales)), "append")
+
+    steps = {dimension.table: partial(extend, dimension) for dimension in dimensions}
+    run_together(spark, {DATE_TABLE: extend_dates, **steps})
+
+
 def load_increment(
     spark: SparkSession,
     source: Source,

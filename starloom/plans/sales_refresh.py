@@ -6,20 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import union_all
-from starloom.operators.profiling import key_counts, row_counts
+from starloom.operators.profiling import key_counts
 from starloom.plans.progress import RefreshLog
+from starloom.plans.sales_audit import fact_keys, warehouse_counts
 from starloom.runtime import run_together
-from starloom.sales.dimensions import DATE_TABLE, KEYED_DIMENSIONS, build_dimensions, dim_date
+from starloom.sales.dimensions import (
+    DATE_TABLE,
+    DIMENSION_TABLES,
+    KEYED_DIMENSIONS,
+    build_dimensions,
+    dim_date,
+)
 from starloom.sales.facts import FACTS
 from starloom.sources.declared import Source, Sources, Tables
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
 
-KEYED_TABLES = tuple(dimension.table for dimension in KEYED_DIMENSIONS)
-DIMENSION_TABLES = (DATE_TABLE, *KEYED_TABLES)
-FACT_TABLES = tuple(fact.table for fact in FACTS)
-
 _DIMENSIONS_STEP = "dimensions"
 
 
@@ -72,49 +74,6 @@ def load_facts(spark: SparkSession, source: Source, target: Target) -> DataFrame
     return fact_keys(store)
 
 
-def warehouse_counts(store: TableStore) -> DataFrame:
-    """Row counts of the nine stored tables, with subtotals and a grand total named 'all'."""
-    kind = F.when(F.col("table_name").isin(*FACT_TABLES), "fact").otherwise("dimension")
-    return (
-        row_counts(store.read_all([*DIMENSION_TABLES, *FACT_TABLES]))
-        .withColumn("kind", kind)
-        .rollup("kind", "table_name")
-        .agg(F.sum("row_count").alias("row_count"))
-        .fillna("all")
-    )
-
-
-def warehouse_checksums(store: TableStore) -> DataFrame:
-    """Each stored table's row count and the sum of its keys, for comparing two warehouses."""
-
-    def checksum(table: str, rows: DataFrame) -> DataFrame:
-        keys = (F.col(name) for name in rows.columns if name.endswith(("_key", "datekey")))
-        key_sum = sum(F.coalesce(F.sum(key.cast("decimal(38,0)")), F.lit(0)) for key in keys)
-        return rows.agg(
-            F.lit(table).alias("table_name"), F.count("*").alias("row_count"), key_sum.alias("key_sum")
-        )
-
-    stored = store.read_all([*DIMENSION_TABLES, *FACT_TABLES])
-    return union_all(checksum(table, rows) for table, rows in stored.items())
-
-
-def fact_keys(store: TableStore) -> DataFrame:
-    """The surrogate keys of both stored facts in one table; a key that a fact lacks is null."""
-    internet, reseller = (
-        rows.withColumn("table_name", F.lit(table)) for table, rows in store.read_all(FACT_TABLES).items()
-    )
-    return internet.unionByName(reseller, allowMissingColumns=True).select(
-        "table_name",
-        "salesorderdetailid",
-        "product_key",
-        "customer_key",
-        "reseller_key",
-        "employee_key",
-        "territory_key",
-        "promotion_key",
-    )
-
-
 def _replace_dimensions(sales: Sources, store: TableStore, log: RefreshLog) -> None:
     dimensions = {DATE_TABLE: dim_date(store.spark, sales), **build_dimensions(store.spark, sales)}
     log.forget()

@@ -1,15 +1,17 @@
-"""What the sales sources really hold: nulls, distinct values and the keys that dominate."""
+"""What the sales sources really hold: nulls, dominant keys, late rows and duplicates."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import union_all
+from starloom.functions.dates import day_count_percentile, month_key
+from starloom.operators.joins import lookup, union_all
 from starloom.operators.profiling import column_profile, frequent_values
 from starloom.runtime import run_together
+from starloom.sales.orders import distinct_lines
 from starloom.sources.declared import Source
 from starloom.sources.sales import SALES_TABLES, sales_sources
 
@@ -44,3 +46,43 @@ def approx_hot_keys(
     }
     found = union_all(run_together(spark, searches).values())
     return found.withColumnRenamed("value_rows", "estimated_rows")
+
+
+def line_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """Per order month, how many days after their order the lines arrive.
+
+    It tells how long a month stays open to reloads, and how many lines an incremental load must
+    hold back because they come before the last change of their header.
+    """
+    sales = sales_sources(spark, source)
+    arrivals = distinct_lines(sales).select("salesorderid", F.col("modifieddate").alias("arrived"))
+    return (
+        arrivals.join(sales["salesorderheader"], "salesorderid")
+        .withColumn("days", F.datediff("arrived", "orderdate"))
+        .groupBy(month_key("orderdate").alias("month"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("arrived") < F.col("modifieddate")).alias("before_header"),
+            F.count_if(month_key("arrived") > month_key("orderdate")).alias("after_month_end"),
+            day_count_percentile("days", 99).alias("p99_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
+def duplicate_addresses(spark: SparkSession, source: Source) -> DataFrame:
+    """List the addresses that are stored under several ids, apart from case and white space.
+
+    Each comes with the lowest id of its group, which is the one to keep, and the group's size.
+    """
+
+    def tidied(name: str) -> Column:
+        return F.trim(F.regexp_replace(F.lower(name), r"[\s\p{Z}]+", " ")).alias(name)
+
+    addresses = sales_sources(spark, source)["address"]
+    tidy = addresses.select("addressid", "stateprovinceid", tidied("city"), tidied("addressline1"))
+    place = ["stateprovinceid", "city", "addressline1"]
+    groups = tidy.groupBy(*place).agg(
+        F.min("addressid").alias("keep_addressid"), F.count("*").alias("copies")
+    )
+    return lookup(tidy, groups.where(F.col("copies") > 1), place, "inner").drop(*place)

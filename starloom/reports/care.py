@@ -45,6 +45,26 @@ def medicine_spend(spark: SparkSession, source: Source) -> DataFrame:
     return yearly.join(F.broadcast(totals), "year").select(*yearly.columns, ratio("spend", "total").alias("share"))
 
 
+def prescription_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Per year of the visit and medicine: how often it was prescribed and handed out, and how soon.
+
+    `mean_days` leaves out deliveries that are dated before their visit.
+    """
+    days = F.datediff("fecha_entrega", "fecha_atencion")
+    return (
+        requests(care_sources(spark, source), "fecha_atencion", "entregas")
+        .select("fecha_atencion", F.inline("entregas"))
+        .where(F.isnotnull("codigo"))
+        .groupBy(F.year("fecha_atencion").alias("year"), "codigo")
+        .agg(
+            F.count("*").alias("prescribed"),
+            F.count("fecha_entrega").alias("delivered"),
+            ratio(F.count("fecha_entrega"), F.count("*")).alias("fill_rate"),
+            F.avg(F.when(days >= 0, days)).alias("mean_days"),
+        )
+    )
+
+
 def withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How many members left, and mostly for which insurer, by province, income band and user type."""
     group = ["departamento", "estracto", "tipo_usuario"]

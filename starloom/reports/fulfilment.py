@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import MONEY_TOTAL
+from starloom.functions.dates import day_count_percentile
 from starloom.operators.calendars import fill_days
 from starloom.sources.declared import Source
 from starloom.sources.sales import sales_sources
@@ -22,8 +23,7 @@ def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(delay < 0).alias("misdated"),
             F.count_if((delay >= 0) & (F.datediff("shipdate", "duedate") > 0)).alias("late"),
             F.avg("days").alias("mean_days"),
-            # The exact percentile keeps one counter per distinct delay, and delays are whole days.
-            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY days)").cast("int").alias("p95_days"),
+            day_count_percentile("days", 95).alias("p95_days"),
         )
     )
 

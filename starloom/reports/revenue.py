@@ -15,13 +15,11 @@ from starloom.operators.grain import keep_last
 from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import EMPLOYEE
-from starloom.sales.facts import LINE_ID, credited_orders
+from starloom.sales.facts import LINE_ID, ORDER_AMOUNTS, credited_orders
 from starloom.sales.orders import CHANNELS, channel_orders, line_revenue, line_totals, sold_orders
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
-CHARGES = ("freight", "taxamt", "totaldue")
-
 
 def channel_sales_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Both channels side by side per month, with year-to-date revenue and growth on last year."""
@@ -83,12 +81,12 @@ def territory_charges_cube(spark: SparkSession, source: Source) -> DataFrame:
         .join(with_lines, "salesorderid")
         .withColumn("year", F.year("orderdate"))
         .groupBy(*axes)
-        .agg(F.count("*").alias("orders"), *map(money_total, CHARGES))
+        .agg(F.count("*").alias("orders"), *map(money_total, ORDER_AMOUNTS))
     )
     return (
         finest.cube(*axes)
-        .agg(F.grouping_id().alias("rolled_up"), F.sum("orders").alias("orders"), *map(money_total, CHARGES))
-        .select(F.col("rolled_up").cast("int"), *axes, "orders", *CHARGES)
+        .agg(F.grouping_id().alias("rolled_up"), F.sum("orders").alias("orders"), *map(money_total, ORDER_AMOUNTS))
+        .select(F.col("rolled_up").cast("int"), *axes, "orders", *ORDER_AMOUNTS)
     )
 
 

@@ -173,6 +173,7 @@ PROMOTION = Dimension(
 TERRITORY = Dimension("dimsalesterritory", "territory_key", ("territoryid",), territory_rows)
 
 KEYED_DIMENSIONS = (CUSTOMER, RESELLER, EMPLOYEE, PRODUCT, PROMOTION, TERRITORY)
+DIMENSION_TABLES = (DATE_TABLE, *(dimension.table for dimension in KEYED_DIMENSIONS))
 
 
 def build_dimensions(

@@ -29,7 +29,8 @@ from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
 LINE_ID = "salesorderdetailid"
-MEASURES = ("orderqty", "unitprice", "unitpricediscount", "freight", "taxamt", "totaldue")
+ORDER_AMOUNTS = ("freight", "taxamt", "totaldue")
+MEASURES = ("orderqty", "unitprice", "unitpricediscount", *ORDER_AMOUNTS)
 
 
 def date_keys() -> dict[str, Column]:
@@ -71,12 +72,16 @@ class SalesFact:
         """All dimensions of the fact, in the order of its key columns."""
         return (PRODUCT, *self.order_dimensions, PROMOTION)
 
-    def build(self, sales: Tables, dimensions: Tables) -> DataFrame:
-        """The fact's rows, keyed against freshly built or stored `dimensions`."""
-        # Keys that depend on the order alone are looked up once per order, not once per line.
+    def keyed_orders(self, sales: Tables, dimensions: Tables) -> DataFrame:
+        """The fact's orders with the keys that need looking up only once for all their lines."""
         orders = self.orders(sales).drop("modifieddate").withColumns(date_keys())
         for dimension in self.order_dimensions:
             orders = dimension.add_key(orders, dimensions)
+        return orders
+
+    def build(self, sales: Tables, dimensions: Tables) -> DataFrame:
+        """The fact's rows, keyed against freshly built or stored `dimensions`."""
+        orders = self.keyed_orders(sales, dimensions)
         lines = _add_item_keys(distinct_lines(sales).join(orders, "salesorderid"), dimensions)
         keys = (dimension.key for dimension in self.dimensions)
         return lines.select("salesorderid", LINE_ID, *keys, *MEASURES, *date_keys())
@@ -95,6 +100,7 @@ INTERNET_SALES = SalesFact("fact_internet_sales", internet_orders, (CUSTOMER, TE
 RESELLER_SALES = SalesFact("fact_reseller_sales", credited_orders, (RESELLER, EMPLOYEE, TERRITORY))
 
 FACTS = (INTERNET_SALES, RESELLER_SALES)
+FACT_TABLES = tuple(fact.table for fact in FACTS)
 
 
 def fact_internet_sales(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,12 +23,12 @@ def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> None
     """Append those of `rows`, which are unique by an integer `key`, that the table lacks.
 
     The table itself is the record of what has been stored, so a repeated or half-finished append
-    is completed exactly, however much later it comes.
+    is completed exactly, however much later it comes. Columns that the table lacks are left out.
     """
     if store.exists(table):
         rows = checkpoint(rows)
-        stored = store.read(table).select(key).where(key_range(rows, key))
-        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
+        stored = store.read(table).where(key_range(rows, key))
+        rows = rows.join(stored, key, "left_anti").select(*stored.columns)
     store.write(table, rows, "append")
 
 

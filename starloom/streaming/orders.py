@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.amounts import money_total
 from starloom.operators.calendars import date_dimension
 from starloom.sales.dimensions import DATE_ROLES
+from starloom.sales.facts import ORDER_AMOUNTS
 from starloom.sources.merging import append_new, upsert
 from starloom.sources.stores import ParquetStore, TableStore
 from starloom.streaming.feeds import Schedule
@@ -42,7 +43,7 @@ def stream_order_totals(headers: DataFrame, store: ParquetStore, schedule: Sched
         .agg(
             F.count("*").alias("orders"),
             F.count_if(F.isnull("shipdate")).alias("unshipped"),
-            *map(money_total, ("freight", "taxamt", "totaldue")),
+            *map(money_total, ORDER_AMOUNTS),
         )
         .withColumn(_DAILY_PARTITION, F.year("order_day"))
     )

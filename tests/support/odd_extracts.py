@@ -151,7 +151,14 @@ def odd_entities(draw: OddRows) -> dict[str, list[dict]]:
             *draw.stacked("person", 60, businessentityid=entity, firstname=text, lastname=text),
             *draw.stacked("store", 12, businessentityid=staff, name=text),
             *draw.stacked("employee", 10, businessentityid=staff, jobtitle=text, loginid=text),
-            *draw.stacked("emp_history", 16, businessentityid=staff, departmentid=draw.maybe(ids(4))),
+            *draw.stacked(
+                "emp_history",
+                16,
+                businessentityid=staff,
+                departmentid=draw.maybe(ids(4)),
+                startdate=draw.maybe(DAYS[:9]),
+                enddate=draw.maybe(DAYS[2:], 0.3),
+            ),
             *draw.stacked("Person", 5, businessentityid=entity, firstname=text),
             *draw.stacked("category", 2, businessentityid=entity, name=text),
         ],
