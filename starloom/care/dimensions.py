@@ -69,17 +69,23 @@ def dim_calendar(
     return conform(described, CALENDAR, load_date)
 
 
-def dim_provider(spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def dim_provider(
+    spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Care providers. Listings that share an id but differ elsewhere all stay."""
     return _catalogue_dimension(care_sources(spark, source), PROVIDER, load_date)
 
 
-def dim_doctor(spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def dim_doctor(
+    spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Doctors, with one row for each provider at which they are listed."""
     return _catalogue_dimension(care_sources(spark, source), DOCTOR, load_date)
 
 
-def dim_service(spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def dim_service(
+    spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Services, with one row for each cost at which they are listed."""
     return _catalogue_dimension(care_sources(spark, source), SERVICE, load_date)
 
@@ -89,7 +95,9 @@ def dim_medicine(spark: SparkSession, source: Source) -> DataFrame:
     return _catalogue_dimension(care_sources(spark, source), MEDICINE)
 
 
-def dim_person(spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def dim_person(
+    spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
     """Members, withdrawn or not, as of their latest record. A bad birth date becomes null."""
     members = latest_records(care_sources(spark, source)["afiliado"], PERSON.attributes)
     people = members.withColumn("fecha_nacimiento", parse_date("fecha_nacimiento"))
@@ -115,7 +123,9 @@ def dim_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct diagnoses by person and day of the visit."""
     stated = care_sources(spark, source)["atencion"].dropna(subset=["id_usuario", "diagnostico"])
     diagnoses = stated.select("id_usuario", "diagnostico", F.to_date("fecha_atencion"))
-    return conform(with_surrogate_key(diagnoses.toDF(*DIAGNOSIS.attributes), DIAGNOSIS.key), DIAGNOSIS)
+    return conform(
+        with_surrogate_key(diagnoses.toDF(*DIAGNOSIS.attributes), DIAGNOSIS.key), DIAGNOSIS
+    )
 
 
 def build_dimensions(

@@ -63,7 +63,9 @@ def attendance_rows(visits: DataFrame, dimensions: Tables, load_date: date) -> D
             "tiempo_espera_segundos": wait.try_cast("int"),
         }
     )
-    diagnosis = {"id_usuario": MEMBER_ID, "diagnostico": "diagnostico", "visit_day": "fecha_diagnostico"}
+    diagnosis = {
+        "id_usuario": MEMBER_ID, "diagnostico": "diagnostico", "visit_day": "fecha_diagnostico"
+    }
     rows = _add_key(rows, dimensions, DIAGNOSIS, diagnosis)
     rows = lookup(rows, _member_keys(dimensions), {"id_usuario": MEMBER_ID})
     rows = _add_key(rows, dimensions, DOCTOR, {"id_medico": "cedula"}, "id_ips")
@@ -79,7 +81,9 @@ def withdrawal_rows(care: Tables, dimensions: Tables) -> DataFrame:
     members = latest_records(care["afiliado"], [MEMBER_ID, "fecha_retiro", "cambio_a_eps"])
     rows = members.join(_member_keys(dimensions), MEMBER_ID, "left")
     rows = _add_day_key(rows, dimensions, "fecha_retiro", CALENDAR.key)
-    rows = rows.withColumns({WITHDRAWAL.key: F.col(PERSON.key), "retirado": F.isnotnull("fecha_retiro")})
+    rows = rows.withColumns(
+        {WITHDRAWAL.key: F.col(PERSON.key), "retirado": F.isnotnull("fecha_retiro")}
+    )
     return conform(rows, WITHDRAWAL)
 
 
@@ -129,12 +133,16 @@ def fact_delivery(spark: SparkSession, source: Source) -> DataFrame:
     return delivery_rows(care, build_dimensions(spark, care, DELIVERY.parents.values()))
 
 
-def _add_key(rows: DataFrame, dimensions: Tables, layout: Layout, on: JoinKeys, *carry: str) -> DataFrame:
+def _add_key(
+    rows: DataFrame, dimensions: Tables, layout: Layout, on: JoinKeys, *carry: str
+) -> DataFrame:
     return lookup_key(rows, dimensions[layout.name], layout.key, on, carry)
 
 
 def _add_day_key(rows: DataFrame, dimensions: Tables, day: str, name: str) -> DataFrame:
-    days = dimensions[CALENDAR.name].select(F.to_date("date").alias(day), F.col(CALENDAR.key).alias(name))
+    days = dimensions[CALENDAR.name].select(
+        F.to_date("date").alias(day), F.col(CALENDAR.key).alias(name)
+    )
     return lookup(rows, days, [day])
 
 

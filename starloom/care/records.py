@@ -22,7 +22,9 @@ def identified(records: DataFrame) -> DataFrame:
 def latest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each member's latest record, cut to `columns`. Older records never fill its nulls."""
     needed = dict.fromkeys([MEMBER_ID, *RECORD_ORDER, *columns])
-    return keep_last(identified(records).select(*needed), [MEMBER_ID], RECORD_ORDER).select(*columns)
+    return keep_last(identified(records).select(*needed), [MEMBER_ID], RECORD_ORDER).select(
+        *columns
+    )
 
 
 def requests(care: Tables, *columns: str) -> DataFrame:
@@ -40,7 +42,9 @@ def requests(care: Tables, *columns: str) -> DataFrame:
                 for step in ("solicitud", "atencion")
             }
         )
-        .withColumn("wait", seconds_between(F.col("fecha_hora_solicitud"), F.col("fecha_hora_atencion")))
+        .withColumn(
+            "wait", seconds_between(F.col("fecha_hora_solicitud"), F.col("fecha_hora_atencion"))
+        )
         .withColumn("valid_wait", F.when(F.col("wait") >= 0, F.col("wait")))
     )
     # Rows that share a code are copies.

@@ -95,10 +95,14 @@ def verify_sales(warehouse: Warehouse) -> DataFrame:
     return sales_audit.warehouse_checksums(warehouse.target)
 
 
-def refresh_care(warehouse: Warehouse, load_date: date, calendar: Sequence[date] | None) -> DataFrame:
+def refresh_care(
+    warehouse: Warehouse, load_date: date, calendar: Sequence[date] | None
+) -> DataFrame:
     """Rebuild the health-care warehouse."""
     first, last = calendar or (DEFAULT_CALENDAR[0], date(load_date.year, 12, 31))
-    return care_refresh(warehouse.spark, warehouse.source, warehouse.target, load_date, (first, last))
+    return care_refresh(
+        warehouse.spark, warehouse.source, warehouse.target, load_date, (first, last)
+    )
 
 
 def report(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:

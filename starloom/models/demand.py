@@ -27,7 +27,9 @@ _SPECIAL_DAY_DEVIATIONS = 5
 
 
 def demand_forecast(
-    spark: SparkSession, source: Source, first: date = date(2024, 10, 1), last: date = date(2024, 12, 31)
+    spark: SparkSession, source: Source, first: date = date(2024, 10, 1), last: date = date(
+        2024, 12, 31
+    )
 ) -> DataFrame:
     """Forecast each territory's orders per day from `first` through `last`, beside the actual ones.
 
@@ -56,17 +58,26 @@ def demand_forecast(
         shaped.where(~is_past)
         .join(levels, "territoryid")
         .join(_special_days(past), "day_of_year", "left")
-        .select("territoryid", _DAY, F.col("orders").alias("actual_orders"), forecast.alias("forecast_orders"))
+        .select(
+            "territoryid",
+            _DAY,
+            F.col("orders").alias("actual_orders"),
+            forecast.alias("forecast_orders"),
+        )
     )
 
 
 def _with_pattern(daily: DataFrame, start: date, first: date) -> DataFrame:
-    """Add the orders that a mean territory is expected to have, fitted to the days before `first`."""
+    """Add a mean territory's expected orders as `pattern`, fitted to the days before `first`."""
     if (first - start).days < 14:
         return daily.withColumn("pattern", F.lit(1.0))
     features = _calendar_features(first, seasonal=(first - start).days >= _DAYS_PER_YEAR)
-    history = daily.where(F.col(_DAY) < F.lit(first)).groupBy(_DAY).agg(F.avg("orders").alias("label"))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-3, predictionCol="pattern")
+    history = daily.where(F.col(_DAY) < F.lit(first)).groupBy(_DAY).agg(
+        F.avg("orders").alias("label")
+    )
+    regression = GeneralizedLinearRegression(
+        family="poisson", regParam=1e-4, tol=1e-3, predictionCol="pattern"
+    )
     model = regression.fit(history.withColumn("features", features))
     return model.transform(daily.withColumn("features", features)).drop("features")
 
@@ -85,7 +96,13 @@ def _calendar_features(origin: date, seasonal: bool) -> Column:
 def _special_days(past: DataFrame) -> DataFrame:
     """The factor of each day of the year, such as a sale, that has stood out over several years."""
     totals = past.groupBy("day_of_year").agg(
-        F.sum("orders").alias("seen"), F.sum("pattern").alias("expected"), (F.min(_DAY) < F.max(_DAY)).alias("recurs")
+        F.sum("orders").alias("seen"), F.sum("pattern").alias("expected"), (
+            F.min(_DAY) < F.max(_DAY)
+        ).alias("recurs")
+    )
+    stands_out = F.abs(F.col("seen") - F.col("expected")) > _SPECIAL_DAY_DEVIATIONS * F.sqrt(
+        "expected"
+    )
+    return totals.where(F.col("recurs") & stands_out).select(
+        "day_of_year", ratio("seen", "expected").alias("special")
     )
-    stands_out = F.abs(F.col("seen") - F.col("expected")) > _SPECIAL_DAY_DEVIATIONS * F.sqrt("expected")
-    return totals.where(F.col("recurs") & stands_out).select("day_of_year", ratio("seen", "expected").alias("special"))

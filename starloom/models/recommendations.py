@@ -34,7 +34,9 @@ def product_recommendations(
     """Recommend new products to everyone who bought online `before` a day, from those purchases."""
     sales = sales_sources(spark, source)
     orders = internet_orders(sales).where(F.col("orderdate") < moment(before))
-    bought = sales["salesorderdetail"].join(orders, "salesorderid").select("customerid", "productid")
+    bought = sales["salesorderdetail"].join(orders, "salesorderid").select(
+        "customerid", "productid"
+    )
     return recommend(bought, places)
 
 
@@ -64,10 +66,15 @@ def taste_groups(purchases: DataFrame, products: DataFrame, passes: int) -> Data
     members = checkpoint(
         lookup(purchases, seeds, ["productid"])
         .groupBy("customerid")
-        .agg(F.min_by("productid", F.struct("misfit", "productid")).alias("taste"), F.count("*").alias("owned"))
+        .agg(
+            F.min_by("productid", F.struct("misfit", "productid")).alias("taste"),
+            F.count("*").alias("owned"),
+        )
     )
     for _ in range(passes):
-        members = checkpoint(_follow_products(purchases, _product_tastes(purchases, products, members)))
+        members = checkpoint(
+            _follow_products(purchases, _product_tastes(purchases, products, members))
+        )
     return members
 
 
@@ -78,11 +85,19 @@ def _group_buyers(purchases: DataFrame, members: DataFrame) -> DataFrame:
 
 def _product_tastes(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Each product's most over-represented group among its buyers, with that `excess` share."""
-    shares = members.groupBy("taste").agg(ratio(F.count("*"), F.lit(members.count())).alias("share"))
-    counted = lookup(lookup(_group_buyers(purchases, members), shares, ["taste"]), products, ["productid"])
+    shares = members.groupBy("taste").agg(
+        ratio(F.count("*"), F.lit(members.count())).alias("share")
+    )
+    counted = lookup(
+        lookup(_group_buyers(purchases, members), shares, ["taste"]), products, ["productid"]
+    )
     # Decimals add up to the same vote in any order, which keeps the groups repeatable.
     excess = (ratio("group_buyers", "buyers") - F.col("share")).cast("decimal(8,6)")
-    return keep_last(counted.select("productid", "taste", excess.alias("excess")), ["productid"], ["excess", "taste"])
+    return keep_last(
+        counted.select("productid", "taste", excess.alias("excess")),
+        ["productid"],
+        ["excess", "taste"],
+    )
 
 
 def _follow_products(purchases: DataFrame, product_tastes: DataFrame) -> DataFrame:
@@ -92,7 +107,10 @@ def _follow_products(purchases: DataFrame, product_tastes: DataFrame) -> DataFra
         .groupBy("customerid", "taste")
         .agg(F.sum("excess").alias("vote"), F.count("*").alias("owned"))
         .groupBy("customerid")
-        .agg(F.max_by("taste", F.struct("vote", "taste")).alias("taste"), F.sum("owned").alias("owned"))
+        .agg(
+            F.max_by("taste", F.struct("vote", "taste")).alias("taste"),
+            F.sum("owned").alias("owned"),
+        )
     )
 
 
@@ -108,7 +126,9 @@ def _ranked_lists(purchases: DataFrame, products: DataFrame, members: DataFrame)
     )
     prior = _PRIOR_MEMBERS * ratio("buyers", F.lit(members.count()))
     scored = lookup(lookup(candidates, groups, ["taste"]), products, ["productid"]).select(
-        "taste", "productid", ((F.col("group_buyers") + prior) / (F.col("size") + _PRIOR_MEMBERS)).alias("score")
+        "taste", "productid", (
+            (F.col("group_buyers") + prior) / (F.col("size") + _PRIOR_MEMBERS)
+        ).alias("score")
     )
     ranked = totals_before(scored, ["taste"], [F.desc("score"), "productid"], {"rank": F.lit(1)})
     return ranked.withColumn("rank", F.col("rank") + 1)

@@ -10,7 +10,9 @@ from starloom.sources.declared import Source
 from starloom.sources.sales import sales_sources
 
 
-def customer_segments(spark: SparkSession, source: Source, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Source, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Give each internet customer a `segment` from 0 upward. The labels have no order.
 
     All three measures have long tails, so they are clustered as standardised logarithms.
@@ -18,7 +20,9 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     customers = customer_activity(sales_sources(spark, source))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "spend")]
     moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    varying = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread]
+    varying = [
+        (log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread
+    ]
     if not varying:
         return customers.withColumn("segment", F.lit(0))
 

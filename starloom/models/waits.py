@@ -23,7 +23,9 @@ from starloom.sources.declared import Source
 _FACTORS = {"servicio_pos": 1, "id_ips": 20, "weekday": 20}
 
 
-def wait_time_model(spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+def wait_time_model(
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
     """Learn from valid waits requested before `cutoff`, and predict each one requested since."""
     care = care_sources(spark, source)
     doctors = first_listings(care, DOCTOR).select("cedula", "id_ips")

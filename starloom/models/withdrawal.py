@@ -34,7 +34,9 @@ def withdrawal_risk(spark: SparkSession, source: Source, hold_out_every: int = 5
     Members whose record number divides by `hold_out_every` are `held_out` of the training, so
     that the scores can be judged on them.
     """
-    stated = [MEMBER_ID, "id_registro", "fecha_retiro", "fecha_nacimiento", "salario_base", *_CATEGORIES]
+    stated = [
+        MEMBER_ID, "id_registro", "fecha_retiro", "fecha_nacimiento", "salario_base", *_CATEGORIES
+    ]
     traits = {name: F.lower(F.trim(name)) for name in _CATEGORIES} | {
         "birth_decade": F.floor(F.year(parse_date("fecha_nacimiento")) / 10).cast("string"),
         "pay_band": F.floor(F.log2(parse_whole_number("salario_base"))).cast("string"),
@@ -47,7 +49,9 @@ def withdrawal_risk(spark: SparkSession, source: Source, hold_out_every: int = 5
             *(trait.alias(name) for name, trait in traits.items()),
         )
     )
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     examples = hasher.transform(members).withColumn("label", F.col("withdrawn").cast("double"))
     training = examples.where(~F.col("held_out"))
 
@@ -56,6 +60,8 @@ def withdrawal_risk(spark: SparkSession, source: Source, hold_out_every: int = 5
         scored = examples.withColumn("risk", F.lit(base_rate))
     else:
         # Without standardisation, the penalty keeps the weights of rare values small.
-        model = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4).fit(
+            training
+        )
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
     return scored.select(MEMBER_ID, "withdrawn", "held_out", "risk")

@@ -17,7 +17,9 @@ def versions(records: DataFrame, key: str, time: str, tracked: Sequence[str]) ->
     A record starts a version if it is its key's first or changes a `tracked` column. Each version
     has its number, `valid_from`, `valid_to` (the next one's start, else null) and `is_current`.
     """
-    states = records.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state"))
+    states = records.select(
+        key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state")
+    )
     starts = (
         last_before(states, [key], ["valid_from"], {"_previous": F.col("_state")})
         .where(~F.col("_state").eqNullSafe(F.col("_previous")))

@@ -73,7 +73,9 @@ def screen(rows: DataFrame, layout: Layout) -> DataFrame:
         typed.append(value.alias(column.name))
         failures[column.name] = value.isNull() & (given | F.lit(column.name in layout.required))
     failed = F.concat_ws(",", *(F.when(failures[name], name) for name in sorted(failures)))
-    return rows.withColumns({"typed": F.struct(*typed), "failed_columns": F.nullif(failed, F.lit(""))})
+    return rows.withColumns(
+        {"typed": F.struct(*typed), "failed_columns": F.nullif(failed, F.lit(""))}
+    )
 
 
 def enforce_layouts(tables: Mapping[str, DataFrame], layouts: Sequence[Layout]) -> None:

@@ -73,5 +73,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: Fraction
         .agg(F.count("*").alias("value_rows"))
         .withColumn("table_rows", F.expr("sum(value_rows) OVER (PARTITION BY column_name)"))
         .where(F.isnotnull("key_value"))
-        .where(F.col("value_rows") * min_share.denominator >= F.col("table_rows") * min_share.numerator)
+        .where(
+            F.col("value_rows") * min_share.denominator >= F.col("table_rows") * min_share.numerator
+        )
     )

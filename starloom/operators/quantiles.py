@@ -30,7 +30,9 @@ def distribution(
         .agg(
             F.sum("_rows").alias("rows"),
             F.sum("_values").alias("values"),
-            ratio(F.sum(F.col(value).cast("double") * F.col("_values")), F.sum("_values")).alias("mean"),
+            ratio(F.sum(F.col(value).cast("double") * F.col("_values")), F.sum("_values")).alias(
+                "mean"
+            ),
             *(
                 F.min(F.when(percent_reached >= F.col("_size") * percent, F.col(value))).alias(name)
                 for name, percent in percentiles.items()

@@ -34,7 +34,9 @@ def reload_months(
     """
     sales = sales_sources(spark, source)
     changed_lines = sales["salesorderdetail"].where(F.col("modifieddate") >= moment(since))
-    touched = channel_orders(sales).join(changed_lines.select("salesorderid").distinct(), "salesorderid")
+    touched = channel_orders(sales).join(
+        changed_lines.select("salesorderid").distinct(), "salesorderid"
+    )
     months = sorted(row[0] for row in touched.select(month_key("orderdate")).distinct().collect())
     if months:
         # The plain limits are redundant, but they reach the scans and let them skip older files.

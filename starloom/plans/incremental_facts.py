@@ -35,7 +35,9 @@ def extend_dimensions(
 
     def unstored(table: str, rows: DataFrame) -> DataFrame:
         distinct = rows.distinct()
-        return distinct.subtract(store.read(table).select(*rows.columns)) if store.exists(table) else distinct
+        return distinct.subtract(store.read(table).select(*rows.columns)) if store.exists(
+            table
+        ) else distinct
 
     def extend(dimension: Dimension) -> None:
         rows = unstored(dimension.table, dimension.rows(sales))
@@ -72,7 +74,9 @@ def load_increment(
         rows = fact.build(_completed_between(sales, reached, through), dimensions)
         load_number = F.lit(loads + 1).alias("load_number")
         append_new(store, fact.table, rows.select("*", load_number), LINE_ID)
-        entry = spark.range(1, numPartitions=1).select(load_number, moment(through).alias("reached"))
+        entry = spark.range(1, numPartitions=1).select(
+            load_number, moment(through).alias("reached")
+        )
         store.write(log_table, entry, "append")
     return store.read(fact.table)
 
@@ -85,7 +89,9 @@ def _last_load(store: TableStore, log_table: str) -> tuple[int, datetime | None]
 
 
 def _latest_change(sales: Tables) -> datetime:
-    changes = sales["salesorderheader"].select(_CHANGED).union(sales["salesorderdetail"].select(_CHANGED))
+    changes = sales["salesorderheader"].select(_CHANGED).union(
+        sales["salesorderdetail"].select(_CHANGED)
+    )
     return changes.agg(F.max(_CHANGED)).first()[0] or datetime.min
 
 
@@ -97,5 +103,7 @@ def _completed_between(sales: Tables, after: datetime | None, through: datetime)
         is_new = F.col(_CHANGED) > moment(after)
         new_orders = headers.where(is_new).select("salesorderid")
         early_lines = lines.where(~is_new & key_range(new_orders, "salesorderid"))
-        lines = lines.where(is_new).unionByName(early_lines.join(new_orders, "salesorderid", "left_semi"))
+        lines = lines.where(is_new).unionByName(
+            early_lines.join(new_orders, "salesorderid", "left_semi")
+        )
     return ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)

@@ -62,8 +62,16 @@ class MemberDimension:
             .otherwise("updated")
         )
         changes = self._shaped(changes.withColumn("outcome", outcome))
-        inserts = with_serial_key(changes.where(is_new).drop(MEMBERS.key), MEMBERS.key, [MEMBER_ID], stored)
-        upsert(self.store, MEMBERS.name, changes.where(~is_new).unionByName(inserts), [MEMBER_ID], "bucket")
+        inserts = with_serial_key(
+            changes.where(is_new).drop(MEMBERS.key), MEMBERS.key, [MEMBER_ID], stored
+        )
+        upsert(
+            self.store,
+            MEMBERS.name,
+            changes.where(~is_new).unionByName(inserts),
+            [MEMBER_ID],
+            "bucket",
+        )
 
     def read(self) -> DataFrame:
         """The members as they are stored now."""

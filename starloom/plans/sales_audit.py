@@ -51,7 +51,9 @@ def verify_warehouse(store: TableStore) -> None:
         for each in fact.dimensions
     ]
     foreign_keys += [
-        ForeignKey(table, key, DATE_TABLE, "datekey") for table in FACT_TABLES for key in date_keys()
+        ForeignKey(
+            table, key, DATE_TABLE, "datekey"
+        ) for table in FACT_TABLES for key in date_keys()
     ]
     enforce(store.read_all(WAREHOUSE_TABLES), rules, foreign_keys)
 

@@ -58,7 +58,9 @@ def load_dimensions(spark: SparkSession, source: Source, target: Target = None)
     """
     store = open_target(spark, target)
     _replace_dimensions(sales_sources(spark, source), store, RefreshLog(store))
-    found_by = {DATE_TABLE: ["datekey"]} | {each.table: each.natural_key for each in KEYED_DIMENSIONS}
+    found_by = {DATE_TABLE: ["datekey"]} | {
+        each.table: each.natural_key for each in KEYED_DIMENSIONS
+    }
     counts = key_counts(store.read_all(DIMENSION_TABLES), found_by)
     return counts.select("table_name", "row_count", F.col("keys").alias("lookup_values"))
 
@@ -93,5 +95,7 @@ def _replace_facts(
         log.finish(table)
 
     pending = (fact for fact in FACTS if not log.has_finished(fact.table))
-    steps = {fact.table: partial(replace, fact.table, fact.build(sales, dimensions)) for fact in pending}
+    steps = {
+        fact.table: partial(replace, fact.table, fact.build(sales, dimensions)) for fact in pending
+    }
     run_together(store.spark, steps)

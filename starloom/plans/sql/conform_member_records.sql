@@ -4,7 +4,8 @@ WITH parsed AS (
         TRY_CAST(regexp_extract(salario_base, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS pay,
         concat_ws(',',
             CASE WHEN band IS NULL AND trim(estracto, ' ') <> '' THEN 'estracto' END,
-            CASE WHEN born IS NULL AND trim(fecha_nacimiento, ' ') <> '' THEN 'fecha_nacimiento' END,
+            CASE WHEN born IS NULL AND trim(fecha_nacimiento, ' ') <> ''
+                THEN 'fecha_nacimiento' END,
             CASE WHEN numero_identificacion IS NULL THEN 'numero_identificacion' END,
             CASE WHEN pay IS NULL AND trim(salario_base, ' ') <> '' THEN 'salario_base' END,
             CASE WHEN tipo_usuario IS NULL THEN 'tipo_usuario' END

@@ -22,7 +22,9 @@ def null_key_rates(fact: SalesFact, rows: DataFrame) -> DataFrame:
     keys = [dimension.key for dimension in fact.dimensions]
     return (
         rows.groupBy(quotient(F.col("orderdatekey"), 100).cast("int").alias("month"))
-        .agg(F.count("*").alias("fact_rows"), *(F.count_if(F.isnull(key)).alias(key) for key in keys))
+        .agg(
+            F.count("*").alias("fact_rows"), *(F.count_if(F.isnull(key)).alias(key) for key in keys)
+        )
         .unpivot(["month", "fact_rows"], keys, "column_name", "null_keys")
         .select(
             F.lit(fact.table).alias("table_name"),
@@ -39,7 +41,9 @@ def unresolved_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, per month, how many rows of each fact fail to find each of their dimensions."""
     sales = sales_sources(spark, source)
     # Whether a lookup hits doesn't depend on the key's value, so nothing needs to be numbered.
-    dimensions = {each.table: each.rows(sales).withColumn(each.key, F.lit(1)) for each in KEYED_DIMENSIONS}
+    dimensions = {
+        each.table: each.rows(sales).withColumn(each.key, F.lit(1)) for each in KEYED_DIMENSIONS
+    }
     return union_all(null_key_rates(fact, fact.build(sales, dimensions)) for fact in FACTS)
 
 
@@ -51,7 +55,9 @@ def key_drift(old: DataFrame, new: DataFrame, key: str, natural_key: str) -> Dat
     """
     old_keys = key_map(old, key, [natural_key]).withColumnRenamed(key, "old_key")
     new_keys = key_map(new, key, [natural_key]).withColumnRenamed(key, "new_key")
-    meanings = new.select(F.col(key).alias("old_key"), F.col(natural_key).alias("old_key_now_means"))
+    meanings = new.select(
+        F.col(key).alias("old_key"), F.col(natural_key).alias("old_key_now_means")
+    )
     status = (
         F.when(F.isnull("old_key"), "added")
         .when(F.col("old_key") == F.col("new_key"), "same")
@@ -72,5 +78,7 @@ def refresh_key_drift(
     sales = sales_sources(spark, source)
     earlier_accounts = sales["customer"].where(F.col("modifieddate") < moment(last_refresh))
     earlier = ChainMap({"customer": earlier_accounts}, sales)
-    built = run_together(spark, {"old": lambda: CUSTOMER.build(earlier), "new": lambda: CUSTOMER.build(sales)})
+    built = run_together(
+        spark, {"old": lambda: CUSTOMER.build(earlier), "new": lambda: CUSTOMER.build(sales)}
+    )
     return key_drift(built["old"], built["new"], CUSTOMER.key, "customerid")

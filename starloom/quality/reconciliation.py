@@ -36,14 +36,20 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
     def with_outcome(rows: DataFrame) -> DataFrame:
         return rows.join(outcomes, "salesorderid", "left").fillna({"outcome": "no_order"})
 
-    excluded = with_outcome(lines).where(~F.col("outcome").isin(*CHANNELS)).dropDuplicates([LINE_ID])
+    excluded = with_outcome(lines).where(~F.col("outcome").isin(*CHANNELS)).dropDuplicates(
+        [LINE_ID]
+    )
     open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
 
     per_order = (
         lines.groupBy(LINE_ID, "salesorderid")
         .agg((F.count("*") - 1).alias("repeats"), F.any_value(line_revenue()).alias("revenue"))
         .groupBy("salesorderid")
-        .agg(F.count("*").alias("lines"), F.sum("repeats").alias("repeats"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("repeats").alias("repeats"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
     return (
         with_outcome(per_order)
@@ -87,9 +93,13 @@ def order_total_check(
 def promotion_terms_check(spark: SparkSession, source: Source) -> DataFrame:
     """List the lines whose offer didn't apply, which the facts' promotion lookup lets through."""
     sales = sales_sources(spark, source)
-    order_days = sales["salesorderheader"].select("salesorderid", F.to_date("orderdate").alias("day"))
+    order_days = sales["salesorderheader"].select(
+        "salesorderid", F.to_date("orderdate").alias("day")
+    )
     terms = PROMOTION.first_rows(sales).withColumn("covered", F.lit(True))
-    lines = lookup(distinct_lines(sales).join(order_days, "salesorderid"), terms, PROMOTION.natural_key)
+    lines = lookup(
+        distinct_lines(sales).join(order_days, "salesorderid"), terms, PROMOTION.natural_key
+    )
 
     def broken(term: Column) -> Column:
         return term.eqNullSafe(False)
@@ -110,7 +120,11 @@ def _order_outcomes(sales: Tables) -> DataFrame:
     accounts = sales["customer"].select(
         "customerid", F.when(F.isnull("storeid"), "no_store").otherwise(RESELLER).alias("outcome")
     )
-    offline = orders.where(~online).join(accounts, "customerid", "left").fillna({"outcome": "unknown_customer"})
+    offline = (
+        orders.where(~online)
+        .join(accounts, "customerid", "left")
+        .fillna({"outcome": "unknown_customer"})
+    )
     others = orders.where(online.isNull() | online).withColumn(
         "outcome", F.when(online, INTERNET).otherwise("no_channel")
     )

@@ -7,6 +7,7 @@ WITH delays AS (
 )
 SELECT month, count(*) AS lines, count(*) FILTER (early) AS before_header,
     count(*) FILTER (late) AS after_month_end,
-    list_sort(list(delay))[(count(*) * 99 + 99) // 100]::INT AS p99_days, max(delay)::INT AS max_days
+    list_sort(list(delay))[(count(*) * 99 + 99) // 100]::INT AS p99_days,
+    max(delay)::INT AS max_days
 FROM delays
 GROUP BY ALL

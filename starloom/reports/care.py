@@ -20,12 +20,16 @@ from starloom.sources.declared import Source
 
 
 def wait_times_by_provider(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly requests per doctor's provider, with the mean and exact percentiles of valid waits."""
+    """Monthly requests per doctor's provider, and the mean and exact percentiles of waits."""
     care = care_sources(spark, source)
     doctors = first_listings(care, DOCTOR).select("cedula", "id_ips")
     asked = requests(care, "id_medico", "fecha_solicitud", "valid_wait")
-    placed = lookup(asked, doctors, {"id_medico": "cedula"}).withColumn("month", month_key("fecha_solicitud"))
-    waits = distribution(placed, ["id_ips", "month"], "valid_wait", {"median_wait": 50, "p90_wait": 90})
+    placed = lookup(asked, doctors, {"id_medico": "cedula"}).withColumn(
+        "month", month_key("fecha_solicitud")
+    )
+    waits = distribution(
+        placed, ["id_ips", "month"], "valid_wait", {"median_wait": 50, "p90_wait": 90}
+    )
     return waits.withColumnsRenamed({"rows": "requests", "values": "timed", "mean": "mean_wait"})
 
 
@@ -38,11 +42,19 @@ def medicine_spend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.year("fecha_entrega").alias("year"), "codigo")
         .agg(F.count("*").alias("deliveries"), F.count_distinct("id_usuario").alias("patients"))
         .join(prices, "codigo", "left")
-        .select("year", "codigo", "deliveries", "patients", (F.col("deliveries") * F.col("precio")).alias("spend"))
+        .select(
+            "year",
+            "codigo",
+            "deliveries",
+            "patients",
+            (F.col("deliveries") * F.col("precio")).alias("spend"),
+        )
     )
     totals = yearly.groupBy("year").agg(F.sum("spend").alias("total"))
     # One total per calendar year.
-    return yearly.join(F.broadcast(totals), "year").select(*yearly.columns, ratio("spend", "total").alias("share"))
+    return yearly.join(F.broadcast(totals), "year").select(
+        *yearly.columns, ratio("spend", "total").alias("share")
+    )
 
 
 def prescription_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,9 +78,11 @@ def prescription_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """How many members left, and mostly for which insurer, by province, income band and user type."""
+    """How many members left, and for which insurer, by province, income band and user type."""
     group = ["departamento", "estracto", "tipo_usuario"]
-    members = latest_records(care_sources(spark, source)["afiliado"], [*group, "fecha_retiro", "cambio_a_eps"])
+    members = latest_records(
+        care_sources(spark, source)["afiliado"], [*group, "fecha_retiro", "cambio_a_eps"]
+    )
     gained = F.isnotnull("cambio_a_eps") & (F.col("withdrawn") > 0)
     most_gained_first = F.when(gained, F.struct(-F.col("withdrawn"), "cambio_a_eps"))
     return (
@@ -85,7 +99,7 @@ def withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def care_episodes(spark: SparkSession, source: Source, max_gap_days: int = 30) -> DataFrame:
-    """Group each patient's visits into episodes, which a gap of over `max_gap_days` ends, and cost them."""
+    """Group each patient's visits into costed episodes. A gap of over `max_gap_days` ends one."""
     care = care_sources(spark, source)
     visits = (
         requests(care, "id_usuario", "fecha_atencion", "id_medico", "servicio_pos")
@@ -93,7 +107,12 @@ def care_episodes(spark: SparkSession, source: Source, max_gap_days: int = 30) -
         .withColumn("day", F.to_date("fecha_atencion"))
     )
     # Episodes are found on distinct days, so a patient's window is bounded by the calendar.
-    days = care["atencion"].select("id_usuario", F.to_date("fecha_atencion").alias("day")).dropna().distinct()
+    days = (
+        care["atencion"]
+        .select("id_usuario", F.to_date("fecha_atencion").alias("day"))
+        .dropna()
+        .distinct()
+    )
     patient = Window.partitionBy("id_usuario").orderBy("day")
     after_gap = F.datediff("day", F.lag("day").over(patient)) > max_gap_days
     episodes = days.withColumn("episode", (F.count_if(after_gap).over(patient) + 1).cast("int"))
@@ -121,7 +140,9 @@ def frequent_medicine_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Sets of medicines that are often prescribed together, whether handed out or not."""
-    prescribed = care_sources(spark, source)["atencion"].select("codigo_servicio", F.explode("entregas.codigo"))
+    prescribed = care_sources(spark, source)["atencion"].select(
+        "codigo_servicio", F.explode("entregas.codigo")
+    )
     contents = checkpoint(prescribed.toDF("basket", "item").dropna().distinct())
     total = contents.select("basket").distinct().count()
     threshold = max(min_prescriptions, math.ceil(min_share * total))

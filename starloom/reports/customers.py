@@ -23,7 +23,9 @@ def sales_by_customer_city(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     place = ["countryregioncode", "stateprovinceid", "city"]
-    homes = CUSTOMER.first_rows(sales).select("customerid", *place, F.col("territoryid").alias("home"))
+    homes = CUSTOMER.first_rows(sales).select(
+        "customerid", *place, F.col("territoryid").alias("home")
+    )
     away = F.when(F.col("territoryid") != F.col("home"), F.col("orders")).otherwise(0)
     return (
         internet_orders(sales)
@@ -41,7 +43,9 @@ def sales_by_customer_city(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_abc(spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def customer_abc(
+    spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Class each channel's paying customers by the share of revenue that those above them hold."""
     paying = (
         sold_orders(sales_sources(spark, source))
@@ -61,7 +65,9 @@ def customer_abc(spark: SparkSession, source: Source, a_percent: int = 80, b_per
         *paying.columns,
         (F.col("customers_above") + 1).alias("place"),
         ratio(F.col("revenue_above") + F.col("revenue"), "total").alias("cumulative_share"),
-        F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B").otherwise("C").alias("abc_class"),
+        F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B").otherwise(
+            "C"
+        ).alias("abc_class"),
     )
 
 
@@ -80,7 +86,9 @@ def customer_activity(sales: Tables) -> DataFrame:
         )
     )
     latest = F.lit(activity.agg(F.max("last_day")).first()[0])
-    return activity.select("customerid", F.datediff(latest, "last_day").alias("recency_days"), "orders", "spend")
+    return activity.select(
+        "customerid", F.datediff(latest, "last_day").alias("recency_days"), "orders", "spend"
+    )
 
 
 def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,10 +107,16 @@ def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
         [], None, "score", "merit"
     )
     fifths = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
-    quintiles = dict(distribution(stacked, ["score"], "merit", fifths).select("score", F.array(*fifths)).collect())
+    quintiles = dict(
+        distribution(stacked, ["score"], "merit", fifths).select(
+            "score", F.array(*fifths)
+        ).collect()
+    )
     return customers.withColumns(
         {
-            name: sum(((merit > F.lit(cut)).cast("int") for cut in quintiles.get(name, [])), F.lit(1))
+            name: sum(
+                ((merit > F.lit(cut)).cast("int") for cut in quintiles.get(name, [])), F.lit(1)
+            )
             for name, merit in merits.items()
         }
     )
@@ -124,7 +138,9 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), money_total("totaldue"))
         .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention", ratio("active_customers", "cohort_size"))
-        .select("cohort", "months_later", "active_customers", "cohort_size", "retention", "totaldue")
+        .select(
+            "cohort", "months_later", "active_customers", "cohort_size", "retention", "totaldue"
+        )
     )
 
 
@@ -135,7 +151,9 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     components = connected_components(_entity_links(sales))
-    accounts = sales["customer"].select("customerid", F.coalesce("personid", "storeid").alias("node"))
+    accounts = sales["customer"].select(
+        "customerid", F.coalesce("personid", "storeid").alias("node")
+    )
     linked = checkpoint(
         lookup(accounts.dropna(), components, ["node"]).select(
             "customerid", F.coalesce("component", "node").alias("component")
@@ -151,7 +169,9 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
 def _entity_links(sales: Tables) -> DataFrame:
     """Edges between customers' persons and stores. An address links its residents as a star."""
     accounts = sales["customer"].select("personid", "storeid")
-    entities = accounts.select(F.explode(F.array("personid", "storeid")).alias("businessentityid")).distinct()
+    entities = accounts.select(
+        F.explode(F.array("personid", "storeid")).alias("businessentityid")
+    ).distinct()
     residents = lookup(sales["businessentityaddress"], entities, ["businessentityid"], "inner")
     hubs = residents.groupBy("addressid").agg(F.min("businessentityid").alias("hub"))
     return accounts.union(lookup(residents, hubs, ["addressid"]).select("businessentityid", "hub"))

@@ -19,22 +19,31 @@ _QUANTILE_ACCURACY = 5000
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
     """Per territory and month, the number of orders and a HyperLogLog sketch of their customers."""
-    return orders.groupBy(
-        "territoryid", F.year("orderdate").alias("year"), F.month("orderdate").alias("month")
-    ).agg(F.count("*").alias("orders"), F.hll_sketch_agg("customerid", _SKETCH_LOG_SIZE).alias("sketch"))
+    year, month = F.year("orderdate").alias("year"), F.month("orderdate").alias("month")
+    return orders.groupBy("territoryid", year, month).agg(
+        F.count("*").alias("orders"),
+        F.hll_sketch_agg("customerid", _SKETCH_LOG_SIZE).alias("sketch"),
+    )
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates for each month ('2023-04'), year ('2023') and 'all'."""
-    periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
+    periods = F.array(
+        F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
+    )
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("territoryid", "period")
-        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        )
     )
 
 
-def approx_distinct_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Store monthly customer sketches, and estimate each territory's customers from them alone."""
     store = open_target(spark, target)
     store.write(SKETCH_TABLE, customer_sketches(sales_sources(spark, source)["salesorderheader"]))
@@ -49,5 +58,8 @@ def approx_wait_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         requests(care_sources(spark, source), "servicio_pos", "fecha_solicitud", "valid_wait")
         .where(F.isnotnull("valid_wait"))
         .groupBy("servicio_pos", F.year("fecha_solicitud").alias("year"))
-        .agg(F.count("*").alias("requests"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
+        .agg(
+            F.count("*").alias("requests"),
+            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+        )
     )

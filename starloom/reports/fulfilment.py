@@ -11,12 +11,16 @@ from starloom.sources.sales import sales_sources
 
 
 def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Shipping delays per territory and quarter. Orders shipped before they were placed are set apart."""
+    """Shipping delays per territory and quarter. Orders shipped too early are set apart."""
     delay = F.datediff("shipdate", "orderdate")
     return (
         sales_sources(spark, source)["salesorderheader"]
         .withColumn("days", F.when(delay >= 0, delay))
-        .groupBy("territoryid", F.year("orderdate").alias("year"), F.quarter("orderdate").alias("quarter"))
+        .groupBy(
+            "territoryid",
+            F.year("orderdate").alias("year"),
+            F.quarter("orderdate").alias("quarter"),
+        )
         .agg(
             F.count("*").alias("orders"),
             F.count_if(F.isnull("shipdate")).alias("unshipped"),
@@ -52,7 +56,13 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         ]
 
     changes = F.array(*until_shipped(placed, 1, 0), *until_shipped(overdue, 0, 1))
-    daily = fill_days(orders.select("territoryid", F.inline(changes)), ["territoryid"], "snapshot_day", first, last)
+    daily = fill_days(
+        orders.select("territoryid", F.inline(changes)),
+        ["territoryid"],
+        "snapshot_day",
+        first,
+        last,
+    )
     so_far = Window.partitionBy("territoryid").orderBy("snapshot_day")
     return daily.withColumns(
         {name: F.sum(name).over(so_far) for name in ("open_orders", "open_value", "overdue_orders")}

@@ -57,7 +57,9 @@ def promotion_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     pair = list(PROMOTION.natural_key)
-    covered = PROMOTION.rows(sales).select(*pair).distinct().withColumn("offer", F.col("specialofferid"))
+    covered = PROMOTION.rows(sales).select(*pair).distinct().withColumn(
+        "offer", F.col("specialofferid")
+    )
     per_product = (
         sold_lines(sales)
         .groupBy("channel", *pair)
@@ -82,7 +84,7 @@ def promotion_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that share at least `min_baskets` online orders, with confidence and lift."""
+    """Product pairs that share at least `min_baskets` online orders, with confidence and lift."""
     sales = sales_sources(spark, source)
     contents = checkpoint(
         sales["salesorderdetail"]

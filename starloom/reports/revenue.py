@@ -12,7 +12,6 @@ from starloom.functions.dates import month_key
 from starloom.operators.allocation import allocate
 from starloom.operators.calendars import fill_days
 from starloom.operators.grain import keep_last
-from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import EMPLOYEE
 from starloom.sales.facts import LINE_ID, ORDER_AMOUNTS, credited_orders
@@ -56,7 +55,9 @@ def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"))
     )
     first, last = daily.agg(F.min("order_day"), F.max("order_day")).first()
-    so_far = Window.partitionBy(*series).orderBy("order_day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*series).orderBy("order_day").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     recent = so_far.rowsBetween(-27, 0)
     return fill_days(daily, series, "order_day", first, last).withColumns(
         {
@@ -85,7 +86,11 @@ def territory_charges_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         finest.cube(*axes)
-        .agg(F.grouping_id().alias("rolled_up"), F.sum("orders").alias("orders"), *map(money_total, ORDER_AMOUNTS))
+        .agg(
+            F.grouping_id().alias("rolled_up"),
+            F.sum("orders").alias("orders"),
+            *map(money_total, ORDER_AMOUNTS),
+        )
         .select(F.col("rolled_up").cast("int"), *axes, "orders", *ORDER_AMOUNTS)
     )
 
@@ -137,11 +142,17 @@ def sales_in_currencies(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     orders = sales["salesorderheader"].withColumn("day", F.to_date("orderdate"))
-    first, last = (F.lit(day).cast("date") for day in orders.agg(F.min("day"), F.max("day")).first())
+    first, last = (
+        F.lit(day).cast("date") for day in orders.agg(F.min("day"), F.max("day")).first()
+    )
 
     # Listing each period under its days turns the search for the rate into an equi-join.
     start, end = F.greatest(F.to_date("valid_from"), first), F.least(F.to_date("valid_to"), last)
-    periods = _rate_periods(sales).where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
+    periods = (
+        _rate_periods(sales)
+        .where(start <= end)
+        .withColumn("day", F.explode(F.sequence(start, end)))
+    )
     begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col("orderdate"))
     not_ended = F.isnull("valid_to") | (F.col("orderdate") < F.col("valid_to"))
 
@@ -154,7 +165,9 @@ def sales_in_currencies(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(month_key("day").alias("month"), "currencycode")
         .agg(
             F.sum("orders").alias("orders"),
-            F.sum(F.when(F.isnull("averagerate"), F.col("orders")).otherwise(0)).alias("unrated_orders"),
+            F.sum(F.when(F.isnull("averagerate"), F.col("orders")).otherwise(0)).alias(
+                "unrated_orders"
+            ),
             F.sum(converted).alias("converted_total"),
         )
     )
@@ -172,5 +185,7 @@ def _rate_periods(sales: Tables) -> DataFrame:
     rates = keep_last(quoted, ["currencycode", "valid_from"], ["currencyrateid", "averagerate"])
     timeline = Window.partitionBy("currencycode").orderBy(F.asc_nulls_first("valid_from"))
     return rates.unionByName(currencies, allowMissingColumns=True).select(
-        "currencycode", "averagerate", "valid_from", F.lead("valid_from").over(timeline).alias("valid_to")
+        "currencycode", "averagerate", "valid_from", F.lead("valid_from").over(timeline).alias(
+            "valid_to"
+        )
     )

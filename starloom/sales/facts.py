@@ -92,7 +92,11 @@ def credited_orders(sales: Tables) -> DataFrame:
 
     Orders without a territory go to the salespeople without one.
     """
-    first = sales["salesperson"].groupBy("territoryid").agg(F.min("businessentityid").alias("employeekey"))
+    first = (
+        sales["salesperson"]
+        .groupBy("territoryid")
+        .agg(F.min("businessentityid").alias("employeekey"))
+    )
     return lookup(reseller_orders(sales), first, ["territoryid"], null_safe=True)
 
 

@@ -11,7 +11,9 @@ from starloom.sources.sales import sales_sources
 def dim_shipped_item(spark: SparkSession, source: Source) -> DataFrame:
     """A dimension of each product and price by tracking number. It is nearly as large as a fact."""
     lines = sales_sources(spark, source)["salesorderdetail"]
-    return with_surrogate_key(lines.select("carriertrackingnumber", "productid", "unitprice"), "row_key")
+    return with_surrogate_key(
+        lines.select("carriertrackingnumber", "productid", "unitprice"), "row_key"
+    )
 
 
 def first_line_per_product(spark: SparkSession, source: Source) -> DataFrame:

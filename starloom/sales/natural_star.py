@@ -80,7 +80,9 @@ def fact_internet_natural(spark: SparkSession, source: Source) -> DataFrame:
     """Online lines, once per matching product, promotion, customer and territory row."""
     sales = sales_sources(spark, source)
     lines = _fanned_out_lines(internet_orders(sales), [CUSTOMER, TERRITORY], sales)
-    return lines.select("salesorderid", "productid", "customerid", "territoryid", *MEASURES, *date_keys())
+    return lines.select(
+        "salesorderid", "productid", "customerid", "territoryid", *MEASURES, *date_keys()
+    )
 
 
 def fact_reseller_natural(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,9 @@ WITH credited AS (
 )
 SELECT channel, salesorderid, salesorderdetailid,
     (SELECT min(product_key) FROM dim_product d WHERE d.productid = l.productid) AS product_key,
-    (SELECT min(customer_key) FROM dim_customer d WHERE d.customerid = l.customerid) AS customer_key,
+    (
+        SELECT min(customer_key) FROM dim_customer d WHERE d.customerid = l.customerid
+    ) AS customer_key,
     (SELECT min(reseller_key) FROM dim_reseller d WHERE d.storeid = l.storeid) AS reseller_key,
     (SELECT min(employee_key) FROM dim_employee d WHERE d.employeekey = l.seller) AS employee_key,
     (

@@ -59,13 +59,17 @@ class SourceTable:
         absent = set(self.optional) - set(rows.columns)
         declared = [each for each in T.StructType.fromDDL(self.columns) if each.name not in absent]
         require_columns(rows, self.name, [each.name for each in declared])
-        return rows.select(*(self._typed(rows.schema[each.name], each.dataType) for each in declared))
+        return rows.select(
+            *(self._typed(rows.schema[each.name], each.dataType) for each in declared)
+        )
 
     def _typed(self, found: T.StructField, wanted: T.DataType) -> Column | str:
         if found.dataType.simpleString() == wanted.simpleString():
             return found.name
         where = f"{self.name}.{found.name} must be {wanted.simpleString()}"
-        if not any(isinstance(found.dataType, kind) and isinstance(wanted, kind) for kind in _TYPE_FAMILIES):
+        if not any(
+            isinstance(found.dataType, kind) and isinstance(wanted, kind) for kind in _TYPE_FAMILIES
+        ):
             raise SchemaError(f"{where}, not {found.dataType.simpleString()}")
         value = F.col(found.name)
         fitted = value.try_cast(wanted)
@@ -103,7 +107,9 @@ def _finder(spark: SparkSession, source: Source) -> Callable[[SourceTable], Data
     if isinstance(source, Mapping):
         return lambda table: source[table.name]
     if isinstance(source, JdbcStore):
-        return lambda table: source.in_schema(table.schema_name).read(table.database_table or table.name)
+        return lambda table: source.in_schema(table.schema_name).read(
+            table.database_table or table.name
+        )
     if isinstance(source, TableStore):
         return lambda table: source.read(table.name)
 

@@ -6,7 +6,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
@@ -51,7 +50,7 @@ class JdbcStore(TableStore):
     def exists(self, table: str) -> bool:
         try:
             self._load(self._qualified(table))
-        except (Py4JJavaError, AnalysisException) as error:
+        except Py4JJavaError as error:
             if _means_unknown_table(error):
                 return False
             raise
@@ -85,7 +84,9 @@ class JdbcStore(TableStore):
         raise RuntimeError(f"{self._qualified(table)} doesn't hold the {expected} rows it should")
 
     def _count(self, table: str) -> int:
-        counted = self._load(f"(SELECT COUNT(*) AS table_rows FROM {self._qualified(table)}) counted")
+        counted = self._load(
+            f"(SELECT COUNT(*) AS table_rows FROM {self._qualified(table)}) counted"
+        )
         return int(counted.collect()[0][0])
 
     def _qualified(self, table: str) -> str:
@@ -135,8 +136,8 @@ class JdbcStore(TableStore):
         return [_KeyRange(*map(int, row)) for row in measured.collect()]
 
 
-def _means_unknown_table(error: Py4JJavaError | AnalysisException) -> bool:
-    if isinstance(error, AnalysisException):
-        return error.getSqlState() in _UNKNOWN_TABLE_STATES
+def _means_unknown_table(error: Py4JJavaError) -> bool:
     cause = error.java_exception
-    return "getSQLState" in dir(cause) and cause.getSQLState() in _UNKNOWN_TABLE_STATES
+    while cause is not None and "getSQLState" not in dir(cause):
+        cause = cause.getCause()
+    return cause is not None and cause.getSQLState() in _UNKNOWN_TABLE_STATES

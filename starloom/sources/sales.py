@@ -60,7 +60,9 @@ SALES_TABLES = (
         "territoryid bigint, name string, countryregioncode string, `group` string",
         extract_names={"groupname": "group"},
     ),
-    _lookup_table("sales", "currency", "currencycode string, name string, modifieddate timestamp_ntz"),
+    _lookup_table(
+        "sales", "currency", "currencycode string, name string, modifieddate timestamp_ntz"
+    ),
     _lookup_table(
         "sales",
         "currencyrate",
@@ -69,11 +71,15 @@ SALES_TABLES = (
     ),
     _entity_table("person", "person", "businessentityid bigint, firstname string, lastname string"),
     SourceTable(
-        "person", "address", "addressid bigint, addressline1 string, city string, stateprovinceid bigint"
+        "person",
+        "address",
+        "addressid bigint, addressline1 string, city string, stateprovinceid bigint",
     ),
     SourceTable("person", "businessentityaddress", "businessentityid bigint, addressid bigint"),
     _lookup_table(
-        "person", "stateprovince", "stateprovinceid bigint, countryregioncode string, territoryid bigint"
+        "person",
+        "stateprovince",
+        "stateprovinceid bigint, countryregioncode string, territoryid bigint",
     ),
     _lookup_table("person", "countryregion", "countryregioncode string, name string"),
     SourceTable(
@@ -105,7 +111,9 @@ SALES_TABLES = (
         optional=("startdate", "enddate"),
         database_table="employeedepartmenthistory",
     ),
-    _lookup_table("humanresources", "department", "departmentid bigint, name string, groupname string"),
+    _lookup_table(
+        "humanresources", "department", "departmentid bigint, name string, groupname string"
+    ),
 )
 
 

@@ -2,7 +2,8 @@ WITH declared(schema_name, names) AS (
     VALUES
         ('sales', ['salesorderheader', 'salesorderdetail', 'customer', 'store', 'salesperson',
             'specialoffer', 'specialofferproduct', 'salesterritory', 'currency', 'currencyrate']),
-        ('person', ['person', 'address', 'businessentityaddress', 'stateprovince', 'countryregion']),
+        ('person', ['person', 'address', 'businessentityaddress', 'stateprovince',
+            'countryregion']),
         ('production', ['product', 'subcategory', 'category']),
         ('humanresources', ['employee', 'emp_history', 'department'])
 ), found(owner) AS (

@@ -59,7 +59,9 @@ def stream_reseller_fact(
         # A repeated batch stores its early lines twice, which is harmless: the fact drops copies.
         store.write(EARLY_LINES, new_lines.join(seen, _ORDER_ID, "left_anti"), "append")
         released = store.read(EARLY_LINES).where(in_reach).join(new_headers, _ORDER_ID, "left_semi")
-        _append_lines(RESELLER_SALES, seen, released.unionByName(new_lines), sales, dimensions, store)
+        _append_lines(
+            RESELLER_SALES, seen, released.unionByName(new_lines), sales, dimensions, store
+        )
 
     def tagged(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(_ORDER_ID, F.struct("*").alias(side))
@@ -71,7 +73,12 @@ def stream_reseller_fact(
 
 
 def _append_lines(
-    fact: SalesFact, headers: DataFrame, lines: DataFrame, sales: Tables, dimensions: Tables, store: TableStore
+    fact: SalesFact,
+    headers: DataFrame,
+    lines: DataFrame,
+    sales: Tables,
+    dimensions: Tables,
+    store: TableStore,
 ) -> None:
     batch = ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)
     append_new(store, fact.table, fact.build(batch, dimensions), LINE_ID)

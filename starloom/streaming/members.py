@@ -28,8 +28,18 @@ def stream_current_members(
     members = (
         identified(records)
         .groupBy(MEMBER_ID)
-        .agg(latest.alias("latest"), F.min("actualizado").alias("member_since"), F.count("*").alias("records"))
-        .select(MEMBER_ID, "latest.*", "member_since", "records", hash_bucket(MEMBER_ID, buckets).alias("bucket"))
+        .agg(
+            latest.alias("latest"),
+            F.min("actualizado").alias("member_since"),
+            F.count("*").alias("records"),
+        )
+        .select(
+            MEMBER_ID,
+            "latest.*",
+            "member_since",
+            "records",
+            hash_bucket(MEMBER_ID, buckets).alias("bucket"),
+        )
     )
 
     def store_batch(changed: DataFrame) -> None:

@@ -21,7 +21,9 @@ _DAILY_COLUMNS = """order_day date, territoryid bigint, onlineorderflag boolean,
 _DAILY_PARTITION = "order_year"
 
 
-def stream_day_dimension(headers: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
+def stream_day_dimension(
+    headers: DataFrame, store: TableStore, schedule: Schedule
+) -> StreamingQuery:
     """Add each order, due and ship day to the table dimday once, so that its datekey is unique."""
 
     def store_batch(batch: DataFrame) -> None:
@@ -31,7 +33,9 @@ def stream_day_dimension(headers: DataFrame, store: TableStore, schedule: Schedu
     return schedule.start(headers.select(*DATE_ROLES.values()), store_batch)
 
 
-def stream_order_totals(headers: DataFrame, store: ParquetStore, schedule: Schedule) -> StreamingQuery:
+def stream_order_totals(
+    headers: DataFrame, store: ParquetStore, schedule: Schedule
+) -> StreamingQuery:
     """Keep order counts and amounts per day, territory and channel flag in the table daily_orders.
 
     There is no watermark, so an order counts on its own day however late it comes. The state has

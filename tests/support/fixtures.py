@@ -1,6 +1,7 @@
 """The Spark session and the folders of extracts that tests run on."""
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starloom.runtime import build_session
-from starloom.sources.stores import ParquetStore
+from starloom.sources.jdbc import JdbcStore
+from starloom.sources.stores import CatalogStore, ParquetStore
 from tests.support.odd_extracts import odd_rows, write_extracts
 
 # Makes small tables take the paths of large ones: many slices, and shuffled joins.
@@ -37,7 +39,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone where some midnights don't exist, which no result may depend on."""
     session = build_session(
         {
@@ -46,9 +48,12 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    database_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    session._jvm.System.setProperty("derby.stream.error.file", str(database_log))
     return session
 
 
@@ -71,6 +76,12 @@ def typical(samples: Path) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(samples: Path) -> str:
+    """Extracts with enough rows to judge estimates and models by."""
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small extracts full of odd rows."""
@@ -95,3 +106,20 @@ def extracts(request: pytest.FixtureRequest) -> str:
 def store(spark: SparkSession, tmp_path: Path) -> ParquetStore:
     """An empty Parquet store."""
     return ParquetStore(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def catalog(spark: SparkSession) -> CatalogStore:
+    """An empty database in the session's catalog."""
+    name = f"marts_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return CatalogStore(spark, name)
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> JdbcStore:
+    """An empty SQL database, embedded in the session's own process."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    # Derby keeps Spark's strings as CLOBs, which it can't compare.
+    options = {"pushDownPredicate": "false"}
+    return JdbcStore(spark, url, "marts", options, connections=4, min_rows_per_reader=50)

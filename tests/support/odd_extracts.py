@@ -39,7 +39,9 @@ NUMBERS = [
     *("1", " 2 ", "+3", "-4", "007", "2147483648", "9223372036854775808", "1.250.000", "1.50"),
     *("1e3", "+-1", "+", "٣", "3\n", "\t3", "", " ", "N/A"),
 ]
-AMOUNTS = [Decimal(text) for text in ("0", "0.0001", "0.0333", "19.9950", "-7.0050", "98765432.1001")]
+AMOUNTS = [
+    Decimal(text) for text in ("0", "0.0001", "0.0333", "19.9950", "-7.0050", "98765432.1001")
+]
 DISCOUNTS = [Decimal(text) for text in ("0", "0", "0.0500", "0.3335", "0.9950", "1", "1.5000")]
 # Midnight doesn't exist in Santiago on 2022-09-11 and 2023-09-03, when daylight saving starts.
 DAYS = [
@@ -47,13 +49,17 @@ DAYS = [
     *(date(2023, 1, 1), date(2023, 9, 3), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)),
     *(date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 30), date(2024, 10, 1)),
 ]
-FAR_DAYS = [date(1900, 1, 1), date(1970, 1, 1), date(2020, 12, 31), date(2025, 12, 31), date(2026, 1, 1)]
-TIMES_OF_DAY = [timedelta(0), timedelta(0), timedelta(minutes=30), timedelta(days=1, microseconds=-1)]
+FAR_DAYS = [
+    date(1900, 1, 1), date(1970, 1, 1), date(2020, 12, 31), date(2025, 12, 31), date(2026, 1, 1)
+]
+TIMES_OF_DAY = [
+    timedelta(0), timedelta(0), timedelta(minutes=30), timedelta(days=1, microseconds=-1)
+]
 SECONDS_OF_DAY = [0, 1, 1800, 3600, 45296, 86399, 86399, 86400, -1, 2**62]
 
 
 def ids(count: int) -> list[int]:
-    """`count` distinct ids, among them zero, a negative one and two that a double can't tell apart."""
+    """Distinct ids, among them zero, a negative one and two that a double can't tell apart."""
     return [-1, 2**53, 2**53 + 1, *range(count - 3)]
 
 
@@ -184,7 +190,12 @@ def odd_entities(draw: OddRows) -> dict[str, list[dict]]:
             modifieddate=time,
         ),
         "specialofferproduct": draw.with_copies(
-            draw.rows(40, specialofferid=draw.skewed(ids(5)), productid=draw.one(ids(18)), modifieddate=time)
+            draw.rows(
+                40,
+                specialofferid=draw.skewed(ids(5)),
+                productid=draw.one(ids(18)),
+                modifieddate=time,
+            )
         ),
     }
 
@@ -216,13 +227,29 @@ def odd_lookups(draw: OddRows) -> dict[str, list[dict]]:
     )
     return {
         "saleslookup": [
-            *draw.stacked("salesterritory", 8, territoryid=key, name=text, countryregioncode=code, groupname=text),
-            *draw.stacked("stateprovince", 8, stateprovinceid=key, countryregioncode=code, territoryid=key),
+            *draw.stacked(
+                "salesterritory",
+                8,
+                territoryid=key,
+                name=text,
+                countryregioncode=code,
+                groupname=text,
+            ),
+            *draw.stacked(
+                "stateprovince", 8, stateprovinceid=key, countryregioncode=code, territoryid=key
+            ),
             *draw.stacked("countryregion", 6, countryregioncode=code, name=text),
             *draw.stacked("category", 6, productcategoryid=key, name=text),
-            *draw.stacked("subcategory", 8, productsubcategoryid=key, name=text, productcategoryid=key),
+            *draw.stacked(
+                "subcategory", 8, productsubcategoryid=key, name=text, productcategoryid=key
+            ),
             *draw.stacked("department", 6, departmentid=key, name=text, groupname=text),
-            *draw.stacked("salesperson", 10, businessentityid=draw.maybe(ids(9)), territoryid=draw.maybe(ids(5), 0.3)),
+            *draw.stacked(
+                "salesperson",
+                10,
+                businessentityid=draw.maybe(ids(9)),
+                territoryid=draw.maybe(ids(5), 0.3),
+            ),
             *draw.stacked("currency", 8, currencycode=code, name=text),
             *draw.stacked("currency ", 2, currencycode=code, name=text),
             *offers,
@@ -251,9 +278,13 @@ def odd_care(draw: OddRows) -> dict[str, list[dict]]:
         salario_base=draw.maybe(NUMBERS),
         fecha_retiro=day,
         actualizado=draw.one(moments(DAYS[:8])),
-        **dict.fromkeys(["id_ips", "municipio", "estado_civil", "tipo_usuario", "departamento"], few),
+        **dict.fromkeys(
+            ["id_ips", "municipio", "estado_civil", "tipo_usuario", "departamento"], few
+        ),
         **dict.fromkeys(["nombre", "cambio_a_eps", "proviene_otra_eps", "nivel_escolaridad"], few),
-        **dict.fromkeys(["tipo_documento", "sexo", "tipo_discapacidad", "grupo_familiar", "empresa"], text),
+        **dict.fromkeys(
+            ["tipo_documento", "sexo", "tipo_discapacidad", "grupo_familiar", "empresa"], text
+        ),
     )
     requests = draw.keyed(
         "codigo_servicio",
@@ -273,7 +304,13 @@ def odd_care(draw: OddRows) -> dict[str, list[dict]]:
     catalogue = [
         *draw.stacked("ips", 6, id_ips=few, nombre=text, nivel=few),
         *draw.stacked("medico", 20, cedula=text, nombre=few, id_ips=draw.maybe(TEXTS[:3])),
-        *draw.stacked("servicio", 12, id_servicio_pos=draw.maybe(ids(6)), descripcion=few, costo=draw.maybe([5, -2, 2**31 - 1])),
+        *draw.stacked(
+            "servicio",
+            12,
+            id_servicio_pos=draw.maybe(ids(6)),
+            descripcion=few,
+            costo=draw.maybe([5, -2, 2**31 - 1]),
+        ),
         *draw.stacked("medicamento", 12, codigo=medicine, nombre=few, precio=prices),
         *draw.stacked("festivo", 20, fecha=day, nombre=text),
         *draw.stacked("IPS", 2, id_ips=few),
