@@ -123,9 +123,8 @@ def dim_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct diagnoses by person and day of the visit."""
     stated = care_sources(spark, source)["atencion"].dropna(subset=["id_usuario", "diagnostico"])
     diagnoses = stated.select("id_usuario", "diagnostico", F.to_date("fecha_atencion"))
-    return conform(
-        with_surrogate_key(diagnoses.toDF(*DIAGNOSIS.attributes), DIAGNOSIS.key), DIAGNOSIS
-    )
+    keyed = with_surrogate_key(diagnoses.toDF(*DIAGNOSIS.attributes), DIAGNOSIS.key)
+    return conform(keyed, DIAGNOSIS)
 
 
 def build_dimensions(

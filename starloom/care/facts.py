@@ -64,7 +64,9 @@ def attendance_rows(visits: DataFrame, dimensions: Tables, load_date: date) -> D
         }
     )
     diagnosis = {
-        "id_usuario": MEMBER_ID, "diagnostico": "diagnostico", "visit_day": "fecha_diagnostico"
+        "id_usuario": MEMBER_ID,
+        "diagnostico": "diagnostico",
+        "visit_day": "fecha_diagnostico",
     }
     rows = _add_key(rows, dimensions, DIAGNOSIS, diagnosis)
     rows = lookup(rows, _member_keys(dimensions), {"id_usuario": MEMBER_ID})
@@ -111,14 +113,11 @@ def fact_attendance(
     """One row per request: nine foreign keys, the cost, and the whole wait in four units."""
     care = care_sources(spark, source)
     parents = ATTENDANCE.parents.values()
-    inputs = run_together(
-        spark,
-        {
-            "visits": partial(number_visits, care),
-            "dimensions": partial(build_dimensions, spark, care, parents, load_date),
-        },
-    )
-    return attendance_rows(inputs["visits"], inputs["dimensions"], load_date)
+    inputs = {
+        "visits": partial(number_visits, care),
+        "dimensions": partial(build_dimensions, spark, care, parents, load_date),
+    }
+    return attendance_rows(load_date=load_date, **run_together(spark, inputs))
 
 
 def fact_withdrawal(spark: SparkSession, source: Source) -> DataFrame:

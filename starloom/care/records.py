@@ -21,10 +21,8 @@ def identified(records: DataFrame) -> DataFrame:
 
 def latest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each member's latest record, cut to `columns`. Older records never fill its nulls."""
-    needed = dict.fromkeys([MEMBER_ID, *RECORD_ORDER, *columns])
-    return keep_last(identified(records).select(*needed), [MEMBER_ID], RECORD_ORDER).select(
-        *columns
-    )
+    needed = identified(records).select(*dict.fromkeys([MEMBER_ID, *RECORD_ORDER, *columns]))
+    return keep_last(needed, [MEMBER_ID], RECORD_ORDER).select(*columns)
 
 
 def requests(care: Tables, *columns: str) -> DataFrame:
@@ -34,18 +32,16 @@ def requests(care: Tables, *columns: str) -> DataFrame:
     merge a day and a time of day; `wait`, the seconds between them; and `valid_wait`, which is
     null where the visit is dated before its request.
     """
-    timed = (
-        care["atencion"]
-        .withColumns(
-            {
-                f"fecha_hora_{step}": at_second_of_day(f"fecha_{step}", F.col(f"hora_{step}"))
-                for step in ("solicitud", "atencion")
-            }
-        )
-        .withColumn(
-            "wait", seconds_between(F.col("fecha_hora_solicitud"), F.col("fecha_hora_atencion"))
-        )
-        .withColumn("valid_wait", F.when(F.col("wait") >= 0, F.col("wait")))
+    requested = at_second_of_day("fecha_solicitud", F.col("hora_solicitud"))
+    attended = at_second_of_day("fecha_atencion", F.col("hora_atencion"))
+    wait = seconds_between(requested, attended)
+    timed = care["atencion"].withColumns(
+        {
+            "fecha_hora_solicitud": requested,
+            "fecha_hora_atencion": attended,
+            "wait": wait,
+            "valid_wait": F.when(wait >= 0, wait),
+        }
     )
     # Rows that share a code are copies.
     return timed.select(*dict.fromkeys(["codigo_servicio", *columns])).distinct()

@@ -1,92 +1,61 @@
 """Run a warehouse job on the source and target that a settings file names."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.care import history
 from starloom.care.dimensions import DEFAULT_CALENDAR
-from starloom.models import demand, recommendations, segments, waits, withdrawal
+from starloom.catalogue import REPORTS, run_report
 from starloom.operators.profiling import row_counts
-from starloom.plans import sales_audit
+from starloom.plans import daily_summary, sales_audit
 from starloom.plans.care_refresh import care_refresh
+from starloom.plans.corrections import correct_facts
 from starloom.plans.incremental_facts import extend_dimensions, load_increment
+from starloom.plans.member_merge import MEMBERS, MemberDimension
+from starloom.plans.releases import publish_release
 from starloom.plans.sales_refresh import full_refresh
-from starloom.quality import integrity, key_health, profiles, reconciliation
-from starloom.reports import care, customers, estimates, fulfilment, products, revenue, staff
-from starloom.sales import natural_star, order_fact
 from starloom.sales.facts import FACTS
 from starloom.settings import Warehouse, open_warehouse
-from starloom.sources.sales import extract_tables
-
-REPORTS = {
-    report.__name__: report
-    for report in (
-        extract_tables,
-        integrity.check_keys,
-        integrity.check_references,
-        key_health.unresolved_keys,
-        profiles.source_profile,
-        profiles.approx_hot_keys,
-        profiles.line_arrival_delays,
-        profiles.duplicate_addresses,
-        reconciliation.order_total_check,
-        reconciliation.promotion_terms_check,
-        natural_star.customer_geography,
-        natural_star.dim_currency,
-        order_fact.fact_sales_orders,
-        revenue.channel_sales_by_month,
-        revenue.daily_sales_trend,
-        revenue.territory_charges_cube,
-        revenue.freight_allocation,
-        revenue.salesperson_ranking,
-        revenue.sales_in_currencies,
-        products.product_sales_rollup,
-        products.top_products,
-        products.promotion_sales,
-        products.basket_pairs,
-        customers.sales_by_customer_city,
-        customers.customer_abc,
-        customers.customer_rfm,
-        customers.cohort_retention,
-        customers.customer_households,
-        fulfilment.shipping_performance,
-        fulfilment.open_order_backlog,
-        staff.department_headcount,
-        history.demographics_history,
-        history.demographics_as_of_request,
-        care.wait_times_by_provider,
-        care.medicine_spend,
-        care.prescription_fill_rates,
-        care.withdrawal_rates,
-        care.care_episodes,
-        care.frequent_medicine_sets,
-        estimates.approx_wait_quantiles,
-        segments.customer_segments,
-        recommendations.product_recommendations,
-        demand.demand_forecast,
-        withdrawal.withdrawal_risk,
-        waits.wait_time_model,
+from starloom.sources.care import care_sources
+from starloom.sources.stores import open_folder
+from starloom.streaming.feeds import Schedule
+from starloom.streaming.jobs import STREAMS
+
+_PRINTED_ROWS = 100
+
+
+def refresh_sales(
+    warehouse: Warehouse, facts_only: bool, by_month: bool, run_id: str | None
+) -> DataFrame:
+    """Rebuild the sales warehouse in place."""
+    return full_refresh(
+        *warehouse.places, with_dimensions=not facts_only, by_month=by_month, run_id=run_id
     )
-}
 
 
-def refresh_sales(warehouse: Warehouse, facts_only: bool, run_id: str | None) -> DataFrame:
-    """Rebuild the sales warehouse."""
-    spark, source, target = warehouse.spark, warehouse.source, warehouse.target
-    return full_refresh(spark, source, target, with_dimensions=not facts_only, run_id=run_id)
+def publish_sales(warehouse: Warehouse) -> DataFrame:
+    """Build the sales warehouse as a new release, and announce it once it is verified."""
+    return publish_release(*warehouse.places)
 
 
 def update_sales(warehouse: Warehouse, before: datetime | None) -> DataFrame:
     """Add new dimension rows and order lines to the sales warehouse, keeping all stored keys."""
-    spark, source, target = warehouse.spark, warehouse.source, warehouse.target
-    extend_dimensions(spark, source, target)
+    extend_dimensions(*warehouse.places)
     for fact in FACTS:
-        load_increment(spark, source, target, before, fact)
-    return sales_audit.warehouse_counts(target)
+        load_increment(*warehouse.places, before, fact)
+    return sales_audit.warehouse_counts(warehouse.target)
+
+
+def correct_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
+    """Rebuild the months of the sales facts in which orders changed, keeping all stored keys."""
+    extend_dimensions(*warehouse.places)
+    correct_facts(*warehouse.places, since)
+    return sales_audit.warehouse_counts(warehouse.target)
 
 
 def verify_sales(warehouse: Warehouse) -> DataFrame:
@@ -95,50 +64,96 @@ def verify_sales(warehouse: Warehouse) -> DataFrame:
     return sales_audit.warehouse_checksums(warehouse.target)
 
 
+def summarise_sales(warehouse: Warehouse, since: datetime | None) -> DataFrame:
+    """Store the summary of daily sales, or replace only the months that late lines touch."""
+    store = open_folder(warehouse.spark, warehouse.target)
+    if since is None:
+        daily_summary.load_summary(warehouse.spark, warehouse.source, store)
+    else:
+        daily_summary.reload_months(warehouse.spark, warehouse.source, store, since)
+    return row_counts(store.read_all([daily_summary.TABLE]))
+
+
 def refresh_care(
     warehouse: Warehouse, load_date: date, calendar: Sequence[date] | None
 ) -> DataFrame:
     """Rebuild the health-care warehouse."""
     first, last = calendar or (DEFAULT_CALENDAR[0], date(load_date.year, 12, 31))
-    return care_refresh(
-        warehouse.spark, warehouse.source, warehouse.target, load_date, (first, last)
-    )
+    return care_refresh(*warehouse.places, load_date, (first, last))
+
+
+def merge_members(warehouse: Warehouse) -> DataFrame:
+    """Merge the source's member records into the member dimension whose keys never move."""
+    members = MemberDimension(open_folder(warehouse.spark, warehouse.target))
+    records = care_sources(warehouse.spark, warehouse.source)["afiliado"]
+    if warehouse.target.exists(MEMBERS.name):
+        members.merge(records)
+    else:
+        members.load(records)
+    return members.read().groupBy("outcome").agg(F.count("*").alias("members"))
+
+
+def stream(
+    warehouse: Warehouse, table: str, incoming: str, progress: str, every: str | None
+) -> DataFrame | None:
+    """Keep a table current from arriving files."""
+    STREAMS[table].start(*warehouse.places, incoming, Schedule(progress, every)).awaitTermination()
+    store = warehouse.target
+    return row_counts(store.read_all([table])) if store.exists(table) else None
 
 
 def report(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Compute reports, checks or scores, and store each as a table of the same name."""
     for name in names:
-        warehouse.target.write(name, REPORTS[name](warehouse.spark, warehouse.source))
+        warehouse.target.write(name, run_report(warehouse, name))
     return row_counts(warehouse.target.read_all(names))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and print its row counts."""
+    """Run the job named on the command line, and print its summary."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     job, warehouse = options.pop("job"), open_warehouse(options.pop("settings"))
-    counts = job(warehouse, **options)
-    counts.orderBy(*counts.columns).show(len(REPORTS), truncate=False)
+    summary = job(warehouse, **options)
+    if summary is not None:
+        summary.orderBy(*summary.columns).show(_PRINTED_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("settings", type=Path, help="a TOML file with [source] and [target]")
     jobs = parser.add_subparsers(title="jobs", required=True, metavar="job")
+    day, time = date.fromisoformat, datetime.fromisoformat
 
-    def add(job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    def add(job: Callable[..., DataFrame | None]) -> argparse.ArgumentParser:
         options = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         options.set_defaults(job=job)
         return options
 
     options = add(refresh_sales)
     options.add_argument("--facts-only", action="store_true", help="keep the stored dimensions")
+    options.add_argument("--by-month", action="store_true", help="divide the facts by order month")
     options.add_argument("--run-id", help="start again with the same id to skip finished tables")
-    options = add(update_sales)
-    options.add_argument("--before", type=datetime.fromisoformat, help="ignore later changes")
+
+    add(publish_sales)
+    add(update_sales).add_argument("--before", type=time, help="ignore later changes")
+    add(correct_sales).add_argument("--since", type=time, required=True, help="the first change")
     add(verify_sales)
+    add(summarise_sales).add_argument("--since", type=time, help="the first change to take in")
+
     options = add(refresh_care)
-    options.add_argument("--load-date", type=date.fromisoformat, default=date.today())
-    options.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
+    options.add_argument("--load-date", type=day, default=date.today(), help="by default, today")
+    options.add_argument("--calendar", type=day, nargs=2, metavar=("FIRST", "LAST"))
+
+    add(merge_members)
+
+    options = add(stream)
+    options.add_argument("table", choices=STREAMS)
+    options.add_argument("--incoming", required=True, help="holds one folder per source table")
+    options.add_argument("--progress", required=True, help="a shared folder to resume from")
+    options.add_argument("--every", help="keep running at an interval, such as '1 minute'")
+
     options = add(report)
     options.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     return parser

@@ -28,6 +28,11 @@ def date_key(value: Column | str) -> Column:
     return month_key(value) * 100 + F.dayofmonth(value)
 
 
+def month_of_date_key(key: str) -> Column:
+    """The yyyyMM month of a column of yyyyMMdd integers."""
+    return F.floor(F.col(key) / 100).cast("int")
+
+
 def is_weekend(value: Column | str) -> Column:
     """True on Saturday and Sunday."""
     return F.weekday(value) >= 5

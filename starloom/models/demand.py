@@ -10,11 +10,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import ratio
 from starloom.operators.calendars import fill_days
+from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 from starloom.sources.declared import Source
 from starloom.sources.sales import sales_sources
@@ -27,9 +28,10 @@ _SPECIAL_DAY_DEVIATIONS = 5
 
 
 def demand_forecast(
-    spark: SparkSession, source: Source, first: date = date(2024, 10, 1), last: date = date(
-        2024, 12, 31
-    )
+    spark: SparkSession,
+    source: Source,
+    first: date = date(2024, 10, 1),
+    last: date = date(2024, 12, 31),
 ) -> DataFrame:
     """Forecast each territory's orders per day from `first` through `last`, beside the actual ones.
 
@@ -43,7 +45,8 @@ def demand_forecast(
     )
     is_past = F.col(_DAY) < F.lit(first)
     start = counted.where(is_past).agg(F.min(_DAY)).first()[0] or first
-    known = counted.join(counted.where(is_past), "territoryid", "left_semi")
+    territories = counted.where(is_past).select("territoryid").distinct()
+    known = lookup(counted, territories, ["territoryid"], "inner")
     daily = checkpoint(fill_days(known, ["territoryid"], _DAY, start, last))
 
     shaped = _with_pattern(daily, start, first).withColumn("day_of_year", F.dayofyear(_DAY))
@@ -72,8 +75,14 @@ def _with_pattern(daily: DataFrame, start: date, first: date) -> DataFrame:
     if (first - start).days < 14:
         return daily.withColumn("pattern", F.lit(1.0))
     features = _calendar_features(first, seasonal=(first - start).days >= _DAYS_PER_YEAR)
-    history = daily.where(F.col(_DAY) < F.lit(first)).groupBy(_DAY).agg(
-        F.avg("orders").alias("label")
+    # Whole months without an order, as after one misdated by years, would pass for a steep trend.
+    month = Window.partitionBy(F.trunc(_DAY, "month"))
+    history = (
+        daily.where(F.col(_DAY) < F.lit(first))
+        .groupBy(_DAY)
+        .agg(F.avg("orders").alias("label"))
+        .withColumn("trading", F.max("label").over(month) > 0)
+        .where("trading")
     )
     regression = GeneralizedLinearRegression(
         family="poisson", regParam=1e-4, tol=1e-3, predictionCol="pattern"
@@ -95,14 +104,14 @@ def _calendar_features(origin: date, seasonal: bool) -> Column:
 
 def _special_days(past: DataFrame) -> DataFrame:
     """The factor of each day of the year, such as a sale, that has stood out over several years."""
-    totals = past.groupBy("day_of_year").agg(
-        F.sum("orders").alias("seen"), F.sum("pattern").alias("expected"), (
-            F.min(_DAY) < F.max(_DAY)
-        ).alias("recurs")
-    )
-    stands_out = F.abs(F.col("seen") - F.col("expected")) > _SPECIAL_DAY_DEVIATIONS * F.sqrt(
-        "expected"
-    )
-    return totals.where(F.col("recurs") & stands_out).select(
-        "day_of_year", ratio("seen", "expected").alias("special")
+    deviations = ratio(F.abs(F.col("seen") - F.col("expected")), F.sqrt("expected"))
+    return (
+        past.groupBy("day_of_year")
+        .agg(
+            F.sum("orders").alias("seen"),
+            F.sum("pattern").alias("expected"),
+            (F.min(_DAY) < F.max(_DAY)).alias("recurs"),
+        )
+        .where(F.col("recurs") & (deviations > _SPECIAL_DAY_DEVIATIONS))
+        .select("day_of_year", ratio("seen", "expected").alias("special"))
     )

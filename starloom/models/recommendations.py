@@ -34,10 +34,8 @@ def product_recommendations(
     """Recommend new products to everyone who bought online `before` a day, from those purchases."""
     sales = sales_sources(spark, source)
     orders = internet_orders(sales).where(F.col("orderdate") < moment(before))
-    bought = sales["salesorderdetail"].join(orders, "salesorderid").select(
-        "customerid", "productid"
-    )
-    return recommend(bought, places)
+    lines = sales["salesorderdetail"].select("salesorderid", "productid").distinct()
+    return recommend(lines.join(orders, "salesorderid").select("customerid", "productid"), places)
 
 
 def recommend(bought: DataFrame, places: int, passes: int = 1) -> DataFrame:
@@ -72,32 +70,27 @@ def taste_groups(purchases: DataFrame, products: DataFrame, passes: int) -> Data
         )
     )
     for _ in range(passes):
-        members = checkpoint(
-            _follow_products(purchases, _product_tastes(purchases, products, members))
-        )
+        product_tastes = _product_tastes(purchases, products, members)
+        members = checkpoint(_follow_products(purchases, product_tastes))
     return members
 
 
 def _group_buyers(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """How many members of each group bought each product."""
     grouped = lookup(purchases, members, ["customerid"]).groupBy("taste", "productid")
     return grouped.agg(F.count("*").alias("group_buyers"))
 
 
 def _product_tastes(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Each product's most over-represented group among its buyers, with that `excess` share."""
-    shares = members.groupBy("taste").agg(
-        ratio(F.count("*"), F.lit(members.count())).alias("share")
-    )
-    counted = lookup(
-        lookup(_group_buyers(purchases, members), shares, ["taste"]), products, ["productid"]
-    )
+    share = ratio(F.count("*"), F.lit(members.count()))
+    shares = members.groupBy("taste").agg(share.alias("share"))
+    counted = lookup(_group_buyers(purchases, members), shares, ["taste"])
+    counted = lookup(counted, products, ["productid"])
     # Decimals add up to the same vote in any order, which keeps the groups repeatable.
     excess = (ratio("group_buyers", "buyers") - F.col("share")).cast("decimal(8,6)")
-    return keep_last(
-        counted.select("productid", "taste", excess.alias("excess")),
-        ["productid"],
-        ["excess", "taste"],
-    )
+    votes = counted.select("productid", "taste", excess.alias("excess"))
+    return keep_last(votes, ["productid"], ["excess", "taste"])
 
 
 def _follow_products(purchases: DataFrame, product_tastes: DataFrame) -> DataFrame:
@@ -125,10 +118,8 @@ def _ranked_lists(purchases: DataFrame, products: DataFrame, members: DataFrame)
         .agg(F.sum("group_buyers").alias("group_buyers"))
     )
     prior = _PRIOR_MEMBERS * ratio("buyers", F.lit(members.count()))
-    scored = lookup(lookup(candidates, groups, ["taste"]), products, ["productid"]).select(
-        "taste", "productid", (
-            (F.col("group_buyers") + prior) / (F.col("size") + _PRIOR_MEMBERS)
-        ).alias("score")
-    )
+    score = (F.col("group_buyers") + prior) / (F.col("size") + _PRIOR_MEMBERS)
+    described = lookup(lookup(candidates, groups, ["taste"]), products, ["productid"])
+    scored = described.select("taste", "productid", score.alias("score"))
     ranked = totals_before(scored, ["taste"], [F.desc("score"), "productid"], {"rank": F.lit(1)})
     return ranked.withColumn("rank", F.col("rank") + 1)

@@ -30,10 +30,8 @@ def wait_time_model(
     care = care_sources(spark, source)
     doctors = first_listings(care, DOCTOR).select("cedula", "id_ips")
     asked = requests(care, "servicio_pos", "id_medico", "fecha_solicitud", "valid_wait")
-    timed = checkpoint(
-        lookup(asked.where(F.isnotnull("valid_wait")), doctors, {"id_medico": "cedula"})
-        .withColumn("weekday", F.weekday("fecha_solicitud"))
-    )
+    valid = asked.dropna(subset="valid_wait").withColumn("weekday", F.weekday("fecha_solicitud"))
+    timed = checkpoint(lookup(valid, doctors, {"id_medico": "cedula"}))
     is_past, log_wait = F.col("fecha_solicitud") < moment(cutoff), F.log1p("valid_wait")
 
     mean = timed.where(is_past).agg(F.avg(log_wait)).first()[0] or 0.0

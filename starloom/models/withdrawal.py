@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.care.records import MEMBER_ID, latest_records
@@ -24,8 +24,16 @@ _CATEGORIES = (
     "departamento",
     "id_ips",
 )
+_RECORD_COLUMNS = (
+    MEMBER_ID,
+    "id_registro",
+    "fecha_retiro",
+    "fecha_nacimiento",
+    "salario_base",
+    *_CATEGORIES,
+)
 # Hashing needs no dictionary of values, so the model's size is fixed and unseen values are safe.
-_HASHED_FEATURES = 4096
+_FEATURES = 4096
 
 
 def withdrawal_risk(spark: SparkSession, source: Source, hold_out_every: int = 5) -> DataFrame:
@@ -34,34 +42,36 @@ def withdrawal_risk(spark: SparkSession, source: Source, hold_out_every: int = 5
     Members whose record number divides by `hold_out_every` are `held_out` of the training, so
     that the scores can be judged on them.
     """
-    stated = [
-        MEMBER_ID, "id_registro", "fecha_retiro", "fecha_nacimiento", "salario_base", *_CATEGORIES
-    ]
-    traits = {name: F.lower(F.trim(name)) for name in _CATEGORIES} | {
+    members = latest_records(care_sources(spark, source)["afiliado"], _RECORD_COLUMNS)
+    traits = _traits()
+    described = members.select(
+        MEMBER_ID,
+        F.isnotnull("fecha_retiro").alias("withdrawn"),
+        (F.col("id_registro") % hold_out_every == 0).alias("held_out"),
+        *(trait.alias(name) for name, trait in traits.items()),
+    )
+    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_FEATURES)
+    examples = hasher.transform(checkpoint(described))
+    return _with_risk(examples).select(MEMBER_ID, "withdrawn", "held_out", "risk")
+
+
+def _traits() -> dict[str, Column]:
+    """What the model knows of a member, all as categories. Bad text is simply a missing trait."""
+    return {
+        **{name: F.lower(F.trim(name)) for name in _CATEGORIES},
         "birth_decade": F.floor(F.year(parse_date("fecha_nacimiento")) / 10).cast("string"),
         "pay_band": F.floor(F.log2(parse_whole_number("salario_base"))).cast("string"),
     }
-    members = checkpoint(
-        latest_records(care_sources(spark, source)["afiliado"], stated).select(
-            MEMBER_ID,
-            F.isnotnull("fecha_retiro").alias("withdrawn"),
-            (F.col("id_registro") % hold_out_every == 0).alias("held_out"),
-            *(trait.alias(name) for name, trait in traits.items()),
-        )
-    )
-    hasher = FeatureHasher(
-        inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    examples = hasher.transform(members).withColumn("label", F.col("withdrawn").cast("double"))
-    training = examples.where(~F.col("held_out"))
 
+
+def _with_risk(examples: DataFrame) -> DataFrame:
+    """Fit to the members who aren't held out, and add everyone's `risk`."""
+    label = F.col("withdrawn").cast("double")
+    training = examples.where(~F.col("held_out")).withColumn("label", label)
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
-        scored = examples.withColumn("risk", F.lit(base_rate))
-    else:
-        # Without standardisation, the penalty keeps the weights of rare values small.
-        model = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4).fit(
-            training
-        )
-        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select(MEMBER_ID, "withdrawn", "held_out", "risk")
+        return examples.withColumn("risk", F.lit(base_rate))
+    # Without standardisation, the penalty keeps the weights of rare values small.
+    regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+    scored = regression.fit(training).transform(examples)
+    return scored.withColumn("risk", vector_to_array("probability")[1])

@@ -4,11 +4,12 @@ File tables enforce no constraints, so a load runs these checks before it publis
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.operators.joins import union_all
 
@@ -45,13 +46,23 @@ def key_report(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> Dat
 def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign-key value that its parent lacks, with the number of rows that hold it.
 
-    Each side reads a table once for all its keys and is reduced to distinct values before the
-    join, so a frequent value is a single row there.
+    Each table is read once, and the values at both ends of all keys meet in a single aggregate.
+    There is no join, and a frequent value is one row per task in the shuffle.
     """
-    used = _stack_values(tables, ((key, key.table, key.column) for key in foreign_keys))
-    known = _stack_values(tables, ((key, key.parent, key.parent_column) for key in foreign_keys))
-    counted = used.groupBy(*used.columns).agg(F.count("*").alias("orphan_rows"))
-    return counted.join(known.distinct(), used.columns, "left_anti")
+    position = F.col("position")
+    return (
+        _key_values(tables, foreign_keys)
+        .groupBy("position", "number", "text")
+        .agg(F.count("*").alias("orphan_rows"), F.bool_or("in_parent").alias("in_parent"))
+        .where(~F.col("in_parent"))
+        .select(
+            F.lit([key.table for key in foreign_keys])[position].alias("table_name"),
+            F.lit([key.column for key in foreign_keys])[position].alias("column_name"),
+            F.coalesce("text", F.col("number").cast("string")).alias("missing_value"),
+            "orphan_rows",
+        )
+        .where(F.isnotnull("missing_value"))
+    )
 
 
 def enforce(
@@ -96,15 +107,22 @@ def _check_rule(rows: DataFrame, rule: KeyRule) -> DataFrame:
     )
 
 
-def _stack_values(
-    tables: Mapping[str, DataFrame], columns: Iterable[tuple[ForeignKey, str, str]]
-) -> DataFrame:
-    """The non-null values of each (key, table, column) as text, labelled with the foreign key."""
-    labelled = defaultdict(list)
-    for key, table, column in columns:
-        labelled[table].append((F.lit(key.table), F.lit(key.column), F.col(column).cast("string")))
-    stacked = (
-        tables[table].select(F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row)))
-        for table, rows in labelled.items()
-    )
-    return union_all(stacked).toDF("table_name", "column_name", "missing_value").dropna()
+def _key_values(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """Every value at either end of each foreign key, under the key's `position` in the list.
+
+    A value is a `number` where both ends are integers, and otherwise `text`.
+    """
+    entries = defaultdict(list)
+    for position, key in enumerate(foreign_keys):
+        ends = {False: (key.table, key.column), True: (key.parent, key.parent_column)}
+        types = (tables[table].schema[column].dataType for table, column in ends.values())
+        integers = all(isinstance(each, IntegralType) for each in types)
+        for in_parent, (table, column) in ends.items():
+            entry = F.struct(
+                F.lit(position).alias("position"),
+                F.lit(in_parent).alias("in_parent"),
+                (F.col(column) if integers else F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if integers else F.col(column)).cast("string").alias("text"),
+            )
+            entries[table].append(entry)
+    return union_all(tables[table].select(F.inline(F.array(*entries[table]))) for table in entries)

@@ -1,15 +1,39 @@
 """Change a table's grain: down to one whole row per key, or up to several copies of each row.
 
-Picking a row is an aggregate, so every task reduces its own rows before the shuffle and a
-frequent key costs no more than a rare one.
+Picking a first or last row is an aggregate, so every task reduces its own rows before the shuffle
+and a frequent key costs no more than a rare one.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 4096
+# A shuffle is lopsided if it gives one task more than this many fair shares of the rows.
+_MAX_FAIR_SHARES = 2
+
+
+def drop_copies(rows: DataFrame, row_id: str, parent_id: str) -> DataFrame:
+    """Keep each row once, where rows that share the non-null `row_id` are equal in all columns.
+
+    If that loads all tasks evenly, copies are sorted together under their `parent_id`, so that a
+    join or an aggregate on the parent needs no second shuffle. With a huge parent or a mass of
+    copies, rows are instead reduced within each task and then spread by `row_id`.
+    """
+    if is_lopsided(rows, parent_id):
+        return rows.dropDuplicates([row_id])
+    previous = F.lag(row_id).over(Window.partitionBy(parent_id).orderBy(row_id))
+    marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.col(row_id)))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
+def is_lopsided(rows: DataFrame, key: str) -> bool:
+    """Whether a shuffle by `key` would overload a task, from one count per task of that column."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = rows.groupBy(F.pmod(F.hash(key), F.lit(tasks))).count()
+    loads = [row["count"] for row in per_task.collect()]
+    return max(loads, default=0) > _MAX_FAIR_SHARES * sum(loads) / tasks
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -38,6 +38,16 @@ def lookup(
     return rows.join(keyed, matches, how).drop(*hidden.values())
 
 
+def join_bridge(rows: DataFrame, bridge: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join to a table that may hold any number of rows for one key.
+
+    Spark can split a frequent key on either side of an inner join, but not on the optional side
+    of an outer one. The rows without a match are therefore found separately.
+    """
+    unmatched = lookup(rows, bridge.select(*on).distinct(), on, "left_anti")
+    return rows.join(bridge, list(on)).unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_suffixed(
     left: DataFrame,
     right: DataFrame,

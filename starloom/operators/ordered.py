@@ -96,10 +96,11 @@ def _fold_earlier_rows(
         return F.struct(*(fold(value).over(frame).alias(name) for name, value in values.items()))
 
     ends_group = F.lead(F.lit(True)).over(in_slice).isNull()
-    sliced = checkpoint(
-        _in_slices(rows.withColumn(_GROUP, F.struct(*group_by)), [F.col(_GROUP), *order])
-        .withColumns({"_local": folded(-1), "_whole": F.when(ends_group, folded(0))})
-    )
+    # _local covers the earlier rows in the slice. _whole, set on a group's last row there, all.
+    folds = {"_local": folded(-1), "_whole": F.when(ends_group, folded(0))}
+    grouped = rows.withColumn(_GROUP, F.struct(*group_by))
+    sliced = checkpoint(_in_slices(grouped, [F.col(_GROUP), *order]).withColumns(folds))
+
     parts = ["_local"]
     if _slice_count(sliced) > 1:
         # At most one carried row per slice, whatever the size of the data.

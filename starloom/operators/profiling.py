@@ -1,13 +1,17 @@
 """Sizes, value counts and frequent keys of arbitrary tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
 
+# The sketch is asked for a somewhat lower share, so that a value right at the limit is proposed.
+_SKETCH_MARGIN = 0.8
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: `table_name` and `row_count`."""
@@ -34,46 +38,57 @@ def key_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, in one scan: rows, nulls, exact distinct values and rows of the commonest one."""
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot(
-        [], rows.columns, "column_name", "value"
-    )
-    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("_rows"))
+    """Per column: its rows, nulls and exact distinct values, and the rows of the commonest one."""
+    by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        by_type[data_type].append(name)
+    counts = union_all(
+        value_counts(rows, names).withColumn("value", F.isnotnull("value"))
+        for names in by_type.values()
+    ).withColumnRenamed("value", "filled")
+    filled, size = F.col("filled"), F.col("value_rows")
     # One blank row per column keeps the columns of an empty table in the profile.
     blanks = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
     return (
         counts.unionByName(blanks, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("_rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.when(F.isnotnull("value"), F.col("_rows"))).alias("top_count"),
+            F.sum(size).alias("row_count"),
+            F.sum(F.when(~filled, size)).alias("null_count"),
+            F.count_if(filled).alias("distinct_count"),
+            F.max(F.when(filled, size)).alias("top_count"),
         )
         .fillna(0)
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: Fraction) -> DataFrame:
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For columns of one type, in one scan: each `column_name` and `value`, with `value_rows`."""
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("value_rows"))
+        .select(F.lit(list(columns))[F.col("position")].alias("column_name"), "value", "value_rows")
+    )
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that fill at least `min_share` of a column, for columns of one type.
 
     A fixed-size sketch per column proposes candidates and misses no frequent value. A second
     scan counts only those, so the distinct values of a column are never shuffled. Returns
-    `column_name`, `key_value`, `value_rows` and `table_rows`.
+    `column_name`, `value`, `value_rows` and `table_rows`.
     """
-    proposed = rows.freqItems(list(columns), float(min_share) * 0.8).first()
+    proposed = rows.freqItems(list(columns), min_share * _SKETCH_MARGIN).first()
     candidates = (
         F.when(F.col(name).isin(values), F.col(name)).alias(name)
         for name, values in zip(columns, proposed, strict=True)
     )
+    # A column has one row for each candidate, and a null one for all its other values.
+    table_rows = F.sum("value_rows").over(Window.partitionBy("column_name"))
     return (
-        rows.select(*candidates)
-        .unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("value_rows"))
-        .withColumn("table_rows", F.expr("sum(value_rows) OVER (PARTITION BY column_name)"))
-        .where(F.isnotnull("key_value"))
-        .where(
-            F.col("value_rows") * min_share.denominator >= F.col("table_rows") * min_share.numerator
-        )
+        value_counts(rows.select(*candidates), columns)
+        .withColumn("table_rows", table_rows)
+        .where(F.isnotnull("value"))
+        .where(F.col("value_rows") >= F.col("table_rows") * Decimal(str(min_share)))
     )

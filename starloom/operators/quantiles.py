@@ -24,15 +24,14 @@ def distribution(
     ranked = totals_before(histogram, group_by, [value], {"_below": F.col("_values")})
     sizes = ranked.groupBy(*group_by).agg(F.sum("_values").alias("_size"))
     percent_reached = (F.col("_below") + F.col("_values")) * 100
+    total = F.sum(F.col(value).cast("double") * F.col("_values"))
     return (
         lookup(ranked, sizes, group_by, null_safe=True)
         .groupBy(*group_by)
         .agg(
             F.sum("_rows").alias("rows"),
             F.sum("_values").alias("values"),
-            ratio(F.sum(F.col(value).cast("double") * F.col("_values")), F.sum("_values")).alias(
-                "mean"
-            ),
+            ratio(total, F.sum("_values")).alias("mean"),
             *(
                 F.min(F.when(percent_reached >= F.col("_size") * percent, F.col(value))).alias(name)
                 for name, percent in percentiles.items()

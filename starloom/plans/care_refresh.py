@@ -35,25 +35,24 @@ def care_refresh(
     Primary keys, required columns and foreign keys are checked first, so a violation raises a
     ConstraintError and leaves the target as it was. The facts are replaced last.
     """
-    care, store = care_sources(spark, source), open_target(spark, target)
+    care, store = care_sources(spark, source).pinned(), open_target(spark, target)
     names = [layout.name for layout in ALL_TABLES]
-    dimensions, visits = run_together(
-        spark,
-        {
-            "dimensions": partial(build_dimensions, spark, care, names, load_date, calendar),
-            "visits": partial(number_visits, care),
-        },
-    ).values()
+
+    parent_builds = {
+        "dimensions": partial(build_dimensions, spark, care, names, load_date, calendar),
+        "visits": partial(number_visits, care),
+    }
+    dimensions, visits = run_together(spark, parent_builds).values()
     parents = {**dimensions, TRANSACTIONS.name: conform(visits, TRANSACTIONS, load_date)}
-    # Checkpoints make the rows that are checked the very rows that are stored.
-    facts = run_together(
-        spark,
-        {
-            ATTENDANCE.name: lambda: checkpoint(attendance_rows(visits, dimensions, load_date)),
-            WITHDRAWAL.name: lambda: checkpoint(withdrawal_rows(care, dimensions)),
-            DELIVERY.name: lambda: delivery_rows(care, dimensions),
-        },
-    )
+
+    # Checkpoints make the rows that are checked the very rows that are stored. The deliveries,
+    # like the parents, get theirs when they are numbered.
+    fact_builds = {
+        ATTENDANCE.name: lambda: checkpoint(attendance_rows(visits, dimensions, load_date)),
+        WITHDRAWAL.name: lambda: checkpoint(withdrawal_rows(care, dimensions)),
+        DELIVERY.name: lambda: delivery_rows(care, dimensions),
+    }
+    facts = run_together(spark, fact_builds)
 
     enforce_layouts(parents | facts, ALL_TABLES)
     store.replace_all(parents)

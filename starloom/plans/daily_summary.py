@@ -1,20 +1,18 @@
 """A stored summary of daily sales, divided by order month so that months can be replaced alone."""
 
-from collections import ChainMap
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment, month_key
-from starloom.sales.orders import channel_orders, sold_orders
+from starloom.sales.orders import ORDER_ID, ORDER_MONTH, channel_orders, sold_orders, within_months
 from starloom.sources.declared import Source, Tables
-from starloom.sources.merging import key_range
+from starloom.sources.merging import partition_values
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import ParquetStore
 
 TABLE = "daily_sales"
-PARTITION = "order_month"
 
 _COLUMNS = "order_day date, channel string, lines bigint, revenue decimal(38,6), reloaded boolean"
 
@@ -22,7 +20,7 @@ _COLUMNS = "order_day date, channel string, lines bigint, revenue decimal(38,6),
 def load_summary(spark: SparkSession, source: Source, store: ParquetStore) -> None:
     """Store lines and revenue per order day and channel, replacing the whole summary."""
     summary = _summarise(sales_sources(spark, source), reloaded=False)
-    store.write(TABLE, summary, partition_by=[PARTITION])
+    store.write(TABLE, summary, partition_by=ORDER_MONTH)
 
 
 def reload_months(
@@ -34,23 +32,17 @@ def reload_months(
     """
     sales = sales_sources(spark, source)
     changed_lines = sales["salesorderdetail"].where(F.col("modifieddate") >= moment(since))
-    touched = channel_orders(sales).join(
-        changed_lines.select("salesorderid").distinct(), "salesorderid"
-    )
-    months = sorted(row[0] for row in touched.select(month_key("orderdate")).distinct().collect())
+    touched = channel_orders(sales).join(changed_lines.select(ORDER_ID).distinct(), ORDER_ID)
+    months = partition_values(touched, month_key("orderdate"))
     if months:
-        # The plain limits are redundant, but they reach the scans and let them skip older files.
-        not_earlier = F.col("orderdate") >= moment(date(*divmod(months[0], 100), 1))
-        headers = sales["salesorderheader"].where(not_earlier & month_key("orderdate").isin(months))
-        lines = sales["salesorderdetail"].where(key_range(headers, "salesorderid"))
-        changed = ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)
-        store.replace_partitions(TABLE, _summarise(changed, reloaded=True), PARTITION)
+        summary = _summarise(within_months(sales, months), reloaded=True)
+        store.replace_partitions(TABLE, summary, ORDER_MONTH)
     return months
 
 
 def stored_summary(store: ParquetStore) -> DataFrame:
     """The summary as it is stored now."""
-    return store.read(TABLE, _COLUMNS).drop(PARTITION)
+    return store.read(TABLE, _COLUMNS).drop(ORDER_MONTH)
 
 
 def _summarise(sales: Tables, reloaded: bool) -> DataFrame:
@@ -58,5 +50,5 @@ def _summarise(sales: Tables, reloaded: bool) -> DataFrame:
         sold_orders(sales)
         .groupBy(F.to_date("orderdate").alias("order_day"), "channel")
         .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-        .withColumns({"reloaded": F.lit(reloaded), PARTITION: month_key("order_day")})
+        .withColumns({"reloaded": F.lit(reloaded), ORDER_MONTH: month_key("order_day")})
     )

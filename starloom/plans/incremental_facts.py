@@ -1,6 +1,5 @@
 """Grow the sales warehouse between refreshes, by appending and without moving any stored key."""
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -9,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
-from starloom.runtime import run_together
+from starloom.operators.joins import union_all
+from starloom.plans.fact_tables import append_lines
+from starloom.runtime import cached, run_together
 from starloom.sales.dimensions import DATE_TABLE, KEYED_DIMENSIONS, Dimension, dim_date
-from starloom.sales.facts import INTERNET_SALES, LINE_ID, SalesFact
+from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, SalesFact
+from starloom.sales.orders import ORDER_ID, with_headers
 from starloom.sources.declared import Source, Tables
-from starloom.sources.merging import append_new, append_serial, key_range
+from starloom.sources.merging import append_serial, key_range
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
 
 _CHANGED = "modifieddate"
+_ORDER_TABLES = ("salesorderheader", "salesorderdetail")
 
 
 def extend_dimensions(
@@ -33,18 +36,17 @@ def extend_dimensions(
     """
     sales, store = sales_sources(spark, source), open_target(spark, target)
 
-    def unstored(table: str, rows: DataFrame) -> DataFrame:
-        distinct = rows.distinct()
-        return distinct.subtract(store.read(table).select(*rows.columns)) if store.exists(
-            table
-        ) else distinct
+    def missing(table: str, rows: DataFrame) -> DataFrame:
+        if not store.exists(table):
+            return rows.distinct()
+        return rows.subtract(store.read(table).select(*rows.columns))
 
     def extend(dimension: Dimension) -> None:
-        rows = unstored(dimension.table, dimension.rows(sales))
+        rows = missing(dimension.table, dimension.rows(sales))
         append_serial(store, dimension.table, rows, dimension.key, dimension.order_by)
 
     def extend_dates() -> None:
-        store.write(DATE_TABLE, unstored(DATE_TABLE, dim_date(spark, sales)), "append")
+        store.write(DATE_TABLE, missing(DATE_TABLE, dim_date(spark, sales)), "append")
 
     steps = {dimension.table: partial(extend, dimension) for dimension in dimensions}
     run_together(spark, {DATE_TABLE: extend_dates, **steps})
@@ -56,54 +58,52 @@ def load_increment(
     target: Target,
     before: datetime | None = None,
     fact: SalesFact = INTERNET_SALES,
-) -> DataFrame:
-    """Append the lines that became complete since the last load, and return the stored fact.
+) -> None:
+    """Append the lines that became complete since the last load.
 
     The load sees headers and lines changed `before` a time, or all of them. A line is complete
     once both it and its header have been seen, in either order. It is keyed against the stored
-    dimensions and marked with the `load_number` that stored it. The point reached is kept in the
-    table `<fact>_loads`, and repeating a load, finished or not, doubles nothing.
+    dimensions, and a fact that these loads create records the `load_number` of each line.
+
+    The point reached is kept in the table `<fact>_loads`. Repeating a load, finished or not,
+    doubles nothing.
     """
     sales, store = sales_sources(spark, source), open_target(spark, target)
     log_table = f"{fact.table}_loads"
     loads, reached = _last_load(store, log_table)
     through = _latest_change(sales) if before is None else before - timedelta(microseconds=1)
+    if reached is not None and through <= reached:
+        return
 
-    if reached is None or through > reached:
-        dimensions = store.read_all(dimension.table for dimension in fact.dimensions)
-        rows = fact.build(_completed_between(sales, reached, through), dimensions)
-        load_number = F.lit(loads + 1).alias("load_number")
-        append_new(store, fact.table, rows.select("*", load_number), LINE_ID)
-        entry = spark.range(1, numPartitions=1).select(
-            load_number, moment(through).alias("reached")
-        )
-        store.write(log_table, entry, "append")
-    return store.read(fact.table)
+    dimensions = store.read_all(dimension.table for dimension in fact.dimensions)
+    seen = F.col(_CHANGED) <= moment(through)
+    headers, lines = (sales[table].where(seen) for table in _ORDER_TABLES)
+    load_number = F.lit(loads + 1).alias("load_number")
+    with cached(_completed_after(headers, lines, reached)) as completed:
+        append_lines(store, fact, completed, with_headers(sales, headers), dimensions, load_number)
+
+    entry = spark.range(1, numPartitions=1).select(load_number, moment(through).alias("reached"))
+    store.write(log_table, entry, "append")
 
 
 def _last_load(store: TableStore, log_table: str) -> tuple[int, datetime | None]:
+    """The number of loads so far, and the last change time that they covered."""
     if not store.exists(log_table):
         return 0, None
-    loads, reached = store.read(log_table).agg(F.max("load_number"), F.max("reached")).first()
-    return loads or 0, reached
+    last = store.read(log_table).orderBy(F.desc("load_number")).first()
+    return (0, None) if last is None else (last.load_number, last.reached)
 
 
 def _latest_change(sales: Tables) -> datetime:
-    changes = sales["salesorderheader"].select(_CHANGED).union(
-        sales["salesorderdetail"].select(_CHANGED)
-    )
+    changes = union_all(sales[table].select(_CHANGED) for table in _ORDER_TABLES)
     return changes.agg(F.max(_CHANGED)).first()[0] or datetime.min
 
 
-def _completed_between(sales: Tables, after: datetime | None, through: datetime) -> Tables:
-    """The sources with only those lines whose later half, line or header, changed in the period."""
-    seen = F.col(_CHANGED) <= moment(through)
-    headers, lines = sales["salesorderheader"].where(seen), sales["salesorderdetail"].where(seen)
+def _completed_after(headers: DataFrame, lines: DataFrame, after: datetime | None) -> DataFrame:
+    """The lines whose later half, line or header, changed after a time."""
     if after is not None:
         is_new = F.col(_CHANGED) > moment(after)
-        new_orders = headers.where(is_new).select("salesorderid")
-        early_lines = lines.where(~is_new & key_range(new_orders, "salesorderid"))
-        lines = lines.where(is_new).unionByName(
-            early_lines.join(new_orders, "salesorderid", "left_semi")
-        )
-    return ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)
+        new_orders = headers.where(is_new).select(ORDER_ID)
+        early = lines.where(~is_new & key_range(new_orders, ORDER_ID))
+        lines = lines.where(is_new).unionByName(early.join(new_orders, ORDER_ID, "left_semi"))
+    return lines.select(*LINE_COLUMNS)

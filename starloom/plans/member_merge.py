@@ -38,7 +38,7 @@ class MemberDimension:
         """Replace the table with each member's latest record, keyed from 1 in order of id."""
         members = with_serial_key(_latest(records), MEMBERS.key, [MEMBER_ID])
         rows = self._shaped(members.withColumn("outcome", F.lit("unchanged")))
-        self.store.write(MEMBERS.name, rows, partition_by=["bucket"])
+        self.store.write(MEMBERS.name, rows, partition_by="bucket")
 
     def merge(self, records: DataFrame) -> None:
         """Apply the records that are newer than what is stored, and ignore all others.
@@ -62,16 +62,9 @@ class MemberDimension:
             .otherwise("updated")
         )
         changes = self._shaped(changes.withColumn("outcome", outcome))
-        inserts = with_serial_key(
-            changes.where(is_new).drop(MEMBERS.key), MEMBERS.key, [MEMBER_ID], stored
-        )
-        upsert(
-            self.store,
-            MEMBERS.name,
-            changes.where(~is_new).unionByName(inserts),
-            [MEMBER_ID],
-            "bucket",
-        )
+        updates, newcomers = changes.where(~is_new), changes.where(is_new).drop(MEMBERS.key)
+        inserts = with_serial_key(newcomers, MEMBERS.key, [MEMBER_ID], stored)
+        upsert(self.store, MEMBERS.name, updates.unionByName(inserts), [MEMBER_ID], "bucket")
 
     def read(self) -> DataFrame:
         """The members as they are stored now."""

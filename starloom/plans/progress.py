@@ -42,7 +42,6 @@ class RefreshLog:
 
     def _record(self, steps: list[str]) -> None:
         entries = self._store.spark.tvf.explode(F.lit(steps).cast("array<string>")).toDF("step")
-        self._store.write(
-            self.TABLE, entries.withColumn("run_id", F.lit(self._run_id).cast("string"))
-        )
+        run_id = F.lit(self._run_id).cast("string")
+        self._store.write(self.TABLE, entries.withColumn("run_id", run_id))
         self._finished = steps

@@ -7,7 +7,8 @@ from starloom.operators.constraints import ForeignKey, KeyRule, enforce
 from starloom.operators.joins import union_all
 from starloom.operators.profiling import row_counts
 from starloom.sales.dimensions import DATE_TABLE, DIMENSION_TABLES, KEYED_DIMENSIONS
-from starloom.sales.facts import FACT_TABLES, FACTS, LINE_ID, date_keys
+from starloom.sales.facts import DATE_KEYS, FACT_TABLES, FACTS
+from starloom.sales.orders import LINE_ID
 from starloom.sources.stores import TableStore
 
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, *FACT_TABLES)
@@ -51,20 +52,23 @@ def verify_warehouse(store: TableStore) -> None:
         for each in fact.dimensions
     ]
     foreign_keys += [
-        ForeignKey(
-            table, key, DATE_TABLE, "datekey"
-        ) for table in FACT_TABLES for key in date_keys()
+        ForeignKey(table, key, DATE_TABLE, "datekey") for table in FACT_TABLES for key in DATE_KEYS
     ]
     enforce(store.read_all(WAREHOUSE_TABLES), rules, foreign_keys)
 
 
-def fact_keys(store: TableStore) -> DataFrame:
-    """The surrogate keys of both stored facts in one table; a key that a fact lacks is null."""
+def stored_facts(store: TableStore) -> DataFrame:
+    """Both stored facts in one table, with `table_name`. A key that a fact lacks is null."""
     internet, reseller = (
-        rows.withColumn("table_name", F.lit(table))
+        rows.select(F.lit(table).alias("table_name"), "*")
         for table, rows in store.read_all(FACT_TABLES).items()
     )
-    return internet.unionByName(reseller, allowMissingColumns=True).select(
+    return internet.unionByName(reseller, allowMissingColumns=True)
+
+
+def fact_keys(store: TableStore) -> DataFrame:
+    """The surrogate keys of every line in both stored facts."""
+    return stored_facts(store).select(
         "table_name",
         LINE_ID,
         "product_key",

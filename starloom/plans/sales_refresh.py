@@ -1,24 +1,19 @@
 """Rebuild the sales warehouse: seven dimensions first, then the two facts that point at them."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.profiling import key_counts
+from starloom.plans.fact_tables import replace_fact
 from starloom.plans.progress import RefreshLog
 from starloom.plans.sales_audit import fact_keys, warehouse_counts
-from starloom.runtime import run_together
-from starloom.sales.dimensions import (
-    DATE_TABLE,
-    DIMENSION_TABLES,
-    KEYED_DIMENSIONS,
-    build_dimensions,
-    dim_date,
-)
-from starloom.sales.facts import FACTS
-from starloom.sources.declared import Source, Sources, Tables
+from starloom.runtime import checkpoint, run_together
+from starloom.sales.dimensions import DATE_TABLE, DIMENSION_TABLES, KEYED_DIMENSIONS, dim_date
+from starloom.sales.facts import FACTS, SalesFact
+from starloom.sales.orders import distinct_lines
+from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
 
@@ -31,23 +26,25 @@ def full_refresh(
     target: Target = None,
     *,
     with_dimensions: bool = True,
-    partition_facts_by: Sequence[str] = (),
+    by_month: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the warehouse's tables from the whole sources, and report their row counts.
 
     Without `with_dimensions`, only the facts are replaced, keyed against the stored dimensions.
+    With `by_month`, the facts get a column order_month and are divided by it.
+
     A refresh that stopped can simply be started again. If both starts name the same `run_id`,
     which says that the sources haven't changed, the second keeps what the first finished.
     """
-    sales, store = sales_sources(spark, source), open_target(spark, target)
+    sales, store = sales_sources(spark, source).pinned(), open_target(spark, target)
     # Every other source is opened while the dimensions are built, which precedes all writes.
     sales.check(["salesorderheader", "salesorderdetail"])
     log = RefreshLog(store, run_id)
 
     if with_dimensions and not log.has_finished(_DIMENSIONS_STEP):
         _replace_dimensions(sales, store, log)
-    _replace_facts(sales, store.read_all(DIMENSION_TABLES), store, log, partition_facts_by)
+    _replace_facts(sales, store, log, by_month)
     return warehouse_counts(store)
 
 
@@ -57,45 +54,44 @@ def load_dimensions(spark: SparkSession, source: Source, target: Target = None)
     Keys are handed out anew, so stored facts need `load_facts` before they are used again.
     """
     store = open_target(spark, target)
-    _replace_dimensions(sales_sources(spark, source), store, RefreshLog(store))
-    found_by = {DATE_TABLE: ["datekey"]} | {
-        each.table: each.natural_key for each in KEYED_DIMENSIONS
-    }
-    counts = key_counts(store.read_all(DIMENSION_TABLES), found_by)
+    _replace_dimensions(sales_sources(spark, source).pinned(), store, RefreshLog(store))
+    found_by = {each.table: each.natural_key for each in KEYED_DIMENSIONS}
+    counts = key_counts(store.read_all(DIMENSION_TABLES), {DATE_TABLE: ["datekey"], **found_by})
     return counts.select("table_name", "row_count", F.col("keys").alias("lookup_values"))
 
 
-def load_facts(spark: SparkSession, source: Source, target: Target) -> DataFrame:
+def load_facts(
+    spark: SparkSession, source: Source, target: Target, *, by_month: bool = False
+) -> DataFrame:
     """Replace both facts against the stored dimensions, and return the keys of every stored line.
 
     A customer or product that is newer than the stored dimensions gets a null key.
     """
     store = open_target(spark, target)
-    dimensions = store.read_all(DIMENSION_TABLES)
-    _replace_facts(sales_sources(spark, source), dimensions, store, RefreshLog(store))
+    _replace_facts(sales_sources(spark, source).pinned(), store, RefreshLog(store), by_month)
     return fact_keys(store)
 
 
-def _replace_dimensions(sales: Sources, store: TableStore, log: RefreshLog) -> None:
-    dimensions = {DATE_TABLE: dim_date(store.spark, sales), **build_dimensions(store.spark, sales)}
+def _replace_dimensions(sales: Tables, store: TableStore, log: RefreshLog) -> None:
+    """Compute all seven before the first is written, so that a failure leaves the old ones."""
+    builds = {each.table: partial(each.build, sales) for each in KEYED_DIMENSIONS}
+    builds[DATE_TABLE] = lambda: checkpoint(dim_date(store.spark, sales))
+    dimensions = run_together(store.spark, builds)
     log.forget()
     store.replace_all(dimensions)
     log.finish(_DIMENSIONS_STEP)
 
 
-def _replace_facts(
-    sales: Sources,
-    dimensions: Tables,
-    store: TableStore,
-    log: RefreshLog,
-    partition_by: Sequence[str] = (),
-) -> None:
-    def replace(table: str, rows: DataFrame) -> None:
-        store.write(table, rows, partition_by=partition_by)
-        log.finish(table)
+def _replace_facts(sales: Tables, store: TableStore, log: RefreshLog, by_month: bool) -> None:
+    reads = {
+        "lines": partial(distinct_lines, sales),
+        "dimensions": partial(store.read_all, DIMENSION_TABLES),
+    }
+    lines, dimensions = run_together(store.spark, reads).values()
+
+    def replace(fact: SalesFact) -> None:
+        replace_fact(store, fact, fact.keyed_lines(lines, sales, dimensions), by_month)
+        log.finish(fact.table)
 
     pending = (fact for fact in FACTS if not log.has_finished(fact.table))
-    steps = {
-        fact.table: partial(replace, fact.table, fact.build(sales, dimensions)) for fact in pending
-    }
-    run_together(store.spark, steps)
+    run_together(store.spark, {fact.table: partial(replace, fact) for fact in pending})

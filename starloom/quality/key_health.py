@@ -1,30 +1,27 @@
 """How well surrogate keys serve the facts: lookups that miss, and keys that a refresh moves."""
 
-from collections import ChainMap
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import quotient, ratio
-from starloom.functions.dates import moment
+from starloom.functions.amounts import ratio
+from starloom.functions.dates import month_of_date_key
 from starloom.operators.joins import union_all
 from starloom.operators.keys import key_map
-from starloom.runtime import run_together
 from starloom.sales.dimensions import CUSTOMER, KEYED_DIMENSIONS
 from starloom.sales.facts import FACTS, SalesFact
+from starloom.sales.orders import distinct_lines
 from starloom.sources.declared import Source
 from starloom.sources.sales import sales_sources
+from starloom.sources.stores import Target, open_target
 
 
 def null_key_rates(fact: SalesFact, rows: DataFrame) -> DataFrame:
     """Per order month and surrogate key of a built or stored fact, how often the key is null."""
     keys = [dimension.key for dimension in fact.dimensions]
+    null_counts = (F.count_if(F.isnull(key)).alias(key) for key in keys)
     return (
-        rows.groupBy(quotient(F.col("orderdatekey"), 100).cast("int").alias("month"))
-        .agg(
-            F.count("*").alias("fact_rows"), *(F.count_if(F.isnull(key)).alias(key) for key in keys)
-        )
+        rows.groupBy(month_of_date_key("orderdatekey").alias("month"))
+        .agg(F.count("*").alias("fact_rows"), *null_counts)
         .unpivot(["month", "fact_rows"], keys, "column_name", "null_keys")
         .select(
             F.lit(fact.table).alias("table_name"),
@@ -44,7 +41,10 @@ def unresolved_keys(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = {
         each.table: each.rows(sales).withColumn(each.key, F.lit(1)) for each in KEYED_DIMENSIONS
     }
-    return union_all(null_key_rates(fact, fact.build(sales, dimensions)) for fact in FACTS)
+    lines = distinct_lines(sales)
+    return union_all(
+        null_key_rates(fact, fact.keyed_lines(lines, sales, dimensions)) for fact in FACTS
+    )
 
 
 def key_drift(old: DataFrame, new: DataFrame, key: str, natural_key: str) -> DataFrame:
@@ -55,30 +55,24 @@ def key_drift(old: DataFrame, new: DataFrame, key: str, natural_key: str) -> Dat
     """
     old_keys = key_map(old, key, [natural_key]).withColumnRenamed(key, "old_key")
     new_keys = key_map(new, key, [natural_key]).withColumnRenamed(key, "new_key")
-    meanings = new.select(
-        F.col(key).alias("old_key"), F.col(natural_key).alias("old_key_now_means")
-    )
+    meanings = new.select(key, natural_key).toDF("old_key", "old_key_now_means")
     status = (
         F.when(F.isnull("old_key"), "added")
         .when(F.col("old_key") == F.col("new_key"), "same")
         .otherwise("moved")
     )
-    return new_keys.join(old_keys.join(meanings, "old_key", "left"), natural_key, "left").select(
-        natural_key, "old_key", "new_key", status.alias("status"), "old_key_now_means"
+    return (
+        new_keys.join(old_keys.join(meanings, "old_key", "left"), natural_key, "left")
+        .withColumn("status", status)
+        .select(natural_key, "old_key", "new_key", "status", "old_key_now_means")
     )
 
 
-def refresh_key_drift(
-    spark: SparkSession, source: Source, last_refresh: date = date(2024, 7, 1)
-) -> DataFrame:
-    """Show how customer keys move once the accounts changed since `last_refresh` are loaded.
+def refresh_key_drift(spark: SparkSession, source: Source, target: Target) -> DataFrame:
+    """Show how a refresh from `source` would move the customer keys that are stored in `target`.
 
-    This is why a refresh that renumbers the dimensions must replace the facts too.
+    Nothing is written. Moved keys are why a refresh of the dimensions must replace the facts too.
     """
-    sales = sales_sources(spark, source)
-    earlier_accounts = sales["customer"].where(F.col("modifieddate") < moment(last_refresh))
-    earlier = ChainMap({"customer": earlier_accounts}, sales)
-    built = run_together(
-        spark, {"old": lambda: CUSTOMER.build(earlier), "new": lambda: CUSTOMER.build(sales)}
-    )
-    return key_drift(built["old"], built["new"], CUSTOMER.key, "customerid")
+    stored = open_target(spark, target).read_all([CUSTOMER.table])[CUSTOMER.table]
+    refreshed = CUSTOMER.build(sales_sources(spark, source))
+    return key_drift(stored, refreshed, CUSTOMER.key, "customerid")

@@ -1,7 +1,6 @@
 """What the sales sources really hold: nulls, dominant keys, late rows and duplicates."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,9 +34,7 @@ def source_profile(
     )
 
 
-def approx_hot_keys(
-    spark: SparkSession, source: Source, min_share: Fraction = Fraction(5, 1000)
-) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:
     """The products, offers and customers that hold enough of the order rows to skew a join."""
     sales = sales_sources(spark, source)
     searches = {
@@ -45,7 +42,7 @@ def approx_hot_keys(
         for table, columns in JOIN_KEYS.items()
     }
     found = union_all(run_together(spark, searches).values())
-    return found.withColumnRenamed("value_rows", "estimated_rows")
+    return found.withColumnsRenamed({"value": "key_value", "value_rows": "estimated_rows"})
 
 
 def line_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import REVENUE
 from starloom.operators.joins import lookup
 from starloom.sales.dimensions import PROMOTION
-from starloom.sales.facts import LINE_ID
 from starloom.sales.orders import (
     CHANNELS,
     INTERNET,
+    LINE_ID,
     RESELLER,
     distinct_lines,
     line_revenue,
@@ -36,10 +36,13 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
     def with_outcome(rows: DataFrame) -> DataFrame:
         return rows.join(outcomes, "salesorderid", "left").fillna({"outcome": "no_order"})
 
-    excluded = with_outcome(lines).where(~F.col("outcome").isin(*CHANNELS)).dropDuplicates(
-        [LINE_ID]
+    excluded = (
+        with_outcome(lines)
+        .where(~F.col("outcome").isin(*CHANNELS))
+        .dropDuplicates([LINE_ID])
+        .select(*lines.columns, "outcome")
     )
-    open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
+    open_target(spark, target).write(EXCLUDED_LINES, excluded)
 
     per_order = (
         lines.groupBy(LINE_ID, "salesorderid")
@@ -66,7 +69,11 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
 def order_total_check(
     spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
-    """List the orders whose header and lines disagree on the net total, or that lack one side."""
+    """List the orders whose header and lines disagree on the net total, or that lack one side.
+
+    The header's net total is the amount due less tax and freight. `problem` is 'mismatch' for a
+    difference above `tolerance`, 'no_lines' or 'no_header'.
+    """
     sales = sales_sources(spark, source)
     net = (F.col("totaldue") - F.col("taxamt") - F.col("freight")).cast(REVENUE)
     headers = sales["salesorderheader"].select("salesorderid", net.alias("header_total"))
@@ -91,15 +98,15 @@ def order_total_check(
 
 
 def promotion_terms_check(spark: SparkSession, source: Source) -> DataFrame:
-    """List the lines whose offer didn't apply, which the facts' promotion lookup lets through."""
+    """List the lines whose offer didn't apply, which the facts' promotion lookup lets through.
+
+    Four flags say why: the offer doesn't cover the product, or the order's day, the quantity or
+    the discount doesn't fit its terms. A term that the offer leaves null is never broken.
+    """
     sales = sales_sources(spark, source)
-    order_days = sales["salesorderheader"].select(
-        "salesorderid", F.to_date("orderdate").alias("day")
-    )
+    orders = sales["salesorderheader"].select("salesorderid", F.to_date("orderdate").alias("day"))
     terms = PROMOTION.first_rows(sales).withColumn("covered", F.lit(True))
-    lines = lookup(
-        distinct_lines(sales).join(order_days, "salesorderid"), terms, PROMOTION.natural_key
-    )
+    lines = lookup(distinct_lines(sales).join(orders, "salesorderid"), terms, PROMOTION.natural_key)
 
     def broken(term: Column) -> Column:
         return term.eqNullSafe(False)
@@ -125,7 +132,6 @@ def _order_outcomes(sales: Tables) -> DataFrame:
         .join(accounts, "customerid", "left")
         .fillna({"outcome": "unknown_customer"})
     )
-    others = orders.where(online.isNull() | online).withColumn(
-        "outcome", F.when(online, INTERNET).otherwise("no_channel")
-    )
+    by_flag = F.when(online, INTERNET).otherwise("no_channel")
+    others = orders.where(online.isNull() | online).withColumn("outcome", by_flag)
     return offline.unionByName(others).select("salesorderid", "outcome")

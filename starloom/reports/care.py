@@ -1,7 +1,7 @@
 """Reports on health care: waiting times, medicines, withdrawals and episodes of care."""
 
 import math
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,16 +20,17 @@ from starloom.sources.declared import Source
 
 
 def wait_times_by_provider(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly requests per doctor's provider, and the mean and exact percentiles of waits."""
+    """Monthly requests per doctor's provider, and the mean and exact percentiles of their waits.
+
+    Waits are in seconds. Only the `timed` requests have one that is known and not negative.
+    """
     care = care_sources(spark, source)
     doctors = first_listings(care, DOCTOR).select("cedula", "id_ips")
     asked = requests(care, "id_medico", "fecha_solicitud", "valid_wait")
-    placed = lookup(asked, doctors, {"id_medico": "cedula"}).withColumn(
-        "month", month_key("fecha_solicitud")
-    )
-    waits = distribution(
-        placed, ["id_ips", "month"], "valid_wait", {"median_wait": 50, "p90_wait": 90}
-    )
+    monthly = asked.withColumn("month", month_key("fecha_solicitud"))
+    placed = lookup(monthly, doctors, {"id_medico": "cedula"})
+    percentiles = {"median_wait": 50, "p90_wait": 90}
+    waits = distribution(placed, ["id_ips", "month"], "valid_wait", percentiles)
     return waits.withColumnsRenamed({"rows": "requests", "values": "timed", "mean": "mean_wait"})
 
 
@@ -42,13 +43,8 @@ def medicine_spend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.year("fecha_entrega").alias("year"), "codigo")
         .agg(F.count("*").alias("deliveries"), F.count_distinct("id_usuario").alias("patients"))
         .join(prices, "codigo", "left")
-        .select(
-            "year",
-            "codigo",
-            "deliveries",
-            "patients",
-            (F.col("deliveries") * F.col("precio")).alias("spend"),
-        )
+        .withColumn("spend", F.col("deliveries") * F.col("precio"))
+        .select("year", "codigo", "deliveries", "patients", "spend")
     )
     totals = yearly.groupBy("year").agg(F.sum("spend").alias("total"))
     # One total per calendar year.
@@ -80,9 +76,8 @@ def prescription_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
 def withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How many members left, and for which insurer, by province, income band and user type."""
     group = ["departamento", "estracto", "tipo_usuario"]
-    members = latest_records(
-        care_sources(spark, source)["afiliado"], [*group, "fecha_retiro", "cambio_a_eps"]
-    )
+    records = care_sources(spark, source)["afiliado"]
+    members = latest_records(records, [*group, "fecha_retiro", "cambio_a_eps"])
     gained = F.isnotnull("cambio_a_eps") & (F.col("withdrawn") > 0)
     most_gained_first = F.when(gained, F.struct(-F.col("withdrawn"), "cambio_a_eps"))
     return (
@@ -135,17 +130,20 @@ def care_episodes(spark: SparkSession, source: Source, max_gap_days: int = 30) -
 def frequent_medicine_sets(
     spark: SparkSession,
     source: Source,
-    min_share: Fraction = Fraction(2, 1000),
+    min_share: float = 0.002,
     min_prescriptions: int = 3,
     max_size: int = 4,
 ) -> DataFrame:
-    """Sets of medicines that are often prescribed together, whether handed out or not."""
-    prescribed = care_sources(spark, source)["atencion"].select(
-        "codigo_servicio", F.explode("entregas.codigo")
-    )
+    """Sets of medicines that are often prescribed together, whether handed out or not.
+
+    A set must be on `min_prescriptions` prescriptions and on `min_share` of all of them.
+    `medicines` lists its codes in ascending order, and `support` is its share.
+    """
+    visits = care_sources(spark, source)["atencion"]
+    prescribed = visits.select("codigo_servicio", F.explode("entregas.codigo"))
     contents = checkpoint(prescribed.toDF("basket", "item").dropna().distinct())
     total = contents.select("basket").distinct().count()
-    threshold = max(min_prescriptions, math.ceil(min_share * total))
+    threshold = max(min_prescriptions, math.ceil(Decimal(str(min_share)) * total))
     return frequent_sets(contents, threshold, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("medicines"),
         F.size("items").alias("set_size"),

@@ -23,9 +23,7 @@ def sales_by_customer_city(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     place = ["countryregioncode", "stateprovinceid", "city"]
-    homes = CUSTOMER.first_rows(sales).select(
-        "customerid", *place, F.col("territoryid").alias("home")
-    )
+    homes = CUSTOMER.first_rows(sales).withColumnRenamed("territoryid", "home")
     away = F.when(F.col("territoryid") != F.col("home"), F.col("orders")).otherwise(0)
     return (
         internet_orders(sales)
@@ -46,7 +44,11 @@ def sales_by_customer_city(spark: SparkSession, source: Source) -> DataFrame:
 def customer_abc(
     spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Class each channel's paying customers by the share of revenue that those above them hold."""
+    """Rank each channel's paying customers by revenue, and class them as A, B or C.
+
+    A customer is in class A if those above hold less than `a_percent` of the channel's revenue,
+    and in class B if they hold less than `b_percent`. Ties go to the lower customerid.
+    """
     paying = (
         sold_orders(sales_sources(spark, source))
         .groupBy("channel", "customerid")
@@ -60,14 +62,13 @@ def customer_abc(
     def starts_within(percent: int) -> Column:
         return F.col("revenue_above") * 100 < F.col("total") * percent
 
+    abc_class = F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B")
     # One total per channel, of which there are two.
     return ranked.join(F.broadcast(totals), "channel").select(
         *paying.columns,
         (F.col("customers_above") + 1).alias("place"),
         ratio(F.col("revenue_above") + F.col("revenue"), "total").alias("cumulative_share"),
-        F.when(starts_within(a_percent), "A").when(starts_within(b_percent), "B").otherwise(
-            "C"
-        ).alias("abc_class"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
 
 
@@ -103,23 +104,16 @@ def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
         "frequency_score": F.col("orders"),
         "spend_score": F.col("spend"),
     }
-    stacked = customers.select(*(merit.alias(name) for name, merit in merits.items())).unpivot(
-        [], None, "score", "merit"
-    )
+    stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     fifths = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
-    quintiles = dict(
-        distribution(stacked, ["score"], "merit", fifths).select(
-            "score", F.array(*fifths)
-        ).collect()
-    )
-    return customers.withColumns(
-        {
-            name: sum(
-                ((merit > F.lit(cut)).cast("int") for cut in quintiles.get(name, [])), F.lit(1)
-            )
-            for name, merit in merits.items()
-        }
-    )
+    described = distribution(stacked, ["score"], "merit", fifths)
+    quintiles = dict(described.select("score", F.array(*fifths)).collect())
+
+    def score(name: str) -> Column:
+        exceeded = ((merits[name] > F.lit(cut)).cast("int") for cut in quintiles.get(name, []))
+        return sum(exceeded, F.lit(1))
+
+    return customers.withColumns({name: score(name) for name in merits})
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,27 +145,25 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     components = connected_components(_entity_links(sales))
-    accounts = sales["customer"].select(
-        "customerid", F.coalesce("personid", "storeid").alias("node")
-    )
-    linked = checkpoint(
-        lookup(accounts.dropna(), components, ["node"]).select(
-            "customerid", F.coalesce("component", "node").alias("component")
-        )
-    )
+    entity = F.coalesce("personid", "storeid").alias("node")
+    accounts = sales["customer"].select("customerid", entity)
+    # An entity without links is a component of its own, which its accounts still share.
+    label = F.coalesce("component", "node").alias("component")
+    linked = checkpoint(lookup(accounts.dropna(), components, ["node"]).select("customerid", label))
     households = linked.groupBy("component").agg(
         F.min("customerid").alias("household_id"), F.count("*").alias("household_size")
     )
-    alone = accounts.where(F.isnull("node")).select("customerid", "customerid", F.lit(1))
-    return lookup(linked, households, ["component"]).drop("component").union(alone)
+    alone = accounts.where(F.isnull("node")).select(
+        "customerid", F.col("customerid").alias("household_id"), F.lit(1).alias("household_size")
+    )
+    return lookup(linked, households, ["component"]).drop("component").unionByName(alone)
 
 
 def _entity_links(sales: Tables) -> DataFrame:
     """Edges between customers' persons and stores. An address links its residents as a star."""
     accounts = sales["customer"].select("personid", "storeid")
-    entities = accounts.select(
-        F.explode(F.array("personid", "storeid")).alias("businessentityid")
-    ).distinct()
-    residents = lookup(sales["businessentityaddress"], entities, ["businessentityid"], "inner")
+    entities = accounts.select(F.explode(F.array("*")).alias("businessentityid")).distinct()
+    links = sales["businessentityaddress"].distinct()
+    residents = lookup(links, entities, ["businessentityid"], "inner")
     hubs = residents.groupBy("addressid").agg(F.min("businessentityid").alias("hub"))
     return accounts.union(lookup(residents, hubs, ["addressid"]).select("businessentityid", "hub"))

@@ -11,7 +11,10 @@ from starloom.sources.sales import sales_sources
 
 
 def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Shipping delays per territory and quarter. Orders shipped too early are set apart."""
+    """Days from order to shipment per territory and quarter, and the orders shipped `late`.
+
+    Orders that are `unshipped`, or `misdated` by shipping before they were placed, have no delay.
+    """
     delay = F.datediff("shipdate", "orderdate")
     return (
         sales_sources(spark, source)["salesorderheader"]
@@ -56,13 +59,8 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         ]
 
     changes = F.array(*until_shipped(placed, 1, 0), *until_shipped(overdue, 0, 1))
-    daily = fill_days(
-        orders.select("territoryid", F.inline(changes)),
-        ["territoryid"],
-        "snapshot_day",
-        first,
-        last,
-    )
+    events = orders.select("territoryid", F.inline(changes))
+    daily = fill_days(events, ["territoryid"], "snapshot_day", first, last)
     so_far = Window.partitionBy("territoryid").orderBy("snapshot_day")
     return daily.withColumns(
         {name: F.sum(name).over(so_far) for name in ("open_orders", "open_value", "overdue_orders")}

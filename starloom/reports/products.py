@@ -14,7 +14,10 @@ from starloom.sources.sales import sales_sources
 
 
 def product_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Both channels' lines, orders, units and revenue at every level of the product hierarchy."""
+    """Both channels' lines, orders, units and revenue at every level of the product hierarchy.
+
+    `level` tells a total over subcategories or categories from the products that have none.
+    """
     sales = sales_sources(spark, source)
     path = ["productcategoryid", "productsubcategoryid", "productid"]
     levels = F.lit(["product", "subcategory", "category", "all"])
@@ -57,9 +60,7 @@ def promotion_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     pair = list(PROMOTION.natural_key)
-    covered = PROMOTION.rows(sales).select(*pair).distinct().withColumn(
-        "offer", F.col("specialofferid")
-    )
+    covered = PROMOTION.rows(sales).select(*pair, F.col("specialofferid").alias("offer")).distinct()
     per_product = (
         sold_lines(sales)
         .groupBy("channel", *pair)

@@ -14,8 +14,15 @@ from starloom.operators.calendars import fill_days
 from starloom.operators.grain import keep_last
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import EMPLOYEE
-from starloom.sales.facts import LINE_ID, ORDER_AMOUNTS, credited_orders
-from starloom.sales.orders import CHANNELS, channel_orders, line_revenue, line_totals, sold_orders
+from starloom.sales.facts import ORDER_AMOUNTS, credited_orders
+from starloom.sales.orders import (
+    CHANNELS,
+    LINE_ID,
+    channel_orders,
+    line_revenue,
+    line_totals,
+    sold_orders,
+)
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
@@ -55,9 +62,7 @@ def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"))
     )
     first, last = daily.agg(F.min("order_day"), F.max("order_day")).first()
-    so_far = Window.partitionBy(*series).orderBy("order_day").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    so_far = Window.partitionBy(*series).orderBy("order_day")
     recent = so_far.rowsBetween(-27, 0)
     return fill_days(daily, series, "order_day", first, last).withColumns(
         {
@@ -142,9 +147,8 @@ def sales_in_currencies(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     orders = sales["salesorderheader"].withColumn("day", F.to_date("orderdate"))
-    first, last = (
-        F.lit(day).cast("date") for day in orders.agg(F.min("day"), F.max("day")).first()
-    )
+    span = orders.agg(F.min("day"), F.max("day")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
 
     # Listing each period under its days turns the search for the rate into an equi-join.
     start, end = F.greatest(F.to_date("valid_from"), first), F.least(F.to_date("valid_to"), last)
@@ -156,6 +160,7 @@ def sales_in_currencies(spark: SparkSession, source: Source) -> DataFrame:
     begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col("orderdate"))
     not_ended = F.isnull("valid_to") | (F.col("orderdate") < F.col("valid_to"))
 
+    unrated = F.when(F.isnull("averagerate"), F.col("orders")).otherwise(0)
     converted = F.col("totaldue").cast("double") * F.col("averagerate").cast("double")
     return (
         orders.groupBy("day", "orderdate")
@@ -165,9 +170,7 @@ def sales_in_currencies(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(month_key("day").alias("month"), "currencycode")
         .agg(
             F.sum("orders").alias("orders"),
-            F.sum(F.when(F.isnull("averagerate"), F.col("orders")).otherwise(0)).alias(
-                "unrated_orders"
-            ),
+            F.sum(unrated).alias("unrated_orders"),
             F.sum(converted).alias("converted_total"),
         )
     )
@@ -184,8 +187,8 @@ def _rate_periods(sales: Tables) -> DataFrame:
     )
     rates = keep_last(quoted, ["currencycode", "valid_from"], ["currencyrateid", "averagerate"])
     timeline = Window.partitionBy("currencycode").orderBy(F.asc_nulls_first("valid_from"))
-    return rates.unionByName(currencies, allowMissingColumns=True).select(
-        "currencycode", "averagerate", "valid_from", F.lead("valid_from").over(timeline).alias(
-            "valid_to"
-        )
+    return (
+        rates.select("currencycode", "averagerate", "valid_from")
+        .unionByName(currencies, allowMissingColumns=True)
+        .withColumn("valid_to", F.lead("valid_from").over(timeline))
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,20 +14,36 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates several hundred classes, and a stream uses them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # This limit is compared with measured sizes, so it can be higher than the one for estimates.
+    # These limits are compared with measured sizes, so they can be higher than those for estimates.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # State that grows with the number of members belongs on disk, not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by `settings`."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("starloom").config(map=options).getOrCreate()
+    """Return a session with `settings`, and with the library's defaults where nothing is set."""
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("starloom").config(map=options).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,6 +86,15 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at once, so that small ones don't leave the cluster idle.
 

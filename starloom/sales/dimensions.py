@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.calendars import date_dimension
 from starloom.operators.grain import keep_first
+from starloom.operators.joins import join_bridge
 from starloom.operators.keys import lookup_key, with_surrogate_key
 from starloom.runtime import run_together
 from starloom.sources.declared import Source, Tables
@@ -50,11 +51,11 @@ class Dimension:
 
 def with_addresses(customers: DataFrame, links: DataFrame, sales: Tables) -> DataFrame:
     """Give customers one row for each linked address, with its state and the person's name."""
+    accounts = customers.select("customerid", F.col("personid").alias("businessentityid"))
     # Customers without a person share the null key. Spark splits such a key only where a join
     # has a shuffle of its own, so the two joins on it don't follow each other.
     return (
-        customers.select("customerid", F.col("personid").alias("businessentityid"))
-        .join(links, "businessentityid", "left")
+        join_bridge(accounts, links, ["businessentityid"])
         .join(sales["address"], "addressid", "left")
         .join(sales["stateprovince"], "stateprovinceid", "left")
         .join(sales["person"], "businessentityid", "left")
@@ -135,12 +136,7 @@ def product_rows(sales: Tables) -> DataFrame:
 def promotion_rows(sales: Tables) -> DataFrame:
     """Offers by covered product. An offer without products keeps one row."""
     covered = sales["specialofferproduct"].select("specialofferid", "productid").distinct()
-    offers = sales["specialoffer"]
-    # One offer covers most products. Spark can't split the optional side of an outer join, so
-    # the offers without products are added separately.
-    with_products = covered.join(offers, "specialofferid")
-    bare = offers.join(covered.select("specialofferid").distinct(), "specialofferid", "left_anti")
-    return with_products.unionByName(bare, allowMissingColumns=True).select(
+    return join_bridge(sales["specialoffer"], covered, ["specialofferid"]).select(
         "specialofferid",
         "description",
         "discountpct",

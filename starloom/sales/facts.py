@@ -6,6 +6,7 @@ the whole order and are repeated on each of its lines, so they must not be summe
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.operators.joins import lookup
 from starloom.operators.keys import key_map
+from starloom.runtime import run_together
 from starloom.sales.dimensions import (
     CUSTOMER,
     DATE_ROLES,
@@ -24,18 +26,27 @@ from starloom.sales.dimensions import (
     Dimension,
     build_dimensions,
 )
-from starloom.sales.orders import distinct_lines, internet_orders, reseller_orders
+from starloom.sales.orders import (
+    LINE_ID,
+    ORDER_ID,
+    distinct_lines,
+    internet_orders,
+    reseller_orders,
+)
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
-LINE_ID = "salesorderdetailid"
 ORDER_AMOUNTS = ("freight", "taxamt", "totaldue")
-MEASURES = ("orderqty", "unitprice", "unitpricediscount", *ORDER_AMOUNTS)
+LINE_AMOUNTS = ("orderqty", "unitprice", "unitpricediscount")
+MEASURES = (*LINE_AMOUNTS, *ORDER_AMOUNTS)
+DATE_KEYS = {f"{column}key": column for column in DATE_ROLES.values()}
+# All that the facts take from an order line.
+LINE_COLUMNS = (LINE_ID, ORDER_ID, "productid", "specialofferid", *LINE_AMOUNTS)
 
 
 def date_keys() -> dict[str, Column]:
     """An order's three dates as keys of the date dimension. They are computed, not looked up."""
-    return {f"{column}key": date_key(column) for column in DATE_ROLES.values()}
+    return {key: date_key(column) for key, column in DATE_KEYS.items()}
 
 
 def _add_item_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
@@ -79,12 +90,21 @@ class SalesFact:
             orders = dimension.add_key(orders, dimensions)
         return orders
 
-    def build(self, sales: Tables, dimensions: Tables) -> DataFrame:
-        """The fact's rows, keyed against freshly built or stored `dimensions`."""
-        orders = self.keyed_orders(sales, dimensions)
-        lines = _add_item_keys(distinct_lines(sales).join(orders, "salesorderid"), dimensions)
+    def keyed_lines(self, lines: DataFrame, sales: Tables, dimensions: Tables) -> DataFrame:
+        """The fact's rows among distinct `lines`, keyed against built or stored `dimensions`."""
+        sold = lines.join(self.keyed_orders(sales, dimensions), ORDER_ID)
         keys = (dimension.key for dimension in self.dimensions)
-        return lines.select("salesorderid", LINE_ID, *keys, *MEASURES, *date_keys())
+        columns = (ORDER_ID, LINE_ID, *keys, *MEASURES, *DATE_KEYS)
+        return _add_item_keys(sold, dimensions).select(*columns)
+
+    def build(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The whole fact, keyed against dimensions that are built from the same sources."""
+        sales = sales_sources(spark, source)
+        inputs = {
+            "lines": partial(distinct_lines, sales),
+            "dimensions": partial(build_dimensions, spark, sales, self.dimensions),
+        }
+        return self.keyed_lines(sales=sales, **run_together(spark, inputs))
 
 
 def credited_orders(sales: Tables) -> DataFrame:
@@ -109,11 +129,9 @@ FACT_TABLES = tuple(fact.table for fact in FACTS)
 
 def fact_internet_sales(spark: SparkSession, source: Source) -> DataFrame:
     """One row per online order line. A store's online order has no customer key."""
-    sales = sales_sources(spark, source)
-    return INTERNET_SALES.build(sales, build_dimensions(spark, sales, INTERNET_SALES.dimensions))
+    return INTERNET_SALES.build(spark, source)
 
 
 def fact_reseller_sales(spark: SparkSession, source: Source) -> DataFrame:
     """One row per offline line of a store customer, keyed by store and credited salesperson."""
-    sales = sales_sources(spark, source)
-    return RESELLER_SALES.build(sales, build_dimensions(spark, sales, RESELLER_SALES.dimensions))
+    return RESELLER_SALES.build(spark, source)

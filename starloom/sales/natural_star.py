@@ -28,14 +28,15 @@ from starloom.sales.dimensions import (
     employee_rows,
     with_addresses,
 )
-from starloom.sales.facts import MEASURES, date_keys
+from starloom.sales.facts import DATE_KEYS, MEASURES, date_keys
 from starloom.sales.orders import internet_orders, reseller_orders
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
-# Here a promotion is matched by product alone, whatever offer the line used.
-_MATCHED_ON = {each.table: each.natural_key for each in KEYED_DIMENSIONS} | {
-    PROMOTION.table: ("productid",)
+_MATCHED_ON = {
+    **{each.table: each.natural_key for each in KEYED_DIMENSIONS},
+    # Here a promotion is matched by product alone, whatever offer the line used.
+    PROMOTION.table: ("productid",),
 }
 
 
@@ -79,10 +80,9 @@ def customer_geography(spark: SparkSession, source: Source) -> DataFrame:
 def fact_internet_natural(spark: SparkSession, source: Source) -> DataFrame:
     """Online lines, once per matching product, promotion, customer and territory row."""
     sales = sales_sources(spark, source)
+    keys = ("salesorderid", "productid", "customerid", "territoryid")
     lines = _fanned_out_lines(internet_orders(sales), [CUSTOMER, TERRITORY], sales)
-    return lines.select(
-        "salesorderid", "productid", "customerid", "territoryid", *MEASURES, *date_keys()
-    )
+    return lines.select(*keys, *MEASURES, *DATE_KEYS)
 
 
 def fact_reseller_natural(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,7 +99,7 @@ def fact_reseller_natural(spark: SparkSession, source: Source) -> DataFrame:
     orders = reseller_orders(sales).join(sellers, same_territory, "left")
     keys = ("salesorderid", "productid", "storeid", "businessentityid", "territoryid")
     lines = _fanned_out_lines(orders, [RESELLER, TERRITORY], sales)
-    return lines.select(*keys, *MEASURES, *date_keys())
+    return lines.select(*keys, *MEASURES, *DATE_KEYS)
 
 
 def _natural_rows(dimension: Dimension, sales: Tables) -> DataFrame:

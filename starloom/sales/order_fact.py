@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sales.dimensions import CUSTOMER, EMPLOYEE, RESELLER, TERRITORY, build_dimensions
-from starloom.sales.facts import FACTS, ORDER_AMOUNTS, date_keys
+from starloom.sales.facts import DATE_KEYS, FACTS, ORDER_AMOUNTS
 from starloom.sales.orders import CHANNELS, line_totals
 from starloom.sources.declared import Source
 from starloom.sources.sales import sales_sources
@@ -24,5 +24,5 @@ def fact_sales_orders(spark: SparkSession, source: Source) -> DataFrame:
     return (
         online.unionByName(offline, allowMissingColumns=True)
         .join(line_totals(sales), "salesorderid")
-        .select("salesorderid", "channel", *keys, *date_keys(), "lines", "revenue", *ORDER_AMOUNTS)
+        .select("salesorderid", "channel", *keys, *DATE_KEYS, "lines", "revenue", *ORDER_AMOUNTS)
     )

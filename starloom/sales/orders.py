@@ -1,10 +1,21 @@
 """Which orders count as sold, through which channel, and what their lines are worth."""
 
+from collections import ChainMap
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import REVENUE
+from starloom.functions.dates import moment, month_key
+from starloom.operators.grain import drop_copies
 from starloom.sources.declared import Tables
+from starloom.sources.merging import key_range
+
+ORDER_ID = "salesorderid"
+LINE_ID = "salesorderdetailid"
+ORDER_MONTH = "order_month"
 
 INTERNET = "internet"
 RESELLER = "reseller"
@@ -18,7 +29,7 @@ def line_revenue() -> Column:
 
 def distinct_lines(sales: Tables) -> DataFrame:
     """Each order line once. Rows that share a line id are copies, so any of them will do."""
-    return sales["salesorderdetail"].dropDuplicates(["salesorderdetailid"])
+    return drop_copies(sales["salesorderdetail"], LINE_ID, ORDER_ID)
 
 
 def internet_orders(sales: Tables) -> DataFrame:
@@ -42,14 +53,14 @@ def channel_orders(sales: Tables) -> DataFrame:
 def sold_lines(sales: Tables) -> DataFrame:
     """The distinct lines of both channels with their `revenue` and their order's columns."""
     orders = channel_orders(sales).drop("modifieddate")
-    return distinct_lines(sales).withColumn("revenue", line_revenue()).join(orders, "salesorderid")
+    return distinct_lines(sales).withColumn("revenue", line_revenue()).join(orders, ORDER_ID)
 
 
 def line_totals(sales: Tables) -> DataFrame:
     """The number of distinct `lines` and their `revenue` for each order id that has lines."""
     return (
         distinct_lines(sales)
-        .groupBy("salesorderid")
+        .groupBy(ORDER_ID)
         .agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
     )
 
@@ -59,4 +70,18 @@ def sold_orders(sales: Tables) -> DataFrame:
 
     Lines are summed before the join, so even a huge order is one row on each side of it.
     """
-    return channel_orders(sales).join(line_totals(sales), "salesorderid")
+    return channel_orders(sales).join(line_totals(sales), ORDER_ID)
+
+
+def with_headers(sales: Tables, headers: DataFrame) -> Tables:
+    """The same sources, but with other order headers."""
+    return ChainMap({"salesorderheader": headers}, sales)
+
+
+def within_months(sales: Tables, months: Sequence[int]) -> Tables:
+    """The sources with only the orders of some yyyyMM months, reading little of the others."""
+    # The plain limits are redundant, but they reach the scans and let them skip older files.
+    not_earlier = F.col("orderdate") >= moment(date(*divmod(min(months), 100), 1))
+    headers = sales["salesorderheader"].where(not_earlier & month_key("orderdate").isin(*months))
+    lines = sales["salesorderdetail"].where(key_range(headers, ORDER_ID))
+    return ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)

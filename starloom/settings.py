@@ -1,4 +1,4 @@
-"""Source, target and Spark settings from a TOML file."""
+"""Source, target, report and Spark settings from a TOML file."""
 
 import os
 import tomllib
@@ -19,11 +19,17 @@ _PLACES = ("path", "database", "url")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A session, with the source that jobs read and the target that they write."""
+    """A session, the source that jobs read, the target that they write, and reports' parameters."""
 
     spark: SparkSession
     source: Source
     target: TableStore
+    report_parameters: Mapping[str, Mapping[str, Any]]
+
+    @property
+    def places(self) -> tuple[SparkSession, Source, TableStore]:
+        """The first three arguments of every job that writes."""
+        return self.spark, self.source, self.target
 
 
 def open_warehouse(settings_file: Path) -> Warehouse:
@@ -34,7 +40,7 @@ def open_warehouse(settings_file: Path) -> Warehouse:
             raise ValueError(f"[{section}] needs exactly one of: {', '.join(_PLACES)}")
     spark = build_session(settings.get("spark"))
     source, target = (_open(spark, settings[section]) for section in ("source", "target"))
-    return Warehouse(spark, source, open_target(spark, target))
+    return Warehouse(spark, source, open_target(spark, target), settings.get("reports", {}))
 
 
 def _open(spark: SparkSession, section: Mapping[str, Any]) -> str | TableStore:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.layouts import SchemaError, require_columns
-from starloom.runtime import run_together
+from starloom.runtime import checkpoint, run_together
 from starloom.sources.jdbc import JdbcStore
 from starloom.sources.stores import TableStore
 
@@ -67,9 +67,8 @@ class SourceTable:
         if found.dataType.simpleString() == wanted.simpleString():
             return found.name
         where = f"{self.name}.{found.name} must be {wanted.simpleString()}"
-        if not any(
-            isinstance(found.dataType, kind) and isinstance(wanted, kind) for kind in _TYPE_FAMILIES
-        ):
+        family = next((each for each in _TYPE_FAMILIES if isinstance(wanted, each)), ())
+        if not isinstance(found.dataType, family):
             raise SchemaError(f"{where}, not {found.dataType.simpleString()}")
         value = F.col(found.name)
         fitted = value.try_cast(wanted)
@@ -80,17 +79,23 @@ class SourceTable:
 class Sources(Mapping[str, DataFrame]):
     """Declared tables by name. Each is opened when it is first asked for, and only then."""
 
-    def __init__(self, spark: SparkSession, declared: Sequence[SourceTable], source: Source):
+    def __init__(
+        self,
+        spark: SparkSession,
+        declared: Sequence[SourceTable],
+        source: Source,
+        *,
+        copy_tables: bool = False,
+    ):
         self._spark = spark
         self._declared = {table.name: table for table in declared}
-        self._find = _finder(spark, source)
-        self._opened: dict[str, DataFrame] = {}
+        self._source = source
+        self._copy_tables = copy_tables
+        self._table = _once_per_name(self._open_table)
+        self._extract = _once_per_name(lambda name: spark.read.parquet(f"{source}/{name}.parquet"))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            table = self._declared[name]
-            self._opened[name] = table.fit(self._find(table))
-        return self._opened[name]
+        return self._table(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._declared)
@@ -100,31 +105,44 @@ class Sources(Mapping[str, DataFrame]):
 
     def check(self, names: Sequence[str]) -> None:
         """Open these tables now, so that a bad one stops a load before it writes anything."""
-        run_together(self._spark, {name: partial(self.__getitem__, name) for name in names})
+        run_together(self._spark, {name: partial(self._table, name) for name in names})
 
+    def pinned(self) -> "Sources":
+        """The same tables, each with rows that no longer change once it has been opened.
 
-def _finder(spark: SparkSession, source: Source) -> Callable[[SourceTable], DataFrame]:
-    if isinstance(source, Mapping):
-        return lambda table: source[table.name]
-    if isinstance(source, JdbcStore):
-        return lambda table: source.in_schema(table.schema_name).read(
-            table.database_table or table.name
-        )
-    if isinstance(source, TableStore):
-        return lambda table: source.read(table.name)
-
-    @cache
-    def read_extract(name: str) -> DataFrame:
-        return spark.read.parquet(f"{source}/{name}.parquet")
-
-    opening = defaultdict(Lock)
-
-    def from_extracts(table: SourceTable) -> DataFrame:
-        with opening[table.extract_name]:
-            rows = read_extract(table.extract_name)
+        Files are like that already. A database table is copied to the shared folder, so it is read
+        only once, and everything built from it sees the same rows.
+        """
+        if self._copy_tables or not isinstance(self._source, JdbcStore):
+            return self
+        return Sources(self._spark, list(self._declared.values()), self._source, copy_tables=True)
+
+    def _open_table(self, name: str) -> DataFrame:
+        table = self._declared[name]
+        rows = table.fit(self._find(table))
+        return checkpoint(rows) if self._copy_tables else rows
+
+    def _find(self, table: SourceTable) -> DataFrame:
+        source = self._source
+        if isinstance(source, Mapping):
+            return source[table.name]
+        if isinstance(source, JdbcStore):
+            return source.in_schema(table.schema_name).read(table.database_table or table.name)
+        if isinstance(source, TableStore):
+            return source.read(table.name)
+        rows = self._extract(table.extract_name)
         if table.stacked:
             require_columns(rows, table.extract_name, ["source_table"])
             rows = rows.where(F.col("source_table") == table.name)
         return rows.withColumnsRenamed(dict(table.extract_names)) if table.extract_names else rows
 
-    return from_extracts
+
+def _once_per_name(compute: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+    """Remember results by name. Threads that ask for the same one at once wait for the first."""
+    locks, remembered = defaultdict(Lock), cache(compute)
+
+    def result(name: str) -> DataFrame:
+        with locks[name]:
+            return remembered(name)
+
+    return result

@@ -1,6 +1,8 @@
 """Tables in a SQL database, read and written over several connections at once."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +16,7 @@ from starloom.sources.stores import TableStore
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
+# How often a table that came out with the wrong number of rows is written again.
 _REWRITES = 2
 
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL, Db2 and two of Derby.
@@ -67,27 +70,53 @@ class JdbcStore(TableStore):
         """The answer to a query, shared among readers like a table."""
         return self._load_in_ranges(f"({sql}) answer", split_on)
 
-    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
-        """Write the rows, and make sure that each arrived once.
+    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
+        """Write the rows so that each arrives exactly once, even if executors are lost.
 
-        Every task commits on its own, so one whose executor is lost just after the commit is run
-        again and doubles its rows. A whole table is then written anew; an append can only fail.
+        Rows to append are gathered in a table of their own, and then moved by one statement.
         """
         # Computing the rows first also keeps the old table until the new one is sure to come.
         rows = checkpoint(rows.repartition(self.connections))
-        kept = self._count(table) if mode == "append" and self.exists(table) else 0
-        expected = kept + rows.count()
-        for attempt_mode in [mode] if kept else [mode, *["overwrite"] * _REWRITES]:
+        if mode != "append" or not self.exists(table):
+            self._fill(table, rows, mode)
+            return
+        staging = f"staging_{uuid.uuid4().hex}"
+        target, staged = self._qualified(table), self._qualified(staging)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        try:
+            self._fill(staging, rows, "errorifexists")
+            self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staged}")
+        finally:
+            if self.exists(staging):
+                self._execute(f"DROP TABLE {staged}")
+
+    def _fill(self, table: str, rows: DataFrame, mode: str) -> None:
+        """Make a table hold exactly these rows.
+
+        Every task commits on its own, so one whose executor is lost just after the commit is run
+        again and doubles its rows. The table is then written anew.
+        """
+        expected = rows.count()
+        for attempt_mode in [mode, *["overwrite"] * _REWRITES]:
             rows.write.jdbc(self.url, self._qualified(table), attempt_mode, self._options())
             if self._count(table) == expected:
                 return
         raise RuntimeError(f"{self._qualified(table)} doesn't hold the {expected} rows it should")
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _count(self, table: str) -> int:
-        counted = self._load(
-            f"(SELECT COUNT(*) AS table_rows FROM {self._qualified(table)}) counted"
-        )
-        return int(counted.collect()[0][0])
+        query = f"(SELECT COUNT(*) AS table_rows FROM {self._qualified(table)}) counted"
+        return int(self._load(query).collect()[0][0])
+
+    def _quoted(self, column: str) -> str:
+        return f"{self.quote}{column}{self.quote}"
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table.lower()}"
@@ -103,8 +132,10 @@ class JdbcStore(TableStore):
         whole = self._load(relation)
         integers = (each.name for each in whole.schema if isinstance(each.dataType, IntegralType))
         split_on = split_on or next(integers, None)
-        key = f"{self.quote}{split_on}{self.quote}"
-        cuts = self._balanced_cuts(relation, key) if split_on else []
+        if split_on is None:
+            return whole
+        key = self._quoted(split_on)
+        cuts = self._balanced_cuts(relation, key)
         if not cuts:
             return whole
         predicates = [

@@ -19,17 +19,27 @@ def key_range(batch: DataFrame, key: str) -> Column:
     return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
 
 
-def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> None:
-    """Append those of `rows`, which are unique by an integer `key`, that the table lacks.
+def partition_values(rows: DataFrame, partition: Column | str) -> list[int]:
+    """The partitions that rows fall into. There are few: one for each month or bucket."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+
 
-    The table itself is the record of what has been stored, so a repeated or half-finished append
-    is completed exactly, however much later it comes. Columns that the table lacks are left out.
+def unstored(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """One row for each integer `key` among `rows` that the table lacks. `rows` are read twice.
+
+    The table itself is the record of what has been stored, so an append of these rows completes
+    a repeated or half-finished one exactly, however much later it comes.
     """
-    if store.exists(table):
-        rows = checkpoint(rows)
-        stored = store.read(table).where(key_range(rows, key))
-        rows = rows.join(stored, key, "left_anti").select(*stored.columns)
-    store.write(table, rows, "append")
+    distinct = rows.dropDuplicates([key])
+    if not store.exists(table):
+        return distinct
+    stored = store.read(table).where(key_range(rows, key))
+    return distinct.join(stored, key, "left_anti").select(*rows.columns)
+
+
+def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> None:
+    """Append one row for each integer `key` that the table lacks. It is safe to repeat."""
+    store.write(table, unstored(store, table, rows, key), "append")
 
 
 def append_serial(
@@ -48,10 +58,10 @@ def upsert(
     A key must always fall in the same `partition`. Only partitions with changes are rewritten.
     """
     if not store.exists(table):
-        store.write(table, rows, partition_by=[partition])
+        store.write(table, rows, partition_by=partition)
         return
     rows = checkpoint(rows)
-    touched = [row[partition] for row in rows.select(partition).distinct().collect()]
+    touched = partition_values(rows, partition)
     if touched:
         stored = store.read(table, rows.schema).where(F.col(partition).isin(touched))
         untouched = lookup(stored, rows, key, "left_anti", null_safe=True)

@@ -1,17 +1,22 @@
 """Named tables in a Parquet folder or a Spark catalog, behind the interface that loads write to."""
 
+import logging
 import secrets
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.runtime import run_together, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 IfExists = Literal["replace", "append", "fail"]
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -25,6 +30,10 @@ class MissingTableError(LookupError):
     """A table that a job needs has not been stored."""
 
 
+class PartitioningError(ValueError):
+    """A write expects a table to be divided otherwise than it is."""
+
+
 class TableStore(ABC):
     """A place that holds tables by name. Names are stored in lower case."""
 
@@ -39,22 +48,34 @@ class TableStore(ABC):
         """The rows that the table holds now."""
 
     @abstractmethod
-    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
+    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
         """Write rows in one of Spark's save modes."""
 
+    def partition_column(self, table: str) -> str | None:
+        """The column by which the stored table is divided, if there is one."""
+        return None
+
     def write(
         self,
         table: str,
         rows: DataFrame,
         if_exists: IfExists = "replace",
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> None:
-        """Store rows. An existing table is replaced (schema too), appended to, or left alone."""
+        """Store rows. An existing table is replaced (schema too), appended to, or left alone.
+
+        A new table is divided by the integer column `partition_by`, such as a month. One that is
+        appended to stays divided as it is.
+        """
         if if_exists not in _SAVE_MODES:
             raise ValueError(f"if_exists must be one of {list(_SAVE_MODES)}, not {if_exists!r}")
         if if_exists == "fail" and self.exists(table):
             raise TableExistsError(f"The table {table} already exists")
+        if if_exists == "append" and self.exists(table):
+            partition_by = self.partition_column(table)
+        started = time.monotonic()
         self._save(table, rows, _SAVE_MODES[if_exists], partition_by)
+        logger.info("Wrote %s (%s) in %.1f s", table, if_exists, time.monotonic() - started)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at the same time, leaving all others untouched."""
@@ -81,29 +102,47 @@ class ParquetStore(TableStore):
         return f"{self.root.rstrip('/')}/{table.lower()}"
 
     def exists(self, table: str) -> bool:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not files.exists(folder):
-            return False
-        # A first write that was interrupted leaves a folder with nothing but work files in it.
-        entries = (status.getPath().getName() for status in files.listStatus(folder))
-        return any(not name.startswith(("_temporary", ".")) for name in entries)
+        return self._first_entry(table) is not None
+
+    def partition_column(self, table: str) -> str | None:
+        column, divided, _ = (self._first_entry(table) or "").partition("=")
+        return column if divided else None
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's rows. A partitioned table that may be empty needs its `schema` given."""
+        """The table's rows. Giving a known `schema` saves looking it up in the files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
         """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
-        writer = _partitioned(rows, [partition]).option("partitionOverwriteMode", "dynamic")
+        if self.partition_column(table) != partition:
+            raise PartitioningError(f"The table {table} is not stored by {partition}")
+        writer = _partitioned(rows, partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite")
+        logger.info("Replaced partitions of %s", table)
 
-    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
+    def empty_partition(self, table: str, like: DataFrame, partition: str, value: int) -> None:
+        """Replace one partition with a file that has the columns of `like` and no rows."""
+        nothing = like.drop(partition).where(F.lit(False))
+        nothing.write.parquet(f"{self.path(table)}/{partition}={value}", mode="overwrite")
+
+    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
         writer = _partitioned(rows, partition_by).option("partitionOverwriteMode", "static")
         # With an attempt id of its own, a write can't commit the files that a killed one left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path(table), mode=mode)
+        if partition_by and not self.exists(table):
+            # Without rows there is no partition, and so no file that would keep the schema.
+            self.empty_partition(table, rows, partition_by, 0)
+
+    def _first_entry(self, table: str) -> str | None:
+        """The name of a committed file or partition in the table's folder, if there is any."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        listed = files.listStatus(folder) if files.exists(folder) else ()
+        names = (status.getPath().getName() for status in listed)
+        # A first write that was interrupted leaves a folder with nothing but work files in it.
+        return next((name for name in names if not name.startswith(("_", "."))), None)
 
 
 @dataclass(frozen=True)
@@ -116,11 +155,17 @@ class CatalogStore(TableStore):
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
+    def partition_column(self, table: str) -> str | None:
+        columns = self.spark.catalog.listColumns(self._qualified(table))
+        return next((column.name for column in columns if column.isPartition), None)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
-    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
+    def _save(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
         _partitioned(rows, partition_by).saveAsTable(self._qualified(table), mode=mode)
+        # A stream writes through a session of its own, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(self._qualified(table))
 
     def _qualified(self, table: str) -> str:
         return f"{self.database}.{table.lower()}"
@@ -136,8 +181,16 @@ def open_target(spark: SparkSession, target: Target = None) -> TableStore:
     return ParquetStore(spark, target or scratch_folder(spark, "tables"))
 
 
-def _partitioned(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    if not partition_by:
+def open_folder(spark: SparkSession, target: Target = None) -> ParquetStore:
+    """Like `open_target`, for the jobs that replace single partitions or make folders."""
+    store = open_target(spark, target)
+    if not isinstance(store, ParquetStore):
+        raise TypeError(f"This job needs a folder as its target, not a {type(store).__name__}")
+    return store
+
+
+def _partitioned(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    if partition_by is None:
         return rows.write
     # Rebalancing gives a small partition one file and shares a large one among many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)

@@ -5,13 +5,14 @@ could bound that, so these jobs keep no stream state: what they must remember li
 tables, of which each batch reads only the range of ids that it touches.
 """
 
-from collections import ChainMap
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.sales.facts import INTERNET_SALES, LINE_ID, RESELLER_SALES, SalesFact
+from starloom.plans.fact_tables import append_lines
+from starloom.runtime import cached
+from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, RESELLER_SALES
+from starloom.sales.orders import LINE_ID, ORDER_ID, with_headers
 from starloom.sources.declared import Tables
 from starloom.sources.merging import append_new, key_range
 from starloom.sources.stores import TableStore
@@ -20,8 +21,6 @@ from starloom.streaming.feeds import Schedule
 SEEN_HEADERS = "stream_seen_headers"
 EARLY_LINES = "stream_early_lines"
 
-_ORDER_ID = "salesorderid"
-
 
 def stream_internet_fact(
     lines: DataFrame, sales: Tables, dimensions: Tables, store: TableStore, schedule: Schedule
@@ -29,10 +28,10 @@ def stream_internet_fact(
     """Append each streamed online line to the internet fact once, against the orders in `sales`."""
 
     def store_batch(batch: DataFrame) -> None:
-        headers = sales["salesorderheader"].where(key_range(batch, _ORDER_ID))
-        _append_lines(INTERNET_SALES, headers, batch, sales, dimensions, store)
+        with cached(batch):
+            append_lines(store, INTERNET_SALES, batch, sales, dimensions)
 
-    return schedule.start(lines, store_batch)
+    return schedule.start(lines.select(*LINE_COLUMNS), store_batch)
 
 
 def stream_reseller_fact(
@@ -48,37 +47,34 @@ def stream_reseller_fact(
     Headers are kept for lines that come later, and lines are kept if they come before their
     header. `sales` supplies the customers and salespeople.
     """
+    headers = headers.drop("ordernote", "modifieddate")
 
     def store_batch(batch: DataFrame) -> None:
-        new_headers = batch.where(F.isnotnull("header")).select("header.*")
-        new_lines = batch.where(F.isnotnull("line")).select("line.*")
-        in_reach = key_range(batch, _ORDER_ID)
-
-        append_new(store, SEEN_HEADERS, new_headers, _ORDER_ID)
-        seen = store.read(SEEN_HEADERS).where(in_reach)
-        # A repeated batch stores its early lines twice, which is harmless: the fact drops copies.
-        store.write(EARLY_LINES, new_lines.join(seen, _ORDER_ID, "left_anti"), "append")
-        released = store.read(EARLY_LINES).where(in_reach).join(new_headers, _ORDER_ID, "left_semi")
-        _append_lines(
-            RESELLER_SALES, seen, released.unionByName(new_lines), sales, dimensions, store
-        )
-
-    def tagged(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(_ORDER_ID, F.struct("*").alias(side))
-
-    arrivals = tagged(headers.drop("ordernote"), "header").unionByName(
-        tagged(lines.drop("carriertrackingnumber"), "line"), allowMissingColumns=True
-    )
+        with cached(batch):
+            new_headers = batch.where(F.isnull(LINE_ID)).select(*headers.columns)
+            new_lines = batch.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS)
+            seen, released = _remember(store, new_headers, new_lines, key_range(batch, ORDER_ID))
+            offline = seen.where(~F.col("onlineorderflag"))
+            complete = new_lines.unionByName(released).join(offline.select(ORDER_ID), ORDER_ID)
+            with cached(complete):
+                with_offline = with_headers(sales, offline)
+                append_lines(store, RESELLER_SALES, complete, with_offline, dimensions)
+
+    # One stream carries both kinds of row; a header is a row without a line id.
+    arrivals = headers.unionByName(lines.select(*LINE_COLUMNS), allowMissingColumns=True)
     return schedule.start(arrivals, store_batch)
 
 
-def _append_lines(
-    fact: SalesFact,
-    headers: DataFrame,
-    lines: DataFrame,
-    sales: Tables,
-    dimensions: Tables,
-    store: TableStore,
-) -> None:
-    batch = ChainMap({"salesorderheader": headers, "salesorderdetail": lines}, sales)
-    append_new(store, fact.table, fact.build(batch, dimensions), LINE_ID)
+def _remember(
+    store: TableStore, headers: DataFrame, lines: DataFrame, in_reach: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's headers, and those of its lines whose header hasn't come yet.
+
+    Returns all headers seen so far that are `in_reach` of the batch, and the earlier lines that
+    were waiting for one of the batch's own.
+    """
+    append_new(store, SEEN_HEADERS, headers, ORDER_ID)
+    seen = store.read(SEEN_HEADERS).where(in_reach)
+    # A repeated batch stores its early lines twice, which is harmless: the fact drops copies.
+    store.write(EARLY_LINES, lines.join(seen, ORDER_ID, "left_anti"), "append")
+    return seen, store.read(EARLY_LINES).where(in_reach).join(headers, ORDER_ID, "left_semi")

@@ -1,5 +1,6 @@
 """Reading source tables as streams, and running a job on each of their batches."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.declared import SourceTable
 
+logger = logging.getLogger(__name__)
+
 
 def read_feed(
     spark: SparkSession, table: SourceTable, folder: str, files_per_batch: int | None = None
@@ -35,10 +38,15 @@ class Schedule:
         self, rows: DataFrame, store_batch: Callable[[DataFrame], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to `store_batch`, which must be safe to repeat after a failure."""
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            store_batch(batch)
+            logger.info("Stored batch %d of the stream at %s", number, self.progress)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, _: store_batch(batch))
+            .foreachBatch(run_batch)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
             .start()

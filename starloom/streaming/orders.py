@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.amounts import money_total
 from starloom.operators.calendars import date_dimension
+from starloom.runtime import checkpoint
 from starloom.sales.dimensions import DATE_ROLES
 from starloom.sales.facts import ORDER_AMOUNTS
 from starloom.sources.merging import append_new, upsert
@@ -27,7 +28,7 @@ def stream_day_dimension(
     """Add each order, due and ship day to the table dimday once, so that its datekey is unique."""
 
     def store_batch(batch: DataFrame) -> None:
-        days = date_dimension(batch, list(DATE_ROLES.values()), grain="day")
+        days = checkpoint(date_dimension(batch, list(DATE_ROLES.values()), grain="day"))
         append_new(store, DAY_DIMENSION, days, "datekey")
 
     return schedule.start(headers.select(*DATE_ROLES.values()), store_batch)

@@ -37,6 +37,17 @@ def test_a_null_foreign_key_is_no_orphan(spark):
     assert rows_of(report) == [("child", "parent", "99", 2)]
 
 
+def test_each_foreign_key_is_checked_against_its_own_parent(spark):
+    staff = frame(spark, "id int, boss int, desk string", [(1, 1, "1"), (2, 1, "a"), (3, 7, "A")])
+    tables = {"staff": staff, "desks": frame(spark, "id string", [("a",), ("7",)])}
+    keys = [ForeignKey("staff", "boss", "staff", "id"), ForeignKey("staff", "desk", "desks", "id")]
+    assert rows_of(orphan_report(tables, keys)) == [
+        ("staff", "boss", "7", 1),
+        ("staff", "desk", "1", 1),
+        ("staff", "desk", "A", 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("shops", "sales", "problem"),
     [
@@ -47,7 +58,8 @@ def test_a_null_foreign_key_is_no_orphan(spark):
 )
 def test_a_violation_is_raised_by_name(spark, shops, sales, problem):
     tables = {
-        "shops": frame(spark, SHOPS.columns, shops), "sales": frame(spark, SALES.columns, sales)
+        "shops": frame(spark, SHOPS.columns, shops),
+        "sales": frame(spark, SALES.columns, sales),
     }
     with pytest.raises(ConstraintError, match=problem):
         enforce_layouts(tables, [SHOPS, SALES])

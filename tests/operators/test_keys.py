@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.calendars import date_dimension, fill_days
-from starloom.operators.grain import keep_first, keep_last, repeat_rows
-from starloom.operators.joins import join_suffixed, lookup
+from starloom.operators.grain import drop_copies, is_lopsided, keep_first, keep_last, repeat_rows
+from starloom.operators.joins import join_bridge, join_suffixed, lookup
 from starloom.operators.keys import lookup_key, with_serial_key, with_surrogate_key
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same, rows_of
 from tests.support.frames import frame
 
 
@@ -37,6 +38,28 @@ def test_null_keys_match_only_when_asked_to(spark):
     assert rows_of(lookup(rows, table, ["id"], null_safe=True)) == [(None, 1)]
 
 
+def test_a_bridge_join_equals_a_left_join(spark):
+    rows = frame(spark, "id int, name string", [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
+    bridge = frame(spark, "id int, tag int", [(1, 5), (1, 5), (1, None), (3, 6), (None, 7)])
+    assert_same(join_bridge(rows, bridge, ["id"]), rows.join(bridge, "id", "left"))
+
+
+@pytest.mark.parametrize(
+    ("lines", "lopsided"),
+    [
+        ([(line, line // 3, None) for line in [*range(600), *range(0, 600, 7), 0]], False),
+        ([(line, min(line, 400), "x") for line in [*range(600), 599]], True),
+        ([(line, line // 3, "") for line in [*range(400), *[5] * 200]], True),
+        ([], False),
+    ],
+    ids=["even", "huge parent", "mass of copies", "empty"],
+)
+def test_copies_are_dropped_however_the_rows_are_spread(spark, lines, lopsided):
+    rows = frame(spark, "line int, parent int, note string", lines)
+    assert is_lopsided(rows, "parent") is lopsided
+    assert rows_of(drop_copies(rows, "line", "parent")) == sorted(set(lines))
+
+
 def test_only_clashing_columns_get_suffixes(spark):
     left, right = frame(spark, "id int, a int, at int", []), frame(spark, "at int, id int", [])
     assert join_suffixed(left, right, ["id"]).columns == ["id", "a", "at_x", "at_y"]
@@ -65,8 +88,7 @@ def test_two_times_on_a_day_share_a_row_only_at_the_day_grain(spark):
 
 def test_missing_days_are_filled_with_zero(spark):
     days = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
-    daily = frame(
-        spark, "shop int, day date, n int", [(None, days[1], 4), (1, date(2020, 1, 1), 9)]
-    )
+    rows = [(None, days[1], 4), (1, date(2020, 1, 1), 9)]
+    daily = frame(spark, "shop int, day date, n int", rows)
     filled = fill_days(daily, ["shop"], "day", days[0], days[-1])
     assert [row[2] for row in rows_of(filled)] == [0, 0, 0, 0, 4, 0]

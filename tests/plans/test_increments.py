@@ -47,7 +47,8 @@ def test_a_line_is_stored_by_the_first_load_that_sees_it_and_its_header(spark, s
 
     with pytest.raises(InterruptedError):
         load_increment(spark, odd, ForgetfulStore(spark, store.root), fact=fact)
-    stored = load_increment(spark, odd, store, fact=fact)
+    load_increment(spark, odd, store, fact=fact)
+    stored = store.read(fact.table)
     assert_as_stated(stored.drop("load_number"), fact.table, odd)
 
     loads = """SELECT salesorderdetailid,

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ConstraintError
 from starloom.operators.layouts import SchemaError
+from starloom.plans.releases import RELEASES, current_release, publish_release
 from starloom.plans.sales_audit import verify_warehouse, warehouse_checksums
 from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
+from starloom.quality.key_health import refresh_key_drift
+from starloom.sales.dimensions import dim_customer
 from starloom.sources.sales import SALES_TABLES, sales_sources
 from starloom.sources.stores import MissingTableError, ParquetStore
-from tests.support.compare import assert_as_stated
-from tests.support.frames import data_files
+from tests.support.compare import assert_as_stated, rows_of
+from tests.support.frames import data_files, frame
 
 STATEMENTS = {
     "dimdate": "dim_date",
@@ -100,12 +103,49 @@ def test_facts_alone_keep_lines_that_stale_dimensions_lack(spark, store, odd):
     load_dimensions(spark, ChainMap({"product": sales["product"].where("false")}, sales), store)
     dimensions = data_files(store.root)
 
-    full_refresh(spark, odd, store, with_dimensions=False, partition_facts_by=["orderdatekey"])
+    full_refresh(spark, odd, store, with_dimensions=False, by_month=True)
     assert dimensions.items() <= data_files(store.root).items()
-    assert data_files(store.path("fact_internet_sales/orderdatekey=20240229"))
+    assert data_files(store.path("fact_internet_sales/order_month=202402"))
     assert store.read("fact_internet_sales").select("product_key").distinct().collect() == [(None,)]
 
 
+def test_key_drift_shows_where_stored_facts_would_point(spark, store, empty):
+    columns = "customerid bigint, personid bigint, storeid bigint, territoryid bigint"
+
+    def with_accounts(*ids):
+        accounts = frame(spark, columns, [(each, None, None, None) for each in ids])
+        return ChainMap({"customer": accounts}, sales_sources(spark, empty))
+
+    store.write("dimcustomer", dim_customer(spark, with_accounts(10, 30)))
+    assert rows_of(refresh_key_drift(spark, with_accounts(10, 20, 30), store)) == [
+        (10, 1, 1, "same", 10),
+        (20, None, 2, "added", None),
+        (30, 2, 3, "moved", 20),
+    ]
+
+
+def test_a_release_is_announced_only_once_it_is_verified(spark, store, odd, empty, monkeypatch):
+    with pytest.raises(MissingTableError, match="No release"):
+        current_release(spark, store)
+    assert_as_stated(publish_release(spark, odd, store), "publish_release", odd)
+    first = current_release(spark, store)
+    files = data_files(first.root)
+
+    def refresh_with_repeated_keys(spark, source, release):
+        release.replace_all(first.read_all(STATEMENTS))
+        release.write("dimproduct", first.read("dimproduct"), "append")
+
+    with monkeypatch.context() as patch, pytest.raises(ConstraintError, match="dimproduct"):
+        patch.setattr("starloom.plans.releases.full_refresh", refresh_with_repeated_keys)
+        publish_release(spark, odd, store)
+    assert current_release(spark, store) == first
+
+    publish_release(spark, empty, store)
+    assert_complete(current_release(spark, store), empty)
+    assert data_files(first.root) == files
+    assert rows_of(store.read(RELEASES).groupBy("release_number").count()) == [(1, 9), (2, 9)]
+
+
 def test_verification_finds_facts_that_point_at_nothing(spark, store, odd):
     full_refresh(spark, odd, store)
     store.write("dimproduct", spark.range(1, 2).toDF("product_key"))

@@ -35,7 +35,11 @@ def test_a_table_without_an_integer_column_is_read_whole(spark, database):
     assert_same(database.read("names"), names)
 
 
-def test_a_table_that_a_repeated_task_doubled_is_written_again(spark, database, monkeypatch):
+@pytest.mark.parametrize(("if_exists", "expected"), [("replace", [1, 2]), ("append", [0, 1, 2])])
+def test_rows_that_a_repeated_task_doubled_arrive_once(
+    spark, database, monkeypatch, if_exists, expected
+):
+    database.write("things", spark.range(1))
     write = DataFrameWriter.jdbc
 
     def write_twice(writer, url, table, mode, options):
@@ -44,8 +48,19 @@ def test_a_table_that_a_repeated_task_doubled_is_written_again(spark, database,
         write(writer, url, table, "append", options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database.write("things", spark.range(5))
-    assert database.read("things").count() == 5
+    database.write("things", spark.range(1, 3), if_exists)
+    assert [row[0] for row in rows_of(database.read("things"))] == expected
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert rows_of(tables) == [("THINGS",)]
+
+
+def test_a_pinned_source_ignores_later_changes(spark, database):
+    operational, columns = database.in_schema("sales"), "businessentityid bigint, name string"
+    operational.write("store", frame(spark, columns, [(1, "first")]))
+    stores = sales_sources(spark, database).pinned()["store"]
+    operational.write("store", frame(spark, columns, [(2, "second")]), "append")
+    assert rows_of(stores) == [(1, "first")]
+    assert sales_sources(spark, database)["store"].count() == 2
 
 
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(database):

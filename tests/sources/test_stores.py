@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.sources.merging import append_new, append_serial, upsert
-from starloom.sources.stores import MissingTableError, TableExistsError
+from starloom.sources.stores import MissingTableError, PartitioningError, TableExistsError
 from tests.support.compare import assert_same, rows_of
 from tests.support.frames import data_files, frame
 
@@ -58,6 +58,23 @@ def test_serial_keys_continue_from_the_stored_table(spark, any_store):
     assert rows_of(any_store.read("things")) == [(1, 7), (2, 8), (3, 7)]
 
 
+def test_a_partitioned_table_may_be_empty_and_stays_partitioned_when_appended_to(spark, any_store):
+    columns = "id int, part int"
+    any_store.write("things", frame(spark, columns, []), partition_by="part")
+    assert_same(any_store.read("things"), frame(spark, columns, []))
+    divided_by = any_store.partition_column("things")
+    any_store.write("things", frame(spark, columns, [(1, 7), (2, 0)]), "append")
+    assert rows_of(any_store.read("things")) == [(1, 7), (2, 0)]
+    assert any_store.partition_column("things") == divided_by
+
+
+def test_partitions_of_an_undivided_table_cannot_be_replaced(spark, store):
+    rows = frame(spark, "id int, part int", [(1, 7)])
+    store.write("things", rows)
+    with pytest.raises(PartitioningError, match="things is not stored by part"):
+        store.replace_partitions("things", rows, "part")
+
+
 def test_an_unknown_write_mode_is_refused(spark, store):
     with pytest.raises(ValueError, match="if_exists"):
         store.write("things", numbers(spark), "ignore")
@@ -77,9 +94,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(spark, store):
     first = frame(spark, columns, [(1, "a", 0), (None, "b", 0), (3, "c", 1)])
     upsert(store, "things", first, ["id"], "part")
     untouched = data_files(store.path("things/part=1"))
+    second = frame(spark, columns, [(None, "B", 0), (4, "d", 2)])
     for _ in range(2):
-        upsert(
-            store, "things", frame(spark, columns, [(None, "B", 0), (4, "d", 2)]), ["id"], "part"
-        )
+        upsert(store, "things", second, ["id"], "part")
     assert rows_of(store.read("things")) == [(1, "a", 0), (3, "c", 1), (4, "d", 2), (None, "B", 0)]
     assert data_files(store.path("things/part=1")) == untouched

@@ -1,11 +1,15 @@
 """The command line and its settings file."""
 
+import shutil
+
 import pytest
 
 from starloom.cli import main
+from starloom.plans.sales_refresh import full_refresh
+from starloom.sales.facts import FACT_TABLES
 from starloom.settings import open_warehouse
 from starloom.sources.stores import CatalogStore
-from tests.support.compare import assert_as_stated
+from tests.support.compare import assert_as_stated, rows_of
 
 
 @pytest.fixture
@@ -15,7 +19,16 @@ def settings_file(tmp_path):
 
 @pytest.fixture
 def run(settings_file, store, odd, capsys):
-    settings_file.write_text(f'[source]\npath = "{odd}"\n[target]\npath = "{store.root}"\n')
+    settings_file.write_text(
+        f"""
+        [source]
+        path = "{odd}"
+        [target]
+        path = "{store.root}"
+        [reports.top_products]
+        places = 2
+        """
+    )
 
     def run_job(*arguments):
         main([str(settings_file), *arguments])
@@ -32,6 +45,30 @@ def test_an_update_after_a_refresh_finds_nothing_new(run, store, odd):
     assert_as_stated(store.read("fact_internet_sales"), "fact_internet_sales", odd)
 
 
+def test_facts_stored_by_month_take_updates_and_corrections(spark, run, store, odd, empty):
+    full_refresh(spark, empty, store, by_month=True)
+    counts = run("update-sales")
+    assert run("correct-sales", "--since", "2024-10-01") == counts
+    for table in FACT_TABLES:
+        assert store.partition_column(table) == "order_month"
+        assert_as_stated(store.read(table).drop("order_month"), table, odd)
+
+
+def test_a_stream_takes_what_has_arrived(run, store, odd, tmp_path):
+    folder = tmp_path / "incoming" / "salesorderheader"
+    folder.mkdir(parents=True)
+    options = ["--incoming", str(folder.parent), "--progress", str(tmp_path / "progress")]
+    assert run("stream", "dimday", *options) == ""
+    shutil.copy(f"{odd}/salesorderheader.parquet", folder)
+    assert "dimday" in run("stream", "dimday", *options)
+    assert_as_stated(store.read("dimday"), "day_dimension", odd)
+
+
+def test_repeating_a_merge_or_a_summary_changes_no_count(run):
+    assert run("merge-members") == run("merge-members")
+    assert run("summarise-sales") == run("summarise-sales", "--since", "2024-07-01")
+
+
 def test_the_care_calendar_reaches_the_year_of_the_load(run, store):
     assert "hecho_entrega" in run("refresh-care", "--load-date", "2022-03-04")
     assert store.read("dim_fecha").count() == 730
@@ -43,6 +80,12 @@ def test_reports_are_stored_under_their_names(run, store, odd):
         assert_as_stated(store.read(name), name, odd)
 
 
+def test_a_report_gets_its_parameters_and_the_target(run, store):
+    run("report", "top_products", "line_accounting")
+    assert rows_of(store.read("top_products").select("place").distinct()) == [(1,), (2,)]
+    assert store.exists("excluded_lines")
+
+
 def test_a_database_password_comes_from_the_environment(spark, settings_file, monkeypatch):
     # The host, user and password are made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "made-up")

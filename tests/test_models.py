@@ -1,6 +1,6 @@
 """Models beat a simple baseline on held-out rows, see none of them, and cope with odd input."""
 
-from collections import ChainMap
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.expected import expected_sql
+from starloom.functions.dates import moment
 from starloom.models.demand import demand_forecast
 from starloom.models.recommendations import product_recommendations
 from starloom.models.segments import customer_segments
 from starloom.models.waits import wait_time_model
 from starloom.models.withdrawal import withdrawal_risk
+from starloom.sales.orders import with_headers
 from starloom.sources.care import care_sources
 from starloom.sources.sales import sales_sources
 from tests.support.compare import assert_as_stated, assert_same, run_sql
@@ -89,18 +91,25 @@ def test_the_forecast_beats_last_years_mean(spark, large):
     means = """SELECT territoryid, count(*) / 365 AS daily FROM salesorderheader
         WHERE DATE '2024-10-01' - orderdate::DATE BETWEEN 1 AND 365 GROUP BY ALL"""
     result = result.merge(run_sql(means, large).to_pandas().dropna())
-    error, baseline = (
-        np.square(result.actual_orders - result[name]).sum() for name in (
-            "forecast_orders", "daily"
-        )
+    error = np.square(result.actual_orders - result.forecast_orders).sum()
+    assert error < 0.8 * np.square(result.actual_orders - result.daily).sum()
+
+
+def test_one_order_misdated_by_decades_hardly_moves_the_forecast(spark, typical):
+    sales = sales_sources(spark, typical)
+    headers = sales["salesorderheader"]
+    stray = headers.dropna().limit(1).withColumn("orderdate", moment(date(1970, 1, 1)))
+    plain, disturbed = (
+        as_pandas(demand_forecast(spark, with_headers(sales, rows))).forecast_orders.sum()
+        for rows in (headers, headers.union(stray))
     )
-    assert error < 0.8 * baseline
+    assert disturbed == pytest.approx(plain, rel=0.05)
 
 
 def test_the_forecast_never_sees_the_future(spark, typical):
     sales = sales_sources(spark, typical)
     past = sales["salesorderheader"].where("orderdate < '2024-10-01'")
-    blind = demand_forecast(spark, ChainMap({"salesorderheader": past}, sales))
+    blind = demand_forecast(spark, with_headers(sales, past))
     assert_same(blind.drop("actual_orders"), demand_forecast(spark, sales).drop("actual_orders"))
 
 

@@ -6,6 +6,7 @@ from collections import ChainMap
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import join_bridge
 from starloom.operators.keys import lookup_key
 from starloom.reports.products import top_products
 from starloom.sales.facts import fact_internet_sales
@@ -31,12 +32,26 @@ def sensitive_to_skew(spark):
 def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, sensitive_to_skew):
     code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(60_000, numPartitions=8).select(code.alias("code"), F.xxhash64("id"))
-    dimension = spark.range(2000).select(
-        F.col("id").alias("key"), (F.col("id") % 1000).alias("code")
-    )
+    dimension = spark.range(2000).selectExpr("id AS key", "id % 1000 AS code")
     assert "skew=true" in executed_plan(lookup_key(facts, dimension, "key", ["code"]))
 
 
+def test_a_bridge_join_splits_a_key_with_a_third_of_the_links(spark, sensitive_to_skew):
+    code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    links = spark.range(60_000, numPartitions=8).select(code.alias("code"), F.xxhash64("id"))
+    owners = spark.range(2000).toDF("code")
+    assert "skew=true" not in executed_plan(owners.join(links, "code", "left"))
+    assert "skew=true" in executed_plan(join_bridge(owners, links, ["code"]))
+
+
+def test_evenly_spread_lines_meet_their_copies_and_their_order_in_one_shuffle(
+    spark, typical, as_if_large
+):
+    final_plan = executed_plan(fact_internet_sales(spark, typical)).split("== Initial Plan")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\((salesorder\w+)", final_plan)
+    assert shuffles == ["salesorderid", "salesorderid"]
+
+
 def test_the_fact_splits_a_huge_order_and_a_best_seller(spark, typical, sensitive_to_skew):
     sales = sales_sources(spark, typical)
     order = sales["salesorderheader"].where("onlineorderflag").first().salesorderid

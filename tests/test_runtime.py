@@ -1,10 +1,18 @@
-"""The shared folder and concurrent steps."""
+"""Session defaults, the shared folder and concurrent steps."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from starloom.runtime import CHECKPOINT_SETTING, run_together, scratch_folder, shared_folder
+from starloom.runtime import (
+    CHECKPOINT_SETTING,
+    build_session,
+    cached,
+    run_together,
+    scratch_folder,
+    shared_folder,
+)
+from tests.support.fixtures import settings
 
 
 def session_without_checkpoints(master):
@@ -16,6 +24,21 @@ def session_without_checkpoints(master):
     return SimpleNamespace(sparkContext=context, conf={})
 
 
+def test_a_default_never_overrides_a_chosen_setting(spark):
+    name = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    with settings(spark, {name: "1m"}):
+        assert build_session().conf.get(name) == "1m"
+        spark.conf.unset(name)
+        assert build_session().conf.get(name) == "64m"
+
+
+def test_cached_rows_are_released_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), cached(spark.range(3)) as rows:
+        assert rows.storageLevel.useMemory
+        raise InterruptedError
+    assert not rows.storageLevel.useMemory
+
+
 def test_scratch_folders_are_new_and_lie_where_the_session_says():
     session = session_without_checkpoints("yarn")
     session.conf[CHECKPOINT_SETTING] = "hdfs:///shared/"

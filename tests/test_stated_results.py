@@ -51,7 +51,6 @@ JOBS = [
     integrity.check_keys,
     integrity.check_references,
     key_health.unresolved_keys,
-    key_health.refresh_key_drift,
     profiles.source_profile,
     profiles.approx_hot_keys,
     profiles.line_arrival_delays,

@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.plans.sales_refresh import full_refresh, load_dimensions
 from starloom.sales.dimensions import build_dimensions
 from starloom.sources.care import MEMBER_RECORDS
 from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
+from starloom.sources.stores import ParquetStore
 from starloom.streaming import facts, members, orders
 from starloom.streaming.feeds import Schedule, read_feed
+from starloom.streaming.jobs import STREAMS
 from tests.support.compare import assert_as_stated
 
 DELIVERIES = 3
@@ -32,7 +35,7 @@ class CrashingSchedule(Schedule):
 def feed(spark, odd, store, tmp_path):
     """Delivers the odd rows of some tables to a job in random order, crashing it once."""
 
-    def run(job, *tables):
+    def run(job, *tables, store=store):
         progress = str(tmp_path / "progress")
         for delivery in range(DELIVERIES):
             for table in tables:
@@ -66,8 +69,24 @@ def test_streamed_headers_and_lines_make_the_reseller_fact(feed, store, odd, war
     assert_as_stated(store.read("fact_reseller_sales"), "fact_reseller_sales", odd)
 
 
-def test_each_day_is_added_once(feed, store, odd):
-    feed(orders.stream_day_dimension, ORDER_HEADERS)
+def test_a_stream_extends_a_stored_fact_against_the_stored_dimensions(
+    spark, store, odd, empty, tmp_path
+):
+    full_refresh(spark, empty, store, by_month=True)
+    load_dimensions(spark, odd, store)
+    job = STREAMS["fact_reseller_sales"]
+    incoming = ParquetStore(spark, str(tmp_path / "incoming"))
+    incoming.replace_all({table.name: sales_sources(spark, odd)[table.name] for table in job.feeds})
+    schedule = Schedule(str(tmp_path / "progress"))
+    job.start(spark, odd, store, incoming.root, schedule).awaitTermination()
+    stored = store.read("fact_reseller_sales").drop("order_month")
+    assert_as_stated(stored, "fact_reseller_sales", odd)
+
+
+@pytest.mark.parametrize("kind", ["store", "catalog", "database"])
+def test_each_day_is_added_once(feed, odd, request, kind):
+    store = request.getfixturevalue(kind)
+    feed(orders.stream_day_dimension, ORDER_HEADERS, store=store)
     assert_as_stated(store.read(orders.DAY_DIMENSION), "day_dimension", odd)
 
 
