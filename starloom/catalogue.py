@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame
 from starloom.care import history
 from starloom.models import demand, recommendations, segments, waits, withdrawal
 from starloom.plans.member_intake import conform_member_records
-from starloom.quality import integrity, key_health, profiles, reconciliation
-from starloom.reports import care, customers, estimates, fulfilment, products, revenue, staff
+from starloom.quality import freshness, integrity, key_health, profiles, reconciliation
+from starloom.reports import (
+    care,
+    customers,
+    enrolment,
+    estimates,
+    fulfilment,
+    products,
+    revenue,
+    staff,
+)
 from starloom.sales import line_tables, natural_star, order_fact
 from starloom.settings import Warehouse
 from starloom.sources.sales import extract_tables
@@ -19,6 +28,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for report in (
         extract_tables,
         conform_member_records,
+        freshness.stale_fact_lines,
         integrity.check_keys,
         integrity.check_references,
         key_health.unresolved_keys,
@@ -65,6 +75,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         care.withdrawal_rates,
         care.care_episodes,
         care.frequent_medicine_sets,
+        enrolment.provider_enrolment,
+        enrolment.uncovered_requests,
         estimates.approx_distinct_customers,
         estimates.approx_wait_quantiles,
         segments.customer_segments,

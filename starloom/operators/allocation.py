@@ -1,16 +1,18 @@
 """Spread amounts of a parent row over its lines without losing a fraction to rounding."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import MONEY
+from starloom.operators.skew import is_lopsided
 
 _MONEY_UNIT = Decimal("0.0001")
 _WEIGHT_UNITS = 1_000_000
 _MAX_PIECES = 4096
+# Runs of 1024 consecutive line ids fall into the same piece.
 _RUN_BITS = 10
 
 
@@ -24,33 +26,25 @@ def allocate(
 ) -> DataFrame:
     """Join lines to their parents and divide each parent's amounts among them by `weight`.
 
-    `shares` maps each new column to the parent's money column that it divides. Negative weights
-    count as 0, and if all of a parent's weights are 0 its lines weigh the same. A share is the
-    difference between two floored running totals, so it is less than 0.0001 from its exact
-    proportion and the shares add up to the amount exactly.
+    `shares` maps each new column to the parent's money column that it divides. Rows with the same
+    integer `line_id` are copies and count once. Negative weights count as 0, and if all of a
+    parent's weights are 0 its lines weigh the same.
 
-    A parent's lines are cut into at most 4096 pieces by runs of 1024 of their unique integer ids.
-    An ordinary parent stays in one piece, while a huge one is spread over many tasks.
+    A share is the difference between two floored running totals, so it is less than 0.0001 from
+    its exact proportion and the shares add up to the amount exactly.
     """
-    piece = [parent_id, "_piece"]
-    run = F.shiftright(line_id, _RUN_BITS)
-    weighted = lines.withColumns(
-        {
-            "_piece": F.xxhash64(run).bitwiseAND(_MAX_PIECES - 1),
-            "_weight": (F.greatest(weight, F.lit(0)) * _WEIGHT_UNITS).cast("decimal(38,0)"),
-        }
-    )
-    in_piece = Window.partitionBy(*piece).orderBy(line_id).rowsBetween(Window.unboundedPreceding, 0)
-    placed = weighted.withColumns(
-        {"_position": F.row_number().over(in_piece), "_running": F.sum("_weight").over(in_piece)}
-    ).join(_place_pieces(weighted, parent_id).join(parents, parent_id), piece)
+    whole_weight = (F.greatest(weight, F.lit(0)) * _WEIGHT_UNITS).cast("decimal(38,0)")
+    place = _place_by_piece if is_lopsided(lines, parent_id) else _place_by_parent
+    placed = place(lines.withColumn("_weight", whole_weight), parents, parent_id, line_id)
 
-    end = F.col("_before") + F.when(F.col("_even"), F.col("_position")).otherwise(F.col("_running"))
-    start = end - F.when(F.col("_even"), 1).otherwise(F.col("_weight"))
+    even = F.col("_total") == 0
+    total = F.when(even, F.col("_lines")).otherwise(F.col("_total"))
+    end = F.when(even, F.col("_position")).otherwise(F.col("_running"))
+    start = end - F.when(even, 1).otherwise(F.col("_weight"))
 
     def share(amount: str) -> Column:
         units = (F.col(amount) * int(1 / _MONEY_UNIT)).cast("decimal(19,0)")
-        through, before = (F.floor(units * edge / F.col("_total")) for edge in (end, start))
+        through, before = (F.floor(units * edge / total) for edge in (end, start))
         return ((through - before) * F.lit(_MONEY_UNIT)).cast(MONEY)
 
     return placed.select(
@@ -59,23 +53,55 @@ def allocate(
     )
 
 
-def _place_pieces(weighted: DataFrame, parent_id: str) -> DataFrame:
-    """Per piece: whether its parent is split evenly, the weight before it and the total weight."""
-    so_far = Window.partitionBy(parent_id).orderBy("_piece")
-    parent = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    even = F.sum("_weight").over(parent) == 0
+def _place_by_parent(
+    lines: DataFrame, parents: DataFrame, parent_id: str, line_id: str
+) -> DataFrame:
+    """Give each line its parent, and say where among that parent's lines it stands.
+
+    It is at `_position` of `_lines`, and the weights through it are `_running` of `_total`. Each
+    parent is handled by one task, after a single shuffle.
+    """
+    so_far, whole = _frames(Window.partitionBy(parent_id).orderBy(line_id))
+    places = {
+        "_position": F.count("*").over(so_far),
+        "_running": F.sum("_weight").over(so_far),
+        "_lines": F.count("*").over(whole),
+        "_total": F.sum("_weight").over(whole),
+    }
+    distinct = lines.repartition(parent_id).dropDuplicates([parent_id, line_id])
+    return distinct.withColumns(places).join(parents, parent_id)
+
 
-    def measured(total: Callable[[Column], Column]) -> Column:
-        return F.when(even, total(F.col("_lines"))).otherwise(total(F.col("_weight")))
+def _place_by_piece(
+    lines: DataFrame, parents: DataFrame, parent_id: str, line_id: str
+) -> DataFrame:
+    """Like `_place_by_parent`, but a huge parent is cut into pieces that many tasks share."""
+    piece = F.xxhash64(F.shiftright(line_id, _RUN_BITS)).bitwiseAND(_MAX_PIECES - 1)
+    # A whole-row distinct can't be pruned, so both of its uses share one shuffle.
+    cut = lines.distinct().withColumn("_piece", piece)
 
-    return (
-        weighted.groupBy(parent_id, "_piece")
-        .agg(F.sum("_weight").alias("_weight"), F.count("*").alias("_lines"))
+    so_far, whole = _frames(Window.partitionBy(parent_id).orderBy("_piece"))
+    pieces = (
+        cut.groupBy(parent_id, "_piece")
+        .agg(F.count("*").alias("_size"), F.sum("_weight").alias("_weight"))
         .select(
             parent_id,
             "_piece",
-            even.alias("_even"),
-            measured(lambda own: F.sum(own).over(so_far) - own).alias("_before"),
-            measured(lambda own: F.sum(own).over(parent)).alias("_total"),
+            (F.sum("_size").over(so_far) - F.col("_size")).alias("_lines_before"),
+            (F.sum("_weight").over(so_far) - F.col("_weight")).alias("_weight_before"),
+            F.sum("_size").over(whole).alias("_lines"),
+            F.sum("_weight").over(whole).alias("_total"),
         )
     )
+    in_piece, _ = _frames(Window.partitionBy(parent_id, "_piece").orderBy(line_id))
+    places = {
+        "_position": F.col("_lines_before") + F.count("*").over(in_piece),
+        "_running": F.col("_weight_before") + F.sum("_weight").over(in_piece),
+    }
+    return cut.join(pieces.join(parents, parent_id), [parent_id, "_piece"]).withColumns(places)
+
+
+def _frames(ordered: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    """The rows through the current one, and all rows."""
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    return ordered.rowsBetween(first, Window.currentRow), ordered.rowsBetween(first, last)

@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import is_lopsided
+
 _COPIES_PER_CHUNK = 4096
-# A shuffle is lopsided if it gives one task more than this many fair shares of the rows.
-_MAX_FAIR_SHARES = 2
 
 
 def drop_copies(rows: DataFrame, row_id: str, parent_id: str) -> DataFrame:
@@ -28,14 +28,6 @@ def drop_copies(rows: DataFrame, row_id: str, parent_id: str) -> DataFrame:
     return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
 
-def is_lopsided(rows: DataFrame, key: str) -> bool:
-    """Whether a shuffle by `key` would overload a task, from one count per task of that column."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_task = rows.groupBy(F.pmod(F.hash(key), F.lit(tasks))).count()
-    loads = [row["count"] for row in per_task.collect()]
-    return max(loads, default=0) > _MAX_FAIR_SHARES * sum(loads) / tasks
-
-
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's row with the least `order_by` values; a null loses to any value."""
     nulls_last = [part for name in order_by for part in (F.isnull(name), F.col(name))]
@@ -47,12 +39,17 @@ def keep_last(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> D
     return _keep_one(rows, key, F.max_by, F.struct(*order_by))
 
 
-def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: Column, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row `times` times, at least once, and number its copies from 1 in `name`.
 
-    Copies are made in chunks, so no row ever holds a long list of numbers.
+    Copies are made in chunks, so no row ever holds a long list of numbers. Given `spread_by`, the
+    columns that identify a row, the chunks are shuffled so that many tasks share a row's copies.
     """
     chunks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+    if spread_by:
+        chunks = chunks.repartition(*spread_by, name)
     chunk_end = F.least(F.col(name) + _COPIES_PER_CHUNK - 1, times)
     return chunks.withColumn(name, F.explode(F.sequence(name, chunk_end)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment, month_key
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.plans.fact_tables import with_order_month
 from starloom.runtime import checkpoint, run_together
 from starloom.sales.dimensions import KEYED_DIMENSIONS
@@ -59,5 +59,5 @@ def _changed_months(sales: Tables, stored: Tables, since: datetime) -> list[int]
     dated = [with_order_month(stored[table]) for table in FACT_TABLES]
     dated.append(headers.withColumn(ORDER_MONTH, month_key("orderdate")))
     places = union_all(rows.select(ORDER_ID, ORDER_MONTH) for rows in dated)
-    in_reach = places.where(key_range(changed_orders, ORDER_ID))
-    return partition_values(lookup(in_reach, changed_orders, [ORDER_ID], "inner"), ORDER_MONTH)
+    in_reach = places.where(key_range(changed_orders, ORDER_ID)).distinct()
+    return partition_values(in_reach.join(changed_orders, ORDER_ID), ORDER_MONTH)

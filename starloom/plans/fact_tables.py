@@ -20,7 +20,8 @@ def replace_fact(store: TableStore, fact: SalesFact, rows: DataFrame, by_month:
     if by_month:
         store.write(fact.table, with_order_month(rows), partition_by=ORDER_MONTH)
     else:
-        store.write(fact.table, rows)
+        # Sorted files pack an order's repeated columns well, and let a range of ids skip pages.
+        store.write(fact.table, rows.sortWithinPartitions(ORDER_ID))
 
 
 def append_lines(
@@ -31,10 +32,11 @@ def append_lines(
     dimensions: Tables,
     *marks: Column,
 ) -> None:
-    """Key those of a cached batch of `lines` that the stored fact lacks, and append each once.
+    """Key those of a batch of `lines` that the stored fact lacks, and append each once.
 
-    Of the order headers and the stored fact, only the batch's ranges of ids are read. `marks` are
-    further columns for a new table; an existing one keeps the columns that it has.
+    Of the order headers and the stored fact, only the batch's ranges of ids are read. Finding them
+    reads the batch again, so it should be cached. `marks` are further columns for a new table; an
+    existing one keeps the columns that it has.
     """
     headers = sales["salesorderheader"].where(key_range(lines, ORDER_ID))
     new_lines = unstored(store, fact.table, lines, LINE_ID)

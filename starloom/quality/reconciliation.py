@@ -14,7 +14,6 @@ from starloom.sales.orders import (
     LINE_ID,
     RESELLER,
     distinct_lines,
-    line_revenue,
     line_totals,
 )
 from starloom.sources.declared import Source, Tables
@@ -36,30 +35,16 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
     def with_outcome(rows: DataFrame) -> DataFrame:
         return rows.join(outcomes, "salesorderid", "left").fillna({"outcome": "no_order"})
 
-    excluded = (
-        with_outcome(lines)
-        .where(~F.col("outcome").isin(*CHANNELS))
-        .dropDuplicates([LINE_ID])
-        .select(*lines.columns, "outcome")
-    )
-    open_target(spark, target).write(EXCLUDED_LINES, excluded)
+    excluded = with_outcome(distinct_lines(sales)).where(~F.col("outcome").isin(*CHANNELS))
+    open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
 
-    per_order = (
-        lines.groupBy(LINE_ID, "salesorderid")
-        .agg((F.count("*") - 1).alias("repeats"), F.any_value(line_revenue()).alias("revenue"))
-        .groupBy("salesorderid")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("repeats").alias("repeats"),
-            F.sum("revenue").alias("revenue"),
-        )
-    )
+    arrivals = lines.groupBy("salesorderid").agg(F.count("*").alias("arrivals"))
     return (
-        with_outcome(per_order)
+        with_outcome(line_totals(sales).join(arrivals, "salesorderid"))
         .groupBy("outcome")
         .agg(
             F.sum("lines").alias("lines"),
-            F.sum("repeats").alias("repeats"),
+            F.sum(F.col("arrivals") - F.col("lines")).alias("repeats"),
             F.count("*").alias("orders"),
             F.sum("revenue").alias("revenue"),
         )

@@ -104,8 +104,7 @@ def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Spread each order's freight and tax over its sold lines by revenue, so they can be summed."""
     sales = sales_sources(spark, source)
     priced = sales["salesorderdetail"].withColumn("revenue", line_revenue())
-    # Whole-row distinct can't be pruned, so both passes of the allocation share its shuffle.
-    lines = priced.select(LINE_ID, "salesorderid", "productid", "revenue").distinct()
+    lines = priced.select(LINE_ID, "salesorderid", "productid", "revenue")
     orders = channel_orders(sales).select("salesorderid", "channel", "freight", "taxamt")
     shares = {"freight_share": "freight", "tax_share": "taxamt"}
     allocated = allocate(lines, orders, "salesorderid", LINE_ID, "revenue", shares)

@@ -15,6 +15,7 @@ from starloom.operators.calendars import with_calendar_fields
 from starloom.operators.grain import repeat_rows
 from starloom.operators.joins import join_suffixed, lookup, union_all
 from starloom.operators.profiling import key_counts
+from starloom.operators.skew import is_lopsided
 from starloom.sales.dimensions import (
     CUSTOMER,
     DATE_ROLES,
@@ -28,8 +29,8 @@ from starloom.sales.dimensions import (
     employee_rows,
     with_addresses,
 )
-from starloom.sales.facts import DATE_KEYS, MEASURES, date_keys
-from starloom.sales.orders import internet_orders, reseller_orders
+from starloom.sales.facts import DATE_KEYS, LINE_COLUMNS, MEASURES, date_keys
+from starloom.sales.orders import LINE_ID, ORDER_ID, internet_orders, reseller_orders
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
@@ -70,10 +71,13 @@ def customer_geography(spark: SparkSession, source: Source) -> DataFrame:
     """Follow every customer through person, address and state to the country, repeats and all."""
     sales = sales_sources(spark, source)
     countries = sales["countryregion"].withColumnRenamed("name", "countryname")
-    return (
-        with_addresses(sales["customer"], sales["businessentityaddress"], sales)
-        .join(countries, "countryregioncode", "left")
-        .select("businessentityid", "city", "countryregioncode", "countryname", "territoryid")
+    link = ["businessentityid", "addressid"]
+    links = sales["businessentityaddress"].groupBy(*link).agg(F.count("*").alias("copies"))
+    homes = with_addresses(sales["customer"], links, sales)
+    located = homes.join(countries, "countryregioncode", "left")
+    copies = F.coalesce("copies", F.lit(1))
+    return repeat_rows(located, copies, "copy", spread_by=["customerid", "addressid"]).select(
+        "businessentityid", "city", "countryregioncode", "countryname", "territoryid"
     )
 
 
@@ -113,14 +117,22 @@ def _fanned_out_lines(
 ) -> DataFrame:
     """The orders' lines, repeated as left joins to their dimensions would repeat them.
 
-    Matches are only counted along the way, so no shuffle carries the repeats.
+    Matches are only counted along the way, so no shuffle carries the repeats. A mass of copies
+    of one line is counted too, and is shared among many tasks when it is repeated again.
     """
+    lines = sales["salesorderdetail"]
+    has_mass = is_lopsided(lines, LINE_ID)
+    if has_mass:
+        counted = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("arrivals"))
+    else:
+        counted = lines.withColumn("arrivals", F.lit(1))
+
     orders = orders.drop("modifieddate").withColumns({**date_keys(), "copies": F.lit(1)})
     for dimension in order_dimensions:
         orders = _multiply_by_matches(orders, sales, dimension)
-    lines = sales["salesorderdetail"].join(orders, "salesorderid")
-    lines = _multiply_by_matches(lines, sales, PRODUCT, PROMOTION)
-    return repeat_rows(lines, F.col("copies"), "copy")
+    matched = _multiply_by_matches(counted.join(orders, ORDER_ID), sales, PRODUCT, PROMOTION)
+    times = F.col("copies") * F.col("arrivals")
+    return repeat_rows(matched, times, "copy", spread_by=[LINE_ID] if has_mass else [])
 
 
 def _multiply_by_matches(rows: DataFrame, sales: Tables, *dimensions: Dimension) -> DataFrame:

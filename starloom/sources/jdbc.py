@@ -1,5 +1,6 @@
 """Tables in a SQL database, read and written over several connections at once."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -18,6 +19,8 @@ _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsi
 
 # How often a table that came out with the wrong number of rows is written again.
 _REWRITES = 2
+# A key range with more than this many readers' worth of rows is divided further.
+_MAX_FAIR_SHARES = 1.5
 
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL, Db2 and two of Derby.
 _UNKNOWN_TABLE_STATES = {"42P01", "42S02", "42704", "42X05", "42Y07"}
@@ -28,14 +31,19 @@ class _KeyRange(NamedTuple):
     high: int
     rows: int
 
+    def cuts(self, parts: int) -> set[int]:
+        """The last keys of all but the last of `parts` equal spans. One key can't be divided."""
+        span = self.high - self.low
+        return {self.low + span * part // parts for part in range(1, parts)} - {self.high}
+
 
 @dataclass(frozen=True)
 class JdbcStore(TableStore):
     """One schema of a SQL database.
 
     `options` are Spark's JDBC options, such as the user and password. A table is read or written
-    over at most `connections` connections, and a range of `min_rows_per_reader` rows isn't split
-    any further. `quote` is the database's character for quoted identifiers.
+    over at most `connections` connections, and a reader is given `min_rows_per_reader` rows or
+    so at least. `quote` is the database's character for quoted identifiers.
     """
 
     spark: SparkSession
@@ -146,16 +154,17 @@ class JdbcStore(TableStore):
         return self._load(relation, predicates).coalesce(self.connections)
 
     def _balanced_cuts(self, relation: str, key: str) -> list[int]:
-        """Halve every key range that holds too many rows, however unevenly the keys are spread."""
-        cuts = []
+        """Divide key ranges until none holds too many rows, however unevenly keys are spread."""
+        cuts: set[int] = set()
         while True:
-            ranges = self._measure_ranges(relation, key, cuts)
+            ranges = self._measure_ranges(relation, key, sorted(cuts))
             fair_share = sum(each.rows for each in ranges) / self.connections
-            limit = max(1.5 * fair_share, self.min_rows_per_reader)
-            crowded = [each for each in ranges if each.rows > limit and each.low < each.high]
-            if not crowded:
-                return cuts
-            cuts = sorted([*cuts, *((each.low + each.high) // 2 for each in crowded)])
+            wanted = max(fair_share, self.min_rows_per_reader)
+            crowded = (each for each in ranges if each.rows > _MAX_FAIR_SHARES * wanted)
+            new_cuts = {cut for each in crowded for cut in each.cuts(math.ceil(each.rows / wanted))}
+            if not new_cuts:
+                return sorted(cuts)
+            cuts |= new_cuts
 
     def _measure_ranges(self, relation: str, key: str, cuts: Sequence[int]) -> list[_KeyRange]:
         """Let the database count the keys between the cuts. One row per range comes back."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.fact_tables import append_lines
-from starloom.runtime import cached
+from starloom.runtime import cached, checkpoint
 from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, RESELLER_SALES
 from starloom.sales.orders import LINE_ID, ORDER_ID, with_headers
 from starloom.sources.declared import Tables
@@ -50,15 +50,12 @@ def stream_reseller_fact(
     headers = headers.drop("ordernote", "modifieddate")
 
     def store_batch(batch: DataFrame) -> None:
-        with cached(batch):
-            new_headers = batch.where(F.isnull(LINE_ID)).select(*headers.columns)
-            new_lines = batch.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS)
-            seen, released = _remember(store, new_headers, new_lines, key_range(batch, ORDER_ID))
-            offline = seen.where(~F.col("onlineorderflag"))
-            complete = new_lines.unionByName(released).join(offline.select(ORDER_ID), ORDER_ID)
-            with cached(complete):
-                with_offline = with_headers(sales, offline)
-                append_lines(store, RESELLER_SALES, complete, with_offline, dimensions)
+        with cached(batch.dropDuplicates([ORDER_ID, LINE_ID])) as rows:
+            new_headers = rows.where(F.isnull(LINE_ID)).select(*headers.columns)
+            new_lines = rows.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS)
+            seen, released = _remember(store, new_headers, new_lines, key_range(rows, ORDER_ID))
+            offered = new_lines.unionByName(checkpoint(released))
+            append_lines(store, RESELLER_SALES, offered, with_headers(sales, seen), dimensions)
 
     # One stream carries both kinds of row; a header is a row without a line id.
     arrivals = headers.unionByName(lines.select(*LINE_COLUMNS), allowMissingColumns=True)

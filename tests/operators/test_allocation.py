@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from unittest.mock import Mock
 
 from starloom.expected import expected_sql
-from starloom.operators.allocation import allocate
+from starloom.operators import allocation
 from starloom.reports.revenue import freight_allocation
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.frames import frame
@@ -25,7 +26,7 @@ def assert_fair(rows):
             assert abs(share - exact) < Fraction(1, 10_000)
 
 
-def test_shares_add_up_across_the_pieces_of_a_large_parent(spark, as_if_large):
+def test_shares_add_up_across_the_pieces_of_a_large_parent(spark, as_if_large, monkeypatch):
     draw = random.Random(1)
     amounts = [Decimal(text) for text in ("100", "-0.0007", "999999999999999.9999", "10", "0")]
     weights = [Decimal(text) for text in ("0", "-3", "0.000001", "1", "77777.123456")]
@@ -38,19 +39,22 @@ def test_shares_add_up_across_the_pieces_of_a_large_parent(spark, as_if_large):
     parents = frame(spark, "parent int, amount decimal(19,4)", enumerate(amounts))
 
     def allocated(source):
-        shares = allocate(source, parents, "parent", "line", "weight", {"share": "amount"})
-        return rows_of(shares.select("line", "parent", "amount", "weight", "share"))
+        shares = {"share": "amount"}
+        result = allocation.allocate(source, parents, "parent", "line", "weight", shares)
+        return rows_of(result.select("line", "parent", "amount", "weight", "share"))
 
     found = allocated(lines)
     assert len(found) == len(rows)
     assert_fair(row[1:] for row in found)
     assert allocated(lines.repartition(3)) == found
+    for lopsided in (True, False):
+        monkeypatch.setattr(allocation, "is_lopsided", Mock(return_value=lopsided))
+        assert allocated(lines.union(lines)) == found
 
 
 def test_freight_and_tax_are_spread_over_every_sold_line(spark, extracts):
-    result, sold = freight_allocation(spark, extracts), run_sql(
-        expected_sql("sold_lines"), extracts
-    )
+    result = freight_allocation(spark, extracts)
+    sold = run_sql(expected_sql("sold_lines"), extracts)
     kept = result.drop("freight_share", "tax_share")
     assert_same(kept, sold.select(kept.columns))
     orders = {line["salesorderid"]: line for line in sold.to_pylist()}

@@ -9,9 +9,8 @@ from tests.support.frames import frame
 
 def components_of(spark, edges):
     members = defaultdict(list)
-    for node, component in connected_components(
-        frame(spark, "x bigint, y bigint", edges)
-    ).collect():
+    graph = frame(spark, "x bigint, y bigint", edges)
+    for node, component in connected_components(graph).collect():
         members[component].append(node)
     assert all(component in nodes for component, nodes in members.items())
     return sorted(map(sorted, members.values()))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.calendars import date_dimension, fill_days
-from starloom.operators.grain import drop_copies, is_lopsided, keep_first, keep_last, repeat_rows
+from starloom.operators.grain import drop_copies, keep_first, keep_last, repeat_rows
 from starloom.operators.joins import join_bridge, join_suffixed, lookup
 from starloom.operators.keys import lookup_key, with_serial_key, with_surrogate_key
+from starloom.operators.skew import is_lopsided
 from tests.support.compare import assert_same, rows_of
 from tests.support.frames import frame
 
@@ -47,7 +48,7 @@ def test_a_bridge_join_equals_a_left_join(spark):
 @pytest.mark.parametrize(
     ("lines", "lopsided"),
     [
-        ([(line, line // 3, None) for line in [*range(600), *range(0, 600, 7), 0]], False),
+        ([(line, line // 3, None) for line in [*range(3000), *range(0, 3000, 7), 0]], False),
         ([(line, min(line, 400), "x") for line in [*range(600), 599]], True),
         ([(line, line // 3, "") for line in [*range(400), *[5] * 200]], True),
         ([], False),
@@ -78,6 +79,13 @@ def test_rows_are_repeated_across_chunk_boundaries(spark):
     assert rows_of(repeat_rows(rows, F.col("times"), "copy")) == expected
 
 
+def test_the_copies_of_one_row_can_be_shared_among_tasks(spark, as_if_large):
+    copies = repeat_rows(spark.range(1), F.lit(400_000), "copy", spread_by=["id"])
+    sizes = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 100_000
+
+
 def test_two_times_on_a_day_share_a_row_only_at_the_day_grain(spark):
     saturday, later = datetime(2024, 1, 6), datetime(2024, 1, 6, 10)
     rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(saturday, later), (later, None)])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import moment, month_key
 from starloom.plans.corrections import correct_facts
 from starloom.plans.sales_refresh import full_refresh
+from starloom.quality.freshness import stale_fact_lines
 from starloom.sales.facts import FACT_TABLES
 from starloom.sales.orders import ORDER_MONTH, with_headers
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import PartitioningError
-from tests.support.compare import assert_as_stated
+from tests.support.compare import assert_as_stated, rows_of
 from tests.support.frames import data_files
 
 LATER = datetime(2030, 1, 1)
@@ -36,11 +37,15 @@ def test_changed_orders_leave_their_old_month_and_channel(spark, store, odd):
     before = data_files(store.root)
     assert all(data_files(store.path(f"{table}/{ORDER_MONTH}=201905")) for table in FACT_TABLES)
 
+    stale = stale_fact_lines(spark, sales, store).select("month", "change").distinct()
+    assert rows_of(stale) == [(201905, "deleted"), (202402, "inserted")]
+
     corrected = changed(modifieddate=moment(LATER))
     assert correct_facts(spark, corrected, store, since=LATER) == [201905, 202402]
     assert correct_facts(spark, corrected, store, since=LATER) == [202402]
     assert correct_facts(spark, sales, store, since=LATER) == []
 
+    assert stale_fact_lines(spark, sales, store).isEmpty()
     for table in FACT_TABLES:
         assert_as_stated(store.read(table).drop(ORDER_MONTH), table, odd)
     replaced = {name for name, _ in before.items() - data_files(store.root).items()}

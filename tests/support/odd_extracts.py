@@ -50,10 +50,17 @@ DAYS = [
     *(date(2024, 6, 30), date(2024, 7, 1), date(2024, 9, 30), date(2024, 10, 1)),
 ]
 FAR_DAYS = [
-    date(1900, 1, 1), date(1970, 1, 1), date(2020, 12, 31), date(2025, 12, 31), date(2026, 1, 1)
+    date(1900, 1, 1),
+    date(1970, 1, 1),
+    date(2020, 12, 31),
+    date(2025, 12, 31),
+    date(2026, 1, 1),
 ]
 TIMES_OF_DAY = [
-    timedelta(0), timedelta(0), timedelta(minutes=30), timedelta(days=1, microseconds=-1)
+    timedelta(0),
+    timedelta(0),
+    timedelta(minutes=30),
+    timedelta(days=1, microseconds=-1),
 ]
 SECONDS_OF_DAY = [0, 1, 1800, 3600, 45296, 86399, 86399, 86400, -1, 2**62]
 

@@ -1,9 +1,12 @@
 """The command line and its settings file."""
 
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
+from starloom.catalogue import REPORTS
 from starloom.cli import main
 from starloom.plans.sales_refresh import full_refresh
 from starloom.sales.facts import FACT_TABLES
@@ -86,6 +89,11 @@ def test_a_report_gets_its_parameters_and_the_target(run, store):
     assert store.exists("excluded_lines")
 
 
+def test_every_report_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == REPORTS.keys()
+
+
 def test_a_database_password_comes_from_the_environment(spark, settings_file, monkeypatch):
     # The host, user and password are made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "made-up")

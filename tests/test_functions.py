@@ -55,7 +55,10 @@ def test_waits_know_no_daylight_saving(spark):
 def test_a_year_is_completed_on_the_birthday(spark):
     born = date(2000, 2, 29)
     ages = {
-        date(2001, 2, 28): 0, date(2001, 3, 1): 1, date(2004, 2, 29): 4, date(2000, 2, 28): None
+        date(2000, 2, 28): None,
+        date(2001, 2, 28): 0,
+        date(2001, 3, 1): 1,
+        date(2004, 2, 29): 4,
     }
     expression = completed_years(F.lit(born), F.col("day"))
     assert_gives(spark, expression, "day date", list(ages.items()))
@@ -63,10 +66,8 @@ def test_a_year_is_completed_on_the_birthday(spark):
 
 def test_only_real_iso_dates_are_parsed(spark):
     # The garbled dates are made up for the test.
-    bad = [
-        "2023-02-29", "2023-2-3", "2023", "0000-01-01", "2023-02-03\n", "2023-02-03 10", "", None
-    ]
-    cases = [(" 2024-02-29  ", date(2024, 2, 29)), *((text, None) for text in bad)]
+    bad = ["2023-02-29", "2023-2-3", "2023", "0000-01-01", "2023-02-03\n", "2023-02-03 10", ""]
+    cases = [(" 2024-02-29  ", date(2024, 2, 29)), (None, None), *((text, None) for text in bad)]
     assert_gives(spark, parse_date("text"), "text string", cases)
 
 

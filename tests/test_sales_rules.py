@@ -40,9 +40,11 @@ def shop(samples, tmp_path_factory):
             "salesorderdetailid salesorderid productid", *lines, specialofferid=2
         ),
         "salescustomer": table(
-            "customerid personid storeid", (1, 100, None), (2, 101, 200), (
-                3, None, 200
-            ), territoryid=1
+            "customerid personid storeid",
+            (1, 100, None),
+            (2, 101, 200),
+            (3, None, 200),
+            territoryid=1,
         ),
         "businessentity": [
             *table("businessentityid", (7,), (8,), (9,), source_table="employee"),

@@ -7,7 +7,7 @@ from starloom.care import facts as care_facts
 from starloom.care import history
 from starloom.plans.member_intake import conform_member_records
 from starloom.quality import integrity, key_health, profiles, reconciliation
-from starloom.reports import care, customers, fulfilment, products, revenue, staff
+from starloom.reports import care, customers, enrolment, fulfilment, products, revenue, staff
 from starloom.sales import dimensions, facts, line_tables, natural_star, order_fact
 from starloom.sources.sales import extract_tables
 from tests.support.compare import assert_as_stated, assert_same
@@ -81,6 +81,8 @@ JOBS = [
     care.withdrawal_rates,
     care.care_episodes,
     care.frequent_medicine_sets,
+    enrolment.provider_enrolment,
+    enrolment.uncovered_requests,
 ]
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
