@@ -33,9 +33,15 @@ def allocate(
     A share is the difference between two floored running totals, so it is less than 0.0001 from
     its exact proportion and the shares add up to the amount exactly.
     """
-    whole_weight = (F.greatest(weight, F.lit(0)) * _WEIGHT_UNITS).cast("decimal(38,0)")
+    weighted = lines.withColumns(
+        {
+            "_weight": (F.greatest(weight, F.lit(0)) * _WEIGHT_UNITS).cast("decimal(38,0)"),
+            "_piece": F.xxhash64(F.shiftright(line_id, _RUN_BITS)).bitwiseAND(_MAX_PIECES - 1),
+        }
+    )
+    # Both routes order a parent's lines by piece and then by id, so they give the same shares.
     place = _place_by_piece if is_lopsided(lines, parent_id) else _place_by_parent
-    placed = place(lines.withColumn("_weight", whole_weight), parents, parent_id, line_id)
+    placed = place(weighted, parents, parent_id, line_id)
 
     even = F.col("_total") == 0
     total = F.when(even, F.col("_lines")).otherwise(F.col("_total"))
@@ -61,7 +67,7 @@ def _place_by_parent(
     It is at `_position` of `_lines`, and the weights through it are `_running` of `_total`. Each
     parent is handled by one task, after a single shuffle.
     """
-    so_far, whole = _frames(Window.partitionBy(parent_id).orderBy(line_id))
+    so_far, whole = _frames(Window.partitionBy(parent_id).orderBy("_piece", line_id))
     places = {
         "_position": F.count("*").over(so_far),
         "_running": F.sum("_weight").over(so_far),
@@ -76,13 +82,12 @@ def _place_by_piece(
     lines: DataFrame, parents: DataFrame, parent_id: str, line_id: str
 ) -> DataFrame:
     """Like `_place_by_parent`, but a huge parent is cut into pieces that many tasks share."""
-    piece = F.xxhash64(F.shiftright(line_id, _RUN_BITS)).bitwiseAND(_MAX_PIECES - 1)
     # A whole-row distinct can't be pruned, so both of its uses share one shuffle.
-    cut = lines.distinct().withColumn("_piece", piece)
+    once = lines.distinct()
 
     so_far, whole = _frames(Window.partitionBy(parent_id).orderBy("_piece"))
     pieces = (
-        cut.groupBy(parent_id, "_piece")
+        once.groupBy(parent_id, "_piece")
         .agg(F.count("*").alias("_size"), F.sum("_weight").alias("_weight"))
         .select(
             parent_id,
@@ -98,7 +103,7 @@ def _place_by_piece(
         "_position": F.col("_lines_before") + F.count("*").over(in_piece),
         "_running": F.col("_weight_before") + F.sum("_weight").over(in_piece),
     }
-    return cut.join(pieces.join(parents, parent_id), [parent_id, "_piece"]).withColumns(places)
+    return once.join(pieces.join(parents, parent_id), [parent_id, "_piece"]).withColumns(places)
 
 
 def _frames(ordered: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
