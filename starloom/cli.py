@@ -66,12 +66,11 @@ def verify_sales(warehouse: Warehouse) -> DataFrame:
 
 def summarise_sales(warehouse: Warehouse, since: datetime | None) -> DataFrame:
     """Store the summary of daily sales, or replace only the months that late lines touch."""
-    store = open_folder(warehouse.spark, warehouse.target)
     if since is None:
-        daily_summary.load_summary(warehouse.spark, warehouse.source, store)
+        daily_summary.load_summary(*warehouse.places)
     else:
-        daily_summary.reload_months(warehouse.spark, warehouse.source, store, since)
-    return row_counts(store.read_all([daily_summary.TABLE]))
+        daily_summary.reload_months(*warehouse.places, since)
+    return row_counts(warehouse.target.read_all([daily_summary.TABLE]))
 
 
 def refresh_care(
@@ -94,12 +93,16 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
 
 
 def stream(
-    warehouse: Warehouse, table: str, incoming: str, progress: str, every: str | None
-) -> DataFrame | None:
+    warehouse: Warehouse,
+    table: str,
+    incoming: str,
+    progress: str,
+    every: str | None,
+    files_per_batch: int | None,
+) -> None:
     """Keep a table current from arriving files."""
-    STREAMS[table].start(*warehouse.places, incoming, Schedule(progress, every)).awaitTermination()
-    store = warehouse.target
-    return row_counts(store.read_all([table])) if store.exists(table) else None
+    schedule = Schedule(progress, every)
+    STREAMS[table].start(*warehouse.places, incoming, schedule, files_per_batch).awaitTermination()
 
 
 def report(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
@@ -110,7 +113,7 @@ def report(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and print its summary."""
+    """Run the job named on the command line, and print its summary if it has one."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
@@ -153,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--incoming", required=True, help="holds one folder per source table")
     options.add_argument("--progress", required=True, help="a shared folder to resume from")
     options.add_argument("--every", help="keep running at an interval, such as '1 minute'")
+    options.add_argument("--files-per-batch", type=int, help="work off a backlog in smaller steps")
 
     options = add(report)
     options.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")

@@ -25,7 +25,8 @@ def drop_copies(rows: DataFrame, row_id: str, parent_id: str) -> DataFrame:
         return rows.dropDuplicates([row_id])
     previous = F.lag(row_id).over(Window.partitionBy(parent_id).orderBy(row_id))
     marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.col(row_id)))
-    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+    # A merge join with the parents can use the rows as they lie, which beats even a broadcast.
+    return marked.where(~F.col("_is_copy")).drop("_is_copy").hint("merge")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

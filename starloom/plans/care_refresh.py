@@ -36,6 +36,7 @@ def care_refresh(
     ConstraintError and leaves the target as it was. The facts are replaced last.
     """
     care, store = care_sources(spark, source).pinned(), open_target(spark, target)
+    care.check(care.keys())
     names = [layout.name for layout in ALL_TABLES]
 
     parent_builds = {

@@ -14,7 +14,7 @@ from starloom.functions.dates import moment, month_key
 from starloom.operators.joins import union_all
 from starloom.plans.fact_tables import with_order_month
 from starloom.runtime import checkpoint, run_together
-from starloom.sales.dimensions import KEYED_DIMENSIONS
+from starloom.sales.dimensions import KEYED_TABLES
 from starloom.sales.facts import FACT_TABLES, FACTS, SalesFact
 from starloom.sales.orders import ORDER_ID, ORDER_MONTH, distinct_lines, within_months
 from starloom.sources.declared import Source, Tables
@@ -33,7 +33,9 @@ def correct_facts(
     rebuilt; running the job again gives the same facts.
     """
     sales, store = sales_sources(spark, source), open_folder(spark, target)
-    stored = store.read_all([*FACT_TABLES, *(each.table for each in KEYED_DIMENSIONS)])
+    stored = store.read_all([*FACT_TABLES, *KEYED_TABLES])
+    for table in FACT_TABLES:
+        store.require_partitioning(table, ORDER_MONTH)
     months = _changed_months(sales, stored, since)
     if not months:
         return months

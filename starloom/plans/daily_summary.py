@@ -10,27 +10,27 @@ from starloom.sales.orders import ORDER_ID, ORDER_MONTH, channel_orders, sold_or
 from starloom.sources.declared import Source, Tables
 from starloom.sources.merging import partition_values
 from starloom.sources.sales import sales_sources
-from starloom.sources.stores import ParquetStore
+from starloom.sources.stores import ParquetStore, Target, open_folder
 
 TABLE = "daily_sales"
 
 _COLUMNS = "order_day date, channel string, lines bigint, revenue decimal(38,6), reloaded boolean"
 
 
-def load_summary(spark: SparkSession, source: Source, store: ParquetStore) -> None:
+def load_summary(spark: SparkSession, source: Source, target: Target) -> None:
     """Store lines and revenue per order day and channel, replacing the whole summary."""
     summary = _summarise(sales_sources(spark, source), reloaded=False)
-    store.write(TABLE, summary, partition_by=ORDER_MONTH)
+    open_folder(spark, target).write(TABLE, summary, partition_by=ORDER_MONTH)
 
 
 def reload_months(
-    spark: SparkSession, source: Source, store: ParquetStore, since: datetime
+    spark: SparkSession, source: Source, target: Target, since: datetime
 ) -> list[int]:
     """Replace each order month that has a sold line changed `since` a time; return those months.
 
     Their rows are marked as `reloaded`. The files of all other months are not touched.
     """
-    sales = sales_sources(spark, source)
+    sales, store = sales_sources(spark, source), open_folder(spark, target)
     changed_lines = sales["salesorderdetail"].where(F.col("modifieddate") >= moment(since))
     touched = channel_orders(sales).join(changed_lines.select(ORDER_ID).distinct(), ORDER_ID)
     months = partition_values(touched, month_key("orderdate"))

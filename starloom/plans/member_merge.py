@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.care.records import MEMBER_ID, RECORD_ORDER, latest_records
+from starloom.functions.amounts import quotient
 from starloom.operators.keys import with_serial_key
 from starloom.operators.layouts import Layout, conform
 from starloom.runtime import checkpoint
-from starloom.sources.merging import hash_bucket, upsert
+from starloom.sources.merging import upsert
 from starloom.sources.stores import ParquetStore
 
 MEMBERS = Layout(
     "dim_persona_actual",
     """key_dim_persona bigint, numero_identificacion string, id_registro bigint, nombre string,
     estado_civil string, tipo_usuario string, id_ips string, outcome string,
-    actualizado timestamp_ntz, bucket int""",
+    actualizado timestamp_ntz, key_block int""",
 )
 
+_BLOCK = "key_block"
 _VALUES = ("nombre", "estado_civil", "tipo_usuario", "id_ips")
 
 
@@ -27,18 +29,19 @@ class MemberDimension:
     """One stored row per member, overwritten in place (a type 1 slowly changing dimension).
 
     `outcome` tells what the last merge that brought a newer record did to the row: 'inserted',
-    'updated', or 'unchanged' if the values are still the same. The table is divided into
-    `buckets` partitions, a number that must stay the same between loads and merges.
+    'updated', or 'unchanged' if the values are still the same.
+
+    The table is divided into blocks of `block_size` consecutive keys. A merge rewrites only the
+    blocks of the members that it updates, and the last one if it inserts any.
     """
 
     store: ParquetStore
-    buckets: int = 8
+    block_size: int = 1_000_000
 
     def load(self, records: DataFrame) -> None:
         """Replace the table with each member's latest record, keyed from 1 in order of id."""
-        members = with_serial_key(_latest(records), MEMBERS.key, [MEMBER_ID])
-        rows = self._shaped(members.withColumn("outcome", F.lit("unchanged")))
-        self.store.write(MEMBERS.name, rows, partition_by="bucket")
+        members = _latest(records).withColumn("outcome", F.lit("unchanged"))
+        self.store.write(MEMBERS.name, self._keyed(members), partition_by=_BLOCK)
 
     def merge(self, records: DataFrame) -> None:
         """Apply the records that are newer than what is stored, and ignore all others.
@@ -47,31 +50,35 @@ class MemberDimension:
         """
         stored = self.store.read(MEMBERS.name, MEMBERS.schema)
         version, values = F.struct(*RECORD_ORDER), F.struct(*_VALUES)
-        known = stored.select(
-            MEMBER_ID, MEMBERS.key, version.alias("stored_version"), values.alias("stored_values")
-        )
+        stored_state = version.alias("stored_version"), values.alias("stored_values")
+        known = stored.select(MEMBER_ID, MEMBERS.key, _BLOCK, *stored_state)
         is_new = F.isnull(MEMBERS.key)
-        compared = _latest(records).join(known, MEMBER_ID, "left")
-        changes = checkpoint(compared.where(is_new | (version > F.col("stored_version"))))
-        if changes.isEmpty():
-            return
-
         outcome = (
             F.when(is_new, "inserted")
             .when(values.eqNullSafe(F.col("stored_values")), "unchanged")
             .otherwise("updated")
         )
-        changes = self._shaped(changes.withColumn("outcome", outcome))
-        updates, newcomers = changes.where(~is_new), changes.where(is_new).drop(MEMBERS.key)
-        inserts = with_serial_key(newcomers, MEMBERS.key, [MEMBER_ID], stored)
-        upsert(self.store, MEMBERS.name, updates.unionByName(inserts), [MEMBER_ID], "bucket")
+        changes = checkpoint(
+            _latest(records)
+            .join(known, MEMBER_ID, "left")
+            .where(is_new | (version > F.col("stored_version")))
+            .withColumn("outcome", outcome)
+            .transform(conform, MEMBERS)
+        )
+        if changes.isEmpty():
+            return
+        inserts = self._keyed(changes.where(is_new).drop(MEMBERS.key), stored)
+        rows = changes.where(~is_new).unionByName(inserts)
+        upsert(self.store, MEMBERS.name, rows, [MEMBERS.key], _BLOCK)
 
     def read(self) -> DataFrame:
         """The members as they are stored now."""
-        return self.store.read(MEMBERS.name, MEMBERS.schema).drop("actualizado", "bucket")
+        return self.store.read(MEMBERS.name, MEMBERS.schema).drop("actualizado", _BLOCK)
 
-    def _shaped(self, members: DataFrame) -> DataFrame:
-        return conform(members.withColumn("bucket", hash_bucket(MEMBER_ID, self.buckets)), MEMBERS)
+    def _keyed(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        keyed = with_serial_key(members, MEMBERS.key, [MEMBER_ID], stored)
+        block = quotient(F.col(MEMBERS.key) - 1, self.block_size)
+        return conform(keyed.withColumn(_BLOCK, block), MEMBERS)
 
 
 def _latest(records: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
 
 _DIMENSIONS_STEP = "dimensions"
+_DIMENSION_SOURCES = {table for dimension in KEYED_DIMENSIONS for table in dimension.sources}
+_FACT_SOURCES = {"salesorderheader", "salesorderdetail", "customer", "salesperson"}
 
 
 def full_refresh(
@@ -38,8 +40,7 @@ def full_refresh(
     which says that the sources haven't changed, the second keeps what the first finished.
     """
     sales, store = sales_sources(spark, source).pinned(), open_target(spark, target)
-    # Every other source is opened while the dimensions are built, which precedes all writes.
-    sales.check(["salesorderheader", "salesorderdetail"])
+    sales.check(_FACT_SOURCES | _DIMENSION_SOURCES if with_dimensions else _FACT_SOURCES)
     log = RefreshLog(store, run_id)
 
     if with_dimensions and not log.has_finished(_DIMENSIONS_STEP):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of_date_key
 from starloom.operators.changes import row_changes
 from starloom.operators.joins import union_all
-from starloom.sales.dimensions import KEYED_DIMENSIONS
+from starloom.sales.dimensions import KEYED_TABLES
 from starloom.sales.facts import FACT_TABLES, FACTS, SalesFact
 from starloom.sales.orders import LINE_ID, distinct_lines
 from starloom.sources.declared import Source
@@ -21,7 +21,7 @@ def stale_fact_lines(spark: SparkSession, source: Source, target: Target) -> Dat
     and 'deleted' ones for a refresh. Nothing is written, and current facts give no rows.
     """
     sales, store = sales_sources(spark, source), open_target(spark, target)
-    stored = store.read_all([*FACT_TABLES, *(each.table for each in KEYED_DIMENSIONS)])
+    stored = store.read_all([*FACT_TABLES, *KEYED_TABLES])
     lines = distinct_lines(sales)
 
     def stale(fact: SalesFact) -> DataFrame:

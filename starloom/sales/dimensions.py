@@ -17,7 +17,7 @@ from starloom.operators.grain import keep_first
 from starloom.operators.joins import join_bridge
 from starloom.operators.keys import lookup_key, with_surrogate_key
 from starloom.runtime import run_together
-from starloom.sources.declared import Source, Tables
+from starloom.sources.declared import Source, Sources, Tables
 from starloom.sources.sales import sales_sources
 
 DATE_TABLE = "dimdate"
@@ -31,11 +31,13 @@ class Dimension:
     table: str
     key: str
     natural_key: Sequence[str]
+    sources: Sequence[str]
     rows: Callable[[Tables], DataFrame]
     order_by: Sequence[str] = ()
 
-    def build(self, sales: Tables) -> DataFrame:
+    def build(self, sales: Sources) -> DataFrame:
         """The distinct rows under dense, repeatable keys."""
+        sales.check(self.sources)
         return with_surrogate_key(self.rows(sales), self.key, self.order_by)
 
     def first_rows(self, sales: Tables) -> DataFrame:
@@ -155,21 +157,53 @@ def territory_rows(sales: Tables) -> DataFrame:
     return sales["salesterritory"].select("territoryid", "name", "countryregioncode", "group")
 
 
-CUSTOMER = Dimension("dimcustomer", "customer_key", ("customerid",), customer_rows)
-RESELLER = Dimension("dimreseller", "reseller_key", ("storeid",), reseller_rows)
-EMPLOYEE = Dimension("dimemployee", "employee_key", ("employeekey",), employee_rows)
-PRODUCT = Dimension("dimproduct", "product_key", ("productid",), product_rows)
+CUSTOMER = Dimension(
+    "dimcustomer",
+    "customer_key",
+    natural_key=("customerid",),
+    sources=("customer", "person", "businessentityaddress", "address", "stateprovince"),
+    rows=customer_rows,
+)
+RESELLER = Dimension(
+    "dimreseller",
+    "reseller_key",
+    natural_key=("storeid",),
+    sources=("customer", "store"),
+    rows=reseller_rows,
+)
+EMPLOYEE = Dimension(
+    "dimemployee",
+    "employee_key",
+    natural_key=("employeekey",),
+    sources=("employee", "emp_history", "department", "salesperson", "person"),
+    rows=employee_rows,
+)
+PRODUCT = Dimension(
+    "dimproduct",
+    "product_key",
+    natural_key=("productid",),
+    sources=("product", "subcategory", "category"),
+    rows=product_rows,
+)
 PROMOTION = Dimension(
     "dimpromotion",
     "promotion_key",
-    ("specialofferid", "productid"),
-    promotion_rows,
+    natural_key=("specialofferid", "productid"),
+    sources=("specialoffer", "specialofferproduct"),
+    rows=promotion_rows,
     order_by=("specialofferid", "productid"),
 )
-TERRITORY = Dimension("dimsalesterritory", "territory_key", ("territoryid",), territory_rows)
+TERRITORY = Dimension(
+    "dimsalesterritory",
+    "territory_key",
+    natural_key=("territoryid",),
+    sources=("salesterritory",),
+    rows=territory_rows,
+)
 
 KEYED_DIMENSIONS = (CUSTOMER, RESELLER, EMPLOYEE, PRODUCT, PROMOTION, TERRITORY)
-DIMENSION_TABLES = (DATE_TABLE, *(dimension.table for dimension in KEYED_DIMENSIONS))
+KEYED_TABLES = tuple(dimension.table for dimension in KEYED_DIMENSIONS)
+DIMENSION_TABLES = (DATE_TABLE, *KEYED_TABLES)
 
 
 def build_dimensions(

@@ -1,7 +1,7 @@
 """Source tables under logical names, checked against their declared columns on first use."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
 from threading import Lock
@@ -103,8 +103,8 @@ class Sources(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._declared)
 
-    def check(self, names: Sequence[str]) -> None:
-        """Open these tables now, so that a bad one stops a load before it writes anything."""
+    def check(self, names: Iterable[str]) -> None:
+        """Open these tables now and all at once, so that a bad one stops a job before it starts."""
         run_together(self._spark, {name: partial(self._table, name) for name in names})
 
     def pinned(self) -> "Sources":

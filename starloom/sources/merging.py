@@ -20,7 +20,7 @@ def key_range(batch: DataFrame, key: str) -> Column:
 
 
 def partition_values(rows: DataFrame, partition: Column | str) -> list[int]:
-    """The partitions that rows fall into. There are few: one for each month or bucket."""
+    """The partitions that rows fall into. There are few: one for each month or block of keys."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
@@ -66,8 +66,3 @@ def upsert(
         stored = store.read(table, rows.schema).where(F.col(partition).isin(touched))
         untouched = lookup(stored, rows, key, "left_anti", null_safe=True)
         store.replace_partitions(table, untouched.unionByName(rows), partition)
-
-
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A stable partition value for tables whose key has no natural ranges."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -125,7 +125,7 @@ def sales_sources(spark: SparkSession, source: Source) -> Sources:
 def extract_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Check the schema of every sales source and report its size, repeated rows included."""
     sales = sales_sources(spark, source)
-    sales.check(list(sales))
+    sales.check(sales.keys())
     schema_names = F.create_map(
         *(F.lit(text) for table in SALES_TABLES for text in (table.name, table.schema_name))
     )

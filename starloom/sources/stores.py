@@ -113,10 +113,14 @@ class ParquetStore(TableStore):
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
+    def require_partitioning(self, table: str, partition: str) -> None:
+        """Raise a PartitioningError unless the table is stored, divided by this column."""
         if self.partition_column(table) != partition:
             raise PartitioningError(f"The table {table} is not stored by {partition}")
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
+        """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
+        self.require_partitioning(table, partition)
         writer = _partitioned(rows, partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite")
         logger.info("Replaced partitions of %s", table)

@@ -25,11 +25,20 @@ class StreamJob:
     dimensions: Sequence[Dimension] = ()
 
     def start(
-        self, spark: SparkSession, source: Source, target: Target, incoming: str, schedule: Schedule
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: Target,
+        incoming: str,
+        schedule: Schedule,
+        files_per_batch: int | None = None,
     ) -> StreamingQuery:
         """Start the job on the Parquet files that arrive in `incoming`, in a folder per table."""
         store = open_folder(spark, target)
-        feeds = [read_feed(spark, table, f"{incoming}/{table.name}") for table in self.feeds]
+        feeds = [
+            read_feed(spark, table, f"{incoming}/{table.name}", files_per_batch)
+            for table in self.feeds
+        ]
         if not self.dimensions:
             return self.run(*feeds, store, schedule)
         dimensions = store.read_all(each.table for each in self.dimensions)

@@ -5,49 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.care.records import MEMBER_ID, RECORD_ORDER, identified
-from starloom.sources.merging import hash_bucket, upsert
-from starloom.sources.stores import ParquetStore
+from starloom.sources.stores import TableStore
+from starloom.sources.versioned import VersionedTable
 from starloom.streaming.feeds import Schedule
 
 MEMBER_STATUS = "member_status"
 
-_COLUMNS = """numero_identificacion string, id_registro bigint, actualizado timestamp_ntz,
-    id_ips string, tipo_usuario string, fecha_retiro date, member_since timestamp_ntz,
-    records bigint"""
+_STATUS = ("id_ips", "tipo_usuario", "fecha_retiro")
+
+
+def member_status(store: TableStore) -> VersionedTable:
+    """The stored status of all members. Of a member's rows, the one with most records is newest."""
+    return VersionedTable(store, MEMBER_STATUS, [MEMBER_ID], version="records")
 
 
 def stream_current_members(
-    records: DataFrame, store: ParquetStore, schedule: Schedule, buckets: int = 8
+    records: DataFrame, store: TableStore, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep each member's latest record, first change and record count in the table member_status.
+    """Keep each member's latest record, first change and record count in `member_status`.
 
     The latest record is a running maximum, so an older one that arrives later never wins. The
-    state has one small row per member. `buckets` must stay the same between starts.
+    state has one small row per member, and each batch stores only the members that it touched.
     """
-    latest = F.max(F.struct(*RECORD_ORDER, "id_ips", "tipo_usuario", "fecha_retiro"))
     members = (
         identified(records)
         .groupBy(MEMBER_ID)
         .agg(
-            latest.alias("latest"),
+            F.max(F.struct(*RECORD_ORDER, *_STATUS)).alias("latest"),
             F.min("actualizado").alias("member_since"),
             F.count("*").alias("records"),
         )
-        .select(
-            MEMBER_ID,
-            "latest.*",
-            "member_since",
-            "records",
-            hash_bucket(MEMBER_ID, buckets).alias("bucket"),
-        )
+        .select("*", "latest.*")
+        .select(MEMBER_ID, "id_registro", "actualizado", *_STATUS, "member_since", "records")
     )
-
-    def store_batch(changed: DataFrame) -> None:
-        upsert(store, MEMBER_STATUS, changed, [MEMBER_ID], "bucket")
-
-    return schedule.start(members, store_batch, "update")
-
-
-def stored_members(store: ParquetStore) -> DataFrame:
-    """The members' status as it is stored now."""
-    return store.read(MEMBER_STATUS, _COLUMNS).drop("bucket")
+    return schedule.start(members, member_status(store).update, "update")

@@ -10,7 +10,7 @@ from starloom.expected import expected_sql
 from starloom.functions.dates import moment
 from starloom.plans import daily_summary
 from starloom.plans.incremental_facts import extend_dimensions, load_increment
-from starloom.plans.member_merge import MemberDimension
+from starloom.plans.member_merge import MEMBERS, MemberDimension
 from starloom.quality.reconciliation import EXCLUDED_LINES, line_accounting
 from starloom.sales.dimensions import CUSTOMER, dim_customer
 from starloom.sales.facts import FACTS
@@ -96,10 +96,12 @@ def test_merged_members_keep_their_keys_and_ignore_stale_records(spark, store):
         return frame(spark, RECORD_COLUMNS, (row + (None,) * 3 for row in dated))
 
     old = records((1, "m", 2021, "Em"), (2, "k", 2021, "Kay"), (3, "z", 2021, None))
-    members = MemberDimension(store, buckets=2)
+    members = MemberDimension(store, block_size=2)
     members.load(old)
     members.merge(records((4, "m", 2022, None), (5, "z", 2022, None), (6, "k", 2020, "stale")))
+    first_block = data_files(store.path(f"{MEMBERS.name}/key_block=0"))
     members.merge(records((7, "b", 2022, "Bee"), (8, "a", 2022, "Ay"), (9, None, 2022, "nobody")))
+    assert data_files(store.path(f"{MEMBERS.name}/key_block=0")) == first_block != {}
     files = data_files(store.root)
     members.merge(old)
 

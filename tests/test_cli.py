@@ -61,9 +61,10 @@ def test_a_stream_takes_what_has_arrived(run, store, odd, tmp_path):
     folder = tmp_path / "incoming" / "salesorderheader"
     folder.mkdir(parents=True)
     options = ["--incoming", str(folder.parent), "--progress", str(tmp_path / "progress")]
-    assert run("stream", "dimday", *options) == ""
+    run("stream", "dimday", *options)
+    assert not store.exists("dimday")
     shutil.copy(f"{odd}/salesorderheader.parquet", folder)
-    assert "dimday" in run("stream", "dimday", *options)
+    run("stream", "dimday", *options, "--files-per-batch", "1")
     assert_as_stated(store.read("dimday"), "day_dimension", odd)
 
 

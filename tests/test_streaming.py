@@ -97,4 +97,4 @@ def test_late_orders_count_on_their_own_day(feed, store, odd):
 
 def test_an_older_record_never_overwrites_a_newer_one(feed, store, odd):
     feed(members.stream_current_members, MEMBER_RECORDS)
-    assert_as_stated(members.stored_members(store), "member_status", odd)
+    assert_as_stated(members.member_status(store).read(), "member_status", odd)
