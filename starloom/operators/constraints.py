@@ -38,9 +38,32 @@ class ForeignKey:
 
 
 def key_report(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> DataFrame:
-    """One row per rule: its rows with nulls, its repeated keys and whether it passed."""
-    report = union_all(_check_rule(tables[rule.table], rule) for rule in rules)
-    return report.withColumn("passed", F.col("null_rows") + F.col("surplus_rows") == 0)
+    """One row per rule: its rows with nulls, its repeated keys and whether it passed.
+
+    `surplus_rows` counts the rows beyond one for each key without nulls.
+    """
+    keys = _key_sizes(tables, rules)
+    size, has_null = F.col("size"), F.col("has_null")
+    unique = _at_position([rule.unique for rule in rules])
+    repeated = unique & ~has_null & (size > 1)
+    # One blank row per rule keeps the rules of an empty table in the report.
+    blanks = keys.sparkSession.range(len(rules), numPartitions=1).toDF("position")
+    return (
+        keys.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            _at_position([rule.table for rule in rules]).alias("table_name"),
+            F.when(unique, "primary_key").otherwise("not_null").alias("constraint_type"),
+            _at_position([",".join(rule.columns) for rule in rules]).alias("column_names"),
+            F.sum(size).alias("row_count"),
+            F.sum(F.when(has_null, size)).alias("null_rows"),
+            F.count_if(repeated).alias("repeated_keys"),
+            F.sum(F.when(repeated, size - 1)).alias("surplus_rows"),
+        )
+        .drop("position")
+        .fillna(0)
+        .withColumn("passed", F.col("null_rows") + F.col("surplus_rows") == 0)
+    )
 
 
 def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
@@ -49,15 +72,14 @@ def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Foreig
     Each table is read once, and the values at both ends of all keys meet in a single aggregate.
     There is no join, and a frequent value is one row per task in the shuffle.
     """
-    position = F.col("position")
     return (
         _key_values(tables, foreign_keys)
         .groupBy("position", "number", "text")
         .agg(F.count("*").alias("orphan_rows"), F.bool_or("in_parent").alias("in_parent"))
         .where(~F.col("in_parent"))
         .select(
-            F.lit([key.table for key in foreign_keys])[position].alias("table_name"),
-            F.lit([key.column for key in foreign_keys])[position].alias("column_name"),
+            _at_position([key.table for key in foreign_keys]).alias("table_name"),
+            _at_position([key.column for key in foreign_keys]).alias("column_name"),
             F.coalesce("text", F.col("number").cast("string")).alias("missing_value"),
             "orphan_rows",
         )
@@ -85,26 +107,30 @@ def enforce(
         raise ConstraintError("; ".join(sorted(problems)))
 
 
-def _check_rule(rows: DataFrame, rule: KeyRule) -> DataFrame:
-    if rule.unique:
-        counted = rows.groupBy(*rule.columns).agg(F.count("*").alias("_rows"))
-    else:
-        counted = rows.withColumn("_rows", F.lit(1))
-    size = F.col("_rows")
-    has_null = F.array_contains(F.array(*map(F.isnull, rule.columns)), True)
-
-    def total(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount), F.lit(0))
-
-    return counted.agg(
-        F.lit(rule.table).alias("table_name"),
-        F.lit("primary_key" if rule.unique else "not_null").alias("constraint_type"),
-        F.lit(",".join(rule.columns)).alias("column_names"),
-        total(size).alias("row_count"),
-        total(F.when(has_null, size)).alias("null_rows"),
-        F.count_if(~has_null & (size > 1)).alias("repeated_keys"),
-        total(F.when(~has_null, size - 1)).alias("surplus_rows"),
-    )
+def _at_position(labels: list[str] | list[bool]) -> Column:
+    """The label of a row's constraint. Rows carry only its position, which is cheap to group by."""
+    return F.lit(labels)[F.col("position")]
+
+
+def _key_sizes(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> DataFrame:
+    """One row per distinct key of the rule at each `position`, with its `size` and `has_null`.
+
+    Keys of the same types are counted in one aggregate, whichever tables they come from.
+    """
+    by_types = defaultdict(list)
+    for position, rule in enumerate(rules):
+        # Of a column that needn't be unique, it only matters whether it is filled.
+        parts = [name if rule.unique else F.when(F.isnotnull(name), True) for name in rule.columns]
+        keys = tables[rule.table].select(F.lit(position), *parts)
+        keys = keys.toDF("position", *(f"part_{index}" for index in range(len(parts))))
+        by_types[tuple(keys.dtypes)].append(keys)
+
+    def counted(keys: DataFrame) -> DataFrame:
+        has_null = F.greatest(*map(F.isnull, keys.columns))
+        sizes = keys.groupBy(*keys.columns).agg(F.count("*").alias("size"))
+        return sizes.select("position", "size", has_null.alias("has_null"))
+
+    return union_all(counted(union_all(alike)) for alike in by_types.values())
 
 
 def _key_values(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:

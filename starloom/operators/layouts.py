@@ -57,7 +57,7 @@ def conform(rows: DataFrame, layout: Layout, load_date: date | None = None) -> D
     if load_date is not None:
         rows = rows.withColumn(LOAD_STAMP, F.lit(load_date))
     require_columns(rows, layout.name, layout.schema.names)
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in layout.schema))
+    return rows.to(layout.schema)
 
 
 def screen(rows: DataFrame, layout: Layout) -> DataFrame:
