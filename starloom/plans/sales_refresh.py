@@ -75,7 +75,7 @@ def load_facts(
 
 def _replace_dimensions(sales: Tables, store: TableStore, log: RefreshLog) -> None:
     """Compute all seven before the first is written, so that a failure leaves the old ones."""
-    builds = {each.table: partial(each.build, sales) for each in KEYED_DIMENSIONS}
+    builds = {each.table: partial(each.build, store.spark, sales) for each in KEYED_DIMENSIONS}
     builds[DATE_TABLE] = lambda: checkpoint(dim_date(store.spark, sales))
     dimensions = run_together(store.spark, builds)
     log.forget()

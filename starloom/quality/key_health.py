@@ -74,5 +74,4 @@ def refresh_key_drift(spark: SparkSession, source: Source, target: Target) -> Da
     Nothing is written. Moved keys are why a refresh of the dimensions must replace the facts too.
     """
     stored = open_target(spark, target).read_all([CUSTOMER.table])[CUSTOMER.table]
-    refreshed = CUSTOMER.build(sales_sources(spark, source))
-    return key_drift(stored, refreshed, CUSTOMER.key, "customerid")
+    return key_drift(stored, CUSTOMER.build(spark, source), CUSTOMER.key, "customerid")

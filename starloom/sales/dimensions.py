@@ -17,7 +17,7 @@ from starloom.operators.grain import keep_first
 from starloom.operators.joins import join_bridge
 from starloom.operators.keys import lookup_key, with_surrogate_key
 from starloom.runtime import run_together
-from starloom.sources.declared import Source, Sources, Tables
+from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
 DATE_TABLE = "dimdate"
@@ -35,8 +35,9 @@ class Dimension:
     rows: Callable[[Tables], DataFrame]
     order_by: Sequence[str] = ()
 
-    def build(self, sales: Sources) -> DataFrame:
+    def build(self, spark: SparkSession, source: Source) -> DataFrame:
         """The distinct rows under dense, repeatable keys."""
+        sales = sales_sources(spark, source)
         sales.check(self.sources)
         return with_surrogate_key(self.rows(sales), self.key, self.order_by)
 
@@ -211,7 +212,8 @@ def build_dimensions(
 ) -> dict[str, DataFrame]:
     """Number several dimensions at the same time, and return them by table name."""
     sales = sales_sources(spark, source)
-    return run_together(spark, {each.table: partial(each.build, sales) for each in dimensions})
+    builds = {each.table: partial(each.build, spark, sales) for each in dimensions}
+    return run_together(spark, builds)
 
 
 def dim_date(spark: SparkSession, source: Source) -> DataFrame:
@@ -222,29 +224,29 @@ def dim_date(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Internet customers with their names and addresses."""
-    return CUSTOMER.build(sales_sources(spark, source))
+    return CUSTOMER.build(spark, source)
 
 
 def dim_reseller(spark: SparkSession, source: Source) -> DataFrame:
     """Customer accounts that belong to a store, with the store's name."""
-    return RESELLER.build(sales_sources(spark, source))
+    return RESELLER.build(spark, source)
 
 
 def dim_employee(spark: SparkSession, source: Source) -> DataFrame:
     """Employees with every department they ever held. employeekey is their natural key."""
-    return EMPLOYEE.build(sales_sources(spark, source))
+    return EMPLOYEE.build(spark, source)
 
 
 def dim_product(spark: SparkSession, source: Source) -> DataFrame:
     """Products, subcategories and categories flattened into one table."""
-    return PRODUCT.build(sales_sources(spark, source))
+    return PRODUCT.build(spark, source)
 
 
 def dim_promotion(spark: SparkSession, source: Source) -> DataFrame:
     """Special offers, current or expired, by the products that they cover."""
-    return PROMOTION.build(sales_sources(spark, source))
+    return PROMOTION.build(spark, source)
 
 
 def dim_territory(spark: SparkSession, source: Source) -> DataFrame:
     """Sales territories with their country and group."""
-    return TERRITORY.build(sales_sources(spark, source))
+    return TERRITORY.build(spark, source)

@@ -42,8 +42,8 @@ class JdbcStore(TableStore):
     """One schema of a SQL database.
 
     `options` are Spark's JDBC options, such as the user and password. A table is read or written
-    over at most `connections` connections, and a reader is given `min_rows_per_reader` rows or
-    so at least. `quote` is the database's character for quoted identifiers.
+    over at most `connections` connections, and by fewer readers where each would get less than
+    about `min_rows_per_reader` rows. `quote` is the database's character for quoted identifiers.
     """
 
     spark: SparkSession
