@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starloom.care.dimensions import DEFAULT_CALENDAR
 from starloom.catalogue import REPORTS, run_report
+from starloom.operators.constraints import ConstraintError
+from starloom.operators.layouts import SchemaError
 from starloom.operators.profiling import row_counts
 from starloom.plans import daily_summary, sales_audit
 from starloom.plans.care_refresh import care_refresh
@@ -22,7 +24,7 @@ from starloom.plans.sales_refresh import full_refresh
 from starloom.sales.facts import FACTS
 from starloom.settings import Warehouse, open_warehouse
 from starloom.sources.care import care_sources
-from starloom.sources.stores import open_folder
+from starloom.sources.stores import MissingTableError, PartitioningError, open_folder
 from starloom.streaming.feeds import Schedule
 from starloom.streaming.jobs import STREAMS
 
@@ -118,7 +120,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     job, warehouse = options.pop("job"), open_warehouse(options.pop("settings"))
-    summary = job(warehouse, **options)
+    try:
+        summary = job(warehouse, **options)
+    except (ConstraintError, MissingTableError, PartitioningError, SchemaError) as problem:
+        # These say all there is to say about the data, so a traceback would only hide them.
+        raise SystemExit(f"starloom: {problem}") from problem
     if summary is not None:
         summary.orderBy(*summary.columns).show(_PRINTED_ROWS, truncate=False)
 

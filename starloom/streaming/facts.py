@@ -25,7 +25,10 @@ EARLY_LINES = "stream_early_lines"
 def stream_internet_fact(
     lines: DataFrame, sales: Tables, dimensions: Tables, store: TableStore, schedule: Schedule
 ) -> StreamingQuery:
-    """Append each streamed online line to the internet fact once, against the orders in `sales`."""
+    """Append each streamed online line to the internet fact once, against the orders in `sales`.
+
+    Those orders must be complete: a line whose header is missing there is not kept for later.
+    """
 
     def store_batch(batch: DataFrame) -> None:
         with cached(batch):

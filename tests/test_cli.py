@@ -73,6 +73,11 @@ def test_repeating_a_merge_or_a_summary_changes_no_count(run):
     assert run("summarise-sales") == run("summarise-sales", "--since", "2024-07-01")
 
 
+def test_a_problem_with_the_tables_ends_in_one_line(run):
+    with pytest.raises(SystemExit, match="starloom: Not stored: dimdate"):
+        run("refresh-sales", "--facts-only")
+
+
 def test_the_care_calendar_reaches_the_year_of_the_load(run, store):
     assert "hecho_entrega" in run("refresh-care", "--load-date", "2022-03-04")
     assert store.read("dim_fecha").count() == 730
