@@ -43,9 +43,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     for name, data_type in rows.dtypes:
         by_type[data_type].append(name)
     counts = union_all(
-        value_counts(rows, names).withColumn("value", F.isnotnull("value"))
+        value_counts(rows, names).withColumn("filled", F.isnotnull("value")).drop("value")
         for names in by_type.values()
-    ).withColumnRenamed("value", "filled")
+    )
     filled, size = F.col("filled"), F.col("value_rows")
     # One blank row per column keeps the columns of an empty table in the profile.
     blanks = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")

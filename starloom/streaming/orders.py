@@ -9,17 +9,15 @@ from starloom.operators.calendars import date_dimension
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import DATE_ROLES
 from starloom.sales.facts import ORDER_AMOUNTS
-from starloom.sources.merging import append_new, upsert
-from starloom.sources.stores import ParquetStore, TableStore
+from starloom.sources.merging import append_new
+from starloom.sources.stores import TableStore
+from starloom.sources.versioned import VersionedTable
 from starloom.streaming.feeds import Schedule
 
 DAY_DIMENSION = "dimday"
 DAILY_ORDERS = "daily_orders"
 
 _DAILY_KEY = ("order_day", "territoryid", "onlineorderflag")
-_DAILY_COLUMNS = """order_day date, territoryid bigint, onlineorderflag boolean, orders bigint,
-    unshipped bigint, freight decimal(38,4), taxamt decimal(38,4), totaldue decimal(38,4)"""
-_DAILY_PARTITION = "order_year"
 
 
 def stream_day_dimension(
@@ -34,8 +32,13 @@ def stream_day_dimension(
     return schedule.start(headers.select(*DATE_ROLES.values()), store_batch)
 
 
+def order_totals(store: TableStore) -> VersionedTable:
+    """The stored daily totals. They are few, so every update is folded in at once."""
+    return VersionedTable(store, DAILY_ORDERS, _DAILY_KEY, version="orders", max_pending_share=0)
+
+
 def stream_order_totals(
-    headers: DataFrame, store: ParquetStore, schedule: Schedule
+    headers: DataFrame, store: TableStore, schedule: Schedule
 ) -> StreamingQuery:
     """Keep order counts and amounts per day, territory and channel flag in the table daily_orders.
 
@@ -50,15 +53,5 @@ def stream_order_totals(
             F.count_if(F.isnull("shipdate")).alias("unshipped"),
             *map(money_total, ORDER_AMOUNTS),
         )
-        .withColumn(_DAILY_PARTITION, F.year("order_day"))
     )
-
-    def store_batch(changed: DataFrame) -> None:
-        upsert(store, DAILY_ORDERS, changed, _DAILY_KEY, _DAILY_PARTITION)
-
-    return schedule.start(totals, store_batch, "update")
-
-
-def stored_order_totals(store: ParquetStore) -> DataFrame:
-    """The daily totals as they are stored now."""
-    return store.read(DAILY_ORDERS, _DAILY_COLUMNS).drop(_DAILY_PARTITION)
+    return schedule.start(totals, order_totals(store).update, "update")

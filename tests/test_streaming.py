@@ -92,7 +92,7 @@ def test_each_day_is_added_once(feed, odd, request, kind):
 
 def test_late_orders_count_on_their_own_day(feed, store, odd):
     feed(orders.stream_order_totals, ORDER_HEADERS)
-    assert_as_stated(orders.stored_order_totals(store), "daily_orders", odd)
+    assert_as_stated(store.read(orders.DAILY_ORDERS), "daily_orders", odd)
 
 
 def test_an_older_record_never_overwrites_a_newer_one(feed, store, odd):
