@@ -12,7 +12,7 @@ from starloom.llm.warc import Fields, header, parse_head
 MAX_UNPACKED_BYTES = 256 << 20
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
-_CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF8: "utf-8-sig",
