@@ -18,16 +18,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import ArrowColumn, each_row, gram_hashes, mix, offsets_of, opens_run
+from starloom.llm.arrays import mix, offsets_of
 from starloom.llm.frames import Columns, doc_id, id_rank, map_groups, stored, whole_row
 from starloom.llm.jaccard_tiles import LINKS, link_tile
 from starloom.llm.shards import SHARD_BYTES, KeyCounts, Shards, text_hash
-from starloom.llm.words import split_words
+from starloom.llm.words import shingle_sets
 from starloom.operators.components import connected_components
 
 _PROFILES = (
@@ -78,21 +77,6 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return rows.join(stored(later), "place", "anti").select("whole_row.*")
 
 
-def shingle_sets(texts: ArrowColumn, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, and their offsets."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, size)
-    sets = [np.empty(0, np.uint64)]
-    for first, own in zip(words.offsets.tolist(), each_row(hashes, words.offsets)):
-        if len(own) < size:
-            sets.append(gram_hashes(own, len(own)))
-        else:
-            ordered = np.sort(grams[first : first + len(own) - size + 1])
-            sets.append(ordered[opens_run(ordered)])
-    return np.concatenate(sets), np.cumsum([len(each) for each in sets])
-
-
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """`doc_id`, `n_shingles`, `n_links`, the row's `place` and its component's `first` place."""
     profiles = Shards.of(docs, join.shard_bytes).with_counts(

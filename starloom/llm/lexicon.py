@@ -2,11 +2,14 @@
 
 A term is the start of a lower-case word, or a whole word with a space after it, so inflected
 forms pool their evidence in any language. A term's counts are smoothed by a Dirichlet prior that
-is centred on the next shorter term, or on the corpus (Monroe, Colaresi and Quinn, 2008). A word
-scores as its longest known term, and 0 if it has none.
+is centred on the other words of its stem, or on the corpus (Monroe, Colaresi and Quinn, 2008). A
+word scores as its longest known term, and 0 if it has none.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ from starloom.llm.arrays import ArrowColumn, opens_run, owners
 from starloom.llm.frames import Columns, map_batches, stored
 from starloom.llm.words import split_words
 
+Count = TypeVar("Count", Column, float)
+
 FOLDS = 4
 
 _TERM_LENGTHS = range(3, 13)
@@ -57,20 +62,36 @@ class TermCounts:
     totals: np.ndarray
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        """The markers, and the longer terms that qualify them, learned from all folds or all but one."""
+        """The markers and the longer terms that qualify them, from all folds or all but one."""
         folds = [fold for fold in range(FOLDS) if fold != without_fold]
-        all_clean, all_toxic = self.totals[folds].sum(axis=0) + 1
-        base = all_toxic / (all_clean + all_toxic)
-        shares: dict[str, float] = {}
-        for term, (clean, toxic) in sorted(zip(self.terms, self.counts[:, folds].sum(axis=1).tolist())):
-            stem = next((term[:n] for n in reversed(range(len(term))) if term[:n] in shares), None)
-            prior = shares.get(stem, base)
-            share = (toxic + _PRIOR_WEIGHT * prior) / (clean + toxic + _PRIOR_WEIGHT)
-            is_strong = _logit(share) - _logit(base) >= _LEAST_LOG_ODDS
-            if stem or is_strong and _significance(clean, toxic, base, np.log) >= _LEAST_SIGNIFICANCE:
-                shares[term] = share
-        log_odds = _logit(np.array(list(shares.values()))) - _logit(base)
-        return Lexicon(pa.array(list(shares), pa.string()), log_odds * (log_odds >= _LEAST_LOG_ODDS))
+        base = _toxic_share(self.totals[folds])
+        known: dict[str, _Evidence] = {}
+        counts = self.counts[:, folds].sum(axis=1).tolist()
+        for term, (clean, toxic) in sorted(zip(self.terms, counts)):
+            stems = (known[term[:n]] for n in reversed(range(len(term))) if term[:n] in known)
+            if stem := next(stems, None):
+                siblings = _Evidence(stem.clean - clean, stem.toxic - toxic, stem.prior)
+                known[term] = _Evidence(clean, toxic, siblings.share)
+            elif _significance(clean, toxic, base, np.log) >= _LEAST_SIGNIFICANCE:
+                if (own := _Evidence(clean, toxic, base)).log_odds(base) >= _LEAST_LOG_ODDS:
+                    known[term] = own
+        log_odds = np.array([each.log_odds(base) for each in known.values()])
+        return Lexicon(pa.array(list(known), pa.string()), log_odds * (log_odds >= _LEAST_LOG_ODDS))
+
+
+class _Evidence(NamedTuple):
+    """A term's uses, and the toxic share that was to be expected without them."""
+
+    clean: int
+    toxic: int
+    prior: float
+
+    @property
+    def share(self) -> float:
+        return (self.toxic + _PRIOR_WEIGHT * self.prior) / (self.clean + self.toxic + _PRIOR_WEIGHT)
+
+    def log_odds(self, base: float) -> float:
+        return math.log(self.share / (1 - self.share) * (1 - base) / base)
 
 
 def count_terms(labelled: DataFrame, max_terms: int) -> TermCounts:
@@ -82,7 +103,7 @@ def count_terms(labelled: DataFrame, max_terms: int) -> TermCounts:
     schema = ", ".join(["word string", *(f"{cell} int" for cell in _CELLS)])
     words = stored(map_batches(labelled, _count_words, schema).groupBy("word").agg(*sums))
     totals = np.array([total or 0 for total in words.agg(*sums).first()]).reshape(FOLDS, 2)
-    base = float((totals[:, 1].sum() + 1) / (totals.sum() + 2))
+    base = _toxic_share(totals)
 
     shortest, longest = F.lit(_TERM_LENGTHS[0]), F.lit(_TERM_LENGTHS[-1])
     lengths = F.sequence(shortest, F.greatest(shortest, F.least(F.length("word"), longest)))
@@ -112,11 +133,11 @@ def count_terms(labelled: DataFrame, max_terms: int) -> TermCounts:
     return TermCounts(list(counts), np.array(list(counts.values())).reshape(-1, FOLDS, 2), totals)
 
 
-def _logit(share):
-    return np.log(share) - np.log1p(-share)
+def _toxic_share(totals: np.ndarray) -> float:
+    return float((totals[:, 1].sum() + 1) / (totals.sum() + 2))
 
 
-def _significance(clean: Column | float, toxic: Column | float, base: float, log):
+def _significance(clean: Count, toxic: Count, base: float, log: Callable[[Count], Count]) -> Count:
     """The G statistic against a toxic share of `base`, for columns or numbers alike."""
     uses, tiny = clean + toxic, 1e-9
     return 2 * (

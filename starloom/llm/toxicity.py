@@ -20,8 +20,11 @@ from starloom.llm.arrays import ArrowColumn, each_row, owners, values_of
 from starloom.llm.frames import Columns, doc_id, map_batches, stored, whole_row, whole_text
 from starloom.llm.lexicon import FOLDS, Lexicon, count_terms
 from starloom.llm.segments import ExtremeValues, Segment, maximal_segments
+from starloom.llm.words import shingle_sets
+from starloom.operators.grain import keep_first
 
 _WORD_COST = 0.02
+_SHINGLE_WORDS = 5
 _SIGNIFICANT_E_VALUE = 0.05
 _SCORES = (
     "doc_id long, score double, n_words long,"
@@ -52,9 +55,10 @@ def train_toxicity(
     """Learn from the texts whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     At most `max_labelled` documents are used, chosen by a hash of the id, and at most `max_terms`
-    terms are kept. These bound all that is broadcast or collected. Null ids and labels are left
-    out, an id with both labels is toxic, and an id with several rows gives one of them. Without
-    examples of both labels, the model gives every text the same score.
+    terms are kept. These bound all that is broadcast or collected. Of copies and near copies only
+    one is used, or every rare word of a much-copied toxic text would pass for a marker. Null ids
+    and labels are left out, and an id with both labels is toxic. Without toxic examples, the
+    model rejects nothing.
     """
     chosen = stored(
         labels.select(doc_id(), F.col("toxic").cast("int"))
@@ -64,8 +68,9 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_labelled)
     )
-    examples = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
-    # Copies fall in one fold, so that none is scored by a lexicon that has seen it.
+    texts = docs.select(doc_id(), whole_text())
+    varied = stored(_one_of_each_kind(texts.join(F.broadcast(chosen), "doc_id")))
+    examples = texts.join(F.broadcast(varied), "doc_id")
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
     counts = count_terms(examples, max_terms)
 
@@ -102,6 +107,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return kept.select("whole_row.*")
 
 
+def _one_of_each_kind(examples: DataFrame) -> DataFrame:
+    """The `doc_id` and `toxic` of one example for each least and each greatest shingle hash."""
+
+    def extremes(batch: pa.RecordBatch) -> Columns:
+        sets = list(each_row(*shingle_sets(batch["text"], _SHINGLE_WORDS)))
+        least, greatest = ([own[end].tobytes() if len(own) else b"" for own in sets] for end in (0, -1))
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "least": least, "greatest": greatest}
+
+    kinds = map_batches(examples, extremes, "doc_id long, toxic int, least binary, greatest binary")
+    for sketch in ("least", "greatest"):
+        kinds = keep_first(kinds, [sketch, "toxic"], ["doc_id"])
+    return kinds.select("doc_id", "toxic").distinct()
+
+
 def _passages(lexicon: Lexicon, texts: ArrowColumn) -> tuple[list[list[Segment]], list[int]]:
     """Each text's maximal passages, and its number of words."""
     log_odds, offsets = lexicon.score(texts)

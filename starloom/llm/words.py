@@ -5,14 +5,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from starloom.llm.arrays import (
     ArrowColumn,
     binary_column,
     bytes_of,
+    each_row,
+    gram_hashes,
     mix,
     offsets_of,
+    opens_run,
     outside_spans,
 )
 
@@ -96,3 +100,21 @@ def split_words(
     starts = np.flatnonzero(letters & ~joins[:-1])
     lengths = np.flatnonzero(letters & ~joins[1:]) + 1 - starts
     return Words(content, starts, lengths, np.searchsorted(starts, offsets))
+
+
+def shingle_sets(texts: ArrowColumn, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's shingles, and their offsets.
+
+    A-Z count as lower case, and a text of fewer than `size` words is one shingle.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, size)
+    sets = [np.empty(0, np.uint64)]
+    for first, own in zip(words.offsets.tolist(), each_row(hashes, words.offsets)):
+        if len(own) < size:
+            sets.append(gram_hashes(own, len(own)))
+        else:
+            ordered = np.sort(grams[first : first + len(own) - size + 1])
+            sets.append(ordered[opens_run(ordered)])
+    return np.concatenate(sets), np.cumsum([len(each) for each in sets])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs
+from starloom.llm.lexicon import FOLDS, TermCounts
 from starloom.llm.segments import ExtremeValues, maximal_segments
 from starloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import CLASHING, ODD_TEXTS, bag, documents, prose
@@ -16,6 +17,7 @@ from tests.support.frames import frame
 
 # Made up for the test: words with this stem stand for insults.
 INSULT = "grobnik"
+HARMLESS = "words that only the near copies of one toxic text have"
 
 
 def by_recursion(scores, low, high):
@@ -40,6 +42,13 @@ def test_surprise_grows_with_score_and_number_of_passages_and_falls_with_length(
     assert one < chance.surprise(np.array([7.0]), 500) < chance.surprise(np.array([7.0, 5.0]), 500)
 
 
+def test_a_word_counts_once_however_many_stems_it_has():
+    terms = ["abcdefghijk "[:length] for length in range(3, 13)]
+    counts = np.tile([0, 10_000], (len(terms), FOLDS, 1))
+    log_odds = TermCounts(terms, counts, np.full((FOLDS, 2), 10**6)).lexicon().log_odds
+    assert log_odds == pytest.approx([np.log(10_000 * FOLDS + 1)] * len(terms))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -50,6 +59,9 @@ def model(spark):
             words.insert(rng.randrange(len(words)), INSULT + rng.choice(["", "s", "ed", "ish", "ly"]))
         rows.append((doc_id, " ".join(words)))
         labels.append((doc_id, int(doc_id % 6 == 0)))
+    for doc_id in range(2000, 2040):
+        rows.append((doc_id, f"{HARMLESS} {' '.join(words * 2)} {INSULT} {INSULT} copy{doc_id}"))
+        labels.append((doc_id, 1))
     labelled = frame(spark, "doc_id long, toxic int", labels + labels[-9:])
     return train_toxicity(documents(spark, rows + rows[-5:]), labelled)
 
@@ -64,7 +76,7 @@ def test_every_passage_is_found_even_deep_in_a_long_text_and_in_unseen_forms(spa
 
 
 def test_clean_and_odd_rows_stay_as_they_are(spark, model):
-    clean = [*enumerate(ODD_TEXTS), (None, "w5 w10"), (50, "w15"), (50, "w15")]
+    clean = [*enumerate(ODD_TEXTS), (None, HARMLESS), (50, "w15"), (50, "w15")]
     docs = documents(spark, [*clean, (None, f"{INSULT} {INSULT}s"), (50, f"a {INSULT}ly {INSULT}")])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
