@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import doc_id, id_rank, stored, whole_row, whole_text
+from starloom.operators.joins import lookup
 
 PREFIX_CHARS = 64
 # The filter has at most this many rows of 64 bits. Once it fills up, more texts are hashed than
@@ -47,7 +48,7 @@ def exact_duplicates(
         F.min("place").alias("first"), F.count("*").alias("group_size")
     )
     extras = [F.col("carried")[name].alias(name) for name in carry]
-    compared = hashed.join(groups, "full_hash").select(
+    compared = lookup(hashed, groups, ["full_hash"], "inner").select(
         "place.doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
@@ -78,7 +79,7 @@ def _full_hash() -> Column:
 
 
 def _not_alone(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(rows.groupBy(*keys).count().where("count > 1"), keys, "semi")
+    return lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
 
 
 def _survivor_filter(sketches: DataFrame) -> DataFrame:
