@@ -55,7 +55,8 @@ def remove_repeated_passages(
     identical = copies.where("place != first").select(
         "place.shard", "place.row", "place.start", "length", "first.doc_id", "first.start"
     )
-    return shards.with_notes(stored(extended.union(identical)), _remove, _RESULT)
+    matches = stored(extended).union(stored(identical.toDF(*extended.columns)))
+    return shards.with_notes(matches, _remove, _RESULT)
 
 
 def _cut(min_words: int, seed_words: int, shard: pa.Table) -> Cut:
