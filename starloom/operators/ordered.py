@@ -24,18 +24,21 @@ _GROUP = "_group"
 _POSITION_MASK = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order_by: Sequence[str], first: int = 1, *, unique: bool = False
+) -> DataFrame:
     """Put consecutive numbers, starting at `first`, in a new first column.
 
     Rows are numbered in ascending order of `order_by` and then of all other columns, nulls last,
-    so the numbers don't depend on how the input is ordered or partitioned.
+    so the numbers don't depend on how the input is ordered or partitioned. If `order_by` is known
+    to be `unique`, the other columns are neither sampled nor compared.
     """
-    order = _sort_keys(list(dict.fromkeys([*order_by, *rows.columns])))
+    order = _sort_keys(order_by if unique else list(dict.fromkeys([*order_by, *rows.columns])))
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     in_order = _in_slices(rows, order).sortWithinPartitions(*order)
     sliced = checkpoint(in_order.withColumn(name, position))
 
-    slices = _slice_count(sliced)
+    slices = sliced.rdd.getNumPartitions()
     sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slices > 1 else {}
     earlier_sizes = (sizes.get(index, 0) for index in range(slices - 1))
     starts = F.lit(list(accumulate(earlier_sizes, initial=first)))
@@ -65,10 +68,6 @@ def _sort_keys(order_by: Ordering) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order_by]
 
 
-def _slice_count(sliced: DataFrame) -> int:
-    return sliced.rdd.getNumPartitions()
-
-
 def _in_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     # Ties are cut by the partition they come from, which spreads even a mass of equal rows and,
     # unlike a random salt, is the same when a lost task is run again.
@@ -101,12 +100,10 @@ def _fold_earlier_rows(
     grouped = rows.withColumn(_GROUP, F.struct(*group_by))
     sliced = checkpoint(_in_slices(grouped, [F.col(_GROUP), *order]).withColumns(folds))
 
-    parts = ["_local"]
-    if _slice_count(sliced) > 1:
-        # At most one carried row per slice, whatever the size of the data.
-        carried = F.broadcast(_carried_into_slices(sliced, list(values), fold))
-        sliced = sliced.join(carried, [_SLICE, _GROUP], "left")
-        parts.append("_carried")
+    # At most one carried row per slice, whatever the size of the data.
+    carried = F.broadcast(_carried_into_slices(sliced, list(values), fold))
+    sliced = sliced.join(carried, [_SLICE, _GROUP], "left")
+    parts = ("_local", "_carried")
     results = (combine(*(F.col(part)[name] for part in parts)).alias(name) for name in values)
     return sliced.select(*rows.columns, *results)
 
