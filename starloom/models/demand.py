@@ -1,8 +1,9 @@
 """Daily order forecasts per territory.
 
 One territory has too few orders a day to show a pattern, so the trend, the season and the weekday
-effects are fitted to all territories together by Poisson regression. Each territory then gets
-its own level from its last year, and days that stand out every year get a factor of their own.
+effects are fitted to all territories and days together, by one regularised Poisson regression.
+Each territory then gets its own level from its last year, and days that stand out every year get
+a factor of their own.
 """
 
 import math
@@ -23,6 +24,11 @@ from starloom.sources.sales import sales_sources
 _DAY = "order_day"
 _DAYS_PER_YEAR = 365
 _SEASONAL_WAVES = 2
+# Before any order is seen, each effect is taken to be about this large on the logarithmic scale.
+# So a short history, which can't tell trend from season, leaves both near zero.
+_PRIOR_DEVIATION = 0.2
+# A month without trade is marked by a large value, so that the prior hardly limits its effect.
+_IDLE_MARK = 50.0
 # A day of the year is special if its orders lie this many standard deviations from the pattern.
 _SPECIAL_DAY_DEVIATIONS = 5
 
@@ -49,7 +55,7 @@ def demand_forecast(
     known = lookup(counted, territories, ["territoryid"], "inner")
     daily = checkpoint(fill_days(known, ["territoryid"], _DAY, start, last))
 
-    shaped = _with_pattern(daily, start, first).withColumn("day_of_year", F.dayofyear(_DAY))
+    shaped = _with_pattern(daily, first).withColumn("day_of_year", F.dayofyear(_DAY))
     past = shaped.where(is_past)
     levels = (
         past.where(F.col(_DAY) >= F.lit(first - timedelta(_DAYS_PER_YEAR)))
@@ -70,36 +76,36 @@ def demand_forecast(
     )
 
 
-def _with_pattern(daily: DataFrame, start: date, first: date) -> DataFrame:
-    """Add a mean territory's expected orders as `pattern`, fitted to the days before `first`."""
-    if (first - start).days < 14:
-        return daily.withColumn("pattern", F.lit(1.0))
-    features = _calendar_features(first, seasonal=(first - start).days >= _DAYS_PER_YEAR)
+def _with_pattern(daily: DataFrame, first: date) -> DataFrame:
+    """Add all territories' expected orders as `pattern`, fitted to the days before `first`."""
+    past = daily.where(F.col(_DAY) < F.lit(first))
+    history = past.groupBy(_DAY).agg(F.sum("orders").alias("label"))
+    orders = history.agg(F.sum("label")).first()[0]
+    if orders is None:
+        # No earlier order means no territory, so there are no rows.
+        return daily.withColumn("pattern", F.lit(0.0))
     # Whole months without an order, as after one misdated by years, would pass for a steep trend.
-    month = Window.partitionBy(F.trunc(_DAY, "month"))
-    history = (
-        daily.where(F.col(_DAY) < F.lit(first))
-        .groupBy(_DAY)
-        .agg(F.avg("orders").alias("label"))
-        .withColumn("trading", F.max("label").over(month) > 0)
-        .where("trading")
-    )
+    is_idle = F.max("label").over(Window.partitionBy(F.trunc(_DAY, "month"))) == 0
     regression = GeneralizedLinearRegression(
-        family="poisson", regParam=1e-4, tol=1e-3, predictionCol="pattern"
+        family="poisson",
+        regParam=1 / (orders * _PRIOR_DEVIATION**2),
+        tol=1e-3,
+        predictionCol="pattern",
     )
-    model = regression.fit(history.withColumn("features", features))
-    return model.transform(daily.withColumn("features", features)).drop("features")
+    history = checkpoint(history.withColumn("idle", is_idle))
+    model = regression.fit(history.withColumn("features", _features(first)))
+    days = lookup(daily, history.select(_DAY, "idle"), [_DAY])
+    return model.transform(days.withColumn("features", _features(first))).drop("features", "idle")
 
 
-def _calendar_features(origin: date, seasonal: bool) -> Column:
-    """Weekday flags and, once a whole year can tell them apart, a trend and yearly waves."""
-    features = [(F.weekday(_DAY) == weekday).cast("double") for weekday in range(1, 7)]
-    if seasonal:
-        years = F.datediff(_DAY, F.lit(origin)) / 365.25
-        features.append(years)
-        for wave in range(1, _SEASONAL_WAVES + 1):
-            features += [F.sin(math.tau * wave * years), F.cos(math.tau * wave * years)]
-    return array_to_vector(F.array(*features))
+def _features(origin: date) -> Column:
+    """Weekday flags, a trend and yearly waves, or else the mark of a day that is `idle`."""
+    years = F.datediff(_DAY, F.lit(origin)) / 365.25
+    calendar = [years, *((F.weekday(_DAY) == weekday).cast("double") for weekday in range(7))]
+    for wave in range(1, _SEASONAL_WAVES + 1):
+        calendar += [F.sin(math.tau * wave * years), F.cos(math.tau * wave * years)]
+    idle = F.lit([_IDLE_MARK] + [0.0] * len(calendar))
+    return array_to_vector(F.when(F.col("idle"), idle).otherwise(F.array(F.lit(0.0), *calendar)))
 
 
 def _special_days(past: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who was insured when: providers' memberships, and requests made without cover."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +15,21 @@ from starloom.operators.joins import lookup
 from starloom.sources.care import care_sources
 from starloom.sources.declared import Source
 
+# What the source system stores when a request's day wasn't entered.
+_PLACEHOLDER_DAY = date(1970, 1, 1)
+
 
 def provider_enrolment(spark: SparkSession, source: Source) -> DataFrame:
     """Members `gained` and `lost` by each home provider, and its `members` at the month's end.
 
     A member belongs to the provider of their latest record, unless it has a withdrawal date.
-    Only the state at each month's end counts, and only months with a change have a row.
+    Only the state at each month's end counts. A provider has a row for every month from that of
+    its first member to that of the last record.
     """
     records = identified(care_sources(spark, source)["afiliado"]).select(
         MEMBER_ID,
         *RECORD_ORDER,
-        month_key("actualizado").alias("month"),
+        F.trunc(F.to_date("actualizado"), "month").alias("month"),
         # A struct tells a member without a provider from one who has withdrawn.
         F.when(F.isnull("fecha_retiro"), F.struct("id_ips")).alias("home"),
     )
@@ -34,7 +40,7 @@ def provider_enrolment(spark: SparkSession, source: Source) -> DataFrame:
     moves = F.array(move("home", gained=True), move("former_home", gained=False))
     # Both windows hold at most one row per calendar month.
     member, provider = (Window.partitionBy(key).orderBy("month") for key in (MEMBER_ID, "id_ips"))
-    return (
+    changes = (
         keep_last(records, [MEMBER_ID, "month"], RECORD_ORDER)
         .withColumn("former_home", F.lag("home").over(member))
         .where(~F.col("home").eqNullSafe(F.col("former_home")))
@@ -43,6 +49,16 @@ def provider_enrolment(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("home.id_ips", "month")
         .agg(F.count_if("gained").alias("gained"), F.count_if(~F.col("gained")).alias("lost"))
         .withColumn("members", F.sum(F.col("gained") - F.col("lost")).over(provider))
+        .withColumn("until", F.add_months(F.lead("month").over(provider), -1))
+    )
+    last_month = F.lit(records.agg(F.max("month")).first()[0]).cast("date")
+    quiet_months = F.months_between(F.coalesce("until", last_month), "month").cast("int")
+    later = F.col("months_later")
+    return changes.withColumn("months_later", F.explode(F.sequence(F.lit(0), quiet_months))).select(
+        "id_ips",
+        month_key(F.add_months("month", later)).alias("month"),
+        *(F.when(later == 0, F.col(name)).otherwise(0).alias(name) for name in ("gained", "lost")),
+        "members",
     )
 
 
@@ -50,7 +66,8 @@ def uncovered_requests(spark: SparkSession, source: Source) -> DataFrame:
     """List the dated requests of people who weren't insured on that day, with the service's cost.
 
     `reason` is 'no_record' if no record of theirs had taken effect by the end of the day, and
-    'withdrawn' if the latest such record has an earlier withdrawal date.
+    'withdrawn' if the latest such record has an earlier withdrawal date. Cover can't be judged on
+    the placeholder day 1970-01-01, so requests on that day are listed as 'undated'.
     """
     care = care_sources(spark, source)
     asked = (
@@ -72,7 +89,11 @@ def uncovered_requests(spark: SparkSession, source: Source) -> DataFrame:
         tie_break="record_order",
     )
     has_left = F.col("fecha_retiro") < F.col("request_day")
-    reason = F.when(F.isnull("record_order"), "no_record").when(has_left, "withdrawn")
+    reason = (
+        F.when(F.col("request_day") == F.lit(_PLACEHOLDER_DAY), "undated")
+        .when(F.isnull("record_order"), "no_record")
+        .when(has_left, "withdrawn")
+    )
     uncovered = judged.withColumn("reason", reason).where(F.isnotnull("reason"))
     costed = lookup(uncovered, first_listings(care, SERVICE), {"servicio_pos": "id_servicio_pos"})
     return costed.select("codigo_servicio", "id_usuario", "request_day", "reason", "costo")

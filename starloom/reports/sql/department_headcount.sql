@@ -4,7 +4,10 @@ WITH stays AS (
     FROM businessentity
     WHERE source_table = 'emp_history' AND startdate <= coalesce(enddate, 'infinity')
 ), months AS (
-    SELECT unnest(generate_series(min(began), max(began), INTERVAL 1 MONTH)) AS opening FROM stays
+    SELECT unnest(
+        generate_series(min(began), greatest(max(began), max(ended)), INTERVAL 1 MONTH)
+    ) AS opening
+    FROM stays
 )
 SELECT departmentid, strftime(opening, '%Y%m')::INT AS month,
     count(DISTINCT businessentityid) AS employees,

@@ -1,6 +1,11 @@
 WITH months AS (
     SELECT month, row_number() OVER (ORDER BY month) AS step
-    FROM (SELECT DISTINCT strftime(actualizado, '%Y%m')::INT AS month FROM afiliado)
+    FROM (
+        SELECT strftime(unnest(generate_series(
+            date_trunc('month', min(actualizado)), max(actualizado), INTERVAL 1 MONTH
+        )), '%Y%m')::INT AS month
+        FROM afiliado
+    )
 ), rolls AS (
     SELECT step, numero_identificacion, id_ips
     FROM months
@@ -17,10 +22,12 @@ WITH months AS (
         SELECT * REPLACE (step + 1 AS step), false FROM rolls
     )
     GROUP BY ALL
+), series AS (
+    SELECT id_ips, step, month
+    FROM (SELECT id_ips, min(step) AS opened FROM rolls GROUP BY ALL) JOIN months ON step >= opened
 )
-SELECT id_ips, month, count(*) FILTER (NOT was) AS gained, count(*) FILTER (NOT now) AS lost,
+SELECT s.id_ips, month, count(*) FILTER (NOT was) AS gained, count(*) FILTER (NOT now) AS lost,
     count(*) FILTER (now) AS members
-FROM compared
-JOIN months USING (step)
+FROM series s
+LEFT JOIN compared c ON c.step = s.step AND c.id_ips IS NOT DISTINCT FROM s.id_ips
 GROUP BY ALL
-HAVING gained + lost > 0

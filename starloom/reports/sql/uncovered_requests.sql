@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT codigo_servicio, id_usuario, fecha_solicitud::DATE AS request_day, servicio_pos,
-        CASE WHEN id_registro IS NULL THEN 'no_record'
+        CASE WHEN fecha_solicitud::DATE = DATE '1970-01-01' THEN 'undated'
+            WHEN id_registro IS NULL THEN 'no_record'
             WHEN fecha_retiro < fecha_solicitud::DATE THEN 'withdrawn' END AS reason
     FROM atencion
     LEFT JOIN afiliado

@@ -11,13 +11,13 @@ from starloom.sources.sales import sales_sources
 def department_headcount(spark: SparkSession, source: Source) -> DataFrame:
     """Per department and month: the employees who worked in it, and how many came and went.
 
-    Months run up to that of the latest start. An employee with several stays in a month counts
-    once, and a stay that has no start or ends before it starts doesn't count.
+    Months run up to that of the latest start or end. An employee with several stays in a month
+    counts once, and a stay that has no start or ends before it starts doesn't count.
     """
     history = sales_sources(spark, source)["emp_history"]
     stays = history.where(F.col("startdate") <= F.coalesce("enddate", "startdate"))
     first, last = F.trunc("startdate", "month"), F.trunc("enddate", "month")
-    latest = F.lit(stays.agg(F.max(first)).first()[0]).cast("date")
+    latest = F.lit(stays.agg(F.max(F.coalesce(last, first))).first()[0]).cast("date")
     length = F.months_between(F.least(last, latest), first).cast("int")
     month = F.add_months(first, "months_in")
     return (
