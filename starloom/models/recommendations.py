@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import ratio
 from starloom.functions.dates import moment
 from starloom.operators.grain import keep_last, repeat_rows
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_frequent
 from starloom.operators.ordered import number_rows, totals_before
 from starloom.runtime import checkpoint
 from starloom.sales.orders import internet_orders
@@ -60,9 +60,9 @@ def recommend(bought: DataFrame, places: int, passes: int = 1) -> DataFrame:
 def taste_groups(purchases: DataFrame, products: DataFrame, passes: int) -> DataFrame:
     """Each customer's `taste` label and number of products `owned`."""
     typical = products.agg(F.avg("buyers") * _SEED_POPULARITY).scalar()
-    seeds = products.select("productid", F.abs(F.log(F.col("buyers") / typical)).alias("misfit"))
+    seeds = products.withColumn("misfit", F.abs(F.log(F.col("buyers") / typical)))
     members = checkpoint(
-        lookup(purchases, seeds, ["productid"])
+        _with_product(purchases, seeds)
         .groupBy("customerid")
         .agg(
             F.min_by("productid", F.struct("misfit", "productid")).alias("taste"),
@@ -75,6 +75,10 @@ def taste_groups(purchases: DataFrame, products: DataFrame, passes: int) -> Data
     return members
 
 
+def _with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup_frequent(rows, products, ["productid"], frequency="buyers")
+
+
 def _group_buyers(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """How many members of each group bought each product."""
     grouped = lookup(purchases, members, ["customerid"]).groupBy("taste", "productid")
@@ -86,17 +90,17 @@ def _product_tastes(purchases: DataFrame, products: DataFrame, members: DataFram
     share = ratio(F.count("*"), F.lit(members.count()))
     shares = members.groupBy("taste").agg(share.alias("share"))
     counted = lookup(_group_buyers(purchases, members), shares, ["taste"])
-    counted = lookup(counted, products, ["productid"])
+    counted = _with_product(counted, products)
     # Decimals add up to the same vote in any order, which keeps the groups repeatable.
     excess = (ratio("group_buyers", "buyers") - F.col("share")).cast("decimal(8,6)")
-    votes = counted.select("productid", "taste", excess.alias("excess"))
-    return keep_last(votes, ["productid"], ["excess", "taste"])
+    votes = counted.select("productid", "buyers", "taste", excess.alias("excess"))
+    return checkpoint(keep_last(votes, ["productid"], ["excess", "taste"]))
 
 
 def _follow_products(purchases: DataFrame, product_tastes: DataFrame) -> DataFrame:
     """Move each customer to the group that their products speak for most strongly."""
     return (
-        lookup(purchases, product_tastes, ["productid"])
+        _with_product(purchases, product_tastes)
         .groupBy("customerid", "taste")
         .agg(F.sum("excess").alias("vote"), F.count("*").alias("owned"))
         .groupBy("customerid")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import lookup, lookup_frequent, union_all
 from starloom.runtime import checkpoint
 
 _PAIR = ["item_a", "item_b"]
@@ -23,7 +23,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = 128)
     `tile_size` items are neither held in one row nor paired out in full.
     """
     items = checkpoint(frequent_items(contents, min_baskets))
-    kept = lookup(contents, items, ["item"], "left_semi")
+    kept = checkpoint(_of_items(contents, items))
     sizes = kept.groupBy("basket").agg(F.count("*").alias("size"))
     large = checkpoint(sizes.where(F.col("size") > tile_size))
 
@@ -37,7 +37,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = 128)
 
     pairs = pairs.where(F.col("baskets") >= min_baskets)
     for side in ("a", "b"):
-        pairs = lookup(pairs, items.toDF("item", f"baskets_{side}"), {f"item_{side}": "item"})
+        item, count = f"item_{side}", f"baskets_{side}"
+        pairs = lookup_frequent(checkpoint(pairs), items.toDF(item, count), [item], count)
     return pairs
 
 
@@ -48,7 +49,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     the result and not the number of subsets of a basket. Equal baskets are counted together.
     """
     items = checkpoint(frequent_items(contents, min_baskets))
-    baskets = lookup(contents, items, ["item"], "left_semi").groupBy("basket").agg(_sorted_items())
+    baskets = _of_items(contents, items).groupBy("basket").agg(_sorted_items())
     weighted = checkpoint(baskets.groupBy("items").agg(F.count("*").alias("baskets")))
 
     levels = [items.select(F.array("item").alias("items"), "baskets")]
@@ -62,6 +63,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     return union_all(levels)
 
 
+def _of_items(contents: DataFrame, items: DataFrame) -> DataFrame:
+    return lookup_frequent(contents, items, ["item"], frequency="baskets", how="left_semi")
+
+
 def _sorted_items() -> Column:
     return F.sort_array(F.collect_list("item")).alias("items")
 

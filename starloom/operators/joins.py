@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime import checkpoint
+
 JoinKeys = Sequence[str] | Mapping[str, str]
 
 
@@ -38,6 +40,20 @@ def lookup(
     return rows.join(keyed, matches, how).drop(*hidden.values())
 
 
+def lookup_frequent(
+    rows: DataFrame, table: DataFrame, on: JoinKeys, frequency: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or semi `lookup` in a table whose column `frequency` says how common each key is.
+
+    The most common keys, one for each shuffle partition, are broadcast, and their rows are never
+    shuffled. No other key can hold more than one partition's fair share. `rows` are read twice.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = F.broadcast(checkpoint(table.orderBy(F.desc(frequency)).limit(partitions)))
+    others = lookup(rows, common, on, "left_anti")
+    return lookup(rows, common, on, how).unionByName(lookup(others, table, on, how))
+
+
 def join_bridge(rows: DataFrame, bridge: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join to a table that may hold any number of rows for one key.
 

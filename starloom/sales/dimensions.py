@@ -55,13 +55,15 @@ class Dimension:
 def with_addresses(customers: DataFrame, links: DataFrame, sales: Tables) -> DataFrame:
     """Give customers one row for each linked address, with its state and the person's name."""
     accounts = customers.select("customerid", F.col("personid").alias("businessentityid"))
-    # Customers without a person share the null key. Spark splits such a key only where a join
-    # has a shuffle of its own, so the two joins on it don't follow each other.
+    has_person = F.isnotnull("businessentityid")
+    # Spark splits a frequent person only where a join has a shuffle of its own, so the two joins
+    # on the person don't follow each other. Accounts without one go around all joins.
     return (
-        join_bridge(accounts, links, ["businessentityid"])
+        join_bridge(accounts.where(has_person), links, ["businessentityid"])
         .join(sales["address"], "addressid", "left")
         .join(sales["stateprovince"], "stateprovinceid", "left")
         .join(sales["person"], "businessentityid", "left")
+        .unionByName(accounts.where(~has_person), allowMissingColumns=True)
     )
 
 
