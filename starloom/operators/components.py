@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.runtime import checkpoint, checkpoint_as_table
+from starloom.runtime import checkpoint, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,17 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes on average, so even a long chain takes only logarithmically many passes,
     each on a smaller graph. Neighbours are aggregated and never listed, so hubs are harmless.
     """
-    graph = _simplified(edges.toDF("a", "b"))
     merges = []
-    while not graph.isEmpty():
-        merged = checkpoint(_least_neighbours(graph, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            moved = lookup(graph, merged, {end: "node"})
-            graph = moved.withColumn(end, F.col("component")).drop("component")
-        graph = _simplified(graph)
-
-    labels = merges.pop() if merges else graph.toDF("node", "component")
+    with temporary_tables(edges.sparkSession) as keep:
+        graph = keep(_simplified(edges.toDF("a", "b")))
+        while not graph.isEmpty():
+            merged = checkpoint(_least_neighbours(graph, seed=len(merges)))
+            merges.append(merged)
+            for end in ("a", "b"):
+                moved = lookup(graph, merged, {end: "node"})
+                graph = moved.withColumn(end, F.col("component")).drop("component")
+            graph = keep(_simplified(graph))
+
+    labels = merges.pop() if merges else edges.toDF("node", "component").limit(0)
     for merged in reversed(merges):
         followed = lookup(merged.toDF("node", "_next"), labels, {"_next": "node"})
         labels = followed.select("node", F.coalesce("component", "_next").alias("component"))
@@ -37,9 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(graph: DataFrame) -> DataFrame:
     """The graph without loops, half edges and repeated edges."""
     proper = graph.where(F.col("a") != F.col("b"))
-    return checkpoint_as_table(
-        proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -75,15 +75,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table, so that Spark knows the true size of the rows.
+def file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects for a location that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
-    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In
-    a loop their digits grow exponentially, until planning takes longer than the work.
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder within the shared one, which is removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    files, path = file_system(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function like `checkpoint` that makes Parquet tables, which last until the block ends.
+
+    Unlike a checkpoint, a table can be read in part, and Spark knows its true size. A checkpoint
+    inherits the estimate of its plan, whose digits grow exponentially in a loop of joins.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with temporary_folder(spark) as folder:
+
+        def keep(rows: DataFrame, *partition_by: str) -> DataFrame:
+            table = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.partitionBy(*partition_by).parquet(table)
+            return spark.read.schema(rows.schema).parquet(table)
+
+        yield keep
 
 
 @contextmanager
