@@ -7,20 +7,20 @@ belong to, so it needs facts that are stored by month, and it leaves all other m
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment, month_key
 from starloom.operators.joins import union_all
-from starloom.plans.fact_tables import with_order_month
+from starloom.plans.fact_tables import MonthIndex, with_order_month
 from starloom.runtime import checkpoint, run_together
 from starloom.sales.dimensions import KEYED_TABLES
-from starloom.sales.facts import FACT_TABLES, FACTS, SalesFact
+from starloom.sales.facts import FACT_TABLES, FACTS, SalesFact, build_together
 from starloom.sales.orders import ORDER_ID, ORDER_MONTH, distinct_lines, within_months
 from starloom.sources.declared import Source, Tables
-from starloom.sources.merging import key_range, partition_values
+from starloom.sources.merging import key_range
 from starloom.sources.sales import sales_sources
-from starloom.sources.stores import Target, open_folder
+from starloom.sources.stores import ParquetStore, Target, open_folder, partition_values
 
 
 def correct_facts(
@@ -33,33 +33,36 @@ def correct_facts(
     rebuilt; running the job again gives the same facts.
     """
     sales, store = sales_sources(spark, source), open_folder(spark, target)
-    stored = store.read_all([*FACT_TABLES, *KEYED_TABLES])
     for table in FACT_TABLES:
+        store.recover(table)
         store.require_partitioning(table, ORDER_MONTH)
-    months = _changed_months(sales, stored, since)
+    dimensions = store.read_all(KEYED_TABLES)
+    months = _changed_months(sales, store, since)
     if not months:
         return months
     changed = within_months(sales, months)
-    lines = distinct_lines(changed)
 
-    def rebuild(fact: SalesFact) -> None:
-        rows = checkpoint(with_order_month(fact.keyed_lines(lines, changed, stored)))
-        store.replace_partitions(fact.table, rows, ORDER_MONTH)
-        for month in set(months) - set(partition_values(rows, ORDER_MONTH)):
-            store.empty_partition(fact.table, rows, ORDER_MONTH, month)
+    def rebuild(fact: SalesFact, lines: DataFrame) -> None:
+        rows = with_order_month(lines)
+        MonthIndex(store, fact).add(rows)
+        store.replace_partitions(fact.table, rows, ORDER_MONTH, emptied=months)
 
-    run_together(spark, {fact.table: partial(rebuild, fact) for fact in FACTS})
+    with build_together(FACTS, distinct_lines(changed), changed, dimensions) as built:
+        writes = {fact.table: partial(rebuild, fact, built[fact.table]) for fact in FACTS}
+        run_together(spark, writes)
     return months
 
 
-def _changed_months(sales: Tables, stored: Tables, since: datetime) -> list[int]:
+def _changed_months(sales: Tables, store: ParquetStore, since: datetime) -> list[int]:
     """The months in which the changed orders belong now, and those in which they are stored."""
     headers, is_changed = sales["salesorderheader"], F.col("modifieddate") >= moment(since)
     changes = (rows.where(is_changed) for rows in (headers, sales["salesorderdetail"]))
     changed_orders = checkpoint(union_all(rows.select(ORDER_ID) for rows in changes).distinct())
 
-    dated = [with_order_month(stored[table]) for table in FACT_TABLES]
-    dated.append(headers.withColumn(ORDER_MONTH, month_key("orderdate")))
+    dated = [headers.withColumn(ORDER_MONTH, month_key("orderdate"))]
+    for fact in FACTS:
+        months = MonthIndex(store, fact).months_of(changed_orders)
+        dated.append(store.read_partitions(fact.table, ORDER_MONTH, months))
     places = union_all(rows.select(ORDER_ID, ORDER_MONTH) for rows in dated)
     in_reach = places.where(key_range(changed_orders, ORDER_ID)).distinct()
     return partition_values(in_reach.join(changed_orders, ORDER_ID), ORDER_MONTH)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import moment, month_key
 from starloom.sales.orders import ORDER_ID, ORDER_MONTH, channel_orders, sold_orders, within_months
 from starloom.sources.declared import Source, Tables
-from starloom.sources.merging import partition_values
 from starloom.sources.sales import sales_sources
-from starloom.sources.stores import ParquetStore, Target, open_folder
+from starloom.sources.stores import ParquetStore, Target, open_folder, partition_values
 
 TABLE = "daily_sales"
 
@@ -31,6 +30,7 @@ def reload_months(
     Their rows are marked as `reloaded`. The files of all other months are not touched.
     """
     sales, store = sales_sources(spark, source), open_folder(spark, target)
+    store.recover(TABLE)
     changed_lines = sales["salesorderdetail"].where(F.col("modifieddate") >= moment(since))
     touched = channel_orders(sales).join(changed_lines.select(ORDER_ID).distinct(), ORDER_ID)
     months = partition_values(touched, month_key("orderdate"))

@@ -1,13 +1,59 @@
 """Writing the sales facts, which may be stored whole or divided by order month."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of_date_key
+from starloom.runtime import cached
 from starloom.sales.facts import SalesFact
 from starloom.sales.orders import LINE_ID, ORDER_ID, ORDER_MONTH, with_headers
 from starloom.sources.declared import Tables
 from starloom.sources.merging import key_range, unstored
-from starloom.sources.stores import TableStore
+from starloom.sources.stores import TableStore, partition_values
+
+_RUN = "order_run"
+_RUN_BITS = 6
+
+
+@dataclass(frozen=True)
+class MonthIndex:
+    """The months in which a fact that is stored by month holds each run of 64 order ids.
+
+    An order's date can be amended, so its header doesn't tell where its lines were stored. Entries
+    are added before the lines that they describe; so the index may name too many months, but never
+    too few. It is built when first needed, and an entry without a run marks it as complete.
+    """
+
+    store: TableStore
+    fact: SalesFact
+
+    @property
+    def table(self) -> str:
+        """The name of the index in the store."""
+        return f"{self.fact.table}_months"
+
+    def months_of(self, orders: DataFrame) -> list[int]:
+        """The months that may hold lines of the order ids in `orders`, which are read twice."""
+        store = self.store
+        if not store.exists(self.table) or store.read(self.table).where(F.isnull(_RUN)).isEmpty():
+            entries = _entries(store.read(self.fact.table))
+            store.write(self.table, entries)
+            mark = store.spark.range(1, numPartitions=1).select(F.lit(0).alias(ORDER_MONTH))
+            store.write(self.table, entries.limit(0).unionByName(mark, True), "append")
+        runs = orders.select(_run()).distinct()
+        near = store.read(self.table).where(key_range(runs, _RUN))
+        return partition_values(near.join(runs, _RUN, "left_semi"), ORDER_MONTH)
+
+    def add(self, lines: DataFrame) -> None:
+        """Note where lines are about to be stored."""
+        self.store.write(self.table, _entries(lines), "append")
+
+
+def load_log(fact: SalesFact) -> str:
+    """The name of the table in which increments keep the points that they reached."""
+    return f"{fact.table}_loads"
 
 
 def with_order_month(rows: DataFrame) -> DataFrame:
@@ -17,6 +63,8 @@ def with_order_month(rows: DataFrame) -> DataFrame:
 
 def replace_fact(store: TableStore, fact: SalesFact, rows: DataFrame, by_month: bool) -> None:
     """Replace a stored fact. Stored `by_month`, its months can later be replaced one by one."""
+    store.clear(load_log(fact))
+    store.clear(MonthIndex(store, fact).table)
     if by_month:
         store.write(fact.table, with_order_month(rows), partition_by=ORDER_MONTH)
     else:
@@ -34,13 +82,30 @@ def append_lines(
 ) -> None:
     """Key those of a batch of `lines` that the stored fact lacks, and append each once.
 
-    Of the order headers and the stored fact, only the batch's ranges of ids are read. Finding them
-    reads the batch again, so it should be cached. `marks` are further columns for a new table; an
-    existing one keeps the columns that it has.
+    A new fact is stored by month, with `marks` as further columns; an existing one keeps its
+    layout. Of a fact stored by month, only the months of the batch's orders are read, and of the
+    headers only its range of ids. The batch is read several times, so it should be cached.
     """
-    headers = sales["salesorderheader"].where(key_range(lines, ORDER_ID))
-    new_lines = unstored(store, fact.table, lines, LINE_ID)
-    rows = fact.keyed_lines(new_lines, with_headers(sales, headers), dimensions).select("*", *marks)
-    if store.exists(fact.table):
-        rows = with_order_month(rows).to(store.read(fact.table).schema)
-    store.write(fact.table, rows, "append")
+    store.recover(fact.table)
+    near = with_headers(sales, sales["salesorderheader"].where(key_range(lines, ORDER_ID)))
+    keyed = fact.keyed_lines(lines.dropDuplicates([LINE_ID]), near, dimensions)
+    rows, index = with_order_month(keyed.select("*", *marks)), MonthIndex(store, fact)
+    if not store.exists(fact.table):
+        store.clear(index.table)
+        store.write(fact.table, rows, "append", ORDER_MONTH)
+        return
+    with cached(rows):
+        if store.partition_column(fact.table) == ORDER_MONTH:
+            stored = store.read_partitions(fact.table, ORDER_MONTH, index.months_of(rows))
+            index.add(rows)
+        else:
+            stored = store.read(fact.table)
+        store.write(fact.table, unstored(rows, stored, LINE_ID).to(stored.schema), "append")
+
+
+def _run() -> Column:
+    return F.shiftright(ORDER_ID, _RUN_BITS).alias(_RUN)
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    return lines.select(_run(), ORDER_MONTH).distinct().sortWithinPartitions(_RUN)

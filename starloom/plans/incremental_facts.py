@@ -1,20 +1,20 @@
 """Grow the sales warehouse between refreshes, by appending and without moving any stored key."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
-from starloom.operators.joins import union_all
-from starloom.plans.fact_tables import append_lines
+from starloom.plans.fact_tables import append_lines, load_log
 from starloom.runtime import cached, run_together
 from starloom.sales.dimensions import DATE_TABLE, KEYED_DIMENSIONS, Dimension, dim_date
 from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, SalesFact
 from starloom.sales.orders import ORDER_ID, with_headers
-from starloom.sources.declared import Source, Tables
+from starloom.sources.declared import Source
 from starloom.sources.merging import append_serial, key_range
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import TableStore, Target, open_target
@@ -23,6 +23,11 @@ _CHANGED = "modifieddate"
 _ORDER_TABLES = ("salesorderheader", "salesorderdetail")
 
 
+class _Points(NamedTuple):
+    headers_reached: datetime
+    lines_reached: datetime
+
+
 def extend_dimensions(
     spark: SparkSession,
     source: Source,
@@ -65,45 +70,44 @@ def load_increment(
     once both it and its header have been seen, in either order. It is keyed against the stored
     dimensions, and a fact that these loads create records the `load_number` of each line.
 
-    The point reached is kept in the table `<fact>_loads`. Repeating a load, finished or not,
-    doubles nothing.
+    The two extracts share no snapshot, so the table `<fact>_loads` keeps the last change seen in
+    each, and either may lag behind the other. Repeating a load, finished or not, doubles nothing.
     """
     sales, store = sales_sources(spark, source), open_target(spark, target)
-    log_table = f"{fact.table}_loads"
-    loads, reached = _last_load(store, log_table)
-    through = _latest_change(sales) if before is None else before - timedelta(microseconds=1)
-    if reached is not None and through <= reached:
+    seen = F.lit(True) if before is None else F.col(_CHANGED) < moment(before)
+    headers, lines = (sales[table].where(seen) for table in _ORDER_TABLES)
+    loads, reached = _last_load(store, load_log(fact))
+    through = _Points(*map(_latest_change, (headers, lines), reached))
+    if loads and through == reached:
         return
 
     dimensions = store.read_all(dimension.table for dimension in fact.dimensions)
-    seen = F.col(_CHANGED) <= moment(through)
-    headers, lines = (sales[table].where(seen) for table in _ORDER_TABLES)
     load_number = F.lit(loads + 1).alias("load_number")
-    with cached(_completed_after(headers, lines, reached)) as completed:
-        append_lines(store, fact, completed, with_headers(sales, headers), dimensions, load_number)
+    completed = _completed_since(headers, lines, reached) if loads else lines
+    with cached(completed.select(*LINE_COLUMNS)) as batch:
+        append_lines(store, fact, batch, with_headers(sales, headers), dimensions, load_number)
 
-    entry = spark.range(1, numPartitions=1).select(load_number, moment(through).alias("reached"))
-    store.write(log_table, entry, "append")
+    points = (moment(time).alias(name) for name, time in through._asdict().items())
+    entry = spark.range(1, numPartitions=1).select(load_number, *points)
+    store.write(load_log(fact), entry, "append")
 
 
-def _last_load(store: TableStore, log_table: str) -> tuple[int, datetime | None]:
-    """The number of loads so far, and the last change time that they covered."""
-    if not store.exists(log_table):
-        return 0, None
-    last = store.read(log_table).orderBy(F.desc("load_number")).first()
-    return (0, None) if last is None else (last.load_number, last.reached)
+def _last_load(store: TableStore, log_table: str) -> tuple[int, _Points]:
+    """The number of loads so far, and the points that they reached."""
+    if store.exists(log_table):
+        if last := store.read(log_table).orderBy(F.desc("load_number")).first():
+            return last.load_number, _Points(last.headers_reached, last.lines_reached)
+    return 0, _Points(datetime.min, datetime.min)
 
 
-def _latest_change(sales: Tables) -> datetime:
-    changes = union_all(sales[table].select(_CHANGED) for table in _ORDER_TABLES)
-    return changes.agg(F.max(_CHANGED)).first()[0] or datetime.min
+def _latest_change(rows: DataFrame, reached: datetime) -> datetime:
+    later = rows.where(F.col(_CHANGED) > moment(reached))
+    return later.agg(F.max(_CHANGED)).first()[0] or reached
 
 
-def _completed_after(headers: DataFrame, lines: DataFrame, after: datetime | None) -> DataFrame:
-    """The lines whose later half, line or header, changed after a time."""
-    if after is not None:
-        is_new = F.col(_CHANGED) > moment(after)
-        new_orders = headers.where(is_new).select(ORDER_ID)
-        early = lines.where(~is_new & key_range(new_orders, ORDER_ID))
-        lines = lines.where(is_new).unionByName(early.join(new_orders, ORDER_ID, "left_semi"))
-    return lines.select(*LINE_COLUMNS)
+def _completed_since(headers: DataFrame, lines: DataFrame, reached: _Points) -> DataFrame:
+    """The lines that are new, or whose header is. An extract may end among rows of equal time."""
+    is_new = F.col(_CHANGED) >= moment(reached.lines_reached)
+    new_orders = headers.where(F.col(_CHANGED) >= moment(reached.headers_reached)).select(ORDER_ID)
+    early = lines.where(~is_new & key_range(new_orders, ORDER_ID))
+    return lines.where(is_new).unionByName(early.join(new_orders, ORDER_ID, "left_semi"))

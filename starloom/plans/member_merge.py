@@ -48,6 +48,7 @@ class MemberDimension:
 
         Stored members keep their keys; new ones are keyed above the highest key in order of id.
         """
+        self.store.recover(MEMBERS.name)
         stored = self.store.read(MEMBERS.name, MEMBERS.schema)
         version, values = F.struct(*RECORD_ORDER), F.struct(*_VALUES)
         stored_state = version.alias("stored_version"), values.alias("stored_values")

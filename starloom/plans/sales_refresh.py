@@ -11,7 +11,7 @@ from starloom.plans.progress import RefreshLog
 from starloom.plans.sales_audit import fact_keys, warehouse_counts
 from starloom.runtime import checkpoint, run_together
 from starloom.sales.dimensions import DATE_TABLE, DIMENSION_TABLES, KEYED_DIMENSIONS, dim_date
-from starloom.sales.facts import FACTS, SalesFact
+from starloom.sales.facts import FACTS, SalesFact, build_together
 from starloom.sales.orders import distinct_lines
 from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
@@ -84,15 +84,19 @@ def _replace_dimensions(sales: Tables, store: TableStore, log: RefreshLog) -> No
 
 
 def _replace_facts(sales: Tables, store: TableStore, log: RefreshLog, by_month: bool) -> None:
+    pending = [fact for fact in FACTS if not log.has_finished(fact.table)]
+    if not pending:
+        return
     reads = {
         "lines": partial(distinct_lines, sales),
         "dimensions": partial(store.read_all, DIMENSION_TABLES),
     }
     lines, dimensions = run_together(store.spark, reads).values()
 
-    def replace(fact: SalesFact) -> None:
-        replace_fact(store, fact, fact.keyed_lines(lines, sales, dimensions), by_month)
+    def replace(fact: SalesFact, rows: DataFrame) -> None:
+        replace_fact(store, fact, rows, by_month)
         log.finish(fact.table)
 
-    pending = (fact for fact in FACTS if not log.has_finished(fact.table))
-    run_together(store.spark, {fact.table: partial(replace, fact) for fact in pending})
+    with build_together(pending, lines, sales, dimensions) as built:
+        writes = {fact.table: partial(replace, fact, built[fact.table]) for fact in pending}
+        run_together(store.spark, writes)

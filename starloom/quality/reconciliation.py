@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import REVENUE
 from starloom.operators.joins import lookup
+from starloom.runtime import cached, checkpoint
 from starloom.sales.dimensions import PROMOTION
 from starloom.sales.orders import (
     CHANNELS,
@@ -14,6 +15,7 @@ from starloom.sales.orders import (
     LINE_ID,
     RESELLER,
     distinct_lines,
+    line_revenue,
     line_totals,
 )
 from starloom.sources.declared import Source, Tables
@@ -30,25 +32,25 @@ def line_accounting(spark: SparkSession, source: Source, target: Target = None)
     fact, each once and with its outcome, as the table excluded_lines.
     """
     sales = sales_sources(spark, source)
-    lines, outcomes = sales["salesorderdetail"], _order_outcomes(sales)
-
-    def with_outcome(rows: DataFrame) -> DataFrame:
-        return rows.join(outcomes, "salesorderid", "left").fillna({"outcome": "no_order"})
-
-    excluded = with_outcome(distinct_lines(sales)).where(~F.col("outcome").isin(*CHANNELS))
-    open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
-
-    arrivals = lines.groupBy("salesorderid").agg(F.count("*").alias("arrivals"))
-    return (
-        with_outcome(line_totals(sales).join(arrivals, "salesorderid"))
-        .groupBy("outcome")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum(F.col("arrivals") - F.col("lines")).alias("repeats"),
-            F.count("*").alias("orders"),
-            F.sum("revenue").alias("revenue"),
-        )
+    lines = sales["salesorderdetail"]
+    judged = (
+        lines.groupBy(*lines.columns)
+        .agg((F.count("*") - 1).alias("repeats"))
+        .join(_order_outcomes(sales), "salesorderid", "left")
+        .fillna({"outcome": "no_order"})
     )
+    amounts = [F.sum(name).alias(name) for name in ("lines", "repeats", "revenue")]
+    with cached(judged):
+        excluded = judged.where(~F.col("outcome").isin(*CHANNELS))
+        open_target(spark, target).write(EXCLUDED_LINES, excluded.select(*lines.columns, "outcome"))
+        return checkpoint(
+            judged.withColumns({"lines": F.lit(1), "revenue": line_revenue()})
+            .groupBy("outcome", "salesorderid")
+            .agg(*amounts)
+            .groupBy("outcome")
+            .agg(F.count("*").alias("orders"), *amounts)
+            .select("outcome", "lines", "repeats", "orders", "revenue")
+        )
 
 
 def order_total_check(

@@ -4,9 +4,10 @@ A lookup that misses leaves a null key and keeps the line. freight, taxamt and t
 the whole order and are repeated on each of its lines, so they must not be summed over lines.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.operators.joins import lookup
 from starloom.operators.keys import key_map
-from starloom.runtime import run_together
+from starloom.runtime import run_together, temporary_tables
 from starloom.sales.dimensions import (
     CUSTOMER,
     DATE_ROLES,
@@ -27,6 +28,7 @@ from starloom.sales.dimensions import (
     build_dimensions,
 )
 from starloom.sales.orders import (
+    CHANNELS,
     LINE_ID,
     ORDER_ID,
     distinct_lines,
@@ -75,6 +77,7 @@ class SalesFact:
     """A line-level fact: the orders that it takes and the dimensions that describe them."""
 
     table: str
+    channel: str
     orders: Callable[[Tables], DataFrame]
     order_dimensions: Sequence[Dimension]
 
@@ -83,6 +86,12 @@ class SalesFact:
         """All dimensions of the fact, in the order of its key columns."""
         return (PRODUCT, *self.order_dimensions, PROMOTION)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of the fact, in order."""
+        keys = (dimension.key for dimension in self.dimensions)
+        return (ORDER_ID, LINE_ID, *keys, *MEASURES, *DATE_KEYS)
+
     def keyed_orders(self, sales: Tables, dimensions: Tables) -> DataFrame:
         """The fact's orders with the keys that need looking up only once for all their lines."""
         orders = self.orders(sales).drop("modifieddate").withColumns(date_keys())
@@ -93,9 +102,7 @@ class SalesFact:
     def keyed_lines(self, lines: DataFrame, sales: Tables, dimensions: Tables) -> DataFrame:
         """The fact's rows among distinct `lines`, keyed against built or stored `dimensions`."""
         sold = lines.join(self.keyed_orders(sales, dimensions), ORDER_ID)
-        keys = (dimension.key for dimension in self.dimensions)
-        columns = (ORDER_ID, LINE_ID, *keys, *MEASURES, *DATE_KEYS)
-        return _add_item_keys(sold, dimensions).select(*columns)
+        return _add_item_keys(sold, dimensions).select(*self.columns)
 
     def build(self, spark: SparkSession, source: Source) -> DataFrame:
         """The whole fact, keyed against dimensions that are built from the same sources."""
@@ -120,13 +127,43 @@ def credited_orders(sales: Tables) -> DataFrame:
     return lookup(reseller_orders(sales), first, ["territoryid"], null_safe=True)
 
 
-INTERNET_SALES = SalesFact("fact_internet_sales", internet_orders, (CUSTOMER, TERRITORY))
-RESELLER_SALES = SalesFact("fact_reseller_sales", credited_orders, (RESELLER, EMPLOYEE, TERRITORY))
+_ONLINE, _OFFLINE = CHANNELS
+INTERNET_SALES = SalesFact("fact_internet_sales", _ONLINE, internet_orders, (CUSTOMER, TERRITORY))
+RESELLER_SALES = SalesFact(
+    "fact_reseller_sales", _OFFLINE, credited_orders, (RESELLER, EMPLOYEE, TERRITORY)
+)
 
 FACTS = (INTERNET_SALES, RESELLER_SALES)
 FACT_TABLES = tuple(fact.table for fact in FACTS)
 
 
+def keyed_orders_of(facts: Sequence[SalesFact], sales: Tables, dimensions: Tables) -> DataFrame:
+    """The keyed orders of several facts with their `channel`. A key that a fact lacks is null."""
+    parts = (
+        fact.keyed_orders(sales, dimensions).withColumn("channel", F.lit(fact.channel))
+        for fact in facts
+    )
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+@contextmanager
+def build_together(
+    facts: Sequence[SalesFact], lines: DataFrame, sales: Tables, dimensions: Tables
+) -> Iterator[dict[str, DataFrame]]:
+    """The rows of several facts by table name, which can be read until the block ends.
+
+    The distinct `lines` are shuffled and joined once for all of them, and kept by channel.
+    """
+    sold = lines.join(keyed_orders_of(facts, sales, dimensions), ORDER_ID)
+    columns = dict.fromkeys(name for fact in facts for name in fact.columns)
+    with temporary_tables(lines.sparkSession) as keep:
+        kept = keep(_add_item_keys(sold, dimensions).select(*columns, "channel"), "channel")
+        yield {
+            fact.table: kept.where(F.col("channel") == fact.channel).select(*fact.columns)
+            for fact in facts
+        }
+
+
 def fact_internet_sales(spark: SparkSession, source: Source) -> DataFrame:
     """One row per online order line. A store's online order has no customer key."""
     return INTERNET_SALES.build(spark, source)

@@ -1,28 +1,29 @@
 """A fact with one row per order, on which freight, tax and the amount due can simply be summed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.sales.dimensions import CUSTOMER, EMPLOYEE, RESELLER, TERRITORY, build_dimensions
-from starloom.sales.facts import DATE_KEYS, FACTS, ORDER_AMOUNTS
-from starloom.sales.orders import CHANNELS, line_totals
-from starloom.sources.declared import Source
+from starloom.sales.facts import DATE_KEYS, FACTS, ORDER_AMOUNTS, keyed_orders_of
+from starloom.sales.orders import ORDER_ID, line_totals
+from starloom.sources.declared import Source, Tables
 from starloom.sources.sales import sales_sources
 
-_DIMENSIONS = (CUSTOMER, RESELLER, EMPLOYEE, TERRITORY)
+ORDER_FACT = "fact_sales_orders"
+ORDER_DIMENSIONS = (CUSTOMER, RESELLER, EMPLOYEE, TERRITORY)
+
+
+def order_rows(sales: Tables, dimensions: Tables, *header_columns: str) -> DataFrame:
+    """The order fact against built or stored `dimensions`, with any further `header_columns`."""
+    keys = (dimension.key for dimension in ORDER_DIMENSIONS)
+    measures = ("lines", "units", "revenue", *ORDER_AMOUNTS)
+    return (
+        keyed_orders_of(FACTS, sales, dimensions)
+        .join(line_totals(sales), ORDER_ID)
+        .select(ORDER_ID, "channel", *keys, *measures, *DATE_KEYS, *header_columns)
+    )
 
 
 def fact_sales_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders of both line facts, with the same keys, their line totals and their amounts."""
     sales = sales_sources(spark, source)
-    dimensions = build_dimensions(spark, sales, _DIMENSIONS)
-    online, offline = (
-        fact.keyed_orders(sales, dimensions).withColumn("channel", F.lit(channel))
-        for fact, channel in zip(FACTS, CHANNELS, strict=True)
-    )
-    keys = (dimension.key for dimension in _DIMENSIONS)
-    return (
-        online.unionByName(offline, allowMissingColumns=True)
-        .join(line_totals(sales), "salesorderid")
-        .select("salesorderid", "channel", *keys, *DATE_KEYS, "lines", "revenue", *ORDER_AMOUNTS)
-    )
+    return order_rows(sales, build_dimensions(spark, sales, ORDER_DIMENSIONS))

@@ -57,11 +57,15 @@ def sold_lines(sales: Tables) -> DataFrame:
 
 
 def line_totals(sales: Tables) -> DataFrame:
-    """The number of distinct `lines` and their `revenue` for each order id that has lines."""
+    """The number of distinct `lines`, their `units` and `revenue`, for each order id with lines."""
     return (
         distinct_lines(sales)
         .groupBy(ORDER_ID)
-        .agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("orderqty").alias("units"),
+            F.sum(line_revenue()).alias("revenue"),
+        )
     )
 
 

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.amounts import quotient
 from starloom.operators.joins import lookup
 from starloom.operators.keys import with_serial_key
-from starloom.runtime import checkpoint
-from starloom.sources.stores import ParquetStore, TableStore
+from starloom.sources.stores import ParquetStore, TableStore, partition_values
+
+BLOCK = "id_block"
+
+_MAX_BLOCKS = 1024
 
 
 def key_range(batch: DataFrame, key: str) -> Column:
@@ -19,27 +23,37 @@ def key_range(batch: DataFrame, key: str) -> Column:
     return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list[int]:
-    """The partitions that rows fall into. There are few: one for each month or block of keys."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+def id_block(key: str, block_size: int) -> Column:
+    """A partition for each `block_size` consecutive ids, so that a batch of near ids touches few.
+
+    Block numbers wrap around, which bounds the number of folders however sparse the ids are.
+    """
+    return F.pmod(quotient(F.col(key), block_size), F.lit(_MAX_BLOCKS)).cast("int").alias(BLOCK)
 
 
-def unstored(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """One row for each integer `key` among `rows` that the table lacks. `rows` are read twice.
+def unstored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of `rows` whose integer `key` isn't among the `stored` rows. `rows` are read twice.
 
     The table itself is the record of what has been stored, so an append of these rows completes
     a repeated or half-finished one exactly, however much later it comes.
     """
-    distinct = rows.dropDuplicates([key])
-    if not store.exists(table):
-        return distinct
-    stored = store.read(table).where(key_range(rows, key))
-    return distinct.join(stored, key, "left_anti").select(*rows.columns)
+    return rows.join(stored.where(key_range(rows, key)), key, "left_anti").select(*rows.columns)
+
 
+def append_new(
+    store: TableStore, table: str, rows: DataFrame, key: str, partition: str | None = None
+) -> None:
+    """Append one row for each integer `key` that the table lacks. It is safe to repeat.
 
-def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> None:
-    """Append one row for each integer `key` that the table lacks. It is safe to repeat."""
-    store.write(table, unstored(store, table, rows, key), "append")
+    If a key always falls in the same `partition`, only the partitions of `rows` are read.
+    """
+    new = rows.dropDuplicates([key])
+    if store.exists(table) and partition:
+        touched = store.read_partitions(table, partition, partition_values(rows, partition))
+        new = unstored(new, touched, key)
+    elif store.exists(table):
+        new = unstored(new, store.read(table), key)
+    store.write(table, new, "append", partition)
 
 
 def append_serial(
@@ -51,18 +65,25 @@ def append_serial(
 
 
 def upsert(
-    store: ParquetStore, table: str, rows: DataFrame, key: Sequence[str], partition: str
+    store: ParquetStore,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition: str,
+    changed: DataFrame | None = None,
 ) -> None:
     """Insert `rows`, which are unique by `key`, in place of stored rows with the same key.
 
     A key must always fall in the same `partition`. Only partitions with changes are rewritten.
+    `changed` may name the keys and partitions of `rows` and more, and the further ones are deleted.
+    Both are read several times.
     """
+    store.recover(table)
     if not store.exists(table):
         store.write(table, rows, partition_by=partition)
         return
-    rows = checkpoint(rows)
-    touched = partition_values(rows, partition)
-    if touched:
-        stored = store.read(table, rows.schema).where(F.col(partition).isin(touched))
-        untouched = lookup(stored, rows, key, "left_anti", null_safe=True)
-        store.replace_partitions(table, untouched.unionByName(rows), partition)
+    changed = rows if changed is None else changed
+    if touched := partition_values(changed, partition):
+        stored = store.read_partitions(table, partition, touched)
+        others = lookup(stored, changed.select(*key), key, "left_anti", null_safe=True)
+        store.replace_partitions(table, others.unionByName(rows), partition, emptied=touched)

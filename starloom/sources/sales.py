@@ -29,6 +29,15 @@ ORDER_LINES = SourceTable(
     optional=("carriertrackingnumber", "modifieddate"),
 )
 
+# The change log of the headers. Only the stream of order changes reads it.
+ORDER_VERSIONS = SourceTable(
+    "sales",
+    "salesorderversion",
+    """versionid bigint, salesorderid bigint, status string, orderdate timestamp_ntz,
+    duedate timestamp_ntz, shipdate timestamp_ntz, onlineorderflag boolean, customerid bigint,
+    territoryid bigint, freight decimal(19,4), taxamt decimal(19,4), totaldue decimal(19,4)""",
+)
+
 SALES_TABLES = (
     ORDER_HEADERS,
     ORDER_LINES,

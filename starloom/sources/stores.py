@@ -1,25 +1,29 @@
 """Named tables in a Parquet folder or a Spark catalog, behind the interface that loads write to."""
 
+import json
 import logging
 import secrets
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.runtime import run_together, scratch_folder
+from starloom.runtime import checkpoint, file_system, run_together, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 IfExists = Literal["replace", "append", "fail"]
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+_JOURNAL = "_journal"
+_INTENT = "_intent.json"
 
 
 class TableExistsError(RuntimeError):
@@ -55,6 +59,17 @@ class TableStore(ABC):
         """The column by which the stored table is divided, if there is one."""
         return None
 
+    def read_partitions(self, table: str, partition: str, values: Collection[int]) -> DataFrame:
+        """The rows with some values in the column by which the table is divided."""
+        return self.read(table).where(F.col(partition).isin(*values))
+
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace an undivided table with rows that may be computed from it."""
+        self.write(table, checkpoint(rows))
+
+    def recover(self, table: str) -> None:
+        """Complete a replacement that was cut off. A job calls this before it reads to write."""
+
     def write(
         self,
         table: str,
@@ -69,6 +84,8 @@ class TableStore(ABC):
         """
         if if_exists not in _SAVE_MODES:
             raise ValueError(f"if_exists must be one of {list(_SAVE_MODES)}, not {if_exists!r}")
+        if if_exists != "replace":
+            self.recover(table)
         if if_exists == "fail" and self.exists(table):
             raise TableExistsError(f"The table {table} already exists")
         if if_exists == "append" and self.exists(table):
@@ -77,6 +94,12 @@ class TableStore(ABC):
         self._save(table, rows, _SAVE_MODES[if_exists], partition_by)
         logger.info("Wrote %s (%s) in %.1f s", table, if_exists, time.monotonic() - started)
 
+    def clear(self, table: str) -> None:
+        """Leave a table without rows, if it exists."""
+        if self.exists(table):
+            columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.read(table).schema)
+            self.write(table, self.spark.range(0).select(*columns))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at the same time, leaving all others untouched."""
         run_together(self.spark, {name: partial(self.write, name, tables[name]) for name in tables})
@@ -92,7 +115,12 @@ class TableStore(ABC):
 
 @dataclass(frozen=True)
 class ParquetStore(TableStore):
-    """One Parquet folder per table under `root`, on any file system that Spark can reach."""
+    """One Parquet folder per table under `root`, on any file system that Spark can reach.
+
+    Rows that replace part of a table, or that are computed from it, go to a journal first. Once
+    that is complete, a small file records the intent, and only then is the table touched. So a job
+    that is killed at any point has either changed nothing or left all that `recover` needs.
+    """
 
     spark: SparkSession
     root: str
@@ -113,36 +141,99 @@ class ParquetStore(TableStore):
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
-    def require_partitioning(self, table: str, partition: str) -> None:
-        """Raise a PartitioningError unless the table is stored, divided by this column."""
+    def read_partitions(self, table: str, partition: str, values: Collection[int]) -> DataFrame:
+        """The rows of some partitions. The files of the others aren't even listed."""
+        self.require_partitioning(table, partition)
+        files, folder = file_system(self.spark, self.path(table))
+        names = (f"{partition}={value}" for value in values)
+        # If none of them is stored, any partition can supply the columns.
+        found = [name for name in names if files.exists(folder.suffix(f"/{name}"))]
+        paths = (f"{self.path(table)}/{name}" for name in found or [self._first_entry(table)])
+        rows = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+        return rows if found else rows.limit(0)
+
+    def require_partitioning(self, table: str, partition: str | None) -> None:
+        """Raise a PartitioningError unless the table is divided by this column, or not at all."""
         if self.partition_column(table) != partition:
-            raise PartitioningError(f"The table {table} is not stored by {partition}")
+            expected = f"by {partition}" if partition else "undivided"
+            raise PartitioningError(f"The table {table} is not stored {expected}")
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: str, emptied: Collection[int] = ()
+    ) -> None:
+        """Replace the partitions that occur in `rows`, and empty those of `emptied` that don't.
+
+        The files of all others stay as they are.
+        """
+        self._replace_through_journal(table, rows, partition, emptied)
+
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        self._replace_through_journal(table, rows, None, ())
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
+    def recover(self, table: str) -> None:
+        if intent := self._intent(table):
+            self._apply_journal(table, self.read(f"{_JOURNAL}/{table}"), **intent)
+
+    def _replace_through_journal(
+        self, table: str, rows: DataFrame, partition: str | None, emptied: Collection[int]
+    ) -> None:
+        if self._intent(table):
+            raise RuntimeError(f"A replacement in {table} was cut off; recover it first")
         self.require_partitioning(table, partition)
+        journal = f"{_JOURNAL}/{table}"
+        _write_files(rows.write, self.path(journal), "overwrite")
+        self._record_intent(table, {"partition": partition, "emptied": sorted(emptied)})
+        self._apply_journal(table, self.read(journal, rows.schema), partition, emptied)
+
+    def _apply_journal(
+        self, table: str, rows: DataFrame, partition: str | None, emptied: Collection[int]
+    ) -> None:
+        if partition is None:
+            _write_files(rows.write, self.path(table), "overwrite")
+        else:
+            self._swap_partitions(table, rows, partition)
+            for value in set(emptied) - set(partition_values(rows, partition) if emptied else ()):
+                self._empty_partition(table, rows, partition, value)
+        self._close_journal(table, rows)
+        logger.info("Replaced rows of %s", table)
+
+    def _swap_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
         writer = _partitioned(rows, partition).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite")
-        logger.info("Replaced partitions of %s", table)
 
-    def empty_partition(self, table: str, like: DataFrame, partition: str, value: int) -> None:
-        """Replace one partition with a file that has the columns of `like` and no rows."""
-        nothing = like.drop(partition).where(F.lit(False))
+    def _empty_partition(self, table: str, like: DataFrame, partition: str, value: int) -> None:
+        nothing = like.drop(partition).limit(0)
         nothing.write.parquet(f"{self.path(table)}/{partition}={value}", mode="overwrite")
 
+    def _close_journal(self, table: str, like: DataFrame) -> None:
+        self._record_intent(table, {})
+        _write_files(like.limit(0).write, self.path(f"{_JOURNAL}/{table}"), "overwrite")
+
+    def _intent(self, table: str) -> dict:
+        files, path = file_system(self.spark, self.path(f"{_JOURNAL}/{table}/{_INTENT}"))
+        if not files.exists(path):
+            return {}
+        with closing(files.open(path)) as stream:
+            content = bytes(stream.readAllBytes())
+        # A record that was cut off while it was written belongs to a job that changed nothing.
+        return json.loads(content) if content.endswith(b"}") else {}
+
+    def _record_intent(self, table: str, intent: dict) -> None:
+        files, path = file_system(self.spark, self.path(f"{_JOURNAL}/{table}/{_INTENT}"))
+        with closing(files.create(path, True)) as stream:
+            stream.write(json.dumps(intent).encode())
+
     def _save(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
-        writer = _partitioned(rows, partition_by).option("partitionOverwriteMode", "static")
-        # With an attempt id of its own, a write can't commit the files that a killed one left.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path(table), mode=mode)
+        if mode == "overwrite" and self._intent(table):
+            self._close_journal(table, rows)
+        _write_files(_partitioned(rows, partition_by), self.path(table), mode)
         if partition_by and not self.exists(table):
             # Without rows there is no partition, and so no file that would keep the schema.
-            self.empty_partition(table, rows, partition_by, 0)
+            self._empty_partition(table, rows, partition_by, 0)
 
     def _first_entry(self, table: str) -> str | None:
         """The name of a committed file or partition in the table's folder, if there is any."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        files, folder = file_system(self.spark, self.path(table))
         listed = files.listStatus(folder) if files.exists(folder) else ()
         names = (status.getPath().getName() for status in listed)
         # A first write that was interrupted leaves a folder with nothing but work files in it.
@@ -193,6 +284,17 @@ def open_folder(spark: SparkSession, target: Target = None) -> ParquetStore:
     return store
 
 
+def partition_values(rows: DataFrame, partition: Column | str) -> list[int]:
+    """The partitions that rows fall into. There are few: one for each month or block of keys."""
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+
+
+def _write_files(writer: DataFrameWriter, folder: str, mode: str) -> None:
+    # With an attempt id of its own, a write can't commit the files that a killed one left.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.option("partitionOverwriteMode", "static").parquet(folder, mode=mode)
+
+
 def _partitioned(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     if partition_by is None:
         return rows.write

@@ -1,14 +1,12 @@
-"""A large table that takes frequent small updates without being rewritten for each of them."""
+"""A small table in any store that is current after every update, and survives a kill during one."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.operators.grain import keep_last
 from starloom.operators.joins import union_all
-from starloom.operators.profiling import row_counts
 from starloom.runtime import checkpoint
 from starloom.sources.stores import TableStore
 
@@ -17,46 +15,28 @@ from starloom.sources.stores import TableStore
 class VersionedTable:
     """One current row per `key`: the one with the highest `version`.
 
-    Updates are appended to the table `<name>_pending`, and are folded into the table `name` once
-    they exceed `max_pending_share` of it. So the work follows the size of the updates, wherever
-    their keys lie. Every step is safe to interrupt and to repeat.
+    An update rewrites the whole table. Meanwhile the table `<name>_pending` holds a copy of every
+    current row, so each step is safe to interrupt and to repeat.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
     version: str
-    max_pending_share: float = 0.2
 
     @property
     def pending(self) -> str:
-        """The name of the table with the updates that haven't been folded in."""
+        """The name of the table with the copy, which is empty between updates."""
         return f"{self.name}_pending"
 
-    def read(self) -> DataFrame:
-        """The current rows, pending updates included."""
-        return keep_last(union_all(self._parts().values()), self.key, [self.version])
-
     def update(self, rows: DataFrame) -> None:
         """Insert or replace rows that are unique by key. An older version changes nothing."""
-        if not self._stored_names():
+        stored = self.store.read_all(filter(self.store.exists, (self.name, self.pending)))
+        if not stored:
             self.store.write(self.name, rows)
             return
-        self.store.write(self.pending, rows, "append")
-        sizes = dict(row_counts(self._parts()).collect())
-        if sizes[self.pending] > self.max_pending_share * sizes.get(self.name, 0):
-            self.fold()
-
-    def fold(self) -> None:
-        """Move all pending updates into the main table, which is then current by itself."""
-        current = checkpoint(self.read())
-        # While either table is being replaced, the other holds every current row.
+        versions = union_all([*stored.values(), rows])
+        current = checkpoint(keep_last(versions, self.key, [self.version]))
         self.store.write(self.pending, current, "append")
         self.store.write(self.name, current)
-        self.store.write(self.pending, current.where(F.lit(False)))
-
-    def _stored_names(self) -> list[str]:
-        return [table for table in (self.name, self.pending) if self.store.exists(table)]
-
-    def _parts(self) -> dict[str, DataFrame]:
-        return self.store.read_all(self._stored_names() or [self.name])
+        self.store.write(self.pending, current.limit(0))

@@ -2,10 +2,10 @@
 
 A line may be repeated, or come before or after its header, by any length of time. No watermark
 could bound that, so these jobs keep no stream state: what they must remember lies in stored
-tables, of which each batch reads only the range of ids that it touches.
+tables, of which each batch reads only the partitions that it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,8 @@ from starloom.runtime import cached, checkpoint
 from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, RESELLER_SALES
 from starloom.sales.orders import LINE_ID, ORDER_ID, with_headers
 from starloom.sources.declared import Tables
-from starloom.sources.merging import append_new, key_range
-from starloom.sources.stores import TableStore
+from starloom.sources.merging import BLOCK, append_new, id_block
+from starloom.sources.stores import ParquetStore, TableStore, partition_values
 from starloom.streaming.feeds import Schedule
 
 SEEN_HEADERS = "stream_seen_headers"
@@ -44,37 +44,42 @@ def stream_reseller_fact(
     dimensions: Tables,
     store: TableStore,
     schedule: Schedule,
+    orders_per_block: int = 1_000_000,
 ) -> StreamingQuery:
     """Match streams of headers and lines, and append each reseller line to the fact once.
 
-    Headers are kept for lines that come later, and lines are kept if they come before their
-    header. `sales` supplies the customers and salespeople.
+    Headers are kept for lines that come later, and lines are kept only until their header comes.
+    Both lie in `stream_memory`, divided into blocks of order ids; `orders_per_block` must stay the
+    same for the life of the stream. `sales` supplies the customers and salespeople.
     """
     headers = headers.drop("ordernote", "modifieddate")
+    memory = stream_memory(store, schedule)
 
     def store_batch(batch: DataFrame) -> None:
         with cached(batch.dropDuplicates([ORDER_ID, LINE_ID])) as rows:
-            new_headers = rows.where(F.isnull(LINE_ID)).select(*headers.columns)
-            new_lines = rows.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS)
-            seen, released = _remember(store, new_headers, new_lines, key_range(rows, ORDER_ID))
-            offered = new_lines.unionByName(checkpoint(released))
-            append_lines(store, RESELLER_SALES, offered, with_headers(sales, seen), dimensions)
+            blocks = partition_values(rows, BLOCK)
+            new_headers = rows.where(F.isnull(LINE_ID)).select(*headers.columns, BLOCK)
+            new_lines = rows.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS, BLOCK)
+            append_new(memory, SEEN_HEADERS, new_headers, ORDER_ID, BLOCK)
+            seen = memory.read_partitions(SEEN_HEADERS, BLOCK, blocks).drop(BLOCK)
+            offered = checkpoint(_with_early_lines(memory, new_lines, blocks))
+        append_lines(store, RESELLER_SALES, offered, with_headers(sales, seen), dimensions)
+        # Lines leave the memory only now that they are stored, so a failure loses none.
+        waiting = offered.join(seen, ORDER_ID, "left_anti").dropDuplicates([LINE_ID])
+        memory.replace_partitions(EARLY_LINES, waiting, BLOCK, emptied=blocks)
 
     # One stream carries both kinds of row; a header is a row without a line id.
     arrivals = headers.unionByName(lines.select(*LINE_COLUMNS), allowMissingColumns=True)
-    return schedule.start(arrivals, store_batch)
+    return schedule.start(arrivals.select("*", id_block(ORDER_ID, orders_per_block)), store_batch)
 
 
-def _remember(
-    store: TableStore, headers: DataFrame, lines: DataFrame, in_reach: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's headers, and those of its lines whose header hasn't come yet.
+def stream_memory(store: TableStore, schedule: Schedule) -> ParquetStore:
+    """The tables in which a stream remembers rows. Like its offsets, they lie with its progress."""
+    return ParquetStore(store.spark, f"{schedule.progress.rstrip('/')}/memory")
 
-    Returns all headers seen so far that are `in_reach` of the batch, and the earlier lines that
-    were waiting for one of the batch's own.
-    """
-    append_new(store, SEEN_HEADERS, headers, ORDER_ID)
-    seen = store.read(SEEN_HEADERS).where(in_reach)
-    # A repeated batch stores its early lines twice, which is harmless: the fact drops copies.
-    store.write(EARLY_LINES, lines.join(seen, ORDER_ID, "left_anti"), "append")
-    return seen, store.read(EARLY_LINES).where(in_reach).join(headers, ORDER_ID, "left_semi")
+
+def _with_early_lines(memory: ParquetStore, lines: DataFrame, blocks: list[int]) -> DataFrame:
+    memory.recover(EARLY_LINES)
+    if not memory.exists(EARLY_LINES):
+        memory.write(EARLY_LINES, lines.limit(0), partition_by=BLOCK)
+    return lines.unionByName(memory.read_partitions(EARLY_LINES, BLOCK, blocks))

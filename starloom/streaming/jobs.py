@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sales.dimensions import Dimension
 from starloom.sales.facts import INTERNET_SALES, RESELLER_SALES
+from starloom.sales.order_fact import ORDER_DIMENSIONS, ORDER_FACT
 from starloom.sources.care import MEMBER_RECORDS
 from starloom.sources.declared import Source, SourceTable
-from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
+from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, ORDER_VERSIONS, sales_sources
 from starloom.sources.stores import Target, open_target
-from starloom.streaming import facts, members, orders
+from starloom.streaming import facts, members, order_changes, orders
 from starloom.streaming.feeds import Schedule, read_feed
 
 
@@ -52,6 +53,7 @@ STREAMS = {
     RESELLER_SALES.table: StreamJob(
         facts.stream_reseller_fact, [ORDER_HEADERS, ORDER_LINES], RESELLER_SALES.dimensions
     ),
+    ORDER_FACT: StreamJob(order_changes.stream_order_fact, [ORDER_VERSIONS], ORDER_DIMENSIONS),
     orders.DAY_DIMENSION: StreamJob(orders.stream_day_dimension, [ORDER_HEADERS]),
     orders.DAILY_ORDERS: StreamJob(orders.stream_order_totals, [ORDER_HEADERS]),
     members.MEMBER_STATUS: StreamJob(members.stream_current_members, [MEMBER_RECORDS]),

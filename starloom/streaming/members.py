@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.care.records import MEMBER_ID, RECORD_ORDER, identified
-from starloom.sources.stores import TableStore
-from starloom.sources.versioned import VersionedTable
+from starloom.runtime import cached
+from starloom.sources.merging import upsert
+from starloom.sources.stores import TableStore, open_folder
 from starloom.streaming.feeds import Schedule
 
 MEMBER_STATUS = "member_status"
+BUCKET = "member_bucket"
 
 _STATUS = ("id_ips", "tipo_usuario", "fecha_retiro")
 
 
-def member_status(store: TableStore) -> VersionedTable:
-    """The stored status of all members. Of a member's rows, the one with most records is newest."""
-    return VersionedTable(store, MEMBER_STATUS, [MEMBER_ID], version="records")
-
-
 def stream_current_members(
-    records: DataFrame, store: TableStore, schedule: Schedule
+    records: DataFrame, store: TableStore, schedule: Schedule, buckets: int = 64
 ) -> StreamingQuery:
     """Keep each member's latest record, first change and record count in `member_status`.
 
     The latest record is a running maximum, so an older one that arrives later never wins. The
-    state has one small row per member, and each batch stores only the members that it touched.
+    state has one small row per member. The table is current after every batch. It is divided into
+    `buckets` by a hash of the member, and a batch rewrites only those of the members it touches;
+    their number must stay the same for the life of the table.
     """
+    folder = open_folder(records.sparkSession, store)
+    bucket = F.pmod(F.xxhash64(MEMBER_ID), F.lit(buckets)).cast("int")
+
+    def store_batch(batch: DataFrame) -> None:
+        with cached(batch.withColumn(BUCKET, bucket).repartition(BUCKET)) as changed:
+            upsert(folder, MEMBER_STATUS, changed, [MEMBER_ID], BUCKET)
+
     members = (
         identified(records)
         .groupBy(MEMBER_ID)
@@ -38,4 +44,4 @@ def stream_current_members(
         .select("*", "latest.*")
         .select(MEMBER_ID, "id_registro", "actualizado", *_STATUS, "member_since", "records")
     )
-    return schedule.start(members, member_status(store).update, "update")
+    return schedule.start(members, store_batch, "update")

@@ -33,8 +33,8 @@ def stream_day_dimension(
 
 
 def order_totals(store: TableStore) -> VersionedTable:
-    """The stored daily totals. They are few, so every update is folded in at once."""
-    return VersionedTable(store, DAILY_ORDERS, _DAILY_KEY, version="orders", max_pending_share=0)
+    """The stored daily totals. They are few, so every update rewrites them all."""
+    return VersionedTable(store, DAILY_ORDERS, _DAILY_KEY, version="orders")
 
 
 def stream_order_totals(

@@ -11,13 +11,16 @@ from starloom.functions.dates import moment
 from starloom.plans import daily_summary
 from starloom.plans.incremental_facts import extend_dimensions, load_increment
 from starloom.plans.member_merge import MEMBERS, MemberDimension
+from starloom.plans.sales_refresh import load_facts
 from starloom.quality.reconciliation import EXCLUDED_LINES, line_accounting
 from starloom.sales.dimensions import CUSTOMER, dim_customer
-from starloom.sales.facts import FACTS
+from starloom.sales.facts import FACTS, INTERNET_SALES
+from starloom.sales.orders import ORDER_MONTH, with_headers
 from starloom.sources.sales import sales_sources
 from starloom.sources.stores import ParquetStore
 from tests.support.compare import assert_as_stated, assert_same, rows_of, run_sql
 from tests.support.frames import data_files, frame
+from tests.support.stores import KilledInSwap, WatchedStore
 
 RECORD_COLUMNS = """id_registro bigint, numero_identificacion string, actualizado timestamp_ntz,
     nombre string, estado_civil string, tipo_usuario string, id_ips string"""
@@ -49,7 +52,7 @@ def test_a_line_is_stored_by_the_first_load_that_sees_it_and_its_header(spark, s
         load_increment(spark, odd, ForgetfulStore(spark, store.root), fact=fact)
     load_increment(spark, odd, store, fact=fact)
     stored = store.read(fact.table)
-    assert_as_stated(stored.drop("load_number"), fact.table, odd)
+    assert_as_stated(stored.drop("load_number", ORDER_MONTH), fact.table, odd)
 
     loads = """SELECT salesorderdetailid,
         1 + (year(greatest(l.modifieddate, h.modifieddate)) > 2023)::INT
@@ -58,6 +61,48 @@ def test_a_line_is_stored_by_the_first_load_that_sees_it_and_its_header(spark, s
     assert set(numbered) <= set(rows_of(run_sql(loads, odd)))
 
 
+def assert_internet_fact_is_whole(store, extracts):
+    stored = store.read(INTERNET_SALES.table).select(*INTERNET_SALES.columns)
+    assert_as_stated(stored, INTERNET_SALES.table, extracts)
+
+
+@pytest.mark.parametrize("lagging", ["salesorderheader", "salesorderdetail"])
+def test_no_line_is_lost_when_one_extract_lags_by_a_day(spark, store, typical, lagging):
+    extend_dimensions(spark, typical, store, INTERNET_SALES.dimensions)
+    sales = seen_before(sales_sources(spark, typical), lagging, date(2024, 6, 4))
+    for table in ("salesorderheader", "salesorderdetail"):
+        sales = seen_before(sales, table, date(2024, 6, 5))
+    for source in (sales, typical):
+        load_increment(spark, source, store)
+    assert_internet_fact_is_whole(store, typical)
+
+
+def test_a_refresh_from_older_sources_sets_the_increments_back(spark, store, odd):
+    sales = sales_sources(spark, odd)
+    extend_dimensions(spark, sales, store)
+    load_increment(spark, sales, store)
+    load_facts(spark, seen_before(sales, "salesorderdetail", date(2024, 1, 1)), store)
+    load_increment(spark, sales, store)
+    assert_internet_fact_is_whole(store, odd)
+
+
+def test_a_small_batch_reads_its_own_months_and_finds_an_order_that_moved(spark, store, typical):
+    sales = sales_sources(spark, typical)
+    extend_dimensions(spark, sales, store, INTERNET_SALES.dimensions)
+    for before in (datetime(2024, 1, 1), None):
+        load_increment(spark, sales, store, before)
+
+    headers, later = sales["salesorderheader"], moment(date(2030, 1, 1))
+    is_moved = F.to_date("orderdate").between(date(2022, 6, 10), date(2022, 6, 15))
+    times = ("orderdate", "modifieddate")
+    amended = {name: F.when(is_moved, later).otherwise(F.col(name)) for name in times}
+    watched = WatchedStore(spark, store.root)
+    load_increment(spark, with_headers(sales, headers.withColumns(amended)), watched)
+    months = watched.partitions_read(INTERNET_SALES.table)
+    assert f"{ORDER_MONTH}=202206" in months and len(months) <= 8
+    assert_internet_fact_is_whole(store, typical)
+
+
 def test_extending_a_dimension_moves_no_key(spark, store, odd):
     sales = sales_sources(spark, odd)
     extend_dimensions(spark, seen_before(sales, "customer", date(2024, 1, 1)), store, [CUSTOMER])
@@ -115,6 +160,27 @@ def test_merged_members_keep_their_keys_and_ignore_stale_records(spark, store):
     ]
 
 
+def test_a_merge_that_is_killed_between_two_blocks_loses_no_key(spark, store):
+    # The member ids are made up for the test.
+    def records(year, members):
+        rows = ((year, who, datetime(year, 1, 1), str(year), None, None, None) for who in members)
+        return frame(spark, RECORD_COLUMNS, rows)
+
+    members = MemberDimension(store, block_size=2)
+    members.load(records(2021, "bcdef"))
+    with pytest.raises(InterruptedError):
+        MemberDimension(KilledInSwap(spark, store.root), block_size=2).merge(records(2022, "abd"))
+    members.merge(records(2022, "abd"))
+    assert rows_of(members.read().select(MEMBERS.key, "numero_identificacion", "outcome")) == [
+        (1, "b", "updated"),
+        (2, "c", "unchanged"),
+        (3, "d", "updated"),
+        (4, "e", "unchanged"),
+        (5, "f", "unchanged"),
+        (6, "a", "inserted"),
+    ]
+
+
 def test_lines_that_reach_no_fact_are_stored_with_the_reason(spark, store, odd):
     line_accounting(spark, odd, store)
     assert_as_stated(store.read(EXCLUDED_LINES), "excluded_lines", odd)

@@ -1,14 +1,14 @@
-"""A versioned table stays current through small updates, stale ones and interrupted folds."""
+"""A versioned table stays current through small updates, stale ones and interrupted ones."""
 
 import shutil
 from dataclasses import dataclass, field, replace
 
 import pytest
 
-from starloom.sources.stores import MissingTableError, ParquetStore
+from starloom.sources.stores import ParquetStore
 from starloom.sources.versioned import VersionedTable
 from tests.support.compare import rows_of
-from tests.support.frames import data_files, frame
+from tests.support.frames import frame
 
 COLUMNS = "id int, version int, town string"
 FIRST = [(number, 1, "a") for number in range(10)]
@@ -37,28 +37,20 @@ def table(spark, store):
     return towns
 
 
-def test_small_updates_are_visible_at_once_and_folded_in_later(spark, store, table):
-    files = data_files(store.path("towns"))
+def test_even_the_smallest_update_is_stored_at_once(spark, store, table):
     table.update(frame(spark, COLUMNS, [(0, 2, None), (1, 0, "stale")]))
-    assert rows_of(table.read()) == [(0, 2, None), *FIRST[1:]]
-    assert data_files(store.path("towns")) == files
+    assert rows_of(store.read("towns")) == [(0, 2, None), *FIRST[1:]]
 
     table.update(frame(spark, COLUMNS, [(10, 1, "new")]))
     assert rows_of(store.read("towns")) == [(0, 2, None), *FIRST[1:], (10, 1, "new")]
     assert store.read(table.pending).isEmpty()
 
 
-@pytest.mark.parametrize("fatal_write", [2, 3, 4])
-def test_an_interrupted_fold_loses_nothing(spark, store, table, fatal_write):
+@pytest.mark.parametrize("fatal_write", [1, 2, 3])
+def test_an_interrupted_update_loses_nothing(spark, store, table, fatal_write):
     moved = [(number, 2, "b") for number in range(5)]
     update = frame(spark, COLUMNS, moved)
     with pytest.raises(InterruptedError):
         replace(table, store=KilledStore(spark, store.root, fatal_write)).update(update)
-    assert rows_of(table.read()) == moved + FIRST[5:]
     table.update(update)
     assert rows_of(store.read("towns")) == moved + FIRST[5:]
-
-
-def test_a_table_that_never_had_an_update_is_missing(store):
-    with pytest.raises(MissingTableError, match="towns"):
-        VersionedTable(store, "towns", ["id"], "version").read()

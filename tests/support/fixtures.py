@@ -47,7 +47,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.retainedExecutions": "100",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )

@@ -1,6 +1,7 @@
 """Small DataFrames from literal rows, and a look at what Spark does with them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +23,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran within it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def known() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        queries = (listed.apply(index) for index in range(listed.size()))
+        return {query.executionId(): query.physicalPlanDescription() for query in queries}
+
+    plans, earlier = [], known()
+    yield plans
+    plans += [plan for number, plan in known().items() if number not in earlier]
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     files = Path(folder).rglob("*.parquet")

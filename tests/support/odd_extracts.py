@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 EXTRACTS = (
     "salesorderheader",
     "salesorderdetail",
+    "salesorderversion",
     "salescustomer",
     "businessentity",
     "businessentityaddress",
@@ -145,6 +146,15 @@ def odd_orders(draw: OddRows) -> dict[str, list[dict]]:
     return {"salesorderheader": headers, "salesorderdetail": draw.with_copies(lines)}
 
 
+def odd_versions(draw: OddRows) -> dict[str, list[dict]]:
+    """Up to three unrelated versions of each header, whose ids don't follow their times."""
+    headers = [header for _ in range(3) for header in odd_orders(draw)["salesorderheader"]]
+    status = draw.one(["placed", "amended", "shipped", "cancelled", "reopened", "Cancelled"])
+    marks = draw.keyed("versionid", ids(380), status=status)
+    versions = [header | mark for header, mark in zip(draw.random.sample(headers, 380), marks)]
+    return {"salesorderversion": draw.with_copies(versions)}
+
+
 def odd_entities(draw: OddRows) -> dict[str, list[dict]]:
     """Customers, people, addresses and products."""
     time, text, entity = draw.one(moments(DAYS)), draw.maybe(TEXTS), draw.one(ids(50))
@@ -332,7 +342,8 @@ def odd_care(draw: OddRows) -> dict[str, list[dict]]:
 def odd_rows(seed: int) -> dict[str, list[dict]]:
     """The rows of every extract."""
     draw = OddRows(seed)
-    return odd_orders(draw) | odd_entities(draw) | odd_lookups(draw) | odd_care(draw)
+    makers = (odd_orders, odd_entities, odd_lookups, odd_care, odd_versions)
+    return {name: rows for make in makers for name, rows in make(draw).items()}
 
 
 def write_extracts(folder: Path, like: Path, rows: dict[str, list[dict]]) -> str:

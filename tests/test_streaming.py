@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.plans.sales_refresh import full_refresh, load_dimensions
 from starloom.sales.dimensions import build_dimensions
+from starloom.sales.orders import ORDER_MONTH
 from starloom.sources.care import MEMBER_RECORDS
-from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
+from starloom.sources.merging import BLOCK
+from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, ORDER_VERSIONS, sales_sources
 from starloom.sources.stores import ParquetStore
-from starloom.streaming import facts, members, orders
+from starloom.streaming import facts, members, order_changes, orders
 from starloom.streaming.feeds import Schedule, read_feed
 from starloom.streaming.jobs import STREAMS
-from tests.support.compare import assert_as_stated
+from tests.support.compare import assert_as_stated, assert_same, run_sql
+from tests.support.frames import data_files
 
 DELIVERIES = 3
 
@@ -50,6 +53,7 @@ def feed(spark, odd, store, tmp_path):
                     job(*feeds, store=store, schedule=CrashingSchedule(progress)).awaitTermination()
             else:
                 job(*feeds, store=store, schedule=Schedule(progress)).awaitTermination()
+        return Schedule(progress)
 
     return run
 
@@ -61,12 +65,25 @@ def warehouse(spark, odd):
 
 def test_streamed_lines_make_the_internet_fact(feed, store, odd, warehouse):
     feed(partial(facts.stream_internet_fact, **warehouse), ORDER_LINES)
-    assert_as_stated(store.read("fact_internet_sales"), "fact_internet_sales", odd)
+    stored = store.read("fact_internet_sales").drop(ORDER_MONTH)
+    assert_as_stated(stored, "fact_internet_sales", odd)
 
 
 def test_streamed_headers_and_lines_make_the_reseller_fact(feed, store, odd, warehouse):
-    feed(partial(facts.stream_reseller_fact, **warehouse), ORDER_HEADERS, ORDER_LINES)
-    assert_as_stated(store.read("fact_reseller_sales"), "fact_reseller_sales", odd)
+    job = partial(facts.stream_reseller_fact, orders_per_block=50, **warehouse)
+    schedule = feed(job, ORDER_HEADERS, ORDER_LINES)
+    stored = store.read("fact_reseller_sales").drop(ORDER_MONTH)
+    assert_as_stated(stored, "fact_reseller_sales", odd)
+
+    waiting = facts.stream_memory(store, schedule).read(facts.EARLY_LINES)
+    without_header = """SELECT DISTINCT salesorderdetailid
+        FROM salesorderdetail ANTI JOIN salesorderheader USING (salesorderid)"""
+    assert_same(waiting.select("salesorderdetailid"), run_sql(without_header, odd))
+
+
+def test_the_latest_version_inserts_updates_or_deletes_its_order(feed, store, odd, warehouse):
+    feed(partial(order_changes.stream_order_fact, orders_per_block=50, **warehouse), ORDER_VERSIONS)
+    assert_as_stated(store.read("fact_sales_orders").drop(BLOCK), "current_orders", odd)
 
 
 def test_a_stream_extends_a_stored_fact_against_the_stored_dimensions(
@@ -97,4 +114,19 @@ def test_late_orders_count_on_their_own_day(feed, store, odd):
 
 def test_an_older_record_never_overwrites_a_newer_one(feed, store, odd):
     feed(members.stream_current_members, MEMBER_RECORDS)
-    assert_as_stated(members.member_status(store).read(), "member_status", odd)
+    assert_as_stated(store.read(members.MEMBER_STATUS).drop(members.BUCKET), "member_status", odd)
+
+
+def test_a_last_batch_of_one_record_is_stored_in_its_bucket_alone(spark, store, typical, tmp_path):
+    records = pq.read_table(f"{typical}/afiliado.parquet")
+    (tmp_path / "feed").mkdir()
+    for number, delivery in enumerate([records[:-1], records[-1:]]):
+        before = data_files(store.path(members.MEMBER_STATUS))
+        pq.write_table(delivery, tmp_path / "feed" / f"{number}.parquet")
+        arrivals = read_feed(spark, MEMBER_RECORDS, str(tmp_path / "feed"))
+        schedule = Schedule(str(tmp_path / "progress"))
+        members.stream_current_members(arrivals, store, schedule, buckets=8).awaitTermination()
+
+    stored = store.read(members.MEMBER_STATUS).drop(members.BUCKET)
+    assert_as_stated(stored, "member_status", typical)
+    assert len(before.keys() - data_files(store.path(members.MEMBER_STATUS)).keys()) == 1
