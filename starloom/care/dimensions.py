@@ -1,6 +1,6 @@
 """The eight dimensions of the health-care warehouse, under dense, repeatable keys."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -99,32 +99,56 @@ def dim_person(
     spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Members, withdrawn or not, as of their latest record. A bad birth date becomes null."""
-    members = latest_records(care_sources(spark, source)["afiliado"], PERSON.attributes)
-    people = members.withColumn("fecha_nacimiento", parse_date("fecha_nacimiento"))
-    return conform(number_rows(people, PERSON.key, [MEMBER_ID]), PERSON, load_date)
+    return person_rows(_number_people(care_sources(spark, source), PERSON.attributes), load_date)
 
 
 def dim_demographics(
     spark: SparkSession, source: Source, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Members' profiles and ages on the load date, unless the latest record lacks a user type."""
-    stated = [name for name in DEMOGRAPHICS.attributes if name != "edad"]
-    members = latest_records(care_sources(spark, source)["afiliado"], stated)
-    profiles = members.dropna(subset=list(DEMOGRAPHICS.required)).withColumns(
+    members = latest_records(care_sources(spark, source)["afiliado"], _profile_columns())
+    return demographic_rows(_number_profiles(members), load_date)
+
+
+def dim_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct diagnoses by person and day of the visit."""
+    stated = diagnoses(care_sources(spark, source)["atencion"])
+    return conform(with_surrogate_key(stated, DIAGNOSIS.key), DIAGNOSIS)
+
+
+def diagnoses(requests: DataFrame) -> DataFrame:
+    """The person, diagnosis and day of each request that has the first two."""
+    stated = requests.dropna(subset=["id_usuario", "diagnostico"])
+    described = stated.select("id_usuario", "diagnostico", F.to_date("fecha_atencion"))
+    return described.toDF(*DIAGNOSIS.attributes)
+
+
+def number_members(care: Tables) -> DataFrame:
+    """Each member's latest record with their person key and, if they have one, their profile key.
+
+    Both dimensions, the withdrawal fact and every lookup of a member are read from these rows.
+    """
+    columns = [*PERSON.attributes, *_profile_columns(), "fecha_retiro", "cambio_a_eps"]
+    people = _number_people(care, list(dict.fromkeys(columns)))
+    others = people.where(" OR ".join(f"{name} IS NULL" for name in DEMOGRAPHICS.required))
+    return _number_profiles(people).unionByName(others, allowMissingColumns=True)
+
+
+def person_rows(members: DataFrame, load_date: date) -> DataFrame:
+    """The person dimension from numbered members."""
+    people = members.withColumn("fecha_nacimiento", parse_date("fecha_nacimiento"))
+    return conform(people, PERSON, load_date)
+
+
+def demographic_rows(members: DataFrame, load_date: date) -> DataFrame:
+    """The demographic dimension from numbered members."""
+    profiles = members.where(F.isnotnull(DEMOGRAPHICS.key)).withColumns(
         {
             "edad": completed_years(parse_date("fecha_nacimiento"), F.lit(load_date)),
             "sexo": F.substring("sexo", 1, 1),
         }
     )
-    return conform(number_rows(profiles, DEMOGRAPHICS.key, [MEMBER_ID]), DEMOGRAPHICS)
-
-
-def dim_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
-    """Distinct diagnoses by person and day of the visit."""
-    stated = care_sources(spark, source)["atencion"].dropna(subset=["id_usuario", "diagnostico"])
-    diagnoses = stated.select("id_usuario", "diagnostico", F.to_date("fecha_atencion"))
-    keyed = with_surrogate_key(diagnoses.toDF(*DIAGNOSIS.attributes), DIAGNOSIS.key)
-    return conform(keyed, DIAGNOSIS)
+    return conform(profiles, DEMOGRAPHICS)
 
 
 def build_dimensions(
@@ -134,15 +158,13 @@ def build_dimensions(
     load_date: date = DEFAULT_LOAD_DATE,
     span: tuple[date, date] = DEFAULT_CALENDAR,
 ) -> dict[str, DataFrame]:
-    """Build the dimensions among `tables` at the same time, and return them by table name."""
+    """Build the dimensions among `tables` at the same time, apart from the two of the members."""
     care = care_sources(spark, source)
     builders = {
         CALENDAR.name: partial(dim_calendar, spark, care, load_date, span),
         PROVIDER.name: partial(dim_provider, spark, care, load_date),
         DOCTOR.name: partial(dim_doctor, spark, care, load_date),
-        PERSON.name: partial(dim_person, spark, care, load_date),
         SERVICE.name: partial(dim_service, spark, care, load_date),
-        DEMOGRAPHICS.name: partial(dim_demographics, spark, care, load_date),
         DIAGNOSIS.name: partial(dim_diagnosis, spark, care),
         MEDICINE.name: partial(dim_medicine, spark, care),
     }
@@ -158,3 +180,17 @@ def first_listings(care: Tables, layout: Layout) -> DataFrame:
 def _catalogue_dimension(care: Tables, layout: Layout, load_date: date | None = None) -> DataFrame:
     listings = care[_CATALOGUES[layout.name]].select(*layout.attributes)
     return conform(with_surrogate_key(listings, layout.key), layout, load_date)
+
+
+def _profile_columns() -> list[str]:
+    return [name for name in DEMOGRAPHICS.attributes if name != "edad"]
+
+
+def _number_people(care: Tables, columns: Sequence[str]) -> DataFrame:
+    members = latest_records(care["afiliado"], columns)
+    return number_rows(members, PERSON.key, [MEMBER_ID], unique=True)
+
+
+def _number_profiles(members: DataFrame) -> DataFrame:
+    complete = members.dropna(subset=list(DEMOGRAPHICS.required))
+    return number_rows(complete, DEMOGRAPHICS.key, [MEMBER_ID], unique=True)

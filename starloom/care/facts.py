@@ -4,13 +4,14 @@ Each foreign key is the lowest key among the matching rows of its dimension. A l
 leaves a null key and keeps the row.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.care.dimensions import build_dimensions
+from starloom.care.dimensions import build_dimensions, number_members
 from starloom.care.layouts import (
     ATTENDANCE,
     CALENDAR,
@@ -26,7 +27,7 @@ from starloom.care.layouts import (
     TRANSACTIONS,
     WITHDRAWAL,
 )
-from starloom.care.records import MEMBER_ID, deliveries, latest_records, requests
+from starloom.care.records import MEMBER_ID, handed_out, requests
 from starloom.functions.amounts import quotient
 from starloom.functions.dates import SECONDS_PER_DAY
 from starloom.operators.joins import JoinKeys, lookup
@@ -37,20 +38,26 @@ from starloom.runtime import run_together
 from starloom.sources.care import care_sources
 from starloom.sources.declared import Source, Tables
 
+# What each fact takes from a request, beyond the columns of its transaction.
+_OF_ATTENDANCE = ("diagnostico", "wait")
+_OF_DELIVERY = ("id_usuario", "id_medico", "codigo_formula", "entregas")
 
-def number_requests(care: Tables, *extra_columns: str) -> DataFrame:
+
+def number_requests(care: Tables, *extra_columns: str, first: int = 1) -> DataFrame:
     """The requests with the columns of the transactions table, keyed in order of their codes."""
     rows = requests(care, *TRANSACTIONS.attributes, *extra_columns)
-    return number_rows(rows, TRANSACTIONS.key, ["codigo_servicio"])
+    return number_rows(rows, TRANSACTIONS.key, ["codigo_servicio"], first, unique=True)
 
 
-def number_visits(care: Tables) -> DataFrame:
-    """The keyed requests with all that the transactions and the attendance fact need."""
-    return number_requests(care, "diagnostico", "wait")
+def number_visits(care: Tables, first: int = 1) -> DataFrame:
+    """The keyed requests with all that the transactions and both facts of activity need."""
+    return number_requests(care, *_OF_ATTENDANCE, *_OF_DELIVERY, first=first)
 
 
-def attendance_rows(visits: DataFrame, dimensions: Tables, load_date: date) -> DataFrame:
-    """The attendance fact for the result of `number_visits`. A row shares its transaction's key."""
+def attendance_rows(
+    visits: DataFrame, members: DataFrame, dimensions: Tables, load_date: date
+) -> DataFrame:
+    """The attendance fact for keyed requests and members. A row shares its transaction's key."""
     wait = F.col("wait")
     rows = visits.withColumns(
         {
@@ -69,7 +76,7 @@ def attendance_rows(visits: DataFrame, dimensions: Tables, load_date: date) -> D
         "visit_day": "fecha_diagnostico",
     }
     rows = _add_key(rows, dimensions, DIAGNOSIS, diagnosis)
-    rows = lookup(rows, _member_keys(dimensions), {"id_usuario": MEMBER_ID})
+    rows = _add_member_keys(rows, members)
     rows = _add_key(rows, dimensions, DOCTOR, {"id_medico": "cedula"}, "id_ips")
     rows = _add_key(rows, dimensions, PROVIDER, ["id_ips"])
     rows = _add_key(rows, dimensions, SERVICE, {"servicio_pos": "id_servicio_pos"}, "costo")
@@ -78,26 +85,31 @@ def attendance_rows(visits: DataFrame, dimensions: Tables, load_date: date) -> D
     return conform(rows, ATTENDANCE, load_date)
 
 
-def withdrawal_rows(care: Tables, dimensions: Tables) -> DataFrame:
-    """The withdrawal fact against dimensions of the same members. A row shares its person's key."""
-    members = latest_records(care["afiliado"], [MEMBER_ID, "fecha_retiro", "cambio_a_eps"])
-    rows = members.join(_member_keys(dimensions), MEMBER_ID, "left")
-    rows = _add_day_key(rows, dimensions, "fecha_retiro", CALENDAR.key)
+def withdrawal_rows(members: DataFrame, dimensions: Tables) -> DataFrame:
+    """The withdrawal fact for the result of `number_members`. A row shares its person's key."""
+    rows = _add_day_key(members, dimensions, "fecha_retiro", CALENDAR.key)
     rows = rows.withColumns(
         {WITHDRAWAL.key: F.col(PERSON.key), "retirado": F.isnotnull("fecha_retiro")}
     )
     return conform(rows, WITHDRAWAL)
 
 
-def delivery_rows(care: Tables, dimensions: Tables) -> DataFrame:
-    """The delivery fact, keyed in order of prescription."""
-    rows = deliveries(care, "id_usuario", "id_medico", "codigo_formula")
-    rows = lookup(rows, _member_keys(dimensions), {"id_usuario": MEMBER_ID})
+def delivery_rows(
+    visits: DataFrame, members: DataFrame, dimensions: Tables, first: int = 1
+) -> DataFrame:
+    """The delivery fact for distinct requests, keyed from `first` in order of prescription."""
+    rows = _add_member_keys(handed_out(visits.select(*_OF_DELIVERY)), members)
     rows = _add_key(rows, dimensions, DOCTOR, {"id_medico": "cedula"})
     rows = _add_key(rows, dimensions, MEDICINE, ["codigo"], "precio")
     rows = _add_day_key(rows, dimensions, "fecha_entrega", CALENDAR.key)
-    numbered = number_rows(rows.select(*DELIVERY.attributes), DELIVERY.key, ["codigo_formula"])
-    return conform(numbered, DELIVERY)
+    described = rows.select(*DELIVERY.attributes)
+    return conform(number_rows(described, DELIVERY.key, ["codigo_formula"], first), DELIVERY)
+
+
+def stored_members(tables: Tables) -> DataFrame:
+    """Both keys of each member side by side, from the two stored dimensions."""
+    profiles = tables[DEMOGRAPHICS.name].select(MEMBER_ID, DEMOGRAPHICS.key)
+    return tables[PERSON.name].select(MEMBER_ID, PERSON.key).join(profiles, MEMBER_ID, "left")
 
 
 def service_transactions(
@@ -112,24 +124,29 @@ def fact_attendance(
 ) -> DataFrame:
     """One row per request: nine foreign keys, the cost, and the whole wait in four units."""
     care = care_sources(spark, source)
-    parents = ATTENDANCE.parents.values()
-    inputs = {
-        "visits": partial(number_visits, care),
-        "dimensions": partial(build_dimensions, spark, care, parents, load_date),
-    }
+    inputs = _lookups(spark, care, ATTENDANCE)
+    inputs["visits"] = partial(number_requests, care, *_OF_ATTENDANCE)
     return attendance_rows(load_date=load_date, **run_together(spark, inputs))
 
 
 def fact_withdrawal(spark: SparkSession, source: Source) -> DataFrame:
     """One row per member: whether the latest record says they left, when and for which insurer."""
     care = care_sources(spark, source)
-    return withdrawal_rows(care, build_dimensions(spark, care, WITHDRAWAL.parents.values()))
+    return withdrawal_rows(**run_together(spark, _lookups(spark, care, WITHDRAWAL)))
 
 
 def fact_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """One row per medicine handed out on a prescription, with its price and five foreign keys."""
     care = care_sources(spark, source)
-    return delivery_rows(care, build_dimensions(spark, care, DELIVERY.parents.values()))
+    inputs = run_together(spark, _lookups(spark, care, DELIVERY))
+    return delivery_rows(requests(care, *_OF_DELIVERY), **inputs)
+
+
+def _lookups(spark: SparkSession, care: Tables, fact: Layout) -> dict[str, Callable]:
+    return {
+        "members": partial(number_members, care),
+        "dimensions": partial(build_dimensions, spark, care, fact.parents.values()),
+    }
 
 
 def _add_key(
@@ -145,7 +162,7 @@ def _add_day_key(rows: DataFrame, dimensions: Tables, day: str, name: str) -> Da
     return lookup(rows, days, [day])
 
 
-def _member_keys(dimensions: Tables) -> DataFrame:
-    """Both keys of each member side by side, so that a fact needs one large join and not two."""
-    profiles = dimensions[DEMOGRAPHICS.name].select(MEMBER_ID, DEMOGRAPHICS.key)
-    return dimensions[PERSON.name].select(MEMBER_ID, PERSON.key).join(profiles, MEMBER_ID, "left")
+def _add_member_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Both keys of the member at once, so that a fact needs one large join and not two."""
+    keys = members.select(MEMBER_ID, PERSON.key, DEMOGRAPHICS.key)
+    return lookup(rows, keys, {"id_usuario": MEMBER_ID})

@@ -49,5 +49,10 @@ def requests(care: Tables, *columns: str) -> DataFrame:
 
 def deliveries(care: Tables, *columns: str) -> DataFrame:
     """One row per medicine handed out: `codigo`, `fecha_entrega` and the request's `columns`."""
-    prescribed = requests(care, "entregas", *columns).select(*columns, F.inline("entregas"))
+    return handed_out(requests(care, "entregas", *columns).select(*columns, "entregas"))
+
+
+def handed_out(prescriptions: DataFrame) -> DataFrame:
+    """Rows with `codigo` and `fecha_entrega` in place of `entregas`, one per medicine delivered."""
+    prescribed = prescriptions.select("*", F.inline("entregas")).drop("entregas")
     return prescribed.where(F.isnotnull("fecha_entrega"))

@@ -22,8 +22,12 @@ def with_serial_key(
     rows: DataFrame, key: str, order_by: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
     """Number all rows, repeated ones too, continuing above the highest `key` in `stored`."""
-    highest = None if stored is None else stored.agg(F.max(key)).first()[0]
-    return number_rows(rows, key, order_by, first=(highest or 0) + 1)
+    return number_rows(rows, key, order_by, first=1 if stored is None else next_key(stored, key))
+
+
+def next_key(stored: DataFrame, key: str) -> int:
+    """The key above the highest stored one, or 1 if there is none."""
+    return (stored.agg(F.max(key)).first()[0] or 0) + 1
 
 
 def key_map(

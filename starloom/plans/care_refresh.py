@@ -5,18 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.care.dimensions import DEFAULT_CALENDAR, build_dimensions
+from starloom.care.dimensions import (
+    DEFAULT_CALENDAR,
+    build_dimensions,
+    demographic_rows,
+    number_members,
+    person_rows,
+)
 from starloom.care.facts import attendance_rows, delivery_rows, number_visits, withdrawal_rows
 from starloom.care.layouts import (
     ALL_TABLES,
     ATTENDANCE,
     DEFAULT_LOAD_DATE,
     DELIVERY,
+    DEMOGRAPHICS,
+    PERSON,
     TRANSACTIONS,
     WITHDRAWAL,
 )
 from starloom.operators.layouts import conform, enforce_layouts
 from starloom.operators.profiling import row_counts
+from starloom.plans.care_append import care_activity
 from starloom.runtime import checkpoint, run_together
 from starloom.sources.care import care_sources
 from starloom.sources.declared import Source
@@ -42,20 +51,26 @@ def care_refresh(
     parent_builds = {
         "dimensions": partial(build_dimensions, spark, care, names, load_date, calendar),
         "visits": partial(number_visits, care),
+        "members": partial(number_members, care),
+    }
+    dimensions, visits, members = run_together(spark, parent_builds).values()
+    parents = dimensions | {
+        PERSON.name: person_rows(members, load_date),
+        DEMOGRAPHICS.name: demographic_rows(members, load_date),
+        TRANSACTIONS.name: conform(visits, TRANSACTIONS, load_date),
     }
-    dimensions, visits = run_together(spark, parent_builds).values()
-    parents = {**dimensions, TRANSACTIONS.name: conform(visits, TRANSACTIONS, load_date)}
 
     # Checkpoints make the rows that are checked the very rows that are stored. The deliveries,
     # like the parents, get theirs when they are numbered.
     fact_builds = {
-        ATTENDANCE.name: lambda: checkpoint(attendance_rows(visits, dimensions, load_date)),
-        WITHDRAWAL.name: lambda: checkpoint(withdrawal_rows(care, dimensions)),
-        DELIVERY.name: lambda: delivery_rows(care, dimensions),
+        ATTENDANCE.name: lambda: checkpoint(attendance_rows(visits, members, parents, load_date)),
+        WITHDRAWAL.name: lambda: checkpoint(withdrawal_rows(members, parents)),
+        DELIVERY.name: lambda: delivery_rows(visits, members, parents),
     }
     facts = run_together(spark, fact_builds)
 
     enforce_layouts(parents | facts, ALL_TABLES)
+    care_activity(store).abandon()
     store.replace_all(parents)
     store.replace_all(facts)
     return row_counts(store.read_all(names))

@@ -6,13 +6,17 @@ from collections import ChainMap
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_bridge
+from starloom.operators.joins import join_bridge, lookup_frequent
 from starloom.operators.keys import lookup_key
+from starloom.plans.care_refresh import care_refresh
+from starloom.plans.sales_refresh import full_refresh
+from starloom.quality.reconciliation import line_accounting
 from starloom.reports.products import top_products
+from starloom.sales.dimensions import customer_rows
 from starloom.sales.facts import fact_internet_sales
 from starloom.sources.sales import sales_sources
 from tests.support.fixtures import AS_IF_LARGE, settings
-from tests.support.frames import executed_plan
+from tests.support.frames import executed_plan, plans_run
 
 # Spark's rules for skew at a scale of kilobytes, without the help of the library's own session.
 SENSITIVE_TO_SKEW = AS_IF_LARGE | {
@@ -36,6 +40,37 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, sensitive_to_skew
     assert "skew=true" in executed_plan(lookup_key(facts, dimension, "key", ["code"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_the_rows_of_a_known_best_seller_stay_spread_over_all_tasks(spark, as_if_large, how):
+    code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    facts = spark.range(60_000, numPartitions=8).select(code.alias("code"))
+    codes = facts.groupBy("code").count().where("code != 7")
+    found = lookup_frequent(facts, codes, ["code"], "count", how)
+    loads = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 60_000 - 40 and max(loads) < 60_000 / 8
+
+
+def test_accounts_without_a_person_enter_no_join(spark, typical, as_if_large):
+    sales = sales_sources(spark, typical)
+    person = F.when(F.col("customerid") % 3 > 0, F.col("personid"))
+    accounts = sales["customer"].withColumn("personid", person).repartition(8)
+    rows = customer_rows(ChainMap({"customer": accounts}, sales))
+    loads = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 6
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(full_refresh, "unitprice"), (line_accounting, "unitprice"), (care_refresh, "actualizado")],
+)
+def test_a_job_reads_and_reduces_its_largest_table_once(spark, typical, store, job, column):
+    with plans_run(spark) as plans:
+        job(spark, typical, store).collect()
+    scans = rf"Location: .*{re.escape(typical)}.*\n(?:PushedFilters.*\n)?ReadSchema: .*{column}"
+    computing = [plan for plan in plans if "InMemoryTableScan" not in plan or "InsertInto" in plan]
+    assert len([plan for plan in computing if re.search(scans, plan)]) == 1
+
+
 def test_a_bridge_join_splits_a_key_with_a_third_of_the_links(spark, sensitive_to_skew):
     code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     links = spark.range(60_000, numPartitions=8).select(code.alias("code"), F.xxhash64("id"))
