@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.care.dimensions import DEFAULT_CALENDAR
+from starloom.care.layouts import ALL_TABLES
 from starloom.catalogue import REPORTS, run_report
 from starloom.operators.constraints import ConstraintError
 from starloom.operators.layouts import SchemaError
 from starloom.operators.profiling import row_counts
-from starloom.plans import daily_summary, sales_audit
+from starloom.plans import daily_summary, erasure, sales_audit
+from starloom.plans.care_append import append_care_activity
 from starloom.plans.care_refresh import care_refresh
 from starloom.plans.corrections import correct_facts
 from starloom.plans.incremental_facts import extend_dimensions, load_increment
+from starloom.plans.late_keys import fill_late_keys
 from starloom.plans.member_merge import MEMBERS, MemberDimension
 from starloom.plans.releases import publish_release
 from starloom.plans.sales_refresh import full_refresh
@@ -60,6 +63,12 @@ def correct_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     return sales_audit.warehouse_counts(warehouse.target)
 
 
+def fill_sales_keys(warehouse: Warehouse) -> DataFrame:
+    """Fill the null keys of stored lines whose customer, store or product came later."""
+    lines = fill_late_keys(*warehouse.places)
+    return lines.groupBy("table_name").agg(F.sum("keys_filled").alias("keys_filled"))
+
+
 def verify_sales(warehouse: Warehouse) -> DataFrame:
     """Check every key of the stored sales warehouse."""
     sales_audit.verify_warehouse(warehouse.target)
@@ -83,10 +92,22 @@ def refresh_care(
     return care_refresh(*warehouse.places, load_date, (first, last))
 
 
+def append_care(warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Add new requests, diagnoses, visits and deliveries to the health-care warehouse."""
+    append_care_activity(*warehouse.places, load_date)
+    return row_counts(warehouse.target.read_all(layout.name for layout in ALL_TABLES))
+
+
+def erase_members(warehouse: Warehouse, withdrawn_before: date) -> DataFrame:
+    """Erase long-withdrawn members from the health-care warehouse, keeping the facts' totals."""
+    return erasure.erase_members(*warehouse.places, withdrawn_before)
+
+
 def merge_members(warehouse: Warehouse) -> DataFrame:
     """Merge the source's member records into the member dimension whose keys never move."""
     members = MemberDimension(open_folder(warehouse.spark, warehouse.target))
     records = care_sources(warehouse.spark, warehouse.source)["afiliado"]
+    warehouse.target.recover(MEMBERS.name)
     if warehouse.target.exists(MEMBERS.name):
         members.merge(records)
     else:
@@ -148,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(publish_sales)
     add(update_sales).add_argument("--before", type=time, help="ignore later changes")
     add(correct_sales).add_argument("--since", type=time, required=True, help="the first change")
+    add(fill_sales_keys)
     add(verify_sales)
     add(summarise_sales).add_argument("--since", type=time, help="the first change to take in")
 
@@ -155,6 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--load-date", type=day, default=date.today(), help="by default, today")
     options.add_argument("--calendar", type=day, nargs=2, metavar=("FIRST", "LAST"))
 
+    options = add(append_care)
+    options.add_argument("--load-date", type=day, default=date.today(), help="by default, today")
+
+    add(erase_members).add_argument("--withdrawn-before", type=day, required=True)
     add(merge_members)
 
     options = add(stream)

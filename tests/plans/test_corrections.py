@@ -1,5 +1,6 @@
 """Corrected facts equal rebuilt ones, although only the changed months are written."""
 
+from collections import ChainMap
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment, month_key
 from starloom.plans.corrections import correct_facts
-from starloom.plans.sales_refresh import full_refresh
+from starloom.plans.late_keys import fill_late_keys
+from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
 from starloom.quality.freshness import stale_fact_lines
 from starloom.sales.facts import FACT_TABLES
 from starloom.sales.orders import ORDER_MONTH, with_headers
@@ -15,6 +17,7 @@ from starloom.sources.sales import sales_sources
 from starloom.sources.stores import PartitioningError
 from tests.support.compare import assert_as_stated, rows_of
 from tests.support.frames import data_files
+from tests.support.stores import KilledInSwap
 
 LATER = datetime(2030, 1, 1)
 
@@ -58,3 +61,36 @@ def test_facts_that_are_not_stored_by_month_are_left_alone(spark, store, odd):
     with pytest.raises(PartitioningError):
         correct_facts(spark, odd, store, since=datetime(2024, 1, 1))
     assert data_files(store.root) == before
+
+
+def test_a_correction_that_is_killed_between_two_months_loses_no_line(spark, store, odd):
+    sales, since = sales_sources(spark, odd), datetime(2024, 1, 1)
+    older = sales["salesorderdetail"].where(F.col("modifieddate") < moment(since))
+    full_refresh(spark, ChainMap({"salesorderdetail": older}, sales), store, by_month=True)
+    with pytest.raises(InterruptedError):
+        correct_facts(spark, sales, KilledInSwap(spark, store.root), since)
+    assert correct_facts(spark, sales, store, since=LATER) == []
+    for table in FACT_TABLES:
+        assert_as_stated(store.read(table).drop(ORDER_MONTH), table, odd)
+
+
+def test_late_keys_are_filled_in_their_own_months_only(spark, store, typical):
+    sales = sales_sources(spark, typical)
+    known = {
+        "customer": sales["customer"].where("pmod(xxhash64(customerid), 200) > 0"),
+        "product": sales["product"].where("pmod(xxhash64(productid), 200) > 0"),
+    }
+    load_dimensions(spark, ChainMap(known, sales), store)
+    load_facts(spark, sales, store, by_month=True)
+    before = data_files(store.root)
+
+    lines = fill_late_keys(spark, sales, store).collect()
+    filled, rewritten = (
+        {f"{row.table_name}/{ORDER_MONTH}={row.orderdatekey // 100}" for row in lines if row[name]}
+        for name in ("keys_filled", "rewritten")
+    )
+    gone = before.items() - data_files(store.root).items()
+    replaced = {name.rpartition("/")[0] for name, _ in gone}
+    assert replaced == filled == rewritten and 0 < len(replaced) < 90
+    assert stale_fact_lines(spark, sales, store).isEmpty()
+    assert fill_late_keys(spark, sales, store).where("rewritten").isEmpty()
