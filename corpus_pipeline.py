@@ -33,7 +33,7 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated strings of 200 bytes or more out of the texts, and bring `n_chars` up to date."""
+    """Cut repeated strings of 200 bytes or more out of the texts, and update `n_chars`."""
     cleaned = drop_repeated_text(docs, min_bytes=200)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -41,7 +41,7 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every document with its token ids, its sequence and its offset there."""
+    """Return every piece of every document with its token ids, sequence and offset."""
     pieces = cut_pieces(docs, jobs.word_encoder(spark), jobs.SEQUENCE_TOKENS)
     return pack(pieces, jobs.SEQUENCE_TOKENS)
 
