@@ -1,6 +1,8 @@
 """DataFrame helpers: Arrow tasks of bounded size, scratch tables and clash-free columns."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pyarrow as pa
@@ -11,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import offsets_of, run_offsets
-from starloom.runtime import scratch_folder
+from starloom.runtime import scratch_folder, temporary_folder
 
 Columns = Mapping[str, object]
+Keep = Callable[[DataFrame], DataFrame]
 Schema = StructType | str
 
 BATCH_BYTES = 2 << 20
@@ -67,17 +70,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files that led to it are released at once.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "corpus")
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        rows.write.option("compression", "zstd").option("parquet.block.size", 8 << 20).parquet(
-            folder
-        )
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `stored`, whose tables are removed when the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -105,6 +105,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("whole_row")
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.option("parquet.block.size", 8 << 20).parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _row_bytes(column: pa.Array) -> pa.Array:
     if pa.types.is_list(column.type):
         return pc.multiply(column.value_lengths(), column.type.value_type.byte_width)

@@ -23,11 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, offsets_of
-from starloom.llm.frames import Columns, doc_id, id_rank, map_groups, stored, whole_row
+from starloom.llm.frames import (
+    Columns,
+    Keep,
+    doc_id,
+    id_rank,
+    map_groups,
+    stored,
+    whole_row,
+    working_tables,
+)
 from starloom.llm.jaccard_tiles import LINKS, link_tile
 from starloom.llm.shards import SHARD_BYTES, KeyCounts, Shards, text_hash
 from starloom.llm.words import shingle_sets
 from starloom.operators.components import connected_components
+from starloom.operators.joins import lookup
 
 _PROFILES = (
     "doc_id long, text_hash long, n_shingles long, set_id binary,"
@@ -74,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """
     later = _components(docs, join).where("place != first").select("place")
     rows = docs.select(F.struct(id_rank(), text_hash(), doc_id()).alias("place"), whole_row())
-    return rows.join(stored(later), "place", "anti").select("whole_row.*")
+    return rows.join(later, "place", "anti").select("whole_row.*")
 
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -84,33 +94,36 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         partial(_profile, join),
         _PROFILES,
     )
-    profiles = stored(profiles).withColumn("place", F.struct(id_rank(), "text_hash", "doc_id"))
-    members = profiles.where("set_id IS NOT NULL")
-    described = ("n_shingles", "prefix", "shingles", "marks")
-    sets = stored(
-        members.groupBy("set_id").agg(
-            F.count("*").alias("weight"),
-            F.min("place").alias("first"),
-            *(F.any_value(name, True).alias(name) for name in described),
-        )
-    )
-    tiles = _tiles(sets, join.sets_per_block)
     verify = partial(link_tile, join.percent, join.orders)
-    links = stored(map_groups(tiles, ["leader", "low", "high"], verify, LINKS))
-
     known = ["doc_id", "n_shingles", "place"]
-    linked = members.join(_summaries(sets, links), "set_id").select(*known, "first", "n_links")
-    return linked.union(profiles.where("set_id IS NULL").select(*known, "place", F.lit(0)))
+    with working_tables(docs.sparkSession) as keep:
+        profiles = keep(profiles).withColumn("place", F.struct(id_rank(), "text_hash", "doc_id"))
+        members = profiles.where("set_id IS NOT NULL")
+        sets = keep(_weighted_sets(members))
+        tiles = _tiles(sets, join.sets_per_block, keep)
+        links = keep(map_groups(tiles, ["leader", "low", "high"], verify, LINKS))
+        linked = members.join(_summaries(sets, links, keep), "set_id")
+        alone = profiles.where("set_id IS NULL").select(*known, "place", F.lit(0))
+        return stored(linked.select(*known, "first", "n_links").union(alone))
+
+
+def _weighted_sets(members: DataFrame) -> DataFrame:
+    described = ("n_shingles", "prefix", "shingles", "marks")
+    return members.groupBy("set_id").agg(
+        F.count("*").alias("weight"),
+        F.min("place").alias("first"),
+        *(F.any_value(name, True).alias(name) for name in described),
+    )
 
 
-def _tiles(sets: DataFrame, sets_per_block: int) -> DataFrame:
+def _tiles(sets: DataFrame, sets_per_block: int, keep: Keep) -> DataFrame:
     """Each set once for every tile, that is pair of blocks, of every group that it is in."""
     postings = sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     leaders = postings.groupBy("shingle").agg(
         F.min(F.xxhash64("set_id")).alias("leader"), F.count("*").alias("holders")
     )
-    memberships = stored(
-        postings.join(leaders.where("holders > 1"), "shingle")
+    memberships = keep(
+        lookup(postings, leaders.where("holders > 1"), ["shingle"], "inner")
         .groupBy("set_id", "n_shingles")
         .agg(F.collect_list(F.struct("at", "leader")).alias("led"))
     ).withColumn("leader", F.explode(F.array_distinct("led.leader")))
@@ -118,8 +131,7 @@ def _tiles(sets: DataFrame, sets_per_block: int) -> DataFrame:
     load = F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)
     groups = memberships.groupBy("leader").agg(F.ceil(load).alias("blocks"))
     return (
-        memberships.drop("n_shingles")
-        .join(groups, "leader")
+        lookup(memberships.drop("n_shingles"), groups, ["leader"], "inner")
         .join(sets, "set_id")
         .withColumn("block", F.pmod(F.xxhash64("set_id", "leader"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -134,11 +146,11 @@ def _tiles(sets: DataFrame, sets_per_block: int) -> DataFrame:
     )
 
 
-def _summaries(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _summaries(sets: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """Each set's `n_links`, its own copies included, and the `first` place of its component."""
     degrees = links.groupBy("set_id").agg(F.sum("linked_weight").alias("linked_weight"))
     labels = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
-    labelled = stored(
+    labelled = keep(
         sets.join(degrees, "set_id", "left")
         .join(labels, "set_id", "left")
         .select(
@@ -149,7 +161,7 @@ def _summaries(sets: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return labelled.drop("first").join(firsts, "component")
+    return lookup(labelled.drop("first"), firsts, ["component"], "inner")
 
 
 def _profile(join: JaccardJoin, shard: pa.Table, counts_of: KeyCounts) -> Columns:
@@ -170,7 +182,8 @@ def _profile(join: JaccardJoin, shard: pa.Table, counts_of: KeyCounts) -> Column
             shared, marks = _prefixes(shingles[own], counts[own], open_places[row], join.orders)
             columns["prefix"][row] = shared[: open_places[row]].view(np.int64)
             columns["shingles"][row], columns["marks"][row] = shared.tobytes(), marks.tobytes()
-    return {"doc_id": shard["doc_id"], "text_hash": shard["text_hash"], "n_shingles": sizes} | columns
+    identity = {name: shard[name] for name in ("doc_id", "text_hash")}
+    return {**identity, "n_shingles": sizes, **columns}
 
 
 def _prefixes(

@@ -57,7 +57,7 @@ def n_best_pieces(spark: SparkSession, folder: str, vocabularies: str | None = N
 
 
 def parquet_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
-    """Store the corpus as token ids, and report each document's place and checksum from the files."""
+    """Store the corpus as token ids, and read back each document's place and checksum."""
 
     def checksums(batch: pa.RecordBatch) -> Columns:
         known = {name: batch[name] for name in batch.schema.names}
@@ -76,7 +76,9 @@ def seed_extend_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def best_fit_packing(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+def best_fit_packing(
+    spark: SparkSession, folder: str, vocabularies: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     docs, encoder = read_table(spark, folder), word_encoder(spark, vocabularies)
     return pack(cut_pieces(docs, encoder, SEQUENCE_TOKENS, with_ids=False), SEQUENCE_TOKENS)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import ArrowColumn, opens_run, owners
-from starloom.llm.frames import Columns, map_batches, stored
+from starloom.llm.frames import Columns, Keep, map_batches
 from starloom.llm.words import split_words
 
 Count = TypeVar("Count", Column, float)
@@ -94,28 +94,29 @@ class _Evidence(NamedTuple):
         return math.log(self.share / (1 - self.share) * (1 - base) / base)
 
 
-def count_terms(labelled: DataFrame, max_terms: int) -> TermCounts:
+def count_terms(labelled: DataFrame, max_terms: int, keep: Keep) -> TermCounts:
     """Count the terms of `text` by `fold` and `toxic`, and fetch the `max_terms` most telling.
 
     These are the terms that may be markers, and those that are one letter longer.
     """
     sums = [F.sum(cell).alias(cell) for cell in _CELLS]
     schema = ", ".join(["word string", *(f"{cell} int" for cell in _CELLS)])
-    words = stored(map_batches(labelled, _count_words, schema).groupBy("word").agg(*sums))
+    words = keep(map_batches(labelled, _count_words, schema).groupBy("word").agg(*sums))
     totals = np.array([total or 0 for total in words.agg(*sums).first()]).reshape(FOLDS, 2)
     base = _toxic_share(totals)
 
     shortest, longest = F.lit(_TERM_LENGTHS[0]), F.lit(_TERM_LENGTHS[-1])
     lengths = F.sequence(shortest, F.greatest(shortest, F.least(F.length("word"), longest)))
-    terms = stored(
+    terms = keep(
         words.withColumn("length", F.explode(lengths))
         .groupBy(F.left("word", "length").alias("term"))
         .agg(*sums)
     )
     clean, toxic = (sum(F.col(cell) for cell in _CELLS[label::2]) for label in (0, 1))
-    promising = stored(
+    weight = _significance(clean, toxic, base, F.log).alias("weight")
+    promising = keep(
         terms.where(toxic * (1 - base) > clean * base * float(np.exp(_LEAST_LOG_ODDS - 0.5)))
-        .select(F.col("term").alias("stem"), _significance(clean, toxic, base, F.log).alias("weight"))
+        .select(F.col("term").alias("stem"), weight)
         .where(F.col("weight") >= _LEAST_SIGNIFICANCE / 2)
         .orderBy(F.desc("weight"), "stem")
         .limit(max_terms)

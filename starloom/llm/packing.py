@@ -45,7 +45,8 @@ def cut_pieces(
     without an id give pieces like any other.
     """
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
-    return map_batches(docs.select(doc_id(), whole_text()), partial(_cut, encoder, capacity), schema)
+    texts = docs.select(doc_id(), whole_text())
+    return map_batches(texts, partial(_cut, encoder, capacity), schema)
 
 
 def pack(

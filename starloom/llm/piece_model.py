@@ -94,7 +94,7 @@ class PieceModel:
         return binary_column(content, bounds), np.searchsorted(bounds, offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The UTF-8 bytes of each row of ids, less the added space. Control ids stand for nothing."""
+        """The UTF-8 bytes of each row of ids, less the added space. Control ids are dropped."""
         content, bounds = bytes_of(self._surface_column.take(ids))
         bounds = bounds[offsets]
         spaced = (np.diff(bounds) > 0) & (np.append(content, np.uint8(0))[bounds[:-1]] == _SPACE)

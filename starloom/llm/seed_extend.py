@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import list_column, merge_spans, opens_run, outside_spans, unchunked
-from starloom.llm.frames import Columns, map_groups, stored
+from starloom.llm.frames import Columns, map_groups, stored, working_tables
 from starloom.llm.shards import Shards
 from starloom.llm.stretches import Cut, TaskSizes, find_candidates, winnow, with_company
 from starloom.llm.words import split_words
@@ -50,12 +50,14 @@ def remove_repeated_passages(
 
     shards = Shards.of(docs, sizes.shard_bytes)
     cut = partial(_cut, min_words, seed_words)
-    buckets, copies = find_candidates(shards, cut, window_at, min_words, sizes)
-    extended = map_groups(buckets, ["bucket"], partial(_extend_seeds, min_words, seed_words), _MATCHES)
-    identical = copies.where("place != first").select(
-        "place.shard", "place.row", "place.start", "length", "first.doc_id", "first.start"
-    )
-    matches = stored(extended).union(stored(identical.toDF(*extended.columns)))
+    extend = partial(_extend_seeds, min_words, seed_words)
+    with working_tables(docs.sparkSession) as keep:
+        buckets, copies = find_candidates(shards, cut, window_at, min_words, sizes, keep)
+        extended = map_groups(buckets, ["bucket"], extend, _MATCHES)
+        identical = copies.where("place != first").select(
+            "place.shard", "place.row", "place.start", "length", "first.doc_id", "first.start"
+        )
+        matches = stored(extended).union(stored(identical.toDF(*extended.columns)))
     return shards.with_notes(matches, _remove, _RESULT)
 
 
@@ -111,7 +113,7 @@ def _extensions(
 
 
 def _refined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each seed, the earliest that agrees with it in both; dropped if it has no such partner."""
+    """For each seed, the earliest that agrees with it in both; dropped if no other does."""
     live = np.flatnonzero((one != _DROPPED) & (other != _DROPPED))
     _, first, group, size = np.unique_all(one[live] << 32 | other[live])
     classes = np.full(len(one), _DROPPED)
@@ -125,7 +127,8 @@ def _chained(matches: pa.Table) -> pa.Table:
     keys = ["row", "source_id", "shift"]
     ordered = matches.append_column("shift", pa.array(shift))
     ordered = ordered.sort_by([(key, "ascending") for key in keys])
-    diagonal = np.cumsum(opens_run(*(ordered[key].fill_null(-(1 << 31)).to_numpy() for key in keys)))
+    values = (ordered[key].fill_null(-(1 << 31)).to_numpy() for key in keys)
+    diagonal = np.cumsum(opens_run(*values))
     first, length = merge_spans(diagonal, ordered["start"].to_numpy(), ordered["length"].to_numpy())
     repeats = ordered.take(first).drop_columns("length").append_column("length", pa.array(length))
     return repeats.sort_by([("row", "ascending"), ("start", "ascending")])

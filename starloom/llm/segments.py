@@ -31,8 +31,9 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """
     totals = np.append(0, np.cumsum(scores))
     positive = np.flatnonzero(scores > 0)
+    rises = zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist())
     stack: list[_Open] = []
-    for at, before, after in zip(*(x.tolist() for x in (positive, totals[positive], totals[positive + 1]))):
+    for at, before, after in rises:
         start, lower = at, len(stack) - 1
         while True:
             while lower >= 0 and stack[lower].total_before >= before:

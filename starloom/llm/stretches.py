@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import gram_hashes, opens_run, owner_of
-from starloom.llm.frames import Columns, id_rank, shuffle_partitions, stored
+from starloom.llm.frames import Columns, Keep, id_rank, shuffle_partitions
 from starloom.llm.shards import SHARD_BYTES, KeyCounts, Shards
 
 # Where a stretch lies, in the order in which places count as earlier.
@@ -98,10 +98,12 @@ def find_candidates(
     window_at: Callable[[Column, Column], Column],
     window: int,
     sizes: TaskSizes,
+    keep: Keep,
 ) -> Candidates:
     """Gather the stretches whose anchors repeat.
 
-    `cut` winnows a shard, and `window_at(content, offset)` takes one window from a stretch.
+    `cut` winnows a shard, and `window_at(content, offset)` takes one window from a stretch. The
+    result is read from tables that `keep` stores.
     """
     schema = (
         "doc_id long, text_hash long, shard int, row int, start int, length int,"
@@ -110,13 +112,13 @@ def find_candidates(
     found = shards.with_counts(
         lambda shard: cut(shard).stretches.anchor, partial(_with_repeated_anchor, cut), schema
     )
-    occurrences = stored(found).withColumn("id_rank", id_rank()).withColumn("place", F.struct(PLACE))
+    occurrences = keep(found).withColumn("id_rank", id_rank()).withColumn("place", F.struct(PLACE))
 
     earliest = F.min(F.struct("place", "length", "anchor", "lead", "content")).alias("earliest")
     distinct = occurrences.where("content IS NOT NULL").groupBy("digest").agg(earliest)
-    distinct = stored(distinct.select("earliest.*"))
+    distinct = keep(distinct.select("earliest.*"))
     variety = distinct.groupBy("anchor").count()
-    crowded = stored(variety.where(F.col("count") > sizes.stretches_per_anchor))
+    crowded = keep(variety.where(F.col("count") > sizes.stretches_per_anchor))
 
     offset = F.col("offset")
     single_windows = (

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from starloom.llm.arrays import (
     outside_spans,
     owner_of,
 )
-from starloom.llm.frames import Columns, map_groups, stored
+from starloom.llm.frames import Columns, map_groups, stored, working_tables
 from starloom.llm.shards import Shards
 from starloom.llm.stretches import Cut, TaskSizes, find_candidates, winnow, with_company
 from starloom.llm.suffix_arrays import permuted_lcp, suffix_array
@@ -72,15 +72,16 @@ def drop_repeated_text(
 def _repeated_spans(shards: Shards, min_bytes: int, sizes: TaskSizes) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
-    buckets, copies = find_candidates(
-        shards,
-        partial(_cut, min_bytes),
-        lambda content, offset: F.substring(content, offset + 1, min_bytes),
-        min_bytes,
-        sizes,
-    )
-    found = map_groups(buckets, ["bucket"], partial(_search, min_bytes), _SPANS)
-    return stored(found.union(copies.select("place.shard", "place.row", "place.start", "length")))
+
+    def window_at(content: Column, offset: Column) -> Column:
+        return F.substring(content, offset + 1, min_bytes)
+
+    cut = partial(_cut, min_bytes)
+    with working_tables(shards.rows.sparkSession) as keep:
+        buckets, copies = find_candidates(shards, cut, window_at, min_bytes, sizes, keep)
+        found = map_groups(buckets, ["bucket"], partial(_search, min_bytes), _SPANS)
+        identical = copies.select("place.shard", "place.row", "place.start", "length")
+        return stored(found.union(identical))
 
 
 def _cut(min_bytes: int, shard: pa.Table) -> Cut:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import ArrowColumn, each_row, owners, values_of
-from starloom.llm.frames import Columns, doc_id, map_batches, stored, whole_row, whole_text
-from starloom.llm.lexicon import FOLDS, Lexicon, count_terms
+from starloom.llm.frames import Columns, doc_id, map_batches, whole_row, whole_text, working_tables
+from starloom.llm.lexicon import FOLDS, Lexicon, TermCounts, count_terms
 from starloom.llm.segments import ExtremeValues, Segment, maximal_segments
 from starloom.llm.words import shingle_sets
 from starloom.operators.grain import keep_first
@@ -60,7 +60,7 @@ def train_toxicity(
     and labels are left out, and an id with both labels is toxic. Without toxic examples, the
     model rejects nothing.
     """
-    chosen = stored(
+    chosen = (
         labels.select(doc_id(), F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
@@ -69,20 +69,11 @@ def train_toxicity(
         .limit(max_labelled)
     )
     texts = docs.select(doc_id(), whole_text())
-    varied = stored(_one_of_each_kind(texts.join(F.broadcast(chosen), "doc_id")))
-    examples = texts.join(F.broadcast(varied), "doc_id")
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-    counts = count_terms(examples, max_terms)
-
-    lexicons = [counts.lexicon(without_fold=fold) for fold in range(FOLDS)]
-    schema = "doc_id long, toxic int, n_words long, scores array<double>"
-    unseen = map_batches(examples, partial(_out_of_fold, lexicons), schema)
-    unseen = unseen.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    toxic, n_words = unseen["toxic"].to_numpy(), unseen["n_words"].to_numpy()
-    scores, offsets = values_of(unseen["scores"])
-    chance = ExtremeValues.fit(scores[toxic[owners(offsets)] == 0], n_words[toxic == 0].sum())
-    surprises = np.array(list(map(chance.surprise, each_row(scores, offsets), n_words)))
-    return ToxicityModel(counts.lexicon(), chance, *_fit_curve(np.log1p(surprises), toxic))
+    with working_tables(docs.sparkSession) as keep:
+        varied = _one_of_each_kind(texts.join(F.broadcast(keep(chosen)), "doc_id"))
+        examples = texts.join(F.broadcast(keep(varied)), "doc_id")
+        examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+        return _calibrated(count_terms(examples, max_terms, keep), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,8 +103,11 @@ def _one_of_each_kind(examples: DataFrame) -> DataFrame:
 
     def extremes(batch: pa.RecordBatch) -> Columns:
         sets = list(each_row(*shingle_sets(batch["text"], _SHINGLE_WORDS)))
-        least, greatest = ([own[end].tobytes() if len(own) else b"" for own in sets] for end in (0, -1))
-        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "least": least, "greatest": greatest}
+        return _labelled(
+            batch,
+            least=[own[:1].tobytes() for own in sets],
+            greatest=[own[-1:].tobytes() for own in sets],
+        )
 
     kinds = map_batches(examples, extremes, "doc_id long, toxic int, least binary, greatest binary")
     for sketch in ("least", "greatest"):
@@ -121,6 +115,22 @@ def _one_of_each_kind(examples: DataFrame) -> DataFrame:
     return kinds.select("doc_id", "toxic").distinct()
 
 
+def _calibrated(counts: TermCounts, examples: DataFrame) -> ToxicityModel:
+    lexicons = [counts.lexicon(without_fold=fold) for fold in range(FOLDS)]
+    schema = "doc_id long, toxic int, n_words long, scores array<double>"
+    unseen = map_batches(examples, partial(_out_of_fold, lexicons), schema)
+    unseen = unseen.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    toxic, n_words = unseen["toxic"].to_numpy(), unseen["n_words"].to_numpy()
+    scores, offsets = values_of(unseen["scores"])
+    chance = ExtremeValues.fit(scores[toxic[owners(offsets)] == 0], int(n_words[toxic == 0].sum()))
+    surprises = np.array(list(map(chance.surprise, each_row(scores, offsets), n_words)))
+    return ToxicityModel(counts.lexicon(), chance, *_fit_curve(np.log1p(surprises), toxic))
+
+
+def _labelled(batch: pa.RecordBatch, **more: object) -> Columns:
+    return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], **more}
+
+
 def _passages(lexicon: Lexicon, texts: ArrowColumn) -> tuple[list[list[Segment]], list[int]]:
     """Each text's maximal passages, and its number of words."""
     log_odds, offsets = lexicon.score(texts)
@@ -135,14 +145,15 @@ def _out_of_fold(lexicons: list[Lexicon], batch: pa.RecordBatch) -> Columns:
         found, lengths = _passages(lexicon, batch["text"].filter(batch["fold"].to_numpy() == fold))
         scores += [[each.score for each in passages] for passages in found]
         n_words += lengths
-    return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "n_words": n_words, "scores": scores}
+    return _labelled(batch, n_words=n_words, scores=scores)
 
 
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
     found, n_words = _passages(model.lexicon, batch["text"])
 
     def significant(passages: list[Segment], length: int) -> list[tuple]:
-        rated = ((*each, np.exp(model.chance.log_expected(each.score, length))) for each in passages)
+        expected = partial(model.chance.log_expected, positions=length)
+        rated = ((*each, np.exp(expected(each.score))) for each in passages)
         return [passage for passage in rated if passage[-1] <= _SIGNIFICANT_E_VALUE]
 
     return {

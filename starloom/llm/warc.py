@@ -33,7 +33,7 @@ class WarcRecord:
     @classmethod
     def build(cls, fields: Iterable[tuple[str, str | None]], block: bytes) -> "WarcRecord":
         """A record with the fields that have a value, and its block's digest and length."""
-        given = [(name, value.translate(_LINE_BREAKS)) for name, value in fields if value is not None]
+        given = [(name, text.translate(_LINE_BREAKS)) for name, text in fields if text is not None]
         measured = [("WARC-Block-Digest", digest_of(block)), ("Content-Length", str(len(block)))]
         return cls(given + measured, block)
 

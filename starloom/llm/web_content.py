@@ -82,7 +82,7 @@ class HttpResponse:
 
 
 def read_html(source: str) -> Page:
-    """Read a page in one pass, however malformed it is. Scripts, styles and comments are dropped."""
+    """Read a page in one pass, however malformed. Scripts, styles and comments are dropped."""
     parts = _MARKUP.split(source)
     page, lines = Page(), [[parts[0]]]
     for tag, attributes, following in zip(parts[2::4], parts[3::4], parts[4::4]):
@@ -94,8 +94,9 @@ def read_html(source: str) -> Page:
             page.title = _tidy(following)
         elif name == "meta":
             page.metas.append(_attributes(attributes))
-        elif name in _LINK_ATTRIBUTES and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[name])):
-            page.links.append({"element": name, "url": url})
+        elif name in _LINK_ATTRIBUTES:
+            if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
+                page.links.append({"element": name, "url": url})
     page.text = "\n".join(filter(None, (_tidy("".join(line)) for line in lines)))
     return page
 

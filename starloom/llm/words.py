@@ -31,7 +31,7 @@ def is_not_space(content: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word `i` is `lengths[i]` bytes of `content` from `starts[i]`; `offsets` groups them by text."""
+    """Word `i` is `lengths[i]` bytes of `content` from `starts[i]`; texts end at `offsets`."""
 
     content: np.ndarray
     starts: np.ndarray

@@ -50,7 +50,7 @@ def edited(rng: random.Random, words: Sequence[str], edits: int) -> list[str]:
 
 
 def repetitive_corpus(seed: int) -> list[Document]:
-    """Copies, near copies, shared passages, periodic and odd texts, under shuffled, distinct ids."""
+    """Copies, near copies, shared passages, periodic and odd texts, under shuffled ids."""
     rng = random.Random(seed)
     originals = [prose(rng, rng.randrange(1, 160)) for _ in range(25)]
     passage, line = prose(rng, 60), prose(rng, 9)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import json
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from starloom.llm.derivatives import derivatives_of, derive_records
 from starloom.llm.warc import WarcRecord, digest_matches, digest_of, read_warc, write_warc
 from starloom.llm.web_content import read_html
-from tests.llm.corpora import bag
 from tests.support.frames import frame
 
 PAGE = (
@@ -62,7 +62,7 @@ def test_derivatives_link_to_the_response_and_keep_its_headers_and_digests():
     ("http", "payload", "text"),
     [
         ("Transfer-Encoding: chunked", b"2\r\n<p\r\n3;x=y\r\n>ok\r\n0\r\n\r\n", "ok"),
-        ("Transfer-Encoding: chunked", b"a joined page\nof two lines", "a joined page of two lines"),
+        ("Transfer-Encoding: chunked", b"a joined page\nof lines", "a joined page of lines"),
         ("Content-Encoding: gzip", gzip.compress(b"<p>ok", mtime=0), "ok"),
         ("Content-Encoding: deflate", zlib.compress(b"<p>ok", wbits=-15), "ok"),
         ("Content-Type: text/html; charset=ISO-8859-1", b"\xe9", "é"),
@@ -98,7 +98,7 @@ def test_odd_rows_have_their_stated_derivatives(spark):
     records = [page, page, long_page, bare, request, None, b"", page[:-20]]
     rows = frame(spark, "record binary", zip(records)).withColumn("kind", F.lit("clash"))
     found = derive_records(rows).collect()
-    assert bag([row.kind] for row in found) == {("metadata",): 4, ("conversion",): 3, ("unreadable",): 3}
+    assert Counter(row.kind for row in found) == {"metadata": 4, "conversion": 3, "unreadable": 3}
     assert len({row.record for row in found if row.content == "twice"}) == 1
     assert max(len(row.content or "") for row in found) == 5 * 400_000 - 1
 

@@ -47,7 +47,7 @@ def test_the_first_rows_stay_with_all_their_columns(spark):
 
 
 def test_texts_settled_by_length_or_prefix_are_never_hashed_in_full(spark, monkeypatch):
-    guarded = F.when(F.col("text").contains("alone"), F.raise_error("hashed")).otherwise(F.col("text"))
+    guarded = F.expr("if(contains(text, 'alone'), raise_error('hashed'), text)")
     monkeypatch.setattr(exact_dedup, "_full_hash", lambda: guarded.alias("full_hash"))
     rows = [(1, "alone in length"), (2, "a alone"), (3, "b alone"), (4, "a twin"), (5, "a twin")]
     found = exact_duplicates(documents(spark, rows)).select("doc_id", "keep_id").collect()

@@ -58,7 +58,7 @@ def test_the_threshold_itself_links(spark):
 
 def test_one_document_of_each_group_stays_whatever_the_ids(spark, as_if_large):
     text, other = (" ".join(prose(random.Random(seed), 80)) for seed in (1, 2))
-    staying = [(3, text), (9, other), (9, other), (5, "its own"), (None, "none"), (1, ""), (2, None)]
+    staying = [(3, text), (9, other), (9, other), (5, "own"), (None, "none"), (1, ""), (2, None)]
     docs = documents(spark, [*staying, (5, f"{text} more"), (None, text.replace("Q", "q"))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.expected import expected_sql
@@ -69,7 +68,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
     labels = frame(spark, "doc_id long, toxic int", [(each, int(each in toxic)) for each in texts])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [*texts.items(), (5, texts[5]), (None, "nameless")])
-    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.selectExpr(
+        "*",
+        "bigint(length(text)) AS n_chars",
+        "timestamp_seconds(doc_id) AS crawled",
+        "map('prices', array(doc_id / 7.0, NULL)) AS extras",
+    )
 
     losses = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

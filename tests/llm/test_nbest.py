@@ -31,7 +31,8 @@ def best_scores(model, text, n):
         for start in range(max(end - 16, 0), end):
             if (piece := text[start:end].encode()) in model.ids:
                 ways.append((start, [model.ids[piece]]))
-        offers = (s + sum(model.scores[i] for i in ids) for start, ids in ways for s in scores[start])
+        gains = [(start, sum(model.scores[piece] for piece in ids)) for start, ids in ways]
+        offers = (score + gain for start, gain in gains for score in scores[start])
         scores.append(sorted(offers, reverse=True)[:n])
     return scores[-1]
 

@@ -32,17 +32,21 @@ def plain_fingerprint(symbols, method):
         origin = (turn << 34) // method.tuples + (1 << 33)
         order = sorted(range(len(numbered)), key=lambda at: (numbered[at] - origin) % (1 << 34))
         least = sorted((order * method.tuple_size)[: method.tuple_size])
-        digits += f"{chained_hash(*(struct.pack('<Q', numbered[at] << 30) for at in least)) >> 32:08x}"
+        members = (struct.pack("<Q", numbered[at] << 30) for at in least)
+        digits += f"{chained_hash(*members) >> 32:08x}"
     return digits
 
 
 @pytest.mark.parametrize(
     ("method", "split"),
-    [(OrderMinHash(), str.split), (OrderMinHash(k=4, tuple_size=3, tuples=7, symbols=CHARACTERS), list)],
+    [
+        (OrderMinHash(), str.split),
+        (OrderMinHash(k=4, tuple_size=3, tuples=7, symbols=CHARACTERS), list),
+    ],
 )
 def test_tuples_are_the_least_numbered_kmers_in_text_order(spark, method, split):
     rng = random.Random(0)
-    texts = [" ".join(prose(rng, n, vocabulary)) for n in (1, 2, 3, 90, 3000) for vocabulary in (2, 400)]
+    texts = [" ".join(prose(rng, n, kinds)) for n in (1, 2, 3, 90, 3000) for kinds in (2, 400)]
     texts = [None, "", " \n", *(text.replace("語", "😀") for text in texts)]
     found = with_fingerprint(documents(spark, enumerate(texts)), method=method).collect()
     assert {row.doc_id: row.fingerprint for row in found} == {

@@ -46,7 +46,9 @@ def test_the_bound_lies_between_the_volume_and_the_optimum(sizes, capacity):
     assert sum(sizes) / capacity <= bound <= fewest_bins(sizes, capacity)
 
 
-@pytest.mark.parametrize(("sizes", "bins"), [([51] * 9, 9), ([34] * 10, 5), ([70] * 4 + [31] * 3, 5)])
+@pytest.mark.parametrize(
+    ("sizes", "bins"), [([51] * 9, 9), ([34] * 10, 5), ([70] * 4 + [31] * 3, 5)]
+)
 def test_the_bound_sees_room_that_cannot_be_used(sizes, bins):
     assert lower_bound(np.array(sizes), 100) == bins
 

@@ -26,7 +26,8 @@ def by_recursion(scores, low, high):
     total, _, start, end = max(rated, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*by_recursion(scores, low, start), (start, end, total), *by_recursion(scores, end, high)]
+    left, right = by_recursion(scores, low, start), by_recursion(scores, end, high)
+    return [*left, (start, end, total), *right]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -56,7 +57,8 @@ def model(spark):
     for doc_id in range(400):
         words = prose(rng, rng.randrange(20, 200), vocabulary=300)
         for _ in range(3 * (doc_id % 6 == 0)):
-            words.insert(rng.randrange(len(words)), INSULT + rng.choice(["", "s", "ed", "ish", "ly"]))
+            ending = rng.choice(["", "s", "ed", "ish", "ly"])
+            words.insert(rng.randrange(len(words)), INSULT + ending)
         rows.append((doc_id, " ".join(words)))
         labels.append((doc_id, int(doc_id % 6 == 0)))
     for doc_id in range(2000, 2040):
