@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm import jobs
 from starloom.llm.exact_dedup import drop_exact_duplicates
-from starloom.llm.frames import stored
+from starloom.llm.frames import stored, working_tables
 from starloom.llm.jaccard import JaccardJoin, drop_near_duplicates
-from starloom.llm.packing import cut_pieces, pack
+from starloom.llm.packing import assemble_sequences, cut_pieces, pack
 from starloom.llm.suffix_dedup import drop_repeated_text
 from starloom.llm.toxicity import drop_toxic
+from starloom.runtime import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each written to the shared folder and read by the next."""
     docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with working_tables(spark) as keep:
+        for stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
