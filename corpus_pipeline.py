@@ -5,6 +5,8 @@ last return the columns they were given. Null and empty texts, null ids, repeate
 tables pass through as the operators describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
