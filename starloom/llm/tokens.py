@@ -2,19 +2,20 @@
 
 import os
 import zlib
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import ArrowColumn, each_row, list_column, offsets_of, values_of
+from starloom.llm.arrays import ArrowColumn, each_row, list_column, values_of
 from starloom.llm.words import split_words
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 
-_ID_BYTES = 4
+_ID_LISTS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _PROBE = " It's 12 o'clock,\tdon't\n\nwait  ... ́é ΟΔΟΣ 日本語 "
@@ -51,12 +52,11 @@ class TokenEncoder:
         if self._by_word:
             words = split_words(texts)
             distinct, indices = words.vocabulary()
-            known = _cached_ids(tokenizer, cache, distinct.to_numpy(zero_copy_only=False).tolist())
-            ids, word_offsets = values_of(known.take(indices))
+            ids, word_offsets = values_of(_cached_ids(tokenizer, cache, distinct).take(indices))
             offsets = word_offsets[words.offsets]
         else:
             lists = [_ids(tokenizer, text or "") for text in texts.to_pylist()]
-            ids, offsets = values_of(pa.array(lists, pa.list_(pa.int32())))
+            ids, offsets = values_of(pa.array(lists, _ID_LISTS))
         ended = np.insert(ids, offsets[1:], self.end_id)
         return list_column(ended, offsets + np.arange(len(offsets)))
 
@@ -72,28 +72,31 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _cached_ids(tokenizer: Tokenizer, cache: dict[str, bytes], words: list[str]) -> pa.ListArray:
-    packed = list(map(cache.get, words))
-    missing = [index for index, ids in enumerate(packed) if ids is None]
-    for first in range(0, len(missing), _WORDS_PER_CALL):
-        indices = missing[first : first + _WORDS_PER_CALL]
-        encoded = _packed_ids(tokenizer, [words[index] for index in indices])
-        for index, ids in zip(indices, encoded, strict=True):
-            packed[index] = cache[words[index]] = ids
-    if len(cache) > CACHED_WORDS:
-        # Frequent words arrive first, so the newest entries are the ones to give up.
-        for word in list(islice(reversed(cache), len(cache) - CACHED_WORDS * 3 // 4)):
-            del cache[word]
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
-    return list_column(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
-
-
-def _packed_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids as raw bytes. One call for all words costs half as much as one for each."""
+def _cached_ids(tokenizer: Tokenizer, cache: dict[str, pa.Array], words: pa.Array) -> pa.ListArray:
+    """The ids of distinct words. The cache holds two arrays, which take 30 bytes or so per word."""
+    known = cache.get("words", words[:0])
+    places = pc.index_in(known, words).fill_null(len(words)).to_numpy()
+    entries = np.full(len(words) + 1, -1)
+    entries[places] = np.arange(len(known))
+    missing = np.flatnonzero(entries[:-1] < 0)
+    entries[missing] = len(known) + np.arange(len(missing))
+
+    new = words.take(missing)
+    spelled = new.to_numpy(zero_copy_only=False).tolist()
+    calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+    known_ids = cache.get("ids", pa.array([], _ID_LISTS))
+    ids = pa.concat_arrays([known_ids, *(_word_ids(tokenizer, some) for some in calls)])
+    # Frequent words arrive first, so the newest entries are the ones to give up.
+    kept = len(ids) if len(ids) <= CACHED_WORDS else CACHED_WORDS * 3 // 4
+    cache.update(words=pa.concat_arrays([known, new])[:kept], ids=ids[:kept])
+    return ids.take(entries[:-1])
+
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Each word's ids. One call for all words costs half as much as one for each."""
     ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join(["", *words, ""])), np.int32)
     marker = _ids(tokenizer, _SEPARATOR)
-    cuts = (np.flatnonzero(ids == marker[0]) * _ID_BYTES).tolist() if len(marker) == 1 else []
-    if len(cuts) != len(words) + 1:
-        return [np.array(_ids(tokenizer, word), np.int32).tobytes() for word in words]
-    raw = ids.tobytes()
-    return [raw[start + _ID_BYTES : end] for start, end in zip(cuts, cuts[1:])]
+    cuts = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(cuts) != len(words) + 1:
+        return pa.array([_ids(tokenizer, word) for word in words], _ID_LISTS)
+    return list_column(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
