@@ -1,7 +1,7 @@
 """Paths through the lattice of all ways to cut words into pieces."""
 
 from heapq import heappop, heappush
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,23 +38,31 @@ def n_best_paths(model: PieceModel, words: list[bytes], n: int) -> list[Path]:
     then grows paths backwards from the end with that score as its heuristic. As the heuristic is
     exact, paths are completed in order of score and no other is pursued (Soong and Huang, 1991).
     """
-    edges, forward = _forward(model, words)
+    text = b"".join(words)
+    word_at = [index for index, word in enumerate(words) for _ in word]
+    bounds = list(accumulate(map(len, words), initial=0))
+
+    def edges_into(end: int) -> list[tuple[int, int]]:
+        word = word_at[end - 1]
+        return _last_pieces(model, text, bounds[word], end, len(words[word]) == 1)
+
+    forward = [0]
+    for end in range(1, len(text) + 1):
+        offers = [forward[start] + model.scores[piece] for start, piece in edges_into(end)]
+        forward.append(max(offers, default=UNREACHABLE))
+
     tickets = count()
     # Of equally good paths, the one nearest the start goes first, so that ties cause no fan-out.
-    agenda = [(-forward[-1], len(forward) - 1, next(tickets), 0, None)]
+    agenda = [(-forward[-1], len(text), next(tickets), 0, None)]
     paths = []
     while agenda and len(paths) < n:
-        _, position, _, score, rest = heappop(agenda)
-        if position == 0:
-            ids = [[] for _ in words]
-            while rest:
-                word, piece, rest = rest
-                ids[word].append(piece)
-            paths.append(Path(score, ids))
-        for start, word, piece in edges[position]:
-            grown = score + model.scores[piece]
-            entry = -forward[start] - grown, start, next(tickets), grown, (word, piece, rest)
-            heappush(agenda, entry)
+        _, end, _, score, rest = heappop(agenda)
+        if end == 0:
+            paths.append(Path(score, _ids_by_word(rest, len(words))))
+            continue
+        for start, piece in edges_into(end):
+            grown, step = score + model.scores[piece], (word_at[start], piece, rest)
+            heappush(agenda, (-forward[start] - grown, start, next(tickets), grown, step))
     return paths
 
 
@@ -112,23 +120,25 @@ def best_paths(model: PieceModel, words: pa.Array) -> BestPaths:
     return BestPaths(ids, best[origins + lengths], second[origins + lengths])
 
 
-def _forward(
-    model: PieceModel, words: list[bytes]
-) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
-    """For each position, the edges into it as (start, word, piece) and the best score up to it."""
-    edges, forward = [[]], [0]
-    endings, scores = model.endings, model.scores
-    for index, word in enumerate(words):
-        origin = len(forward) - 1
-        for end in range(1, len(word) + 1):
-            incoming, top = [], UNREACHABLE
-            for start in range(end - 1, -1, -1):
-                piece = model.byte_ids[word[0]] if len(word) == 1 else endings.get(word[start:end])
-                if piece is None:
-                    break
-                if piece != NO_PIECE and forward[origin + start] != UNREACHABLE:
-                    incoming.append((origin + start, index, piece))
-                    top = max(top, forward[origin + start] + scores[piece])
-            edges.append(incoming)
-            forward.append(top)
-    return edges, forward
+def _last_pieces(
+    model: PieceModel, text: bytes, first: int, end: int, is_lone_byte: bool
+) -> list[tuple[int, int]]:
+    """The start and id of each piece that ends at `end`, within a word that begins at `first`."""
+    if is_lone_byte:
+        return [(first, model.byte_ids[text[first]])]
+    found, endings = [], model.endings
+    for start in range(end - 1, first - 1, -1):
+        piece = endings.get(text[start:end])
+        if piece is None:
+            break
+        if piece != NO_PIECE:
+            found.append((start, piece))
+    return found
+
+
+def _ids_by_word(steps: tuple | None, words: int) -> list[list[int]]:
+    ids = [[] for _ in range(words)]
+    while steps:
+        word, piece, steps = steps
+        ids[word].append(piece)
+    return ids

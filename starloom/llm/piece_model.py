@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a model file that has byte fallback and whose pieces don't span words.
+        """Read a model file that has byte fallback.
 
         A unigram model's scores are log-probabilities already. A BPE model has merge ranks
         instead, which become log-probabilities by Zipf's law.
@@ -48,8 +49,8 @@ class PieceModel:
             else:
                 surfaces.append(piece.replace("▁", " ").encode())
                 ids[surfaces[-1]] = id_
-        if len(byte_ids) < 256 or any(b" " in piece.lstrip(b" ") for piece in ids):
-            raise ValueError(f"{path} lacks byte fallback or has pieces that span words.")
+        if len(byte_ids) < 256:
+            raise ValueError(f"{path} lacks byte fallback.")
 
         scores = np.array([model.get_score(id_) for id_ in range(len(surfaces))])
         if np.all(scores == np.round(scores)):
@@ -74,9 +75,10 @@ class PieceModel:
         return moves, np.array([NO_PIECE, *self.endings.values()], np.int32)
 
     def split(self, texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts where no piece can span, into words and the bytes of unknown characters.
+        """Cut texts into words, that is, between any two bytes that no piece has side by side.
 
-        Returns all parts, and the offsets of each text's. A null or empty text has none.
+        Each byte of an unknown character is a word too. Returns all words, and the offsets of each
+        text's. A null or empty text has none.
         """
         content, offsets = bytes_of(texts)
         has_text = np.diff(offsets) > 0
@@ -84,7 +86,7 @@ class PieceModel:
         offsets = offsets + offsets_of(has_text)
 
         cuts = np.zeros(len(content) + 1, bool)
-        cuts[1:-1] = (content[1:] == _SPACE) & (content[:-1] != _SPACE)
+        cuts[1:-1] = self._never_adjacent.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         characters = np.append(np.flatnonzero(content >> 6 != 0b10), len(content))
         points = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), np.uint32)
         unknown = np.flatnonzero(~self._is_piece.take(points))
@@ -104,6 +106,12 @@ class PieceModel:
     def _surface_column(self) -> pa.Array:
         return pa.array(self.surfaces, pa.large_binary())
 
+    @cached_property
+    def _never_adjacent(self) -> np.ndarray:
+        never = np.ones(1 << 16, bool)
+        never[[one << 8 | other for piece in self.ids for one, other in pairwise(piece)]] = False
+        return never
+
     @cached_property
     def _is_piece(self) -> np.ndarray:
         known = np.zeros(0x110000, bool)
