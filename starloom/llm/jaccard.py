@@ -129,7 +129,7 @@ def _tiles(sets: DataFrame, sets_per_block: int, keep: Keep) -> DataFrame:
     ).withColumn("leader", F.explode(F.array_distinct("led.leader")))
 
     load = F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)
-    groups = memberships.groupBy("leader").agg(F.ceil(load).alias("blocks"))
+    groups = memberships.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
     return (
         lookup(memberships.drop("n_shingles"), groups, ["leader"], "inner")
         .join(sets, "set_id")
