@@ -29,7 +29,7 @@ _TERM_LENGTHS = range(3, 13)
 _PRIOR_WEIGHT = 2.0
 # A term is a marker if a likelihood-ratio test reaches this value, and its log-odds the next.
 _LEAST_SIGNIFICANCE = 20.0
-_LEAST_LOG_ODDS = 2.5
+_LEAST_LOG_ODDS = 1.5
 _CELLS = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–— "
