@@ -21,6 +21,7 @@ Schema = StructType | str
 
 BATCH_BYTES = 2 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,7 +46,13 @@ def map_batches(
     sized_by: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply `work` to batches in which one column holds `batch_bytes` plus at most one row."""
+    """Apply `work` to batches in which one column holds `batch_bytes` plus at most one row.
+
+    Spark would hand over many times as much at once, and hold several copies of it outside the
+    heap. So the session's limit on Arrow batches is lowered too, unless one has been chosen.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, 2 * batch_bytes)
     build = table_builder(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
