@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import gram_hashes, opens_run, owner_of
 from starloom.llm.frames import Columns, Keep, id_rank, shuffle_partitions
 from starloom.llm.shards import SHARD_BYTES, KeyCounts, Shards
+from starloom.operators.joins import lookup
 
 # Where a stretch lies, in the order in which places count as earlier.
 PLACE = ["id_rank", "text_hash", "shard", "row", "start", "doc_id"]
@@ -148,8 +149,11 @@ def with_company(bucket: pa.Table) -> pa.Table:
 
 
 def _copies(occurrences: DataFrame) -> DataFrame:
-    groups = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    return occurrences.join(groups.where("n > 1"), "digest").select("place", "length", "first")
+    groups = occurrences.groupBy("digest").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies")
+    )
+    repeated = lookup(occurrences, groups.where("copies > 1"), ["digest"], "inner")
+    return repeated.select("place", "length", "first")
 
 
 def _selections(

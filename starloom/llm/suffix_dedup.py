@@ -22,10 +22,12 @@ from starloom.llm.arrays import (
     offsets_of,
     outside_spans,
     owner_of,
+    owners,
+    run_offsets,
 )
 from starloom.llm.frames import Columns, map_groups, stored, working_tables
 from starloom.llm.shards import Shards
-from starloom.llm.stretches import Cut, TaskSizes, find_candidates, winnow, with_company
+from starloom.llm.stretches import Cut, Stretches, TaskSizes, find_candidates, winnow, with_company
 from starloom.llm.suffix_arrays import permuted_lcp, suffix_array
 
 MIN_BYTES = 200
@@ -81,16 +83,30 @@ def _repeated_spans(shards: Shards, min_bytes: int, sizes: TaskSizes) -> DataFra
         buckets, copies = find_candidates(shards, cut, window_at, min_bytes, sizes, keep)
         found = map_groups(buckets, ["bucket"], partial(_search, min_bytes), _SPANS)
         identical = copies.select("place.shard", "place.row", "place.start", "length")
-        return stored(found.union(identical))
+        return stored(found).union(stored(identical))
 
 
 def _cut(min_bytes: int, shard: pa.Table) -> Cut:
     content, offsets = bytes_of(shard["text"])
-    stretches = winnow(content, offsets, min_bytes, min(_ANCHOR_BYTES, (min_bytes + 1) // 2))
+    selected = winnow(content, offsets, min_bytes, min(_ANCHOR_BYTES, (min_bytes + 1) // 2))
+    stretches = _joined_where_periodic(selected, min_bytes)
     begins = offsets[stretches.row] + stretches.start
     return Cut(stretches, content, begins, begins + stretches.length)
 
 
+def _joined_where_periodic(stretches: Stretches, reach: int) -> Stretches:
+    """Join neighbours with one anchor that start within `reach`, or each period would be a row.
+
+    The first of them stays apart, so that the anchor is still seen to repeat.
+    """
+    runs = run_offsets(stretches.row, stretches.anchor)
+    run = owners(runs)
+    parts = run_offsets(run, (stretches.start - stretches.start[runs[run]] - 1) // reach)
+    joined = Stretches(*(column[parts[:-1]] for column in stretches))
+    ends = (stretches.start + stretches.length)[parts[1:] - 1]
+    return joined._replace(length=ends - joined.start)
+
+
 def _search(min_bytes: int, bucket: pa.Table) -> Columns:
     """The spans of a bucket's stretches that its suffix array shows to be repeated."""
     stretches = with_company(bucket)

@@ -55,6 +55,16 @@ def test_a_quotation_is_one_maximal_repeat_and_a_shorter_one_stays(spark):
     assert {row.doc_id: row.repeats for row in found} == {0: [], 1: [(1, 210, 0, 40)], 2: []}
 
 
+def test_a_text_that_only_overlaps_itself_keeps_its_first_period(spark):
+    shapes = [(period, length) for period in (1, 2, 7, 15, 21) for length in range(19, 45)]
+    rows = [
+        (doc_id, " ".join(f"{doc_id}:{at % period}" for at in range(length)))
+        for doc_id, (period, length) in enumerate(shapes)
+    ]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert bag(row[:4] for row in found) == bag(brute_force(rows, 20))
+
+
 def test_one_of_repeated_rows_is_earlier_and_null_ids_come_last(spark):
     text = " ".join(prose(random.Random(0), 30))
     found = remove_repeated_passages(documents(spark, [(None, text), (7, text), (7, text)]))

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from itertools import count, islice
 
 import numpy as np
 import pytest
@@ -64,6 +65,16 @@ def test_all_occurrences_of_repeated_windows_go(spark, min_bytes, sizes):
     assert bag(described) == bag(brute_force(rows, min_bytes))
 
 
+def test_a_text_that_only_overlaps_itself_is_found_at_any_length(spark):
+    # Each text has letters of its own, so it can repeat nothing but itself.
+    letters = map(chr, count(0x100))
+    shapes = [(period, length) for period in (1, 2, 3) for length in range(18, 70)]
+    texts = [("".join(islice(letters, period)) * length)[:length] for period, length in shapes]
+    found = remove_repeated_bytes(documents(spark, enumerate(texts)), min_bytes=40).collect()
+    expected = {doc_id: kept for doc_id, *_, kept in brute_force(enumerate(texts), 40)}
+    assert {row.doc_id: row.kept for row in found} == expected
+
+
 def test_no_match_crosses_from_one_text_into_the_next(spark):
     found = remove_repeated_bytes(documents(spark, enumerate(["abcde", "fghij", "abcdefghij"])), 6)
     assert all(row.spans == [] for row in found.collect())
