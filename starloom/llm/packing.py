@@ -18,12 +18,14 @@ from starloom.llm.arrays import list_column, offsets_of, opens_run, owners, valu
 from starloom.llm.bin_packing import best_fit_decreasing, lower_bound
 from starloom.llm.frames import (
     Columns,
+    Keep,
     doc_id,
     map_batches,
     map_groups,
     stored,
     whole_row,
     whole_text,
+    working_tables,
 )
 from starloom.llm.tokens import TokenEncoder, id_checksums
 from starloom.operators.ordered import number_rows
@@ -69,19 +71,9 @@ def pack(
 
     partitions = max(-(-count // pieces_per_partition), 1)
     dealt = items.select("key", "length", F.pmod(F.xxhash64("key"), partitions).alias("partition"))
-    places = stored(map_groups(dealt, ["partition"], partial(_pack_alone, capacity), _PLACES))
-    for turn in range(exchanges):
-        gaps = places.where("bins > bound").select("partition").distinct()
-        shuffled = gaps.withColumn("draw", F.xxhash64("partition", F.lit(turn)))
-        partners = number_rows(shuffled, "rank", ["draw"], first=0)
-        if partners.count() < 2:
-            break
-        pairs = partners.select("partition", F.expr("rank DIV 2").alias("pair"))
-        paired = places.join(pairs, "partition")
-        repacked = map_groups(paired, ["pair"], partial(_exchange, capacity), _PLACES)
-        before, places = places, stored(places.where("bins = bound").union(repacked))
-        if _sequence_count(places) == _sequence_count(before):
-            break
+    with working_tables(pieces.sparkSession) as keep:
+        places = keep(map_groups(dealt, ["partition"], partial(_pack_alone, capacity), _PLACES))
+        places = stored(_close_gaps(places, capacity, exchanges, keep))
 
     added = {
         "sequence_id": F.shiftleft("partition", 32) + F.col("bin"),
@@ -114,6 +106,23 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _close_gaps(places: DataFrame, capacity: int, exchanges: int, keep: Keep) -> DataFrame:
+    """Pair off the uncertified partitions anew in each turn, until a turn saves no sequence."""
+    for turn in range(exchanges):
+        gaps = places.where("bins > bound").select("partition").distinct()
+        shuffled = gaps.withColumn("draw", F.xxhash64("partition", F.lit(turn)))
+        partners = number_rows(shuffled, "rank", ["draw"], first=0)
+        if partners.count() < 2:
+            break
+        pairs = partners.select("partition", F.expr("rank DIV 2").alias("pair"))
+        paired = places.join(pairs, "partition")
+        repacked = map_groups(paired, ["pair"], partial(_exchange, capacity), _PLACES)
+        before, places = places, keep(places.where("bins = bound").union(repacked))
+        if _sequence_count(places) == _sequence_count(before):
+            break
+    return places
+
+
 def _sequence_count(places: DataFrame) -> int:
     return places.where("offset = 0").count()
 

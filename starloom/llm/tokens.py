@@ -29,9 +29,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """Encodes whole texts without special tokens, and appends `end_id` to each.
 
-    Make it on the driver and use it in tasks. `by_word` is for tokenizers that drop white space,
-    so that a text's ids are those of its words: it gives the same ids several times faster. Other
-    tokenizers are refused with it.
+    Make it once and use it in tasks. `by_word` is for tokenizers that drop white space, so that a
+    text's ids are those of its words: it gives the same ids several times faster. Other tokenizers
+    are refused with it.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False):
