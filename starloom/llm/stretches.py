@@ -5,11 +5,12 @@ anchor (Schleimer, Wilkerson and Aiken, 2003). Equal windows select equal anchor
 lost when text is routed by anchor, or dropped because its anchor occurs only once. Consecutive
 windows that select the same gram travel together as a stretch.
 
-Two rules keep every group small. Identical stretches travel once, and their other occurrences are
-reported as copies of the first. And where one anchor has too many different stretches, these are
-cut into single windows, which can only match as copies.
+Two rules keep every group small. A stretch with many identical copies travels once, and the others
+are reported as copies of that first one. And where one anchor still has too many stretches, these
+are cut into single windows, which can only match as copies.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -37,12 +38,14 @@ _POSITION = np.uint64((1 << 24) - 1)
 class TaskSizes:
     """What a task holds at once: a shard of texts, a bucket of stretches, an anchor's stretches.
 
-    They bound memory and change no removal.
+    Of a stretch with more than `copies_per_stretch` copies it holds one. They all bound memory
+    and change no removal.
     """
 
     shard_bytes: int = SHARD_BYTES
     bucket_bytes: int = 3 << 20
     stretches_per_anchor: int = 4096
+    copies_per_stretch: int = 8
 
 
 class Stretches(NamedTuple):
@@ -67,8 +70,8 @@ class Cut(NamedTuple):
 class Candidates(NamedTuple):
     """What is left of a corpus to compare.
 
-    `buckets` has each distinct stretch once, at its first place, with `bucket`, `anchor`, `lead`
-    and `content`. `copies` has `place`, `length` and the `first` place of all that occurs twice.
+    `buckets` has the stretches with their place, `bucket`, `anchor`, `lead` and `content`. `copies`
+    has the `place`, `length` and `first` place of all that the two rules found to be repeated.
     """
 
     buckets: DataFrame
@@ -110,34 +113,33 @@ def find_candidates(
         "doc_id long, text_hash long, shard int, row int, start int, length int,"
         " digest binary, anchor long, lead int, content binary"
     )
-    found = shards.with_counts(
-        lambda shard: cut(shard).stretches.anchor, partial(_with_repeated_anchor, cut), schema
-    )
+    describe = partial(_with_repeated_anchor, cut, sizes.copies_per_stretch)
+    found = shards.with_counts(lambda shard: cut(shard).stretches.anchor, describe, schema)
     occurrences = keep(found).withColumn("id_rank", id_rank()).withColumn("place", F.struct(PLACE))
 
-    earliest = F.min(F.struct("place", "length", "anchor", "lead", "content")).alias("earliest")
-    distinct = occurrences.where("content IS NOT NULL").groupBy("digest").agg(earliest)
-    distinct = keep(distinct.select("earliest.*"))
-    variety = distinct.groupBy("anchor").count()
+    masses = keep(_firsts(occurrences, sizes.copies_per_stretch))
+    marked = lookup(occurrences.where("content IS NOT NULL"), masses, ["digest"])
+    compared = marked.where("first IS NULL OR first = place")
+    variety = compared.groupBy("anchor").count()
     crowded = keep(variety.where(F.col("count") > sizes.stretches_per_anchor))
 
     offset = F.col("offset")
-    single_windows = (
-        distinct.join(crowded, "anchor", "semi")
+    windows = (
+        compared.join(crowded, "anchor", "semi")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
         .select(
-            F.unhex(F.md5(window_at(F.col("content"), offset))),
-            F.col("place").withField("start", F.col("place.start") + offset),
-            F.lit(window),
+            F.unhex(F.md5(window_at(F.col("content"), offset))).alias("digest"),
+            F.col("place").withField("start", F.col("place.start") + offset).alias("place"),
+            F.lit(window).alias("length"),
         )
     )
-    copies = _copies(occurrences.select("digest", "place", "length").union(single_windows))
+    copies = _copies(occurrences, masses).union(_copies(windows, _firsts(windows, more_than=1)))
 
-    total = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
-    count = max(-(-total // sizes.bucket_bytes), shuffle_partitions(distinct.sparkSession))
+    total = occurrences.agg(F.sum(F.length("content"))).first()[0] or 0
+    count = max(-(-total // sizes.bucket_bytes), shuffle_partitions(occurrences.sparkSession))
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(count)).alias("bucket")
-    buckets = distinct.join(crowded, "anchor", "anti")
-    return Candidates(buckets.select(bucket, "place.*", "anchor", "lead", "content"), copies)
+    buckets = compared.join(crowded, "anchor", "anti")
+    return Candidates(buckets.select(bucket, *PLACE, "anchor", "lead", "content"), copies)
 
 
 def with_company(bucket: pa.Table) -> pa.Table:
@@ -148,12 +150,16 @@ def with_company(bucket: pa.Table) -> pa.Table:
     return bucket.filter(counts[anchors] > 1).sort_by([(name, "ascending") for name in PLACE])
 
 
-def _copies(occurrences: DataFrame) -> DataFrame:
+def _firsts(occurrences: DataFrame, more_than: int) -> DataFrame:
+    """The `first` place of each `digest` that occurs more than so many times."""
     groups = occurrences.groupBy("digest").agg(
         F.min("place").alias("first"), F.count("*").alias("copies")
     )
-    repeated = lookup(occurrences, groups.where("copies > 1"), ["digest"], "inner")
-    return repeated.select("place", "length", "first")
+    return groups.where(F.col("copies") > more_than).drop("copies")
+
+
+def _copies(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    return lookup(occurrences, firsts, ["digest"], "inner").select("place", "length", "first")
 
 
 def _selections(
@@ -173,18 +179,18 @@ def _selections(
 
 
 def _with_repeated_anchor(
-    cut: Callable[[pa.Table], Cut], shard: pa.Table, counts_of: KeyCounts
+    cut: Callable[[pa.Table], Cut], most_copies: int, shard: pa.Table, counts_of: KeyCounts
 ) -> Columns:
-    """One row per stretch whose anchor repeats. Only a shard's first of a kind has `content`."""
+    """One row per stretch whose anchor repeats. Copies beyond `most_copies` have no `content`."""
     stretches, content, begins, ends = cut(shard)
     repeated = counts_of(stretches.anchor) > 1
     stretches = Stretches(*(column[repeated] for column in stretches))
-    raw, seen, digests, contents = content.tobytes(), set(), [], []
+    raw, seen, digests, contents = content.tobytes(), Counter(), [], []
     for begin, end in zip(begins[repeated].tolist(), ends[repeated].tolist()):
         part = raw[begin:end]
         digests.append(xxhash.xxh3_128_digest(part))
-        contents.append(None if digests[-1] in seen else part)
-        seen.add(digests[-1])
+        seen[digests[-1]] += 1
+        contents.append(part if seen[digests[-1]] <= most_copies else None)
     return {
         **{name: shard[name].take(stretches.row) for name in ("doc_id", "text_hash", "shard")},
         **stretches._asdict(),

@@ -2,8 +2,8 @@
 
 Text is sharded by content, not by document: each window goes to the shard of its winnowed anchor,
 so all suffixes with a long common prefix meet in one suffix array, and the arrays need no merging.
-In each, neighbours whose common prefix reaches the threshold mark the bytes to remove. Stretches
-of text that are identical enter an array once, which keeps masses of copies out of any one task.
+In each, neighbours whose common prefix reaches the threshold mark the bytes to remove. A stretch
+with very many copies enters its array once, which keeps such masses out of any one task.
 """
 
 from functools import partial

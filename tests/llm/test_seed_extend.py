@@ -32,7 +32,7 @@ def brute_force(rows, size):
     [
         (20, 6, TaskSizes()),
         (20, 6, TaskSizes(shard_bytes=20_000, bucket_bytes=10_000, stretches_per_anchor=3)),
-        (4, 4, TaskSizes()),
+        (4, 4, TaskSizes(copies_per_stretch=1)),
         (7, 1, TaskSizes()),
     ],
 )

@@ -54,7 +54,7 @@ def brute_force(rows, size):
     [
         (200, TaskSizes()),
         (90, TaskSizes(shard_bytes=20_000, bucket_bytes=10_000, stretches_per_anchor=3)),
-        (9, TaskSizes()),
+        (9, TaskSizes(copies_per_stretch=1)),
     ],
 )
 def test_all_occurrences_of_repeated_windows_go(spark, min_bytes, sizes):
