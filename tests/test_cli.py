@@ -52,11 +52,20 @@ def test_facts_stored_by_month_take_updates_and_corrections(spark, run, store, o
     full_refresh(spark, empty, store, by_month=True)
     counts = run("update-sales")
     assert run("correct-sales", "--since", "2024-10-01") == counts
+    assert "keys_filled" in run("fill-sales-keys")
     for table in FACT_TABLES:
         assert store.partition_column(table) == "order_month"
         assert_as_stated(store.read(table).drop("order_month"), table, odd)
 
 
+def test_nothing_is_left_to_append_after_a_refresh_but_members_can_be_erased(run, store):
+    counts = run("refresh-care", "--load-date", "2025-01-15")
+    assert run("append-care") == counts
+    members = store.read("dim_persona").count()
+    assert "removed_rows" in run("erase-members", "--withdrawn-before", "2030-01-01")
+    assert store.read("dim_persona").count() < members
+
+
 def test_a_stream_takes_what_has_arrived(run, store, odd, tmp_path):
     folder = tmp_path / "incoming" / "salesorderheader"
     folder.mkdir(parents=True)
