@@ -77,10 +77,10 @@ def demand_forecast(
 
 
 def _with_pattern(daily: DataFrame, first: date) -> DataFrame:
-    """Add all territories' expected orders as `pattern`, fitted to the days before `first`."""
+    """Add a mean territory's expected orders as `pattern`, fitted to the days before `first`."""
     past = daily.where(F.col(_DAY) < F.lit(first))
-    history = past.groupBy(_DAY).agg(F.sum("orders").alias("label"))
-    orders = history.agg(F.sum("label")).first()[0]
+    history = past.groupBy(_DAY).agg(F.avg("orders").alias("label"))
+    orders = past.agg(F.sum("orders")).first()[0]
     if orders is None:
         # No earlier order means no territory, so there are no rows.
         return daily.withColumn("pattern", F.lit(0.0))
