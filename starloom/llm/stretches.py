@@ -117,7 +117,8 @@ def find_candidates(
     found = shards.with_counts(lambda shard: cut(shard).stretches.anchor, describe, schema)
     occurrences = keep(found).withColumn("id_rank", id_rank()).withColumn("place", F.struct(PLACE))
 
-    masses = keep(_firsts(occurrences, sizes.copies_per_stretch))
+    # These grow with the corpus, so they are joined by a shuffle at every size.
+    masses = keep(_firsts(occurrences, sizes.copies_per_stretch)).hint("merge")
     marked = lookup(occurrences.where("content IS NOT NULL"), masses, ["digest"])
     compared = marked.where("first IS NULL OR first = place")
     variety = compared.groupBy("anchor").count()
