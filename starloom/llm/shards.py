@@ -22,6 +22,7 @@ from starloom.llm.frames import (
     doc_id,
     map_groups,
     shuffle_partitions,
+    stored,
     table_builder,
     whole_row,
     whole_text,
@@ -32,6 +33,7 @@ KeyCounts = Callable[[np.ndarray], np.ndarray]
 SHARD_BYTES = 6 << 20
 
 _ROW_BYTES = 64
+_MOST_REPEATED_SHARE = 1 / 8
 _MOST_COUNTED = np.iinfo(np.uint16).max
 _TALLY = "shard int, bucket int, keys binary, counts binary"
 
@@ -53,13 +55,22 @@ class Shards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int, keep_rows: bool = False) -> "Shards":
-        """Deal documents by a hash of id and text, which spreads copies and sources evenly."""
-        size = docs.agg(F.sum(F.octet_length(whole_text()) + F.lit(_ROW_BYTES).cast("long")))
-        needed = -(-(size.first()[0] or 0) // shard_bytes)
-        count = max(needed, shuffle_partitions(docs.sparkSession))
+        """Deal documents by a hash of id and text, which spreads copies and sources evenly.
+
+        Rows that are equal in both would stay together. Where that could overfill a shard, rows
+        are dealt by their position instead, and stored so that each keeps its shard in every pass.
+        """
         rows = docs.select(doc_id(), whole_text(), text_hash(), *[whole_row()] * keep_rows)
-        shard = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("shard", shard), count)
+        identity = F.xxhash64("doc_id", "text_hash")
+        total_bytes, repeated_bytes = _weigh(rows, identity)
+        count = max(-(-total_bytes // shard_bytes), shuffle_partitions(docs.sparkSession))
+
+        def dealt_by(draw: Column) -> DataFrame:
+            return rows.withColumn("shard", F.pmod(draw, F.lit(count)).cast("int"))
+
+        if repeated_bytes > _MOST_REPEATED_SHARE * shard_bytes:
+            return cls(stored(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), count)
+        return cls(dealt_by(identity), count)
 
     def with_notes(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: Schema
@@ -89,6 +100,14 @@ class Shards:
         )
 
 
+def _weigh(rows: DataFrame, identity: Column) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repetitions of any one row add."""
+    size = F.octet_length("text").cast("long") + _ROW_BYTES
+    alike = rows.groupBy(identity).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return total or 0, repeated or 0
+
+
 def _in_order(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
 

@@ -34,6 +34,14 @@ def documents(spark: SparkSession, rows: Iterable[Document], clashing: bool = Tr
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING if clashing))
 
 
+def a_third_copies(spark: SparkSession, rows: int, copy_id: str) -> DataFrame:
+    """Distinct texts, but for a third that are one text whose id is the expression `copy_id`."""
+    return spark.range(rows, numPartitions=12).selectExpr(
+        f"if(id % 3 = 0, {copy_id}, id) AS doc_id",
+        "if(id % 3 = 0, repeat('copy ', 13), sha2(hex(id), 256)) AS text",
+    )
+
+
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> list[str]:
     """Random words, some of them with capitals and letters of several bytes."""
     numbers = (rng.randrange(vocabulary) for _ in range(words))

@@ -4,10 +4,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import BATCH_BYTES, map_batches, stored, working_tables
 from starloom.llm.shards import Shards
+from tests.llm.corpora import a_third_copies
 
 
 def test_neither_spark_nor_a_task_holds_a_whole_partition_of_text(spark):
@@ -22,10 +24,9 @@ def test_neither_spark_nor_a_task_holds_a_whole_partition_of_text(spark):
     assert max(row.rows for row in docs.mapInArrow(lengths, "rows long").collect()) < 50
 
 
-def test_copies_that_are_a_third_of_the_corpus_spread_over_all_shards(spark):
-    text = F.when(F.col("id") % 3 == 0, "copy " * 13).otherwise(F.sha2(F.hex("id"), 256))
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    shards = Shards.of(docs, shard_bytes=100_000)
+@pytest.mark.parametrize("copy_id", ["id", "0", "NULL"])
+def test_copies_that_are_a_third_of_the_corpus_spread_over_all_shards(spark, copy_id):
+    shards = Shards.of(a_third_copies(spark, 30_000, copy_id), shard_bytes=100_000)
     sizes = [row["count"] for row in shards.rows.groupBy("shard").count().collect()]
     assert len(sizes) == shards.count > 30 and max(sizes) < 1.5 * min(sizes)
 

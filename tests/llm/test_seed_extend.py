@@ -69,3 +69,10 @@ def test_one_of_repeated_rows_is_earlier_and_null_ids_come_last(spark):
     text = " ".join(prose(random.Random(0), 30))
     found = remove_repeated_passages(documents(spark, [(None, text), (7, text), (7, text)]))
     assert bag(found.select("doc_id", "n_removed").collect()) == bag([(7, 0), (7, 30), (None, 30)])
+
+
+def test_one_of_a_mass_of_repeated_rows_is_earlier_across_shards(spark):
+    text = " ".join(prose(random.Random(0), 30))
+    docs = documents(spark, [(7, text)] * 300)
+    found = remove_repeated_passages(docs, sizes=TaskSizes(shard_bytes=10_000))
+    assert bag(found.select("doc_id", "n_removed").collect()) == {(7, 0): 1, (7, 30): 299}
