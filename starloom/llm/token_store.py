@@ -69,8 +69,9 @@ class TokenStore:
         order = [F.asc_nulls_last("doc_id"), "tie"]
         ordered = (
             docs.select(doc_id(), whole_text())
-            .withColumn("tie", F.xxhash64("text"))
-            .repartitionByRange(*order)
+            # The partition that a row comes from lets a mass of equal rows span many parts.
+            .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+            .repartitionByRange(*order, "origin")
             .sortWithinPartitions(*order)
             .select("doc_id", "text", F.spark_partition_id().alias("part"))
         )

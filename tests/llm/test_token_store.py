@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from starloom.llm import tokens
 from starloom.llm.token_store import ParquetLayout, TokenStore
 from starloom.llm.tokens import TokenEncoder, vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, documents, repetitive_corpus
+from tests.llm.corpora import ODD_TEXTS, a_third_copies, documents, repetitive_corpus
+from tests.support import fixtures
 from tests.support.frames import executed_plan
 
 ROWS = repetitive_corpus(seed=4)
@@ -62,6 +63,19 @@ def test_files_follow_the_layout_and_give_back_all_ids_in_order(
     assert any(page_encoding in name for chunk in chunks for name in chunk.encodings)
 
 
+def test_a_row_that_is_a_third_of_the_corpus_spans_several_files(
+    spark, as_if_large, tmp_path, encoder
+):
+    store = TokenStore(spark, str(tmp_path / "tokens"))
+    with fixtures.settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        store.write(a_third_copies(spark, 1200, copy_id="0"), encoder)
+
+    files = Path(store.folder, "documents").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 200
+    starts, lengths = zip(*sorted(store.read().select("start", "n_tokens").collect()))
+    assert len(starts) == 1200 and starts == tuple(accumulate(lengths[:-1], initial=0))
+
+
 def test_reads_are_selective(spark, as_if_large, tmp_path, encoder, plain_ids):
     store = TokenStore(spark, str(tmp_path / "tokens"))
     store.write(documents(spark, ROWS), encoder, ParquetLayout(row_group_bytes=8 << 10))
