@@ -78,13 +78,19 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns.
+    """One row of each component, that with the smallest id, with all its columns.
 
-    Rows that are equal in both id and text stay or go together.
+    Of rows that are equal in both id and text, any one stays. Null and blank texts link with
+    nothing, so they all stay.
     """
-    later = _components(docs, join).where("place != first").select("place")
+    places = _components(docs, join).where("n_links > 0").groupBy("place", "first").count()
+    surplus = stored(places.where("place != first OR count > 1"))
     rows = docs.select(F.struct(id_rank(), text_hash(), doc_id()).alias("place"), whole_row())
-    return rows.join(later, "place", "anti").select("whole_row.*")
+    kept = rows.join(surplus, "place", "anti")
+    repeated_firsts = surplus.where("place = first")
+    if not repeated_firsts.isEmpty():
+        kept = kept.union(rows.join(repeated_firsts, "place", "semi").dropDuplicates(["place"]))
+    return kept.select("whole_row.*")
 
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -58,8 +58,9 @@ def test_the_threshold_itself_links(spark):
 
 def test_one_document_of_each_group_stays_whatever_the_ids(spark, as_if_large):
     text, other = (" ".join(prose(random.Random(seed), 80)) for seed in (1, 2))
-    staying = [(3, text), (9, other), (9, other), (5, "own"), (None, "none"), (1, ""), (2, None)]
-    docs = documents(spark, [*staying, (5, f"{text} more"), (None, text.replace("Q", "q"))])
+    staying = [(3, text), (9, other), (5, "own"), (None, "none"), (1, ""), (1, ""), (2, None)]
+    repeated = [(9, other), (9, other), (None, "none"), *[(5, f"{text} more")] * 2]
+    docs = documents(spark, [*staying, *repeated, (None, text.replace("Q", "q"))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.collect()) == bag((*row, *CLASHING) for row in staying)
