@@ -1,5 +1,8 @@
 """N-best search against listing all segmentations, and decoding against the library."""
 
+import random
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,6 +55,38 @@ def test_documents_get_their_n_best_and_all_decode_to_the_text(spark, model, n):
             assert row.round_trip and library.decode(row.ids) == (text or "")
 
 
+def unigram_model_file(pieces):
+    """A model file in the library's format. The scores are made up for the test."""
+    normal, unknown, byte = 1, 2, 6
+    unigram_with_byte_fallback = b"\x12\x05\x18\x01\x98\x02\x01"
+    keep_extra_spaces = b"\x1a\x02\x20\x00"
+
+    def entry(piece, score, kind):
+        spelled = piece.encode()
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(spelled), spelled, struct.pack("<f", score), kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    rng = random.Random(0)
+    entries = [
+        entry("<unk>", 0, unknown),
+        *(entry(f"<0x{value:02X}>", 0, byte) for value in range(256)),
+        *(entry(piece, rng.uniform(-12, -4), normal) for piece in pieces),
+    ]
+    return b"".join([*entries, unigram_with_byte_fallback, keep_extra_spaces])
+
+
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, model, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file(piece.decode().replace(" ", "▁") for piece in model.ids))
+    texts = ["a", "unbelievable", "Warehouses  hold\nfacts by month.", "año 😀 größer 日本語 text "]
+    found = encode_n_best(documents(spark, enumerate(texts)), PieceModel.load(str(path)), 8)
+    found = sorted(found.collect())
+    library = SentencePieceProcessor(model_file=str(path))
+    for doc_id, text in enumerate(texts):
+        own = [row.ids for row in found if row.doc_id == doc_id]
+        assert own == library.nbest_encode_as_ids(text, 8)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aeinrsté", min_size=1, max_size=60), max_size=5))
 def test_the_side_by_side_pass_agrees_with_the_search(model, words):
