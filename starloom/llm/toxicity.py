@@ -57,8 +57,8 @@ def train_toxicity(
     At most `max_labelled` documents are used, chosen by a hash of the id, and at most `max_terms`
     terms are kept. These bound all that is broadcast or collected. Of copies and near copies only
     one is used, or every rare word of a much-copied toxic text would pass for a marker. Null ids
-    and labels are left out, and an id with both labels is toxic. Without toxic examples, the
-    model rejects nothing.
+    and labels are left out, an id with both labels is toxic, and of its rows only that with the
+    least text is used. Without toxic examples, the model rejects nothing.
     """
     chosen = (
         labels.select(doc_id(), F.col("toxic").cast("int"))
@@ -70,8 +70,11 @@ def train_toxicity(
     )
     texts = docs.select(doc_id(), whole_text())
     with working_tables(docs.sparkSession) as keep:
-        varied = _one_of_each_kind(texts.join(F.broadcast(keep(chosen)), "doc_id"))
-        examples = texts.join(F.broadcast(keep(varied)), "doc_id")
+        varied = keep(_one_of_each_kind(texts.join(F.broadcast(keep(chosen)), "doc_id")))
+        examples = texts.join(F.broadcast(varied), "doc_id")
+        # Counting reads only ids, so texts are shuffled only if some id has several rows.
+        if examples.count() > varied.count():
+            examples = keep(keep_first(examples, ["doc_id"], ["text"]))
         examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
         return _calibrated(count_terms(examples, max_terms, keep), examples)
 

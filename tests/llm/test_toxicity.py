@@ -18,6 +18,7 @@ from tests.support.frames import frame
 # Made up for the test: words with this stem stand for insults.
 INSULT = "grobnik"
 HARMLESS = "words that only the near copies of one toxic text have"
+INNOCENT = "phrases found solely within some much repeated labelled row"
 
 
 def by_recursion(scores, low, high):
@@ -64,6 +65,8 @@ def model(spark):
     for doc_id in range(2000, 2040):
         rows.append((doc_id, f"{HARMLESS} {' '.join(words * 2)} {INSULT} {INSULT} copy{doc_id}"))
         labels.append((doc_id, 1))
+    rows += [(3000, f"{INNOCENT} {INSULT} {INSULT}s")] * 40
+    labels.append((3000, 1))
     labelled = frame(spark, "doc_id long, toxic int", labels + labels[-9:])
     return train_toxicity(documents(spark, rows + rows[-5:]), labelled)
 
@@ -78,7 +81,7 @@ def test_every_passage_is_found_even_deep_in_a_long_text_and_in_unseen_forms(spa
 
 
 def test_clean_and_odd_rows_stay_as_they_are(spark, model):
-    clean = [*enumerate(ODD_TEXTS), (None, HARMLESS), (50, "w15"), (50, "w15")]
+    clean = [*enumerate(ODD_TEXTS), (None, HARMLESS), (49, INNOCENT), (50, "w15"), (50, "w15")]
     docs = documents(spark, [*clean, (None, f"{INSULT} {INSULT}s"), (50, f"a {INSULT}ly {INSULT}")])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
