@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.frames import Columns, map_batches
-from starloom.llm.warc import WarcRecord, digest_matches, digest_of, header
+from starloom.llm.warc import WarcRecord, digest_matches, digest_of, first_values, header
 from starloom.llm.web_content import HttpResponse, Page
 
 _DERIVED = "kind string, headers map<string, string>, content string, record binary"
+_compact_json = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
 
 
 def derive_records(records: DataFrame, copied_headers: Sequence[str] = ()) -> DataFrame:
@@ -34,18 +35,18 @@ def derive_records(records: DataFrame, copied_headers: Sequence[str] = ()) -> Da
 
 def derivatives_of(source: WarcRecord, copied_headers: Sequence[str] = ()) -> Iterator[WarcRecord]:
     """The metadata record of a response, and its conversion record if it has any text."""
-    stated = partial(header, source.fields)
+    stated = first_values(source.fields)
     response = HttpResponse.parse(source.block)
     page = response.page() if response else None
     payload = response.payload if response else source.block
-    block_digest = stated("WARC-Block-Digest") or digest_of(source.block)
+    block_digest = stated.get("warc-block-digest") or digest_of(source.block)
     shared = [
-        ("WARC-Date", stated("WARC-Date")),
-        ("WARC-Target-URI", stated("WARC-Target-URI")),
-        ("WARC-Refers-To", stated("WARC-Record-ID")),
+        ("WARC-Date", stated.get("warc-date")),
+        ("WARC-Target-URI", stated.get("warc-target-uri")),
+        ("WARC-Refers-To", stated.get("warc-record-id")),
         ("WARC-Source-Block-Digest", block_digest),
-        ("WARC-Source-Payload-Digest", stated("WARC-Payload-Digest") or digest_of(payload)),
-        *((name, stated(name)) for name in copied_headers),
+        ("WARC-Source-Payload-Digest", stated.get("warc-payload-digest") or digest_of(payload)),
+        *((name, stated.get(name.lower())) for name in copied_headers),
     ]
     metadata_id, conversion_id = (
         f"<{uuid.uuid5(uuid.NAMESPACE_URL, json.dumps([kind, shared[:4]])).urn}>"
@@ -58,8 +59,8 @@ def derivatives_of(source: WarcRecord, copied_headers: Sequence[str] = ()) -> It
         ("WARC-Concurrent-To", conversion_id if page else None),
         ("Content-Type", "application/json"),
     ]
-    description = _description(source, response, payload, page)
-    yield WarcRecord.build(own + shared, json.dumps(description, separators=(",", ":")).encode())
+    description = _description(source, stated, response, payload, page)
+    yield WarcRecord.build(own + shared, _compact_json(description).encode())
     if page:
         own = [
             ("WARC-Type", "conversion"),
@@ -70,13 +71,16 @@ def derivatives_of(source: WarcRecord, copied_headers: Sequence[str] = ()) -> It
 
 
 def _description(
-    source: WarcRecord, response: HttpResponse | None, payload: bytes, page: Page | None
+    source: WarcRecord,
+    stated: dict[str, str],
+    response: HttpResponse | None,
+    payload: bytes,
+    page: Page | None,
 ) -> dict[str, object]:
-    stated = partial(header, source.fields)
     return {
         "warc_headers": source.fields,
-        "block_digest_matches": digest_matches(stated("WARC-Block-Digest"), source.block),
-        "payload_digest_matches": digest_matches(stated("WARC-Payload-Digest"), payload),
+        "block_digest_matches": digest_matches(stated.get("warc-block-digest"), source.block),
+        "payload_digest_matches": digest_matches(stated.get("warc-payload-digest"), payload),
         "payload_length": len(payload),
         "http": response and {"status_line": response.status_line, "headers": response.fields},
         "page": page and {"title": page.title, "metas": page.metas, "links": page.links},

@@ -20,7 +20,6 @@ Fields = list[tuple[str, str]]
 _END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,11 @@ class WarcRecord:
     @classmethod
     def build(cls, fields: Iterable[tuple[str, str | None]], block: bytes) -> "WarcRecord":
         """A record with the fields that have a value, and its block's digest and length."""
-        given = [(name, text.translate(_LINE_BREAKS)) for name, text in fields if text is not None]
+        given = [
+            (name, text.replace("\r", "%0D").replace("\n", "%0A"))
+            for name, text in fields
+            if text is not None
+        ]
         measured = [("WARC-Block-Digest", digest_of(block)), ("Content-Length", str(len(block)))]
         return cls(given + measured, block)
 
@@ -79,6 +82,11 @@ def header(fields: Fields, name: str) -> str | None:
     return None
 
 
+def first_values(fields: Fields) -> dict[str, str]:
+    """The first value of every field by its name in lower case, for looking up many of them."""
+    return {name.lower(): value for name, value in reversed(fields)}
+
+
 def digest_of(content: bytes) -> str:
     """A labelled SHA-1 digest in base 32, as crawlers write it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()

@@ -35,7 +35,9 @@ _BLOCKS = frozenset(
     " figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary"
     " table td th title tr ul".split()
 )
+_BLOCK_TAGS = _BLOCKS | {f"/{name}" for name in _BLOCKS}
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
+_NOTED_TAGS = frozenset({"title", "meta", *_LINK_ATTRIBUTES})
 
 
 @dataclass
@@ -84,28 +86,39 @@ class HttpResponse:
 def read_html(source: str) -> Page:
     """Read a page in one pass, however malformed. Scripts, styles and comments are dropped."""
     parts = _MARKUP.split(source)
-    page, lines = Page(), [[parts[0]]]
+    page, lines, line = Page(), [], [parts[0]]
     for tag, attributes, following in zip(parts[2::4], parts[3::4], parts[4::4]):
-        name = tag.lower() if tag else ""
-        if name.lstrip("/") in _BLOCKS:
-            lines.append([])
-        lines[-1].append(following)
-        if name == "title" and page.title is None:
-            page.title = _tidy(following)
-        elif name == "meta":
-            page.metas.append(_attributes(attributes))
-        elif name in _LINK_ATTRIBUTES:
+        name = tag and tag.lower()
+        if line and name in _BLOCK_TAGS:
+            lines.append("".join(line))
+            line = []
+        if following:
+            line.append(following)
+        if name not in _NOTED_TAGS:
+            continue
+        if name in _LINK_ATTRIBUTES:
             if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
                 page.links.append({"element": name, "url": url})
-    page.text = "\n".join(filter(None, (_tidy("".join(line)) for line in lines)))
+        elif name == "meta":
+            page.metas.append(_attributes(attributes))
+        elif page.title is None:
+            page.title = _tidy(following)
+    lines.append("".join(line))
+    page.text = "\n".join(filter(None, map(_tidy, filter(None, lines))))
     return page
 
 
 def _tidy(text: str) -> str:
-    return " ".join(_unescaped(text).split())
+    text = _unescaped(text).strip()
+    # The plain space is the only printable white space, so such text needn't be cut into words.
+    if "  " not in text and text.isprintable():
+        return text
+    return " ".join(text.split())
 
 
 def _unescaped(text: str) -> str:
+    if "&" not in text:
+        return text
     try:
         return html.unescape(text)
     except ValueError:
@@ -114,8 +127,10 @@ def _unescaped(text: str) -> str:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(source)
-    return {name.lower(): _unescaped("".join(values)) for name, *values in found}
+    return {
+        name.lower(): _unescaped(double_quoted or single_quoted or bare)
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source)
+    }
 
 
 def _unchunked(body: bytes) -> bytes:

@@ -5,10 +5,12 @@ import hashlib
 import json
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import web_content
 from starloom.llm.derivatives import derivatives_of, derive_records
 from starloom.llm.warc import WarcRecord, digest_matches, digest_of, read_warc, write_warc
 from starloom.llm.web_content import read_html
@@ -91,6 +93,15 @@ def test_markup_that_is_never_closed_ends_the_page(opening):
     assert read_html("kept" + opening * 100_001).text == "kept"
 
 
+def test_only_blocks_that_hold_text_are_tidied(monkeypatch):
+    tidy = Mock(wraps=web_content._tidy)
+    monkeypatch.setattr(web_content, "_tidy", tidy)
+    lines = [" a b ", "a  b", "a&nbsp;b", "a b", "a\x1fb"]
+    page = read_html("".join(f"<div><ul><li>{line}</li></ul></div>" for line in lines))
+    assert page.text.split("\n") == ["a b"] * len(lines)
+    assert tidy.call_count <= len(lines) + 1
+
+
 def test_odd_rows_have_their_stated_derivatives(spark):
     page, long_page = bytes(response(b"<p>twice")), bytes(response(b"<p>long" * 400_000))
     bare = bytes(WarcRecord.build([("WARC-Type", "response")], b"no HTTP"))
