@@ -1,6 +1,6 @@
 """Staffing over time, from the dates that the employee dimension leaves out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_key
@@ -18,15 +18,58 @@ def department_headcount(spark: SparkSession, source: Source) -> DataFrame:
     stays = history.where(F.col("startdate") <= F.coalesce("enddate", "startdate"))
     first, last = F.trunc("startdate", "month"), F.trunc("enddate", "month")
     latest = F.lit(stays.agg(F.max(F.coalesce(last, first))).first()[0]).cast("date")
-    length = F.months_between(F.least(last, latest), first).cast("int")
-    month = F.add_months(first, "months_in")
+
+    in_department = Window.partitionBy("departmentid").orderBy("month")
+    unchanged_through = F.coalesce(F.add_months(F.lead("month").over(in_department), -1), latest)
+    changes = _monthly_changes(stays, first, last).withColumns(
+        {
+            "staying": F.sum(F.col("gained") - F.col("lost")).over(in_department),
+            "quiet_months": F.months_between(unchanged_through, "month").cast("int"),
+        }
+    )
+
+    def at_change(name: str) -> Column:
+        return F.when(F.col("months_on") == 0, F.col(name)).otherwise(0)
+
+    return (
+        changes.withColumn("months_on", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .select(
+            "departmentid",
+            month_key(F.add_months("month", "months_on")).alias("month"),
+            (F.col("staying") + at_change("lost")).alias("employees"),
+            at_change("joined").alias("joined"),
+            at_change("departed").alias("departed"),
+        )
+        .where(F.col("employees") > 0)
+    )
+
+
+def _monthly_changes(stays: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per department and month in which a stay begins or ends, however long stays last.
+
+    Of the employees who `joined`, those `gained` had no stay running on from the month before. Of
+    those who `departed`, the `lost` ones have none that runs on into the next.
+    """
+    edges = F.array(
+        F.struct(first.alias("month"), F.lit(1).alias("step")),
+        F.struct(last.alias("month"), F.lit(-1).alias("step")),
+    )
+    employee = ["departmentid", "businessentityid"]
+    step, running = F.col("step"), F.col("running")
     return (
-        stays.withColumn("months_in", F.explode(F.sequence(F.lit(0), length)))
-        .groupBy("departmentid", month_key(month).alias("month"), "businessentityid")
-        .agg(F.bool_or(month == first).alias("came"), F.bool_or(month == last).alias("went"))
+        stays.select(*employee, F.inline(edges))
+        .where(F.isnotnull("month"))
+        .groupBy(*employee, "month")
+        .agg(
+            F.sum(step).alias("net"),
+            F.bool_or(step > 0).alias("came"),
+            F.bool_or(step < 0).alias("went"),
+        )
+        .withColumn("running", F.sum("net").over(Window.partitionBy(*employee).orderBy("month")))
         .groupBy("departmentid", "month")
         .agg(
-            F.count("*").alias("employees"),
+            F.count_if(running == F.col("net")).alias("gained"),
+            F.count_if(running == 0).alias("lost"),
             F.count_if("came").alias("joined"),
             F.count_if("went").alias("departed"),
         )
