@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import MONEY
-from starloom.operators.skew import is_lopsided
+from starloom.operators.skew import in_bounded_tasks, is_lopsided
 
 _MONEY_UNIT = Decimal("0.0001")
 _WEIGHT_UNITS = 1_000_000
@@ -74,7 +74,8 @@ def _place_by_parent(
         "_lines": F.count("*").over(whole),
         "_total": F.sum("_weight").over(whole),
     }
-    distinct = lines.repartition(parent_id).dropDuplicates([parent_id, line_id])
+    together = in_bounded_tasks(lines.repartition(parent_id), parent_id, lines.count())
+    distinct = together.dropDuplicates([parent_id, line_id])
     return distinct.withColumns(places).join(parents, parent_id)
 
 

@@ -1,15 +1,32 @@
-"""Measuring skew, so that an operator can take a cheaper route where keys are evenly spread."""
+"""Measuring size and skew, so that an operator can choose its route and the size of its tasks."""
+
+import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+
 _MAX_FAIR_SHARES = 2
 # With fewer parts than this, even a key with a third of the rows would hardly stand out.
 _MIN_PARTS = 16
 
 
+class Spread(NamedTuple):
+    """How many rows there are, and whether they are `lopsided` as `is_lopsided` means it."""
+
+    row_count: int
+    lopsided: bool
+
+
 def is_lopsided(rows: DataFrame, key: str) -> bool:
-    """Whether a shuffle by `key` could give one task more than twice its fair share of the rows.
+    """Whether a shuffle by `key` could give a task more than twice its fair share of the rows."""
+    return key_spread(rows, key).lopsided
+
+
+def key_spread(rows: DataFrame, key: str) -> Spread:
+    """Measure what a shuffle by `key` would have to deal out.
 
     Only that column is read, and it is reduced to one exact count per task as it is scanned.
     """
@@ -18,4 +35,16 @@ def is_lopsided(rows: DataFrame, key: str) -> bool:
     parts = max(int(initial or settings.get("spark.sql.shuffle.partitions")), _MIN_PARTS)
     per_part = rows.groupBy(F.pmod(F.hash(key), F.lit(parts))).count()
     loads = [row["count"] for row in per_part.collect()]
-    return max(loads, default=0) > _MAX_FAIR_SHARES * sum(loads) / parts
+    return Spread(sum(loads), max(loads, default=0) > _MAX_FAIR_SHARES * sum(loads) / parts)
+
+
+def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle rows by an evenly spread `key` into tasks of about `ROWS_PER_TASK` rows.
+
+    Spark sizes tasks by compressed bytes, and rows of numbers take many times as much to sort.
+    A join, window or aggregate on the key that follows uses this shuffle in place of its own.
+    Rows that make no larger tasks when all cores share them are left as they are.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, key) if tasks > cores else rows

@@ -1,8 +1,15 @@
 """What a task holds and a job shuffles stays small as tables grow. All rows here are made up."""
 
+from collections import ChainMap
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.operators import skew
+from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
+from starloom.sources.sales import sales_sources
 from tests.support.compare import rows_of
 from tests.support.frames import executed_plan, frame
 
@@ -10,6 +17,54 @@ ORDERS = 1200
 LINES = 4 * ORDERS
 
 
+@pytest.fixture
+def sales(spark, empty, as_if_large):
+    """Orders of four lines, every other one from a store. Each line comes twice."""
+    blank = sales_sources(spark, empty)
+
+    def table(name, count, **values):
+        columns = (
+            F.expr(values.get(each.name, "NULL")).cast(each.dataType).alias(each.name)
+            for each in blank[name].schema
+        )
+        return {name: spark.range(count, numPartitions=2).select(*columns).localCheckpoint()}
+
+    headers = table(
+        "salesorderheader",
+        ORDERS,
+        salesorderid="id",
+        orderdate="'2024-03-01'",
+        onlineorderflag="id % 2 = 0",
+        customerid="id % 2",
+        freight="4",
+        taxamt="8",
+    )
+    lines = table(
+        "salesorderdetail",
+        2 * LINES,
+        salesorderdetailid="id DIV 2",
+        salesorderid="id DIV 8",
+        productid="id DIV 2 % 4",
+        specialofferid="1",
+        orderqty="1",
+        unitprice="5",
+        unitpricediscount="0",
+    )
+    customers = table("customer", 2, customerid="id", storeid="nullif(id, 0)")
+    products = table("product", 3, productid="id", productsubcategoryid="id DIV 2")
+    subcategories = table("subcategory", 2, productsubcategoryid="id", productcategoryid="7")
+    categories = table("category", 1, productcategoryid="7")
+    return ChainMap(headers, lines, customers, products, subcategories, categories, blank)
+
+
+@pytest.fixture
+def tasks(spark, monkeypatch):
+    """Lowers the bound on a task's rows, and gives the number of tasks that the lines then need."""
+    rows_per_task = 2 * LINES // (spark.sparkContext.defaultParallelism + 12)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    return -(-2 * LINES // rows_per_task)
+
+
 def test_headcounts_come_from_changes_and_not_from_every_month_of_every_stay(spark):
     stays = [
         (1, 1, date(2020, 1, 9), date(2020, 3, 1)),
@@ -31,3 +86,10 @@ def test_headcounts_come_from_changes_and_not_from_every_month_of_every_stay(spa
     ]
     after_months_are_listed = executed_plan(counts).split("explode(sequence")[0]
     assert "Aggregate" not in after_months_are_listed
+
+
+def test_freight_is_allocated_in_tasks_of_bounded_size(spark, sales, tasks):
+    shares = freight_allocation(spark, sales)
+    loads = [row["count"] for row in shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == LINES and max(loads) < 2 * LINES / tasks
+    assert rows_of(shares.select("freight_share", "tax_share").distinct()) == [(1, 2)]
