@@ -9,20 +9,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import is_lopsided
+from starloom.operators.skew import in_bounded_tasks, key_spread
 
 _COPIES_PER_CHUNK = 4096
 
 
-def drop_copies(rows: DataFrame, row_id: str, parent_id: str) -> DataFrame:
+def drop_copies(
+    rows: DataFrame,
+    row_id: str,
+    parent_id: str,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Keep each row once, where rows that share the non-null `row_id` are equal in all columns.
 
     If that loads all tasks evenly, copies are sorted together under their `parent_id`, so that a
     join or an aggregate on the parent needs no second shuffle. With a huge parent or a mass of
     copies, rows are instead reduced within each task and then spread by `row_id`.
+
+    `widen` adds columns first, so that a join on another key doesn't scatter the sorted rows.
     """
-    if is_lopsided(rows, parent_id):
+    spread = key_spread(rows, parent_id)
+    rows = widen(rows) if widen else rows
+    if spread.lopsided:
         return rows.dropDuplicates([row_id])
+    rows = in_bounded_tasks(rows, parent_id, spread.row_count)
     previous = F.lag(row_id).over(Window.partitionBy(parent_id).orderBy(row_id))
     marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.col(row_id)))
     # A merge join with the parents can use the rows as they lie, which beats even a broadcast.

@@ -10,6 +10,9 @@ from starloom.runtime import checkpoint
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+# Up to this many rows, a narrow table is small enough for Spark to broadcast.
+FEW_KEYS = 65_536
+
 
 def key_pairs(on: JoinKeys) -> dict[str, str]:
     """Join keys as a mapping from the left side's names to the right side's."""
@@ -40,6 +43,17 @@ def lookup(
     return rows.join(keyed, matches, how).drop(*hidden.values())
 
 
+def lookup_unsorted(
+    rows: DataFrame, table: DataFrame, on: JoinKeys, sized_like: DataFrame
+) -> DataFrame:
+    """A left `lookup` in a narrow table, in which a task holds its part of the table but no rows.
+
+    A merge join would sort all rows of a frequent key in one task, so a table that is too large
+    to broadcast is hashed instead. `sized_like` has about as many rows, and is cheap to count.
+    """
+    return lookup(rows, table.hint("shuffle_hash") if sized_like.count() > FEW_KEYS else table, on)
+
+
 def lookup_frequent(
     rows: DataFrame, table: DataFrame, on: JoinKeys, frequency: str, how: str = "inner"
 ) -> DataFrame:

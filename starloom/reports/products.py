@@ -1,11 +1,13 @@
 """What sells: the product hierarchy, best sellers, offers and products bought together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import REVENUE, ratio
 from starloom.operators.itemsets import frequent_pairs
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_unsorted
 from starloom.runtime import checkpoint
 from starloom.sales.dimensions import PRODUCT, PROMOTION
 from starloom.sales.orders import internet_orders, sold_lines
@@ -20,17 +22,38 @@ def product_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     sales = sales_sources(spark, source)
     path = ["productcategoryid", "productsubcategoryid", "productid"]
-    levels = F.lit(["product", "subcategory", "category", "all"])
-    return (
-        lookup(sold_lines(sales), PRODUCT.first_rows(sales).select(*path), ["productid"])
-        .rollup(*path)
+    levels = {"product": path, "subcategory": path[:2], "category": path[:1], "all": []}
+    paths = PRODUCT.first_rows(sales).select(*path)
+    add_path = partial(lookup_unsorted, table=paths, on=["productid"], sized_like=sales["product"])
+    in_order = Window.partitionBy("salesorderid").orderBy(*path)
+
+    def is_first_in(group: list[str]) -> Column:
+        place = F.struct("salesorderid", *group)
+        return ~F.lag(place).over(in_order).eqNullSafe(place)
+
+    # An order counts only at its first product in each group. So orders add up like amounts, and
+    # what is rolled up is one row per product instead of every line.
+    amounts = [F.sum(name).alias(name) for name in ("lines", "units", "revenue")]
+    per_product = (
+        sold_lines(sales, add_path)
+        .groupBy("salesorderid", *path)
         .agg(
-            levels[F.bit_count(F.grouping_id())].alias("level"),
             F.count("*").alias("lines"),
-            F.count_distinct("salesorderid").alias("orders"),
             F.sum("orderqty").alias("units"),
             F.sum("revenue").alias("revenue"),
         )
+        .withColumns({level: is_first_in(group) for level, group in levels.items()})
+        .groupBy(*path)
+        .agg(*amounts, *(F.count_if(level).alias(level) for level in levels))
+    )
+    height = F.bit_count(F.grouping_id())
+    return (
+        per_product.rollup(*path)
+        .agg(
+            F.lit(list(levels))[height].alias("level"),
+            F.array(*map(F.sum, levels))[height].alias("orders"),
+            *amounts,
+        )
         .select("level", *path, "lines", "orders", "units", "revenue")
     )
 

@@ -1,7 +1,7 @@
 """Which orders count as sold, through which channel, and what their lines are worth."""
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +27,11 @@ def line_revenue() -> Column:
     return (F.col("orderqty") * F.col("unitprice") * (1 - F.col("unitpricediscount"))).cast(REVENUE)
 
 
-def distinct_lines(sales: Tables) -> DataFrame:
+def distinct_lines(
+    sales: Tables, widen: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each order line once. Rows that share a line id are copies, so any of them will do."""
-    return drop_copies(sales["salesorderdetail"], LINE_ID, ORDER_ID)
+    return drop_copies(sales["salesorderdetail"], LINE_ID, ORDER_ID, widen)
 
 
 def internet_orders(sales: Tables) -> DataFrame:
@@ -50,10 +52,13 @@ def channel_orders(sales: Tables) -> DataFrame:
     return online.unionByName(offline)
 
 
-def sold_lines(sales: Tables) -> DataFrame:
-    """The distinct lines of both channels with their `revenue` and their order's columns."""
+def sold_lines(sales: Tables, widen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The distinct lines of both channels with their `revenue` and their order's columns.
+
+    `widen` adds columns to the lines before they are brought together by order.
+    """
     orders = channel_orders(sales).drop("modifieddate")
-    return distinct_lines(sales).withColumn("revenue", line_revenue()).join(orders, ORDER_ID)
+    return distinct_lines(sales, widen).withColumn("revenue", line_revenue()).join(orders, ORDER_ID)
 
 
 def line_totals(sales: Tables) -> DataFrame:

@@ -1,17 +1,19 @@
 """What a task holds and a job shuffles stays small as tables grow. All rows here are made up."""
 
+import re
 from collections import ChainMap
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import skew
+from starloom.operators import joins, skew
+from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
 from starloom.sources.sales import sales_sources
 from tests.support.compare import rows_of
-from tests.support.frames import executed_plan, frame
+from tests.support.frames import executed_plan, frame, plans_run
 
 ORDERS = 1200
 LINES = 4 * ORDERS
@@ -65,6 +67,19 @@ def tasks(spark, monkeypatch):
     return -(-2 * LINES // rows_per_task)
 
 
+@pytest.fixture
+def many_products(monkeypatch):
+    """Makes any table of products count as too large to broadcast."""
+    monkeypatch.setattr(joins, "FEW_KEYS", -1)
+
+
+def assert_lines_are_held_in_parts(plans, tasks):
+    """Lines are sorted only within `tasks` parts, and pass their products unsorted."""
+    (plan,) = (plan for plan in plans if "lag(salesorderdetailid" in plan)
+    assert re.search(rf"hashpartitioning\(salesorderid#\w+, {tasks}\)", plan)
+    assert re.search(r"ShuffledHashJoin.*\nLeft keys \[1\]: \[productid", plan)
+
+
 def test_headcounts_come_from_changes_and_not_from_every_month_of_every_stay(spark):
     stays = [
         (1, 1, date(2020, 1, 9), date(2020, 3, 1)),
@@ -93,3 +108,25 @@ def test_freight_is_allocated_in_tasks_of_bounded_size(spark, sales, tasks):
     loads = [row["count"] for row in shares.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == LINES and max(loads) < 2 * LINES / tasks
     assert rows_of(shares.select("freight_share", "tax_share").distinct()) == [(1, 2)]
+
+
+def test_the_rollup_counts_each_order_once_without_repeating_its_lines(
+    spark, sales, tasks, many_products
+):
+    with plans_run(spark) as plans:
+        found = rows_of(product_sales_rollup(spark, sales).drop("units", "revenue"))
+    lines_per_order = [
+        ("all", None, None, None, 4),
+        ("category", 7, None, None, 3),
+        ("category", None, None, None, 1),
+        ("product", 7, 0, 0, 1),
+        ("product", 7, 0, 1, 1),
+        ("product", 7, 1, 2, 1),
+        ("product", None, None, 3, 1),
+        ("subcategory", 7, 0, None, 2),
+        ("subcategory", 7, 1, None, 1),
+        ("subcategory", None, None, None, 1),
+    ]
+    assert found == [(*group, lines * ORDERS, ORDERS) for *group, lines in lines_per_order]
+    assert not re.search(r"Expand.*\nInput .*salesorderid", "".join(plans))
+    assert_lines_are_held_in_parts(plans, tasks)
