@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of_date_key
-from starloom.runtime import cached
+from starloom.runtime import cached, temporary_tables
 from starloom.sales.facts import SalesFact
 from starloom.sales.orders import LINE_ID, ORDER_ID, ORDER_MONTH, with_headers
 from starloom.sources.declared import Tables
-from starloom.sources.merging import key_range, unstored
+from starloom.sources.merging import key_range
 from starloom.sources.stores import TableStore, partition_values
 
 _RUN = "order_run"
@@ -88,19 +88,24 @@ def append_lines(
     """
     store.recover(fact.table)
     near = with_headers(sales, sales["salesorderheader"].where(key_range(lines, ORDER_ID)))
-    keyed = fact.keyed_lines(lines.dropDuplicates([LINE_ID]), near, dimensions)
+    keyed = fact.keyed_batch(lines, near, dimensions)
     rows, index = with_order_month(keyed.select("*", *marks)), MonthIndex(store, fact)
     if not store.exists(fact.table):
         store.clear(index.table)
         store.write(fact.table, rows, "append", ORDER_MONTH)
         return
-    with cached(rows):
+    with cached(rows), temporary_tables(store.spark) as keep:
         if store.partition_column(fact.table) == ORDER_MONTH:
             stored = store.read_partitions(fact.table, ORDER_MONTH, index.months_of(rows))
             index.add(rows)
         else:
             stored = store.read(fact.table)
-        store.write(fact.table, unstored(rows, stored, LINE_ID).to(stored.schema), "append")
+        # Only ids are shuffled to find the lines stored before. Spark then knows how few these
+        # are, and can broadcast them instead of shuffling the whole rows.
+        in_reach = stored.where(key_range(rows, LINE_ID)).select(LINE_ID)
+        repeated = keep(in_reach.join(rows, LINE_ID, "left_semi"))
+        new = rows.join(repeated, LINE_ID, "left_anti")
+        store.write(fact.table, new.to(stored.schema), "append")
 
 
 def _run() -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
-from starloom.operators.joins import lookup
+from starloom.operators.grain import drop_copies
+from starloom.operators.joins import lookup, lookup_unsorted
 from starloom.operators.keys import key_map
 from starloom.runtime import run_together, temporary_tables
 from starloom.sales.dimensions import (
@@ -68,8 +69,14 @@ def _add_item_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
             F.map_from_entries(F.collect_list(entry)).alias("promotions"),
         )
     )
-    keyed = lookup(lines, items, ["productid"])
-    return keyed.withColumn(PROMOTION.key, F.try_element_at("promotions", "specialofferid"))
+    keyed = lookup_unsorted(lines, items, ["productid"], dimensions[PRODUCT.table])
+    promotion = F.try_element_at("promotions", "specialofferid")
+    return keyed.withColumn(PROMOTION.key, promotion).drop("promotions")
+
+
+def _distinct_items(lines: DataFrame, dimensions: Tables) -> DataFrame:
+    """Each line once, with the item keys. They are added while lines are narrow and unsorted."""
+    return drop_copies(lines, LINE_ID, ORDER_ID, partial(_add_item_keys, dimensions=dimensions))
 
 
 @dataclass(frozen=True)
@@ -104,6 +111,11 @@ class SalesFact:
         sold = lines.join(self.keyed_orders(sales, dimensions), ORDER_ID)
         return _add_item_keys(sold, dimensions).select(*self.columns)
 
+    def keyed_batch(self, lines: DataFrame, sales: Tables, dimensions: Tables) -> DataFrame:
+        """Like `keyed_lines`, for `lines` that may hold copies. They are read twice."""
+        orders = self.keyed_orders(sales, dimensions)
+        return _distinct_items(lines, dimensions).join(orders, ORDER_ID).select(*self.columns)
+
     def build(self, spark: SparkSession, source: Source) -> DataFrame:
         """The whole fact, keyed against dimensions that are built from the same sources."""
         sales = sales_sources(spark, source)

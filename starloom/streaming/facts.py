@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.grain import drop_copies
 from starloom.plans.fact_tables import append_lines
-from starloom.runtime import cached, checkpoint
+from starloom.runtime import cached, temporary_tables
 from starloom.sales.facts import INTERNET_SALES, LINE_COLUMNS, RESELLER_SALES
 from starloom.sales.orders import LINE_ID, ORDER_ID, with_headers
 from starloom.sources.declared import Tables
@@ -21,6 +22,8 @@ from starloom.streaming.feeds import Schedule
 SEEN_HEADERS = "stream_seen_headers"
 EARLY_LINES = "stream_early_lines"
 
+_HAS_HEADER = "has_header"
+
 
 def stream_internet_fact(
     lines: DataFrame, sales: Tables, dimensions: Tables, store: TableStore, schedule: Schedule
@@ -56,17 +59,19 @@ def stream_reseller_fact(
     memory = stream_memory(store, schedule)
 
     def store_batch(batch: DataFrame) -> None:
-        with cached(batch.dropDuplicates([ORDER_ID, LINE_ID])) as rows:
-            blocks = partition_values(rows, BLOCK)
-            new_headers = rows.where(F.isnull(LINE_ID)).select(*headers.columns, BLOCK)
-            new_lines = rows.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS, BLOCK)
-            append_new(memory, SEEN_HEADERS, new_headers, ORDER_ID, BLOCK)
-            seen = memory.read_partitions(SEEN_HEADERS, BLOCK, blocks).drop(BLOCK)
-            offered = checkpoint(_with_early_lines(memory, new_lines, blocks))
-        append_lines(store, RESELLER_SALES, offered, with_headers(sales, seen), dimensions)
-        # Lines leave the memory only now that they are stored, so a failure loses none.
-        waiting = offered.join(seen, ORDER_ID, "left_anti").dropDuplicates([LINE_ID])
-        memory.replace_partitions(EARLY_LINES, waiting, BLOCK, emptied=blocks)
+        with temporary_tables(store.spark) as keep:
+            with cached(batch) as rows:
+                blocks = partition_values(rows, BLOCK)
+                new_headers = rows.where(F.isnull(LINE_ID)).select(*headers.columns, BLOCK)
+                new_lines = rows.where(F.isnotnull(LINE_ID)).select(*LINE_COLUMNS, BLOCK)
+                append_new(memory, SEEN_HEADERS, new_headers, ORDER_ID, BLOCK)
+                seen = memory.read_partitions(SEEN_HEADERS, BLOCK, blocks).drop(BLOCK)
+                offered = keep(_candidates(_with_early_lines(memory, new_lines, blocks), seen))
+            matched = offered.where(_HAS_HEADER)
+            append_lines(store, RESELLER_SALES, matched, with_headers(sales, seen), dimensions)
+            # Lines leave the memory only now that they are stored, so a failure loses none.
+            waiting = offered.where(~F.col(_HAS_HEADER)).drop(_HAS_HEADER)
+            memory.replace_partitions(EARLY_LINES, waiting, BLOCK, emptied=blocks)
 
     # One stream carries both kinds of row; a header is a row without a line id.
     arrivals = headers.unionByName(lines.select(*LINE_COLUMNS), allowMissingColumns=True)
@@ -78,6 +83,18 @@ def stream_memory(store: TableStore, schedule: Schedule) -> ParquetStore:
     return ParquetStore(store.spark, f"{schedule.progress.rstrip('/')}/memory")
 
 
+def _candidates(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line once, if its order is offline or still unknown. One shuffle settles all of that."""
+    known = headers.select(ORDER_ID, "onlineorderflag", F.lit(True).alias(_HAS_HEADER))
+    return (
+        drop_copies(lines, LINE_ID, ORDER_ID)
+        .join(known, ORDER_ID, "left")
+        .withColumn(_HAS_HEADER, F.isnotnull(_HAS_HEADER))
+        .where(~F.col(_HAS_HEADER) | ~F.col("onlineorderflag"))
+        .drop("onlineorderflag")
+    )
+
+
 def _with_early_lines(memory: ParquetStore, lines: DataFrame, blocks: list[int]) -> DataFrame:
     memory.recover(EARLY_LINES)
     if not memory.exists(EARLY_LINES):

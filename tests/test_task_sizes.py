@@ -11,7 +11,10 @@ from starloom.operators import joins, skew
 from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
-from starloom.sources.sales import sales_sources
+from starloom.sales.dimensions import build_dimensions
+from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
+from starloom.streaming.facts import stream_reseller_fact
+from starloom.streaming.feeds import Schedule, read_feed
 from tests.support.compare import rows_of
 from tests.support.frames import executed_plan, frame, plans_run
 
@@ -130,3 +133,15 @@ def test_the_rollup_counts_each_order_once_without_repeating_its_lines(
     assert found == [(*group, lines * ORDERS, ORDERS) for *group, lines in lines_per_order]
     assert not re.search(r"Expand.*\nInput .*salesorderid", "".join(plans))
     assert_lines_are_held_in_parts(plans, tasks)
+
+
+def test_a_stream_drops_copies_in_the_shuffle_that_finds_the_headers(spark, sales, store, tmp_path):
+    feeds = []
+    for table in (ORDER_HEADERS, ORDER_LINES):
+        sales[table.name].write.parquet(str(tmp_path / table.name))
+        feeds.append(read_feed(spark, table, str(tmp_path / table.name)))
+    dimensions, schedule = build_dimensions(spark, sales), Schedule(str(tmp_path / "progress"))
+    with plans_run(spark) as plans:
+        stream_reseller_fact(*feeds, sales, dimensions, store, schedule).awaitTermination()
+    assert store.read("fact_reseller_sales").count() == LINES / 2
+    assert not re.search(r"hashpartitioning\([^)]*salesorderdetailid", "".join(plans))
