@@ -6,16 +6,17 @@ not be summed. Report from `starloom.sales.facts`.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.calendars import with_calendar_fields
 from starloom.operators.grain import repeat_rows
-from starloom.operators.joins import join_suffixed, lookup, union_all
+from starloom.operators.joins import join_suffixed, lookup, lookup_unsorted, union_all
 from starloom.operators.profiling import key_counts
-from starloom.operators.skew import is_lopsided
+from starloom.operators.skew import in_bounded_tasks, is_lopsided, key_spread
 from starloom.sales.dimensions import (
     CUSTOMER,
     DATE_ROLES,
@@ -121,7 +122,10 @@ def _fanned_out_lines(
     of one line is counted too, and is shared among many tasks when it is repeated again.
     """
     lines = sales["salesorderdetail"]
-    has_mass = is_lopsided(lines, LINE_ID)
+    spread = key_spread(lines, ORDER_ID)
+    if not spread.lopsided:
+        lines = in_bounded_tasks(lines, ORDER_ID, spread.row_count)
+    has_mass = spread.lopsided and is_lopsided(lines, LINE_ID)
     if has_mass:
         counted = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("arrivals"))
     else:
@@ -130,12 +134,16 @@ def _fanned_out_lines(
     orders = orders.drop("modifieddate").withColumns({**date_keys(), "copies": F.lit(1)})
     for dimension in order_dimensions:
         orders = _multiply_by_matches(orders, sales, dimension)
-    matched = _multiply_by_matches(counted.join(orders, ORDER_ID), sales, PRODUCT, PROMOTION)
+    sold = counted.join(orders, ORDER_ID)
+    by_product = partial(lookup_unsorted, sized_like=sales["product"])
+    matched = _multiply_by_matches(sold, sales, PRODUCT, PROMOTION, join=by_product)
     times = F.col("copies") * F.col("arrivals")
     return repeat_rows(matched, times, "copy", spread_by=[LINE_ID] if has_mass else [])
 
 
-def _multiply_by_matches(rows: DataFrame, sales: Tables, *dimensions: Dimension) -> DataFrame:
+def _multiply_by_matches(
+    rows: DataFrame, sales: Tables, *dimensions: Dimension, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Multiply `copies` by the matching rows of dimensions that share a key. None counts as one."""
     key = _MATCHED_ON[dimensions[0].table]
     listed = union_all(
@@ -143,6 +151,6 @@ def _multiply_by_matches(rows: DataFrame, sales: Tables, *dimensions: Dimension)
         for each in dimensions
     )
     counts = (F.greatest(F.count_if(F.col("table") == each.table), F.lit(1)) for each in dimensions)
-    matched = lookup(rows, listed.groupBy(*key).agg(math.prod(counts).alias("matches")), key)
+    matched = join(rows, listed.groupBy(*key).agg(math.prod(counts).alias("matches")), key)
     copies = F.col("copies") * F.coalesce("matches", F.lit(1))
     return matched.withColumn("copies", copies).drop("matches")

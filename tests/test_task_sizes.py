@@ -12,6 +12,7 @@ from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
 from starloom.sales.dimensions import build_dimensions
+from starloom.sales.natural_star import fact_reseller_natural
 from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
 from starloom.streaming.facts import stream_reseller_fact
 from starloom.streaming.feeds import Schedule, read_feed
@@ -145,3 +146,13 @@ def test_a_stream_drops_copies_in_the_shuffle_that_finds_the_headers(spark, sale
         stream_reseller_fact(*feeds, sales, dimensions, store, schedule).awaitTermination()
     assert store.read("fact_reseller_sales").count() == LINES / 2
     assert not re.search(r"hashpartitioning\([^)]*salesorderdetailid", "".join(plans))
+
+
+def test_the_natural_fact_sorts_lines_in_parts_and_never_by_product(
+    spark, sales, tasks, many_products
+):
+    fact = fact_reseller_natural(spark, sales)
+    plan = executed_plan(fact)
+    assert re.search(rf"hashpartitioning\(salesorderid#\w+, {tasks}\)", plan)
+    assert re.search(r"ShuffledHashJoin\S* \[productid", plan)
+    assert len(fact.collect()) == LINES
