@@ -164,12 +164,13 @@ def build_together(
 ) -> Iterator[dict[str, DataFrame]]:
     """The rows of several facts by table name, which can be read until the block ends.
 
-    The distinct `lines` are shuffled and joined once for all of them, and kept by channel.
+    The `lines` are freed of copies and joined once for all of them, and kept by channel.
     """
-    sold = lines.join(keyed_orders_of(facts, sales, dimensions), ORDER_ID)
+    orders = keyed_orders_of(facts, sales, dimensions)
+    sold = _distinct_items(lines, dimensions).join(orders, ORDER_ID)
     columns = dict.fromkeys(name for fact in facts for name in fact.columns)
     with temporary_tables(lines.sparkSession) as keep:
-        kept = keep(_add_item_keys(sold, dimensions).select(*columns, "channel"), "channel")
+        kept = keep(sold.select(*columns, "channel"), "channel")
         yield {
             fact.table: kept.where(F.col("channel") == fact.channel).select(*fact.columns)
             for fact in facts

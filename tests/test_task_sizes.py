@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
+from starloom.plans.sales_refresh import load_dimensions, load_facts
 from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
@@ -156,3 +157,12 @@ def test_the_natural_fact_sorts_lines_in_parts_and_never_by_product(
     assert re.search(rf"hashpartitioning\(salesorderid#\w+, {tasks}\)", plan)
     assert re.search(r"ShuffledHashJoin\S* \[productid", plan)
     assert len(fact.collect()) == LINES
+
+
+def test_facts_are_loaded_in_tasks_of_bounded_size(spark, sales, store, tasks, many_products):
+    load_dimensions(spark, sales, store)
+    with plans_run(spark) as plans:
+        keys = load_facts(spark, sales, store)
+    assert_lines_are_held_in_parts(plans, tasks)
+    per_key = dict(keys.groupBy("product_key").count().collect())
+    assert per_key == dict.fromkeys([1, 2, 3, None], ORDERS)
