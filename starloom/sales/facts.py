@@ -170,7 +170,9 @@ def build_together(
     sold = _distinct_items(lines, dimensions).join(orders, ORDER_ID)
     columns = dict.fromkeys(name for fact in facts for name in fact.columns)
     with temporary_tables(lines.sparkSession) as keep:
-        kept = keep(sold.select(*columns, "channel"), "channel")
+        # Sorted rows pack an order's repeated columns well, and let a range of ids skip pages.
+        rows = sold.select(*columns, "channel").sortWithinPartitions("channel", ORDER_ID)
+        kept = keep(rows, "channel")
         yield {
             fact.table: kept.where(F.col("channel") == fact.channel).select(*fact.columns)
             for fact in facts

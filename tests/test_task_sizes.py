@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
-from starloom.plans.sales_refresh import load_dimensions, load_facts
+from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
 from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
 from starloom.reports.staff import department_headcount
@@ -166,3 +166,13 @@ def test_facts_are_loaded_in_tasks_of_bounded_size(spark, sales, store, tasks, m
     assert_lines_are_held_in_parts(plans, tasks)
     per_key = dict(keys.groupBy("product_key").count().collect())
     assert per_key == dict.fromkeys([1, 2, 3, None], ORDERS)
+
+
+def test_a_refresh_sorts_its_lines_only_in_tasks_of_bounded_size(
+    spark, sales, store, tasks, many_products
+):
+    with plans_run(spark) as plans:
+        full_refresh(spark, sales, store)
+    (sorting,) = (plan for plan in plans if re.search(r"\) Sort\b.*\nInput .*unitprice", plan))
+    assert_lines_are_held_in_parts([sorting], tasks)
+    assert store.read("fact_internet_sales").count() == LINES / 2
