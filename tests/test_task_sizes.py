@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
+from starloom.plans.releases import current_release, publish_release
 from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
 from starloom.reports.products import product_sales_rollup
 from starloom.reports.revenue import freight_allocation
@@ -176,3 +177,10 @@ def test_a_refresh_sorts_its_lines_only_in_tasks_of_bounded_size(
     (sorting,) = (plan for plan in plans if re.search(r"\) Sort\b.*\nInput .*unitprice", plan))
     assert_lines_are_held_in_parts([sorting], tasks)
     assert store.read("fact_internet_sales").count() == LINES / 2
+
+
+def test_a_release_is_built_in_tasks_of_bounded_size(spark, sales, store, tasks, many_products):
+    with plans_run(spark) as plans:
+        publish_release(spark, sales, store)
+    assert_lines_are_held_in_parts(plans, tasks)
+    assert current_release(spark, store).read("fact_reseller_sales").count() == LINES / 2
