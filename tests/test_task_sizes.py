@@ -16,6 +16,7 @@ from starloom.reports.staff import department_headcount
 from starloom.sales.dimensions import build_dimensions
 from starloom.sales.natural_star import fact_reseller_natural
 from starloom.sources.sales import ORDER_HEADERS, ORDER_LINES, sales_sources
+from starloom.sources.stores import ParquetStore
 from starloom.streaming.facts import stream_reseller_fact
 from starloom.streaming.feeds import Schedule, read_feed
 from tests.support.compare import rows_of
@@ -184,3 +185,20 @@ def test_a_release_is_built_in_tasks_of_bounded_size(spark, sales, store, tasks,
         publish_release(spark, sales, store)
     assert_lines_are_held_in_parts(plans, tasks)
     assert current_release(spark, store).read("fact_reseller_sales").count() == LINES / 2
+
+
+def test_a_restart_builds_the_missing_fact_in_tasks_of_bounded_size(
+    spark, sales, store, tasks, many_products
+):
+    class Interrupted(ParquetStore):
+        def _save(self, table, rows, mode, partition_by):
+            if table == "fact_reseller_sales":
+                raise InterruptedError(table)
+            super()._save(table, rows, mode, partition_by)
+
+    with pytest.raises(InterruptedError):
+        full_refresh(spark, sales, Interrupted(spark, store.root), run_id="nightly")
+    with plans_run(spark) as plans:
+        full_refresh(spark, sales, store, run_id="nightly")
+    assert_lines_are_held_in_parts(plans, tasks)
+    assert store.read("fact_reseller_sales").count() == LINES / 2
