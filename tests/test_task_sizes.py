@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
+from starloom.plans.late_keys import fill_late_keys
 from starloom.plans.releases import current_release, publish_release
 from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
 from starloom.reports.products import product_sales_rollup
@@ -202,3 +203,15 @@ def test_a_restart_builds_the_missing_fact_in_tasks_of_bounded_size(
         full_refresh(spark, sales, store, run_id="nightly")
     assert_lines_are_held_in_parts(plans, tasks)
     assert store.read("fact_reseller_sales").count() == LINES / 2
+
+
+def test_late_keys_are_filled_in_facts_built_in_tasks_of_bounded_size(
+    spark, sales, store, tasks, many_products
+):
+    earlier = sales.new_child({"product": sales["product"].where("productid < 2")})
+    load_dimensions(spark, earlier, store)
+    with plans_run(spark) as plans:
+        load_facts(spark, sales, store, by_month=True)
+    assert_lines_are_held_in_parts(plans, tasks)
+    filled = fill_late_keys(spark, sales, store).where("keys_filled > 0")
+    assert rows_of(filled.groupBy("product_key").count()) == [(3, ORDERS)]
