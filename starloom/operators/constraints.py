@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starloom.operators.joins import union_all
+from starloom.operators.skew import in_bounded_tasks, key_spread
 
 
 class ConstraintError(ValueError):
@@ -40,7 +41,7 @@ class ForeignKey:
 def key_report(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> DataFrame:
     """One row per rule: its rows with nulls, its repeated keys and whether it passed.
 
-    `surplus_rows` counts the rows beyond one for each key without nulls.
+    `surplus_rows` counts the rows beyond one for each key without nulls. Keys are read twice.
     """
     keys = _key_sizes(tables, rules)
     size, has_null = F.col("size"), F.col("has_null")
@@ -127,6 +128,11 @@ def _key_sizes(tables: Mapping[str, DataFrame], rules: Sequence[KeyRule]) -> Dat
 
     def counted(keys: DataFrame) -> DataFrame:
         has_null = F.greatest(*map(F.isnull, keys.columns))
+        parts = keys.drop("position").columns
+        spread = key_spread(keys, F.struct(*parts))
+        # Counting before the shuffle holds all keys of a file split, and only helps frequent ones.
+        if not spread.lopsided:
+            keys = in_bounded_tasks(keys, parts, spread.row_count)
         sizes = keys.groupBy(*keys.columns).agg(F.count("*").alias("size"))
         return sizes.select("position", "size", has_null.alias("has_null"))
 

@@ -1,9 +1,10 @@
 """Measuring size and skew, so that an operator can choose its route and the size of its tasks."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 250_000
@@ -25,7 +26,7 @@ def is_lopsided(rows: DataFrame, key: str) -> bool:
     return key_spread(rows, key).lopsided
 
 
-def key_spread(rows: DataFrame, key: str) -> Spread:
+def key_spread(rows: DataFrame, key: Column | str) -> Spread:
     """Measure what a shuffle by `key` would have to deal out.
 
     Only that column is read, and it is reduced to one exact count per task as it is scanned.
@@ -38,7 +39,7 @@ def key_spread(rows: DataFrame, key: str) -> Spread:
     return Spread(sum(loads), max(loads, default=0) > _MAX_FAIR_SHARES * sum(loads) / parts)
 
 
-def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, key: str | Sequence[str], row_count: int) -> DataFrame:
     """Shuffle rows by an evenly spread `key` into tasks of about `ROWS_PER_TASK` rows.
 
     Spark sizes tasks by compressed bytes, and rows of numbers take many times as much to sort.
@@ -47,4 +48,5 @@ def in_bounded_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """
     tasks = math.ceil(row_count / ROWS_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, key) if tasks > cores else rows
+    columns = [key] if isinstance(key, str) else key
+    return rows.repartition(tasks, *columns) if tasks > cores else rows

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
+from starloom.operators.constraints import KeyRule, key_report
 from starloom.plans.late_keys import fill_late_keys
 from starloom.plans.releases import current_release, publish_release
 from starloom.plans.sales_refresh import full_refresh, load_dimensions, load_facts
@@ -188,6 +189,20 @@ def test_a_release_is_built_in_tasks_of_bounded_size(spark, sales, store, tasks,
     assert current_release(spark, store).read("fact_reseller_sales").count() == LINES / 2
 
 
+def test_keys_are_verified_in_tasks_of_bounded_size(sales, tasks):
+    report = key_report(sales, [KeyRule("salesorderdetail", ["salesorderdetailid"])])
+    shuffles = re.findall(r"hashpartitioning\([^)]*part_0#\w+, (\d+)\)", executed_plan(report))
+    assert set(shuffles) == {str(tasks)}
+    counts = report.select("row_count", "null_rows", "repeated_keys", "surplus_rows")
+    assert rows_of(counts) == [(2 * LINES, 0, LINES, LINES)]
+
+
+def test_a_mass_of_null_keys_is_counted_before_it_is_shuffled(sales, tasks):
+    report = key_report(sales, [KeyRule("salesorderdetail", ["carriertrackingnumber"])])
+    assert "REPARTITION_BY_NUM" not in executed_plan(report)
+    assert rows_of(report.select("row_count", "null_rows")) == [(2 * LINES, 2 * LINES)]
+
+
 def test_a_restart_builds_the_missing_fact_in_tasks_of_bounded_size(
     spark, sales, store, tasks, many_products
 ):
