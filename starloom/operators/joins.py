@@ -44,14 +44,15 @@ def lookup(
 
 
 def lookup_unsorted(
-    rows: DataFrame, table: DataFrame, on: JoinKeys, sized_like: DataFrame
+    rows: DataFrame, table: DataFrame, on: JoinKeys, sized_like: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """A left `lookup` in a narrow table, in which a task holds its part of the table but no rows.
+    """A `lookup` in a narrow table, in which a task holds its part of the table but no rows.
 
     A merge join would sort all rows of a frequent key in one task, so a table that is too large
     to broadcast is hashed instead. `sized_like` has about as many rows, and is cheap to count.
     """
-    return lookup(rows, table.hint("shuffle_hash") if sized_like.count() > FEW_KEYS else table, on)
+    hashed = table.hint("shuffle_hash") if sized_like.count() > FEW_KEYS else table
+    return lookup(rows, hashed, on, how)
 
 
 def lookup_frequent(

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_unsorted
 from starloom.plans.incremental_facts import extend_dimensions
 from starloom.runtime import checkpoint, run_together
 from starloom.sales.dimensions import CUSTOMER, PRODUCT, RESELLER
@@ -46,11 +46,11 @@ def _fill(store: ParquetStore, fact: SalesFact, sales: Tables, dimensions: Table
     if months := partition_values(fills, ORDER_MONTH):
         stored = store.read_partitions(fact.table, ORDER_MONTH, months)
         keys = fills.select("found.*").columns
-        filled = lookup(stored, fills.select(LINE_ID, "found"), [LINE_ID]).withColumns(
-            {key: F.coalesce(key, f"found.{key}") for key in keys}
-        )
+        matched = lookup_unsorted(stored, fills.select(LINE_ID, "found"), [LINE_ID], fills)
+        filled = matched.withColumns({key: F.coalesce(key, f"found.{key}") for key in keys})
         store.replace_partitions(fact.table, filled.drop("found"), ORDER_MONTH)
-    counted = lookup(store.read(fact.table), fills.select(LINE_ID, "keys_filled"), [LINE_ID])
+    counts = fills.select(LINE_ID, "keys_filled")
+    counted = lookup_unsorted(store.read(fact.table), counts, [LINE_ID], fills)
     return counted.fillna({"keys_filled": 0}).withColumns(
         {"table_name": F.lit(fact.table), "rewritten": F.col(ORDER_MONTH).isin(months)}
     )
@@ -66,7 +66,8 @@ def _found_keys(stored: DataFrame, fact: SalesFact, sales: Tables, dimensions: T
         )
     )
     in_reach = key_range(gaps, ORDER_ID)
-    products = sales["salesorderdetail"].where(in_reach).join(gaps, LINE_ID, "left_semi")
+    lines = sales["salesorderdetail"].where(in_reach)
+    products = lookup_unsorted(lines, gaps.select(LINE_ID), [LINE_ID], gaps, "left_semi")
     rows = lookup(gaps, products.select(LINE_ID, "productid").distinct(), [LINE_ID])
     rows = lookup(rows, fact.orders(sales).where(in_reach), [ORDER_ID])
     for dimension in late:

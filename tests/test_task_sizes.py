@@ -230,3 +230,17 @@ def test_late_keys_are_filled_in_facts_built_in_tasks_of_bounded_size(
     assert_lines_are_held_in_parts(plans, tasks)
     filled = fill_late_keys(spark, sales, store).where("keys_filled > 0")
     assert rows_of(filled.groupBy("product_key").count()) == [(3, ORDERS)]
+
+
+def test_late_keys_are_filled_without_sorting_the_stored_lines(spark, sales, store, many_products):
+    earlier = sales.new_child({"product": sales["product"].where("productid < 2")})
+    load_dimensions(spark, earlier, store)
+    load_facts(spark, sales, store, by_month=True)
+    with plans_run(spark) as plans:
+        lines = fill_late_keys(spark, sales, store)
+        filled = rows_of(lines.groupBy("keys_filled").count())
+    assert filled == [(0, 3 * ORDERS), (1, ORDERS)]
+    ran = "".join(plans)
+    assert not re.search(r"\) Sort\b.*\nInput .*(found|keys_filled)#", ran)
+    semi_join = r"\) (\w+Join).*\nLeft keys \[1\]: \[salesorderdetailid.*\n.*\nJoin type: LeftSemi"
+    assert set(re.findall(semi_join, ran)) == {"ShuffledHashJoin"}
